@@ -1,5 +1,6 @@
 """Small input tables full of edge cases. Everything here, the corrupted text included, is made up for the tests."""
 
+import itertools
 import random
 from datetime import datetime, timedelta
 
@@ -27,6 +28,7 @@ SCHEMAS = {
 
 BAD_WEEKS = [None, "", "201853", "201900", "2019-W07", " 20197", "201907\n", "+20197", "189952", "210001", "２０１９０７"]
 BAD_QUANTITIES = [None, "", "  ", "NaN", "Infinity", "1,250", "3 pcs", "1e999", "1d", "0x10", "\t4", "4\n", ".", "１"]
+GROUPS = [("N1", "G1", "S1")] * 3 + [("N1", "G1", "S2"), ("n1 ", "G1", "s1"), (None, None, None), ("", "", "")]
 ITEMS = ["a,b", 'say "hi"', "line\nbreak", "cr\rlf\r\n", "back\\slash", " pad ", "é🌿", "#x", '"', "", None]
 NAMES = ["kettle", "Kettle", " kettle", "", None, "100% steel", "eco_line", "a\\b", "é", "e\u0301", "x🌿y", "two\nlines"]
 SEARCHES = ["kettle", "", None, "%", "_", "0% s", "o_l", "\\", "x_y", "x__y", "two_l", "k%t%e", ".", "(", "$", "a\\b"]
@@ -52,10 +54,12 @@ def _corrupted(rng, row):
 
 def _sales(rng, latest):
     def any_series():
-        group = rng.choice([("N1", "G1", "S1")] * 3 + [("N1", "G1", "S2"), ("n1 ", "G1", "s1"), (None, None, None), ("", "", "")])
-        return (group[0], rng.choice([None] * 5 + ["D"]), group[1], rng.choice(["C1", "C2", None]), group[2], rng.choice(ITEMS))
+        country, product, site = rng.choice(GROUPS)
+        division, channel = rng.choice([None] * 5 + ["D"]), rng.choice(["C1", "C2", None])
+        return country, division, product, channel, site, rng.choice(ITEMS)
 
-    rows = [row for series in dict.fromkeys(any_series() for _ in range(70)) for row in _series_rows(rng, series, latest)]
+    all_series = dict.fromkeys(any_series() for _ in range(70))
+    rows = [row for series in all_series for row in _series_rows(rng, series, latest)]
     special = {
         "only week 53": {201553: 4},
         "from 53 to 53": {201553: 1, 202053: 2} if latest >= 202053 else {200953: 1, 201553: 2},
@@ -92,18 +96,23 @@ def _feed(rng, sales, latest):
 
 
 def _files(rng, sales):
+    def written(cell):
+        return '"' + cell.replace('"', '""') + '"' if {",", '"'} & set(cell) or rng.random() < 0.1 else cell
+
     def line(cells):
-        quoted = ['"' + cell.replace('"', '""') + '"' if {",", '"'} & set(cell) or rng.random() < 0.1 else cell for cell in cells]
-        return ",".join(quoted)
+        return ",".join(map(written, cells))
 
-    header = ",".join(SALES_COLUMNS)
-    texts = [None, "", "\n\r\n", "\ufeff", "\r", header, header + "\r", "\ufeff\ufeff" + header, header.replace(",", ";")]
-    texts += [f"{mark}{header}\r\na,,b,c,d,e,202001,2020,1,5{end}" for mark in ("", "\ufeff") for end in ("\r", "\r\n\r", "\r\r\n")]
+    header, mark = ",".join(SALES_COLUMNS), "\ufeff"
+    texts = [None, "", "\n\r\n", mark, "\r", header, header + "\r", mark * 2 + header, header.replace(",", ";")]
+    one_row = f"{header}\r\na,,b,c,d,e,202001,2020,1,5"
+    texts += [start + one_row + end for start in ("", mark) for end in ("\r", "\r\n\r", "\r\r\n")]
     for _ in range(40):
-        names = rng.sample(SALES_COLUMNS, rng.choice([10] * 8 + [9])) + rng.choice([[], [], [], ["note", "note"], ["qty"]])
+        names = rng.sample(SALES_COLUMNS, rng.choice([10] * 8 + [9]))
+        names += rng.choice([[], [], [], ["note", "note"], ["qty"]])
         rows = [dict(zip(SALES_COLUMNS, row)) for row in rng.sample(sales, 12)]
         lines = [line([row.get(name) or "" for name in names]) for row in rows]
-        lines += ["", " ", line(names), lines[0], lines[1] + ",", lines[2] + '"', '"a"b' + lines[3], ',""' * (len(names) - 1)]
+        lines += ["", " ", line(names), lines[0], lines[1] + ","]
+        lines += [lines[2] + '"', '"a"b' + lines[3], ',""' * (len(names) - 1)]
         rng.shuffle(lines)
         text = rng.choice(["", "\ufeff", "\n"]) + rng.choice(["\n", "\r\n"]).join([line(names), *lines, ""])
         texts.append(text[: len(text) - rng.choice([0, 0, 1, 2, 9])])
@@ -141,7 +150,7 @@ def awkward_tables(seed, latest):
         ],
         "saved_searches": [
             (number, rng.choice(fields), text, is_literal)
-            for number, (text, is_literal) in enumerate((text, mode) for text in SEARCHES for mode in (True, False, None))
+            for number, (text, is_literal) in enumerate(itertools.product(SEARCHES, (True, False, None)))
         ],
         "export_slices": [
             (1, "N1", "G1", "C1", "S1", None, None, None),

@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables, write_tables
 from weekloom.session import build_session
+from weekloom.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,23 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def fail_commit(monkeypatch):
+    """Make the next write to the named table fail after its files are written, before it is marked complete."""
+    mark = Folder.mark
+
+    def arm(table):
+        def fail_once(folder, name):
+            if Path(folder.path).parent.name == table:
+                monkeypatch.setattr(Folder, "mark", mark)
+                raise OSError("connection lost")
+            mark(folder, name)
+
+        monkeypatch.setattr(Folder, "mark", fail_once)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -21,7 +21,7 @@ def frame(spark, layout, rows):
 
 
 def sale(yearweek, qty, item="kettle", site="S1", **others):
-    segments = {"region_seg1": "N1", "product_seg2": "G1", "region_seg2": "C1", "region_seg3": site, "product_seg3": item}
+    segments = dict(zip(SERIES, ("N1", None, "G1", "C1", site, item)))
     return {**segments, "yearweek": yearweek, "qty": qty, **others}
 
 
@@ -36,6 +36,11 @@ def rows_of(result, *columns):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def final_plan(result):
+    """The physical plan as text; once the DataFrame has run, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, query):
     """Column names and rows of a named query's SQL form."""
     with duckdb.connect() as connection:

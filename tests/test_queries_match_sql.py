@@ -1,10 +1,12 @@
 """Every named query returns what its SQL form returns: on sample data, on awkward data and on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, final_plan, rows_of, run_sql
 from weekloom.plans import named_queries
 from weekloom.plans.sql import stated_queries
 from weekloom.schema import RECORD_FIGURES
@@ -24,6 +26,7 @@ def _with_numbers_parsed(rows):
 def check_query(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     actual = rows_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
     if name not in stated_queries():
         return actual
     columns, expected = run_sql(data_dir, name)
@@ -40,8 +43,8 @@ def checks(request, spark):
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["data"], case["name"]): pool.submit(check_query, spark, request.getfixturevalue(case["data"]), case["name"])
-        for case in cases
+        (data, name): pool.submit(check_query, spark, request.getfixturevalue(data), name)
+        for data, name in map(itemgetter("data", "name"), cases)
     }
     pool.shutdown(cancel_futures=True)
 

@@ -1,4 +1,6 @@
-"""Accepting a column by name wherever an expression is expected."""
+"""Small aids for building column expressions."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,16 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def array_of(template: str, numbers: Iterable[int]) -> Column:
+    """An array of the SQL expression `template` with each number filled in for ``{0}``.
+
+    Unlike ``transform``, the elements may be aggregates, and the expression is compiled rather than interpreted.
+    """
+    return F.expr(f"array({', '.join(map(template.format, numbers))})")
+
+
+def sum_of(template: str, numbers: Iterable[int]) -> Column:
+    """The sum of the SQL expression `template` with each number filled in for ``{0}``."""
+    return F.expr(" + ".join(map(template.format, numbers)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weekloom.functions.columns import ColumnOrName, column
 
 WEEKS_PER_YEAR = 52
+WEEK_NUMBERS = range(1, WEEKS_PER_YEAR + 1)
 
 # Accepted weeks. These limits bound a series to 10,436 weeks, which is why a series' weekly
 # totals may be held in one array however many rows were reported for it.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures, touched_rows
 from weekloom.operators.gaps import fill_gaps
+from weekloom.operators.partitioning import spread
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
@@ -12,7 +13,16 @@ from weekloom.session import side_by_side
 from weekloom.sources.scratch import materialize
 from weekloom.sources.tables import StoredTable
 
-_LOADED = "history"
+
+def unseen_messages(messages: DataFrame, table: StoredTable) -> DataFrame:
+    """One row for each message_id that the table does not hold yet.
+
+    A redelivery has the sent_at of its original, so only that stretch of the table is searched.
+    """
+    if not table.exists():
+        return messages.distinct()
+    seen = table.read().where(F.col("sent_at") >= messages.agg(F.min("sent_at")).scalar())
+    return messages.distinct().join(seen, "message_id", "anti")
 
 
 class SalesHistory:
@@ -26,7 +36,7 @@ class SalesHistory:
         """Store valid sales as the starting point, unless the history exists already."""
         if not self.table.exists():
             # In week order, a merge can skip the row groups of the weeks it does not touch.
-            self.table.replace(as_history(sales).sortWithinPartitions("yearweek"))
+            self.table.replace(as_history(spread(sales)).sortWithinPartitions("yearweek"))
 
     def sales(self) -> DataFrame:
         return self.table.read().select(*SERIES_WEEK, "qty")
@@ -48,23 +58,11 @@ class SalesHistory:
         return figures
 
     def _set_aside_invalid(self, feed: DataFrame, label: str | None) -> None:
-        append_unseen_messages(self.quarantine, rejected_sales(feed), label)
-
-
-def append_unseen_messages(table: StoredTable, messages: DataFrame, label: str | None = None) -> None:
-    """Append one row for each message_id that the table does not hold yet.
-
-    A redelivery has the sent_at of its original, so only that stretch of the table is searched.
-    """
-    unseen = messages.distinct()
-    if table.exists():
-        earliest = messages.agg(F.min("sent_at")).scalar()
-        unseen = unseen.join(table.read().where(F.col("sent_at") >= earliest), "message_id", "anti")
-    table.append(unseen, label)
+        self.quarantine.append(unseen_messages(rejected_sales(feed), self.quarantine), label)
 
 
 class SeasonalityTable:
-    """The row-level seasonality result, refreshed group by group; refreshed marks the groups recomputed since loading."""
+    """The row-level seasonality result; its column refreshed marks the groups recomputed since loading."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.history = SalesHistory(spark, output)
@@ -72,8 +70,9 @@ class SeasonalityTable:
 
     def load(self, sales: DataFrame) -> None:
         """Store the history and its result; what an earlier call completed is kept."""
-        result = seasonality_index(fill_gaps(sales)).withColumn("refreshed", F.lit(False))
-        side_by_side(self.table.spark, lambda: self.history.load(sales), lambda: self.table.replace(result, _LOADED))
+        self.history.load(sales)
+        if not self.table.exists():
+            self.table.replace(seasonality_index(fill_gaps(self.history.sales())).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge the feed and recompute the groups it has valid messages for; no other group is rewritten."""

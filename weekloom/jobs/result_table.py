@@ -6,7 +6,11 @@ from weekloom.operators.changes import edited_records, inserted_records, rejecte
 from weekloom.operators.reconciliation import forecast_records
 from weekloom.schema import AUDITED_RECORD_LAYOUT, CHANGE_LAYOUT, RECORD_LAYOUT, conform
 from weekloom.session import side_by_side
-from weekloom.sources.tables import StoredTable
+from weekloom.sources.tables import StoredTable, read_table
+
+
+def _checked(changes: DataFrame) -> DataFrame:
+    return conform(changes, CHANGE_LAYOUT, "the change log")
 
 
 def _fingerprint(changes: DataFrame) -> str:
@@ -42,7 +46,7 @@ class ResultTable:
         records = conform(records, RECORD_LAYOUT, "the records")
         if not self.is_new():
             raise ValueError(f"the table at {self.table.path} already holds records")
-        fault = records.groupBy("idx").count().where("idx IS NULL OR count > 1").first()
+        fault = records.groupBy("idx").count().where("idx IS NULL OR count > 1").orderBy("idx").first()
         if fault:
             raise ValueError(f"idx must be filled and unique, but {fault['count']} record(s) have idx {fault['idx']}")
         audited = records.selectExpr("*", "'none' AS last_op", "NULL change_id", "NULL changed_at", "NULL inserted_by")
@@ -57,15 +61,15 @@ class ResultTable:
 
     def append(self, changes: DataFrame) -> None:
         """Add a record with the next free key for each of the log's inserts."""
-        self.table.append(self._audited(inserted_records(self._checked(changes), self.table.read())))
+        self.table.append(inserted_records(_checked(changes), self.table.read()))
 
     def update(self, changes: DataFrame) -> None:
         """Apply only the log's updates."""
-        self._patch(edited_records(self._checked(changes).where("op = 'update'"), self.table.read()))
+        self.table.patch(edited_records(_checked(changes).where("op = 'update'"), self.table.read()))
 
     def delete(self, changes: DataFrame) -> None:
         """Apply only the log's deletes."""
-        self._patch(edited_records(self._checked(changes).where("op = 'delete'"), self.table.read()))
+        self.table.patch(edited_records(_checked(changes).where("op = 'delete'"), self.table.read()))
 
     def merge(self, changes: DataFrame, label: str | None = None, loaded_only: bool = False) -> None:
         """Apply a mixed log and quarantine the changes with a bad op or an unknown key.
@@ -73,7 +77,7 @@ class ResultTable:
         Updates and deletes address the records held before the call; with `loaded_only`, only those of
         the bulk load, which makes the outcome independent of how a log is cut into batches.
         """
-        changes = self._checked(changes)
+        changes = _checked(changes)
         label = label or _fingerprint(changes)
         stored = self.table.read()
         addressable = stored.where("inserted_by IS NULL") if loaded_only else stored
@@ -87,19 +91,14 @@ class ResultTable:
             effective_changes,
             lambda: self.quarantine.append(rejected_changes(changes, addressable), label),
         )
-        self._patch(rows, label)
+        self.table.patch(rows, label)
 
     def merge_forecast(self, future: DataFrame) -> None:
         """Write future rows into the records of their item and week, adding records where there are none."""
-        self._patch(forecast_records(future, self.table.read()))
-
-    def _patch(self, rows: DataFrame, label: str | None = None) -> None:
-        self.table.patch(self._audited(rows), label)
+        self.table.patch(forecast_records(future, self.table.read()))
 
-    @staticmethod
-    def _audited(rows: DataFrame) -> DataFrame:
-        return rows.select(AUDITED_RECORD_LAYOUT.names)
 
-    @staticmethod
-    def _checked(changes: DataFrame) -> DataFrame:
-        return conform(changes, CHANGE_LAYOUT, "the change log")
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records of a `ResultTable`, or the rows of any other table that `read_table` accepts."""
+    table = ResultTable(spark, location)
+    return table.records() if table.exists() else read_table(spark, location)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from weekloom.functions.weeks import year_and_week
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.forecast import ForecastWeeks, seasonal_forecast
 from weekloom.operators.gaps import fill_gaps
@@ -11,7 +12,7 @@ from weekloom.operators.profiles import slice_profiles
 from weekloom.operators.publishing import result_rows
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales, with_calendar
-from weekloom.schema import REPORT_LAYOUT, conform
+from weekloom.schema import REPORT_LAYOUT, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.csv_files import CsvExport
 from weekloom.sources.sales import sales_text
@@ -48,6 +49,12 @@ def store_clean_sales(raw: DataFrame, output: str) -> DataFrame:
     return _on_valid_rows(raw, output, lambda sales: store(with_calendar(sales), f"{output}/sales"))
 
 
+def store_filled(sales: DataFrame, output: str) -> DataFrame:
+    """Store the continuous series of already validated sales as the table ``<output>/filled``."""
+    filled = fill_gaps(sales).select(*SERIES_WEEK, *year_and_week(), "qty", "is_filled")
+    return store(filled, f"{output}/filled")
+
+
 def export_seasonality(raw: DataFrame, output: str, single_file: bool = False) -> DataFrame:
     """Export every row of the filled history with its seasonality index to ``<output>/seasonality``."""
 

@@ -1,6 +1,6 @@
 """One demand model for all series: a ridge regression of ln(1 + qty) on recent levels and the season ahead."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +60,7 @@ def train_demand_model(examples: DataFrame, ridge: float = 1e-3) -> LinearModel:
     past = examples.where("periods_back > 0")
     if past.isEmpty():
         return _UNTRAINED
-    return LinearModel.fit(LinearRegression(regParam=ridge, solver="normal"), past, FEATURES, _LABEL)
+    return LinearModel.fit(GeneralizedLinearRegression(family="gaussian", regParam=ridge), past, FEATURES, _LABEL)
 
 
 def predict_demand(examples: DataFrame, model: LinearModel) -> DataFrame:

@@ -33,4 +33,5 @@ def train_dormancy_model(snapshots: DataFrame, ridge: float = 1e-3) -> LinearMod
 def score_dormancy(snapshots: DataFrame, model: LinearModel) -> DataFrame:
     """Per series running at the cut-off: its risk, and whether the sales given hold nothing for it afterwards."""
     risk = 1 / (1 + F.exp(-model.score(FEATURES)))
-    return snapshots.where("periods_back = 0").select(*SERIES, F.expr(_WENT_DORMANT).alias("went_dormant"), risk.alias("risk"))
+    current = snapshots.where("periods_back = 0")
+    return current.select(*SERIES, F.expr(_WENT_DORMANT).alias("went_dormant"), risk.alias("risk"))

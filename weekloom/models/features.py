@@ -1,8 +1,9 @@
 """Training examples for the models learned across all series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.weeks import week_index
 from weekloom.operators.histories import reported_histories
 from weekloom.schema import SERIES
@@ -11,10 +12,13 @@ from weekloom.schema import SERIES
 HORIZON = 4
 
 
-def _trailing(term: str, weeks: int) -> str:
-    """The mean of `term` over the last `weeks` up to the origin, or over the series' age if that is less."""
-    terms = " + ".join(f"coalesce({term.format(week=f'position - {back}')}, 0)" for back in range(weeks))
-    return f"({terms}) / least(position + 1, {weeks})"
+def _trailing_means(name: str, term: str, *windows: int) -> list[Column]:
+    """The means of `term` over each window ending at `position`, or over the series' age if that is less."""
+    age = F.col("position") + 1
+    return [
+        (sum_of(f"coalesce({term}, 0)", range(weeks)) / F.least(age, F.lit(weeks))).alias(f"{name}_{weeks}")
+        for weeks in windows
+    ]
 
 
 def snapshots(sales: DataFrame, cutoff: int) -> DataFrame:
@@ -30,24 +34,22 @@ def snapshots(sales: DataFrame, cutoff: int) -> DataFrame:
             "levels": F.expr("transform(totals, qty -> log1p(greatest(qty, 0D)))"),
         }
     )
-    idle = " ".join(f"WHEN get(totals, position - {back}) IS NOT NULL THEN {back}D" for back in range(HORIZON))
+    total, level = "get(totals, position - {0})", "get(levels, position - {0})"
+    idle_weeks = F.array_min(array_of(f"IF({total} IS NULL, NULL, {{0}})", range(HORIZON)))
     running = (
         histories.where("cutoff_position >= 0")
         .selectExpr("*", f"posexplode(sequence(cutoff_position, 0, -{HORIZON})) AS (periods_back, position)")
-        .withColumn("idle_weeks", F.expr(f"CASE {idle} END"))
+        .withColumn("idle_weeks", idle_weeks)
         .where("idle_weeks IS NOT NULL")
     )
-    level, selling, reporting = "get(levels, {week})", "int(get(totals, {week}) > 0)", "int(get(totals, {week}) IS NOT NULL)"
-    outcomes = ", ".join(f"coalesce(get(totals, position + {ahead}), 0D)" for ahead in range(1, HORIZON + 1))
-    recent_total = " + ".join(f"coalesce(get(totals, position - {back}), 0D)" for back in range(HORIZON))
-    return running.selectExpr(
+    return running.select(
         *SERIES,
         "periods_back",
         "idle_weeks",
-        "1 / (position + 1) AS newness",
-        *[f"{_trailing(level, weeks)} AS level_{weeks}" for weeks in (1, 2, 4, 13, 26)],
-        *[f"{_trailing(selling, weeks)} AS selling_{weeks}" for weeks in (4, 13)],
-        *[f"{_trailing(reporting, weeks)} AS reporting_{weeks}" for weeks in (4, 13)],
-        f"({recent_total}) / {HORIZON} AS baseline_qty",
-        f"array({outcomes}) AS outcomes",
+        F.expr("1 / (position + 1) AS newness"),
+        *_trailing_means("level", level, 1, 2, 4, 13, 26),
+        *_trailing_means("selling", f"int({total} > 0)", 4, 13),
+        *_trailing_means("reporting", f"int({total} IS NOT NULL)", 4, 13),
+        (sum_of(f"coalesce({total}, 0D)", range(HORIZON)) / HORIZON).alias("baseline_qty"),
+        array_of("coalesce(get(totals, position + {0}), 0D)", range(1, HORIZON + 1)).alias("outcomes"),
     )

@@ -1,88 +1,93 @@
 """Fitting qty = series level x weekly index per assortment, by updating levels and indices in turn.
 
-The updates need only each series' total and its number of rows in each week of the year, so the
-sales are reduced to that once. An assortment with few enough series is then fitted in one task;
-a larger one takes a cluster-wide pass per update.
+The updates need only each series' number of rows and total quantity in each week of the year, so the
+sales are reduced to that once. An assortment with few enough series is then fitted in one task; a
+larger one takes a cluster-wide pass per update.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.numbers import array_sum, ratio_or_zero
-from weekloom.functions.weeks import WEEKS_PER_YEAR, iso_week
+from weekloom.functions.weeks import WEEKS_PER_YEAR
+from weekloom.operators.histories import weekly_histories
 from weekloom.operators.joins import join_on
 from weekloom.operators.partitioning import split_by_size
-from weekloom.operators.profiles import profile_totals
-from weekloom.schema import ASSORTMENT, SERIES
+from weekloom.schema import ASSORTMENT
 from weekloom.sources.scratch import materialize
 
+_WEEKS = range(WEEKS_PER_YEAR)
 
-def _per_week(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(week=week) for week in range(1, WEEKS_PER_YEAR + 1))})")
+
+def _by_week_of_year(sales: DataFrame) -> DataFrame:
+    """Per series, 52 numbers of filled `rows` and 52 `sums` of their quantities."""
+
+    @F.pandas_udf("array<double>")
+    def fold(first_slots: pd.Series, histories: pd.Series) -> pd.Series:
+        return pd.Series(
+            np.bincount((first + np.arange(len(values))) % WEEKS_PER_YEAR, values, WEEKS_PER_YEAR)
+            for first, values in zip(first_slots, histories)
+        )
+
+    filled_rows = F.expr("transform(row_counts, rows -> greatest(rows, 1D))")
+    return weekly_histories(sales, count_rows=True).select(
+        *ASSORTMENT, fold("first_slot", filled_rows).alias("rows"), fold("first_slot", "totals").alias("sums")
+    )
 
 
 def _divide(numerator: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     return np.divide(numerator, divisor, out=np.zeros(len(divisor)), where=divisor != 0)
 
 
-def _fit(totals: np.ndarray, rows: np.ndarray, week_totals: np.ndarray, passes: int) -> np.ndarray:
-    rows = rows.reshape(-1, WEEKS_PER_YEAR).astype(float)
-    week_totals = np.nan_to_num(week_totals)
+def _fit(rows: np.ndarray, sums: np.ndarray, passes: int) -> np.ndarray:
+    rows, sums = rows.reshape(-1, WEEKS_PER_YEAR), sums.reshape(-1, WEEKS_PER_YEAR)
+    series_totals, week_totals = sums.sum(axis=1), sums.sum(axis=0)
     indices = np.ones(WEEKS_PER_YEAR)
     for _ in range(passes):
-        indices = _divide(week_totals, _divide(totals, rows @ indices) @ rows)
-    return indices
+        indices = _divide(week_totals, _divide(series_totals, rows @ indices) @ rows)
+    return np.where(rows.any(axis=0), indices, None)
 
 
-def _fit_in_tasks(series: DataFrame, weeks: DataFrame, passes: int) -> DataFrame:
+def _fit_in_tasks(series: DataFrame, passes: int) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def fit(totals: pd.Series, rows: pd.Series, week_totals: pd.Series) -> pd.Series:
-        return pd.Series([_fit(*assortment, passes) for assortment in zip(totals, rows, week_totals)])
+    def fit(rows: pd.Series, sums: pd.Series) -> pd.Series:
+        return pd.Series(_fit(*assortment, passes) for assortment in zip(rows, sums))
 
-    members = series.groupBy(*ASSORTMENT).agg(F.collect_list(F.struct("total", "rows")).alias("members"))
-    return join_on(members, weeks, ASSORTMENT).select(
-        *ASSORTMENT, "week_totals", fit("members.total", F.flatten("members.rows"), "week_totals").alias("indices")
-    )
+    members = series.groupBy(*ASSORTMENT).agg(F.collect_list(F.struct("rows", "sums")).alias("members"))
+    return members.select(*ASSORTMENT, fit(F.flatten("members.rows"), F.flatten("members.sums")).alias("indices"))
 
 
-def _fit_across_cluster(series: DataFrame, weeks: DataFrame, passes: int) -> DataFrame:
-    weeks = materialize(join_on(weeks, series.select(*ASSORTMENT).distinct(), ASSORTMENT, "semi"))
-    fitted = weeks.withColumn("indices", _per_week("1D"))
-    weighted_rows = F.expr(" + ".join(f"rows[{week}] * indices[{week}]" for week in range(WEEKS_PER_YEAR)))
+def _fit_across_cluster(series: DataFrame, passes: int) -> DataFrame:
+    level = ratio_or_zero(sum_of("sums[{0}]", _WEEKS), sum_of("rows[{0}] * coalesce(indices[{0}], 0D)", _WEEKS))
+    index = "IF(sum(rows[{0}]) > 0, coalesce(try_divide(sum(sums[{0}]), sum(rows[{0}] * level)), 0D), NULL)"
+    indexed = series.withColumn("indices", array_of("1D", _WEEKS))
     for _ in range(passes):
-        levels = join_on(series, fitted, ASSORTMENT).withColumn("level", ratio_or_zero("total", weighted_rows))
-        level_sums = levels.groupBy(*ASSORTMENT).agg(_per_week("sum(rows[{week} - 1] * level)").alias("level_sums"))
-        indices = F.zip_with("week_totals", "level_sums", ratio_or_zero).alias("indices")
-        fitted = materialize(join_on(level_sums, weeks, ASSORTMENT).select(*ASSORTMENT, "week_totals", indices))
+        levels = indexed.withColumn("level", level)
+        fitted = materialize(levels.groupBy(*ASSORTMENT).agg(array_of(index, _WEEKS).alias("indices")))
+        indexed = join_on(series, fitted, ASSORTMENT)
     return fitted
 
 
-def level_season_fit(filled: DataFrame, passes: int = 10, task_limit: int = 50_000) -> DataFrame:
+def level_season_fit(sales: DataFrame, passes: int = 10, task_limit: int = 20_000) -> DataFrame:
     """Each assortment's season_index per week of the year, averaging 1. Returns count as no sales.
 
     `task_limit` is the most series fitted in one task.
     """
-    demand = filled.withColumn("qty", F.greatest("qty", F.lit(0.0)))
-    series = (
-        demand.withColumn("iso_week", iso_week("yearweek"))
-        .groupBy(*SERIES)
-        .agg(F.sum("qty").alias("total"), _per_week("count_if(iso_week = {week})").alias("rows"))
-        .select(*ASSORTMENT, "total", "rows")
-    )
-    week_totals = _per_week("max(IF(iso_week = {week}, qty, NULL))").alias("week_totals")
-    weeks = profile_totals(demand).groupBy(*ASSORTMENT).agg(week_totals)
-
-    small, large = split_by_size(series, ASSORTMENT, task_limit)
-    fitted = _fit_in_tasks(small, weeks, passes)
+    if passes < 1:
+        raise ValueError("the fit needs at least one pass")
+    demand = sales.withColumn("qty", F.greatest("qty", F.lit(0.0)))
+    small, large = split_by_size(_by_week_of_year(demand), ASSORTMENT, task_limit)
+    fitted = _fit_in_tasks(small, passes)
     if large is not None:
-        fitted = fitted.unionByName(_fit_across_cluster(large, weeks, passes))
-
-    mean_index = array_sum("indices") / F.size(F.array_compact("week_totals"))
+        fitted = fitted.unionByName(_fit_across_cluster(large, passes))
+    present = F.array_compact("indices")
+    season_index = ratio_or_zero("index", "mean_index").alias("season_index")
     return (
-        fitted.withColumn("mean_index", mean_index)
+        fitted.withColumn("mean_index", array_sum(present) / F.size(present))
         .select("*", F.posexplode_outer("indices").alias("place", "index"))
-        .where("week_totals[place] IS NOT NULL")
-        .select(*ASSORTMENT, F.expr("place + 1 AS iso_week"), ratio_or_zero("index", "mean_index").alias("season_index"))
+        .where("index IS NOT NULL")
+        .select(*ASSORTMENT, F.expr("place + 1 AS iso_week"), season_index)
     )

@@ -36,7 +36,8 @@ def _signature_cells(shapes: DataFrame, cell_size: int, orders: int, seed: int)
         *ASSORTMENT, "members", F.posexplode(signatures("shape", "centre")).alias("ordering", "signature")
     )
     ranked = numbered(materialize(signed), ("signature", *_PLACE), "rank", within=("product_seg2", "ordering"))
-    cells = ranked.selectExpr(*ASSORTMENT, "ordering", f"(rank - 1) * ceil(members / {cell_size:d}) div members AS cell")
+    cell = f"(rank - 1) * ceil(members / {cell_size:d}) div members AS cell"
+    cells = ranked.selectExpr(*ASSORTMENT, "ordering", cell)
     return join_on(cells, shapes.drop("centre").hint("merge"), ASSORTMENT)
 
 
@@ -66,7 +67,9 @@ def similar_shapes(
     if cell_size < 2 * (matches + 1):
         raise ValueError("a half-full cell must still hold a shape and all its matches")
     shapes = materialize(shapes.select(*ASSORTMENT, "shape"))
-    groups = materialize(shapes.groupBy("product_seg2").agg(F.count("*").alias("members"), mean_shape().alias("centre")))
+    groups = materialize(
+        shapes.groupBy("product_seg2").agg(F.count("*").alias("members"), mean_shape().alias("centre"))
+    )
     shapes = join_on(shapes, groups, ["product_seg2"], "inner")
 
     fits_one_cell = F.col("members") <= cell_size

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of
 from weekloom.functions.numbers import array_sum
 from weekloom.functions.weeks import WEEKS_PER_YEAR
 from weekloom.operators.profiles import full_year_curves
@@ -40,7 +41,7 @@ def profile_shapes(filled: DataFrame) -> DataFrame:
 
 def mean_shape() -> Column:
     """Aggregate: the week-by-week mean of `shape`."""
-    return F.expr(f"array({', '.join(f'avg(shape[{week}])' for week in range(WEEKS_PER_YEAR))})")
+    return array_of("avg(shape[{0}])", range(WEEKS_PER_YEAR))
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 8, max_passes: int = 20, seed: int = 0) -> Clusters:

@@ -1,12 +1,19 @@
-"""Demand classes and exponential smoothing, each a fold over one array of weekly totals."""
+"""Demand classes and exponential smoothing, each a pass over one array of weekly totals.
+
+Spark interprets folds over arrays, so the two recursions that carry much state run in Arrow batches instead.
+"""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.numbers import NOISE, array_sum
 from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_until, yearweek_at_slot
+from weekloom.operators.calendars import latest_week
 from weekloom.operators.gaps import drop_week53
 from weekloom.operators.histories import weekly_histories
 from weekloom.schema import GROUP, SERIES
@@ -17,9 +24,11 @@ CV2_CUTOFF = 0.49
 
 ALPHAS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
+_Value = TypeVar("_Value", Column, float)
+
 
-def _smoothed(old: Column, new: Column, weight: float | Column) -> Column:
-    return old + (new - old) * weight
+def _smoothed(old: _Value, new: _Value, weight: float) -> _Value:
+    return new * weight + old * (1 - weight)
 
 
 def _state(**fields: Column) -> Column:
@@ -79,60 +88,67 @@ def croston_forecast(sales: DataFrame, alpha: float = 0.1) -> DataFrame:
     )
 
 
+def _best_smoothing(histories: pd.Series, alphas: np.ndarray) -> pd.DataFrame:
+    """Smooths all series with all alphas at once, a week at a time."""
+    lengths = histories.map(len).to_numpy()
+    starts, totals = lengths.cumsum() - lengths, np.concatenate(histories.to_list())
+    levels = np.repeat(totals[starts, None], len(alphas), axis=1)
+    squares = np.zeros_like(levels)
+    series = running = np.arange(len(lengths))
+    for week in range(1, lengths.max()):
+        running = running[lengths[running] > week]
+        errors = totals[starts[running] + week, None] - levels[running]
+        squares[running] += errors * errors
+        levels[running] += alphas * errors
+    best = np.argmax(squares <= squares.min(axis=1, keepdims=True) * (1 + NOISE), axis=1)
+    return pd.DataFrame(
+        {"alpha": alphas[best], "mse": squares[series, best] / (lengths - 1), "fcst": levels[series, best]}
+    )
+
+
 def tuned_smoothing_forecast(sales: DataFrame, alphas: Sequence[float] = ALPHAS, min_weeks: int = 3) -> DataFrame:
     """Simple exponential smoothing with the alpha that best predicted each series one week ahead; ties go low."""
 
-    def fit(alpha: Column) -> Column:
-        return F.aggregate(
-            "totals",
-            _state(level=F.col("totals")[0], squares=F.lit(0.0)),
-            lambda state, qty: _state(
-                level=_smoothed(state.level, qty, alpha),
-                squares=state.squares + (qty - state.level) * (qty - state.level),
-            ),
-            lambda state: _state(alpha=alpha, mse=state.squares / (F.col("week_count") - 1), fcst=state.level),
-        )
+    @F.pandas_udf("alpha double, mse double, fcst double")
+    def tune(histories: pd.Series) -> pd.DataFrame:
+        return _best_smoothing(histories, np.sort(alphas))
 
     series = weekly_histories(sales).where(F.col("week_count") >= max(min_weeks, 2))
-    fits = series.withColumn("fits", F.transform(F.lit(sorted(alphas)), fit))
-    best = F.filter("fits", lambda candidate: candidate.mse <= F.array_max("fits.mse") * (1 + NOISE))[0]
-    return fits.withColumn("best", best).select(*SERIES, "week_count", "best.*")
+    return series.withColumn("best", tune("totals")).select(*SERIES, "week_count", "best.*")
+
+
+def _holt_winters(totals: list[float], horizon: int, alpha: float, beta: float, gamma: float) -> list[float]:
+    year = WEEKS_PER_YEAR
+    level = sum(totals[:year]) / year
+    trend = (sum(totals[year : 2 * year]) / year - level) / year
+    seasons = [qty - level for qty in totals[:year]]
+    for qty in totals[year:]:
+        previous, season = level, seasons[-year]
+        level = _smoothed(level + trend, qty - season, alpha)
+        trend = _smoothed(trend, level - previous, beta)
+        seasons.append(_smoothed(season, qty - level, gamma))
+    return [level + (ahead + 1) * trend + seasons[ahead % year - year] for ahead in range(horizon)]
 
 
 def holt_winters_forecast(
     sales: DataFrame, horizon: int = 4, alpha: float = 0.3, beta: float = 0.05, gamma: float = 0.2
 ) -> DataFrame:
     """Additive Holt-Winters for each group with two years of history; a group that went quiet counts zeros since."""
-    year = WEEKS_PER_YEAR
+
+    @F.pandas_udf("array<double>")
+    def forecasts(histories: pd.Series) -> pd.Series:
+        return histories.map(lambda totals: _holt_winters(totals.tolist(), horizon, alpha, beta, gamma))
+
     sales = drop_week53(sales)
-    quiet_weeks = F.expr("array_repeat(0D, last_slot - first_slot - week_count + 1)")
     groups = (
         weekly_histories(sales, GROUP)
-        .withColumn("last_slot", sales.agg(slot_until(F.max("yearweek"))).scalar())
-        .where(F.col("last_slot") - F.col("first_slot") + 1 >= 2 * year)
-        .withColumn("totals", F.concat("totals", quiet_weeks))
-        .withColumn("first_mean", array_sum(F.slice("totals", 1, year)) / year)
+        .withColumn("last_slot", slot_until(F.lit(latest_week(sales))))
+        .where(F.col("last_slot") - F.col("first_slot") + 1 >= 2 * WEEKS_PER_YEAR)
+        .withColumn("totals", F.expr("concat(totals, array_repeat(0D, last_slot - first_slot - week_count + 1))"))
     )
-    start = _state(
-        level=F.col("first_mean"),
-        trend=(array_sum(F.slice("totals", year + 1, year)) / year - F.col("first_mean")) / year,
-        seasons=F.transform(F.slice("totals", 1, year), lambda qty: qty - F.col("first_mean")),
-    )
-
-    def next_week(state: Column, qty: Column) -> Column:
-        # `seasons` is a queue: the coming week's component leaves at the front and rejoins, updated, at the back.
-        season = state.seasons[0]
-        level = _smoothed(state.level + state.trend, qty - season, alpha)
-        return _state(
-            level=level,
-            trend=_smoothed(state.trend, level - state.level, beta),
-            seasons=F.concat(F.slice(state.seasons, 2, year - 1), F.array(_smoothed(season, qty - level, gamma))),
-        )
-
-    fitted = groups.withColumn("fit", F.aggregate(F.slice("totals", year + 1, F.size("totals")), start, next_week))
-    return fitted.selectExpr(*GROUP, "last_slot", "fit", f"explode(sequence(1, {horizon:d})) AS horizon").select(
+    return groups.select("*", F.posexplode_outer(forecasts("totals")).alias("ahead", "fcst")).select(
         *GROUP,
-        "horizon",
-        yearweek_at_slot(F.expr("last_slot + horizon")).alias("yearweek"),
-        F.expr(f"fit.level + horizon * fit.trend + fit.seasons[(horizon - 1) % {year}]").alias("fcst"),
+        F.expr("ahead + 1 AS horizon"),
+        yearweek_at_slot(F.expr("last_slot + ahead + 1")).alias("yearweek"),
+        "fcst",
     )

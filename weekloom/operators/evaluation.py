@@ -1,4 +1,4 @@
-"""Judging forecasts by replaying them at earlier origins."""
+"""Scoring forecasts by replaying them at earlier origins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from weekloom.functions.numbers import array_sum
 from weekloom.functions.weeks import add_weeks, yearweek_at_slot
 from weekloom.operators.feed import merge_figures
 from weekloom.operators.forecast import ForecastWeeks, future_rows, scaled_forecast
-from weekloom.operators.gaps import drop_week53, fill_gaps
+from weekloom.operators.gaps import drop_week53
 from weekloom.operators.histories import weekly_histories
 from weekloom.operators.joins import join_on
 from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
-from weekloom.sources.scratch import materialize
+from weekloom.session import side_by_side
 
 _FLAT_ERROR = "sum(abs(actual_qty - fcst))"
 _SEASONAL_ERROR = "sum(abs(actual_qty - fcst_time_series))"
@@ -20,16 +20,16 @@ _SEASONAL_ERROR = "sum(abs(actual_qty - fcst_time_series))"
 def backtest(sales: DataFrame, latest: int, horizon: int = 4) -> DataFrame:
     """The forecast as it would have been issued `horizon` weeks before `latest`, beside what was then sold.
 
-    Week 53 has no profile and so no scaled forecast to judge; it is left out.
+    Week 53 has no profile and so no scaled forecast to score; it is left out.
     """
-    replay = scaled_forecast(fill_gaps(sales), ForecastWeeks((add_weeks(latest, -horizon),), horizon=horizon))
+    replay = scaled_forecast(sales, ForecastWeeks((add_weeks(latest, -horizon),), horizon=horizon))
     return drop_week53(replay).select(*SERIES, "yearweek", "horizon", "fcst", "fcst_time_series", "actual_qty")
 
 
 def rolling_origin_accuracy(sales: DataFrame, latest: int, replays: int = 13, horizon: int = 4) -> DataFrame:
     """Absolute errors per origin, product group and horizon, over the last origins whose outcome is fully known."""
     origins = tuple(add_weeks(latest, -horizon - back) for back in range(replays))
-    replay = drop_week53(scaled_forecast(fill_gaps(sales), ForecastWeeks(origins, horizon=horizon)))
+    replay = drop_week53(scaled_forecast(sales, ForecastWeeks(origins, horizon=horizon)))
     return replay.groupBy(F.col("origin").alias("origin_yearweek"), "product_seg2", "horizon").agg(
         F.count("*").alias("series_count"),
         F.sum("actual_qty").alias("actual_qty"),
@@ -41,7 +41,7 @@ def rolling_origin_accuracy(sales: DataFrame, latest: int, replays: int = 13, ho
 def select_method(sales: DataFrame, latest: int, horizon: int = 4, margin: float = 1e-6) -> DataFrame:
     """Issue the scaled forecast where it beat the flat one by more than `margin` in the assortment's `backtest`."""
     weeks = ForecastWeeks((add_weeks(latest, -horizon), latest), horizon=horizon)
-    forecasts = materialize(scaled_forecast(fill_gaps(sales), weeks))
+    forecasts = scaled_forecast(sales, weeks)
     verdicts = (
         drop_week53(forecasts.where(F.col("origin") != latest))
         .groupBy(*ASSORTMENT)
@@ -60,9 +60,15 @@ def forecast_revision(sales: DataFrame, figures: DataFrame, origin: int) -> Data
     """The scaled forecast at `origin` before and after late `figures` (one per series-week) are merged in."""
     weeks = ForecastWeeks((origin,))
     corrected = merge_figures(sales, figures.where(F.col("yearweek") <= origin))
-    old = future_rows(sales, weeks).selectExpr(*SERIES_WEEK, "fcst_time_series AS old_fcst")
-    new = future_rows(corrected, weeks).selectExpr(*SERIES_WEEK, "fcst_time_series AS new_fcst")
-    return join_on(old, new, SERIES_WEEK, "full")
+    old, new = side_by_side(
+        sales.sparkSession, lambda: future_rows(sales, weeks), lambda: future_rows(corrected, weeks)
+    )
+    return join_on(
+        old.selectExpr(*SERIES_WEEK, "fcst_time_series AS old_fcst"),
+        new.selectExpr(*SERIES_WEEK, "fcst_time_series AS new_fcst"),
+        SERIES_WEEK,
+        "full",
+    )
 
 
 def forecast_intervals(

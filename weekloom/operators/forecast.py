@@ -1,30 +1,35 @@
 """The recent-mean forecast and its scaling by the assortment's weekly profile.
 
 A forecast is issued at an *origin*, normally the latest week. Its flat value fcst is the mean of the
-series' rows in the recent weeks up to the origin; fcst_time_series multiplies that by how the profile
-of the future week compares with the profile of those recent rows.
+series' filled rows in the recent weeks up to the origin; fcst_time_series multiplies that by how the
+profile of the future week compares with the profile of those recent rows.
 
-Any number of origins is computed in one pass over the filled history, each from only the rows known
-at that origin. The profile is reduced to one short array per assortment and origin before it is
-joined, and only series-level rows take part in the join.
+The sales are read once and reduced to one row per series and origin. The zeros that filling would
+add are counted from the series' span rather than generated, and each origin sees only the rows up
+to it, so any number of past forecasts can be replayed in the same pass.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.numbers import hundredths, ratio_or_zero
 from weekloom.functions.weeks import add_weeks, iso_week, year_and_week
 from weekloom.operators.calendars import latest_week
-from weekloom.operators.gaps import fill_gaps
+from weekloom.operators.gaps import drop_week53
 from weekloom.operators.joins import join_on
-from weekloom.schema import ASSORTMENT, SERIES
+from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
+from weekloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class ForecastWeeks:
-    """The weeks a forecast looks at: `recent_weeks` ending at each origin, and `horizon` weeks after it."""
+    """The weeks a forecast looks at: `recent_weeks` ending at each origin, and `horizon` weeks after it.
+
+    Arrays over these weeks hold the recent ones first; a week's position in them is its *place*.
+    """
 
     origins: tuple[int, ...]
     recent_weeks: int = 4
@@ -39,88 +44,122 @@ class ForecastWeeks:
         return cls((latest_week(sales),), recent_weeks, horizon)
 
     @property
-    def steps(self) -> range:
-        """Distances from the origin: the recent weeks up to 0, then the future weeks from 1."""
-        return range(1 - self.recent_weeks, self.horizon + 1)
-
-    def calendar(self, spark: SparkSession) -> DataFrame:
-        """origin, step, yearweek and the step's 0-based place. Its size depends on the parameters alone."""
-        weeks = ", ".join(
-            f"({origin:d}, {step}, {place}, {add_weeks(origin, step)})"
-            for origin in set(self.origins)
-            for place, step in enumerate(self.steps)
-        )
-        return F.broadcast(spark.sql(f"VALUES {weeks} AS calendar(origin, step, place, yearweek)"))
+    def places(self) -> range:
+        return range(self.recent_weeks + self.horizon)
 
-    def per_step(self, template: str, steps: range | None = None) -> Column:
-        """An array of the SQL expression `template` with each step filled in for ``{step}``."""
-        return F.expr(f"array({', '.join(template.format(step=step) for step in steps or self.steps)})")
+    @property
+    def recent_places(self) -> range:
+        return self.places[: self.recent_weeks]
 
-    def recent_mean_of(self, profile: str) -> Column:
-        """The mean of a per-step array over the series' recent rows; a missing value counts as 0."""
-        terms = [f"rows_by_week[{place}] * coalesce({profile}[{place}], 0D)" for place in range(self.recent_weeks)]
-        return F.expr(f"({' + '.join(terms)}) / recent_rows")
+    @property
+    def future_places(self) -> range:
+        return self.places[self.recent_weeks :]
+
+    def around(self, origin: int) -> list[int]:
+        """The week code of each place."""
+        return [add_weeks(origin, place + 1 - self.recent_weeks) for place in self.places]
+
+    def covered(self, places: range) -> list[int]:
+        """The week codes that some origin has at one of `places`, in ascending order."""
+        return sorted({self.around(origin)[place] for origin in self.origins for place in places})
+
+    def per_origin(self, rows: DataFrame) -> DataFrame:
+        """Repeat `rows` for each origin, adding it and the array `weeks` around it."""
+        origins = ", ".join(
+            f"struct({origin:d} AS origin, array({', '.join(map(str, self.around(origin)))}) AS weeks)"
+            for origin in sorted(set(self.origins))
+        )
+        return rows.selectExpr("*", f"inline(array({origins}))")
 
+    def per_future_week(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows that carry `weeks` for each future week, adding its horizon, place and yearweek."""
+        place = f"horizon + {self.recent_weeks - 1:d}"
+        horizons = rows.selectExpr("*", f"explode(sequence(1, {self.horizon:d})) AS horizon")
+        return horizons.selectExpr("*", f"{place} AS place", f"weeks[{place}] AS yearweek")
 
-def _around_origins(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    first, last = add_weeks(min(weeks.origins), weeks.steps[0]), add_weeks(max(weeks.origins), weeks.horizon)
-    return filled.where(F.col("yearweek").between(first, last)).join(weeks.calendar(filled.sparkSession), "yearweek")
 
+def _relevant_weeks(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """Totals per series and `week`. Weeks that matter only for the series' span are pooled under a null week."""
+    covered = weeks.covered(weeks.places)
+    yearweek = F.col("yearweek")
+    matters = (yearweek >= covered[0]) | iso_week(yearweek).isin(sorted({week % 100 for week in covered}))
+    return (
+        sales.where(yearweek <= covered[-1])
+        .groupBy(*SERIES, F.when(matters, yearweek).alias("week"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("qty").alias("qty"),
+            F.min(yearweek).alias("first"),
+            F.max(yearweek).alias("last"),
+        )
+    )
 
-def recent_rows(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The rows of each origin's recent weeks."""
-    return _around_origins(filled, weeks).where("known_at <= origin")
 
+def series_at_origins(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """One row per origin and series that had reported by then.
 
-def recent_means(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """Per series and origin with recent rows: their count, their mean fcst, and the `actuals` that followed."""
-    recent_steps, future_steps = weeks.steps[: weeks.recent_weeks], weeks.steps[weeks.recent_weeks :]
-    return (
-        _around_origins(filled, weeks)
+    recent_rows counts its filled rows in the recent weeks and fcst is their mean, null without any.
+    Per place, `reported_rows`, `filled_rows` and `sold` describe that very week, and `profile_rows` and
+    `profile_sums` the series' filled rows in the same week of every year up to the origin.
+    """
+    that_week, any_year = "week = weeks[{0}]", "week <= origin AND week % 100 = weeks[{0}] % 100"
+    series = (
+        weeks.per_origin(_relevant_weeks(sales, weeks).repartition(*SERIES))
         .groupBy(*SERIES, "origin")
         .agg(
-            F.expr("count_if(known_at <= origin)").alias("recent_rows"),
-            F.expr("avg(IF(known_at <= origin, qty, NULL))").alias("fcst"),
-            weeks.per_step("count_if(step = {step} AND known_at <= origin)", recent_steps).alias("rows_by_week"),
-            weeks.per_step("sum(IF(step = {step}, qty, 0D))", future_steps).alias("actuals"),
+            F.expr("min(first) AS first_yearweek"),
+            F.expr("max(IF(last <= origin, last, NULL)) AS last_yearweek"),
+            array_of("min(weeks[{0}])", weeks.places).alias("weeks"),
+            array_of(f"sum(IF({that_week}, rows, 0))", weeks.recent_places).alias("reported_rows"),
+            array_of(f"sum(IF({that_week}, qty, 0D))", weeks.places).alias("sold"),
+            array_of(f"sum(IF({any_year}, rows - 1, 0))", weeks.places).alias("repeats"),
+            array_of(f"sum(IF({any_year}, qty, 0D))", weeks.places).alias("profile_sums"),
         )
-        .where("recent_rows > 0")
+        .where("last_yearweek IS NOT NULL")
     )
-
-
-def origin_profiles(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """Per assortment and origin, the `profile` of each step in whole hundredths, null for a week without rows."""
-    calendar = weeks.calendar(filled.sparkSession).select("origin", "step", iso_week("yearweek").alias("iso_week"))
-    means = weeks.per_step("avg(IF(step = {step}, qty, NULL))")
+    # Filling gives every week of the span at least one row, except week 53, which gets none.
+    is_kept = "weeks[{0}] % 100 <= 52"
+    in_span = "int(weeks[{0}] BETWEEN first_yearweek AND last_yearweek)"
+    years_in_span = "(last_yearweek - weeks[{0}] % 100) div 100 - (first_yearweek - weeks[{0}] % 100 - 1) div 100"
+    filled_rows = array_of(f"IF({is_kept}, greatest(reported_rows[{{0}}], {in_span}), 0)", weeks.recent_places)
+    profile_rows = array_of(f"IF({is_kept}, {years_in_span} + repeats[{{0}}], 0)", weeks.places)
+    recent_count = sum_of("filled_rows[{0}]", weeks.recent_places)
+    recent_total = sum_of(f"IF({is_kept}, sold[{{0}}], 0D)", weeks.recent_places)
     return (
-        filled.withColumn("iso_week", iso_week("yearweek"))
-        .join(calendar, "iso_week")
-        .where("known_at <= origin")
-        .groupBy(*ASSORTMENT, "origin")
-        .agg(F.transform(means, lambda mean: hundredths(mean)).alias("profile"))
+        series.withColumns({"filled_rows": filled_rows, "profile_rows": profile_rows})
+        .withColumns({"recent_rows": recent_count, "fcst": F.try_divide(recent_total, recent_count)})
+        .drop("repeats")
     )
 
 
-def forecast_basis(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """`recent_means` with the assortment's `profile` and its mean over the recent rows, recent_profile."""
-    basis = join_on(recent_means(filled, weeks), origin_profiles(filled, weeks), (*ASSORTMENT, "origin"))
-    return basis.withColumn("recent_profile", weeks.recent_mean_of("profile"))
+def profile_means(weeks: ForecastWeeks) -> Column:
+    """Aggregate of `series_at_origins` rows: their joint weekly profile per place, null for a week without rows."""
+    return array_of("try_divide(sum(profile_sums[{0}]), sum(profile_rows[{0}]))", weeks.places)
 
 
-def over_horizon(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """Repeat rows that carry an origin for each future week, adding horizon, yearweek and place."""
-    future = weeks.calendar(series.sparkSession).where("step > 0").withColumnRenamed("step", "horizon")
-    return series.join(future, "origin")
+def _assortment_profiles(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    rounded = F.transform(profile_means(weeks), lambda mean: hundredths(mean))
+    return series.groupBy(*ASSORTMENT, "origin").agg(rounded.alias("profile"))
+
+
+def recent_mean_of(profile: str, weeks: ForecastWeeks) -> Column:
+    """The mean of a per-place array over a series' recent rows."""
+    return sum_of(f"filled_rows[{{0}}] * coalesce({profile}[{{0}}], 0D)", weeks.recent_places) / F.col("recent_rows")
+
+
+def with_profile(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """Give `series_at_origins` rows their assortment's `profile`, in whole hundredths."""
+    return join_on(series, _assortment_profiles(series, weeks), (*ASSORTMENT, "origin"))
 
 
 def _profile_qty() -> Column:
     return F.expr("coalesce(profile[place], 0D) / 100")
 
 
-def scaled_forecast(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """One row per series, origin and future week. actual_qty is what the history holds for that week."""
+def _scaled(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    running = with_profile(series, weeks).where("recent_rows > 0")
     scaled = ratio_or_zero(F.col("fcst") * _profile_qty(), F.col("recent_profile") / 100)
-    return over_horizon(forecast_basis(filled, weeks), weeks).select(
+    return weeks.per_future_week(running.withColumn("recent_profile", recent_mean_of("profile", weeks))).select(
         *SERIES,
         "origin",
         "horizon",
@@ -128,35 +167,59 @@ def scaled_forecast(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
         "fcst",
         _profile_qty().alias("profile_qty"),
         scaled.alias("fcst_time_series"),
-        F.expr("actuals[horizon - 1]").alias("actual_qty"),
+        F.expr("sold[place] AS actual_qty"),
     )
 
 
+def scaled_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """One row per origin, series with recent rows and future week; actual_qty is what the sales hold for it.
+
+    A future week 53 is kept. The profile has no such week, so its scaled forecast is 0.
+    """
+    return _scaled(materialize(series_at_origins(sales, weeks)), weeks)
+
+
 def future_rows(sales: DataFrame, weeks: ForecastWeeks | None = None) -> DataFrame:
     """The scaled forecast of every series that is still running, by default from the latest week."""
-    forecast = scaled_forecast(fill_gaps(sales), weeks or ForecastWeeks.at_latest(sales))
-    return forecast.select(*SERIES, "yearweek", "fcst", "profile_qty", "fcst_time_series")
+    forecast = scaled_forecast(sales, weeks or ForecastWeeks.at_latest(sales))
+    return forecast.select(*SERIES_WEEK, "fcst", "profile_qty", "fcst_time_series")
 
 
 def flat_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     """Each running series' recent mean, repeated over the horizon without seasonal scaling."""
-    future = over_horizon(recent_means(fill_gaps(sales), weeks), weeks)
+    # Without a profile, all that matters about earlier weeks is that there were some.
+    before_recent = add_weeks(weeks.covered(weeks.places)[0], -1)
+    series = series_at_origins(sales.withColumn("yearweek", F.greatest("yearweek", F.lit(before_recent))), weeks)
+    future = weeks.per_future_week(series.where("recent_rows > 0"))
     return future.select(*SERIES, "horizon", "yearweek", "recent_rows", "fcst")
 
 
-def recent_rows_with_profile(filled: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The recent rows, each with the rounded profile_qty of its week."""
-    rows = join_on(recent_rows(filled, weeks), origin_profiles(filled, weeks), (*ASSORTMENT, "origin"))
-    return rows.select(*SERIES, "yearweek", "qty", _profile_qty().alias("profile_qty"))
+def _recent(sales: DataFrame, series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    in_reach = drop_week53(sales.where(F.col("yearweek").isin(weeks.covered(weeks.recent_places))))
+    reported = (
+        weeks.per_origin(in_reach)
+        .where("yearweek BETWEEN weeks[0] AND origin")
+        .selectExpr(*SERIES_WEEK, "qty", "origin", "int(array_position(weeks, yearweek)) - 1 AS place")
+    )
+    zeros = (
+        series.selectExpr("*", "posexplode_outer(filled_rows) AS (place, rows)")
+        .where("rows > reported_rows[place]")
+        .selectExpr(*SERIES, "weeks[place] AS yearweek", "0D AS qty", "origin", "place")
+    )
+    rows = join_on(reported.unionByName(zeros), _assortment_profiles(series, weeks), (*ASSORTMENT, "origin"))
+    return rows.select(*SERIES_WEEK, "qty", _profile_qty().alias("profile_qty"))
 
 
-def seasonal_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The recent rows (forecasts 0) followed by the future rows (qty 0) of every series that is still running.
+def recent_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """The filled rows of the recent weeks, each with the rounded profile_qty of its week."""
+    return _recent(sales, materialize(series_at_origins(sales, weeks)), weeks)
 
-    A future week 53 is kept; the profile has no such week, so its scaled forecast is 0.
-    """
-    recent = recent_rows_with_profile(fill_gaps(sales), weeks).selectExpr("*", "0D AS fcst", "0D AS fcst_time_series")
-    future = future_rows(sales, weeks).selectExpr("*", "0D AS qty")
+
+def seasonal_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """The recent rows (forecasts 0) followed by the future rows (qty 0) of every series that is still running."""
+    series = materialize(series_at_origins(sales, weeks))
+    recent = _recent(sales, series, weeks).selectExpr("*", "0D AS fcst", "0D AS fcst_time_series")
+    future = _scaled(series, weeks).selectExpr("*", "0D AS qty").select(recent.columns)
     return recent.unionByName(future).select(
-        *SERIES, "yearweek", *year_and_week(), "qty", "fcst", "profile_qty", "fcst_time_series"
+        *SERIES_WEEK, *year_and_week(), "qty", "fcst", "profile_qty", "fcst_time_series"
     )

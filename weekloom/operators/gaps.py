@@ -37,18 +37,12 @@ def reported_weeks(sales: DataFrame) -> DataFrame:
 
 
 def missing_weeks(sales: DataFrame) -> DataFrame:
-    """The weeks 1 to 52 without a report between a series' first and last week.
-
-    known_at is the series' next report: until then nobody could tell the gap from a delisting.
-    """
+    """The weeks 1 to 52 without a report between a series' first and last week."""
     holes = reported_weeks(sales).select(
-        *SERIES,
-        (slot_until("yearweek") + 1).alias("first_slot"),
-        (slot_from("next_yearweek") - 1).alias("last_slot"),
-        F.col("next_yearweek").alias("known_at"),
+        *SERIES, (slot_until("yearweek") + 1).alias("first_slot"), (slot_from("next_yearweek") - 1).alias("last_slot")
     )
     slots = holes.where("first_slot <= last_slot").withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
-    return slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"), "known_at")
+    return slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
 
 
 def drop_week53(rows: DataFrame) -> DataFrame:
@@ -59,8 +53,7 @@ def drop_week53(rows: DataFrame) -> DataFrame:
 def fill_gaps(sales: DataFrame) -> DataFrame:
     """Add qty 0 for each missing week inside a series' own span, then drop week 53.
 
-    Repeated rows all stay. is_filled marks the added rows, and known_at is the week from which a
-    row belongs to the history, which lets a replay see exactly what was known at the time.
+    Repeated rows all stay. is_filled marks the added rows, not the reported zeros.
     """
-    reported = drop_week53(sales).selectExpr(*SERIES, "yearweek", "qty", "false AS is_filled", "yearweek AS known_at")
+    reported = drop_week53(sales).selectExpr(*SERIES, "yearweek", "qty", "false AS is_filled")
     return reported.unionByName(missing_weeks(sales).selectExpr("*", "0D AS qty", "true AS is_filled"))

@@ -9,61 +9,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.weeks import WEEKS_PER_YEAR, iso_week, slot_from, slot_until, week_index
+from weekloom.functions.columns import array_of, sum_of
+from weekloom.functions.weeks import slot_from, slot_until, week_index
 from weekloom.schema import SERIES
 
 _BLOCK_WEEKS = 13
 
 
-def _pack(rows: DataFrame, keys: Sequence[str], absent: str) -> DataFrame:
-    """Per key: first and last yearweek, and `padded` totals of qty by position, beginning at `padded_from`."""
-    sums = ", ".join(f"coalesce(sum(IF(place = {place}, qty, NULL)), {absent})" for place in range(_BLOCK_WEEKS))
+def _pack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], absent: str) -> DataFrame:
+    """Per key: first and last yearweek, and consecutive `blocks` with the sums of each measure by position."""
+    sums = [array_of(f"sum(IF(place = {{0}}, {name}, {absent}))", range(_BLOCK_WEEKS)).alias(name) for name in measures]
     blocks = (
         rows.selectExpr("*", f"int(position div {_BLOCK_WEEKS}) AS block", f"position % {_BLOCK_WEEKS} AS place")
         .groupBy(*keys, "block")
-        .agg(F.min("yearweek").alias("first"), F.max("yearweek").alias("last"), F.expr(f"array({sums}) AS sums"))
+        .agg(F.expr("min(yearweek) AS first"), F.expr("max(yearweek) AS last"), *sums)
     )
-    series = blocks.groupBy(*keys).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.sequence(F.min("block"), F.max("block")).alias("span"),
-        F.collect_list(F.struct("block", "sums")).alias("blocks"),
+    # Blocks cannot be combined any further, so they are shuffled as they are rather than as partial lists.
+    series = (
+        blocks.repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("min(first) AS first"),
+            F.expr("max(last) AS last"),
+            F.expr("sequence(min(block), max(block)) AS span"),
+            F.collect_list(F.struct("block", *measures)).alias("blocks"),
+        )
     )
-    nothing = F.expr(f"array_repeat({absent}, {_BLOCK_WEEKS})")
-    silent_blocks = F.transform(
-        F.array_except("span", "blocks.block"), lambda block: F.struct(block.alias("block"), nothing.alias("sums"))
-    )
-    padded = F.flatten(F.sort_array(F.concat("blocks", silent_blocks))["sums"])
-    return series.select(*keys, "first", "last", padded.alias("padded"), F.expr(f"span[0] * {_BLOCK_WEEKS} padded_from"))
+    nothing = ", ".join(f"array_repeat({absent}, {_BLOCK_WEEKS}) AS {name}" for name in measures)
+    silent_blocks = f"transform(array_except(span, blocks.block), number -> struct(number AS block, {nothing}))"
+    return series.selectExpr(*keys, "first", "last", f"sort_array(concat(blocks, {silent_blocks})) AS blocks")
 
 
-def _trimmed(first: Column, last: Column) -> Column:
-    return F.slice("padded", first - F.col("padded_from") + 1, last - first + 1)
+def _trimmed(measure: str, first: Column, last: Column) -> Column:
+    start = first - F.expr(f"blocks[0].block * {_BLOCK_WEEKS} - 1")
+    return F.slice(F.flatten(f"blocks.{measure}"), start, last - first + 1).alias(measure)
 
 
-def weekly_histories(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def weekly_histories(sales: DataFrame, keys: Sequence[str] = SERIES, count_rows: bool = False) -> DataFrame:
     """Per key, `totals` of its `week_count` weeks from `first_slot` on: absent weeks 0, week 53 left out.
 
-    A week 53 still counts towards the span. A key with nothing but one week 53 has no row.
+    A week 53 still counts towards the span; a key with nothing but one week 53 has no row. With
+    `count_rows`, the array `row_counts` tells how many rows were reported in each week.
     """
+    measures = ["totals", "row_counts"] if count_rows else ["totals"]
     rows = sales.select(
         *keys,
         "yearweek",
         slot_until("yearweek").alias("position"),
-        F.when(iso_week("yearweek") <= WEEKS_PER_YEAR, F.col("qty")).alias("qty"),
+        F.expr("IF(yearweek % 100 = 53, 0D, qty) AS totals"),
+        F.expr("IF(yearweek % 100 = 53, 0D, 1D) AS row_counts"),
     )
     first, last = slot_from("first"), slot_until("last")
-    packed = _pack(rows, keys, absent="0D").where(first <= last)
-    return packed.select(
-        *keys, first.alias("first_slot"), (last - first + 1).alias("week_count"), _trimmed(first, last).alias("totals")
-    )
+    packed = _pack(rows, keys, measures, absent="0D").where(first <= last)
+    arrays = [_trimmed(measure, first, last) for measure in measures]
+    return packed.select(*keys, first.alias("first_slot"), (last - first + 1).alias("week_count"), *arrays)
 
 
 def reported_histories(sales: DataFrame) -> DataFrame:
     """Per series, `totals` of every ISO week from week index `first_index` on, null where nothing was reported."""
-    packed = _pack(sales.withColumn("position", week_index("yearweek")), SERIES, absent="double(NULL)")
+    rows = sales.withColumns({"position": week_index("yearweek"), "totals": F.col("qty")})
     first, last = week_index("first"), week_index("last")
-    return packed.select(*SERIES, first.alias("first_index"), _trimmed(first, last).alias("totals"))
+    packed = _pack(rows, SERIES, ["totals"], absent="double(NULL)")
+    return packed.select(*SERIES, first.alias("first_index"), _trimmed("totals", first, last))
 
 
 def unpacked(histories: DataFrame) -> DataFrame:
@@ -76,5 +83,5 @@ def trailing_mean(window: int) -> Column:
     """The mean of `totals` over the `window` weeks ending at `position`, or over as many as there are."""
     if window < 1:
         raise ValueError(f"the window must be at least one week, not {window}")
-    total = " + ".join(f"coalesce(get(totals, position - {back}), 0D)" for back in reversed(range(window)))
-    return F.expr(f"({total}) / least(position + 1, {window})")
+    total = sum_of("coalesce(get(totals, position - {0}), 0D)", reversed(range(window)))
+    return total / F.least(F.col("position") + 1, F.lit(window))

@@ -9,6 +9,12 @@ from weekloom.operators.joins import join_on
 from weekloom.sources.scratch import materialize
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if they come in one or two splits, as from a small or gzipped file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < min(cores, 3) else rows
+
+
 def numbered(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 like ``row_number``, overall or `within` each key, without a task per key.
 
@@ -26,11 +32,13 @@ def numbered(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequen
     partitions = ordered.groupBy("_partition").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     rows_so_far = F.sum("size").over(Window.orderBy("_partition"))
     shifts = partitions.select("_partition", (rows_so_far - F.col("last_id")).alias("_shift"))
-    overall = ordered.join(F.broadcast(shifts), "_partition").select(*rows.columns, F.expr("_id + _shift").alias(name))
-    if not within:
-        return overall
-    starts = overall.groupBy(*within).agg(F.min(name).alias("_start"))
-    return join_on(overall, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    result = ordered.join(F.broadcast(shifts), "_partition").withColumn(name, F.expr("_id + _shift"))
+    if within:
+        # A key's first number is handed back per partition, which splits a hot key in the join too.
+        pieces = result.groupBy(*within, "_partition").agg(F.min(name).alias("_start"))
+        starts = pieces.withColumn("_start", F.min("_start").over(Window.partitionBy(*within)))
+        result = join_on(result, starts, [*within, "_partition"]).withColumn(name, F.col(name) - F.col("_start") + 1)
+    return result.select(*rows.columns, name)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:

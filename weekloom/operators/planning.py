@@ -1,14 +1,15 @@
 """What planners do with the forecast: total it, list its failures, and forecast from higher up the hierarchy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.weeks import WEEKS_PER_YEAR, add_weeks, iso_week, slot_until, yearweek_at_slot
-from weekloom.operators.forecast import ForecastWeeks, forecast_basis, over_horizon, recent_means
-from weekloom.operators.gaps import fill_gaps
+from weekloom.functions.columns import array_of
+from weekloom.functions.weeks import WEEKS_PER_YEAR
+from weekloom.operators.forecast import ForecastWeeks, profile_means, recent_mean_of, series_at_origins, with_profile
 from weekloom.operators.joins import join_on
 from weekloom.operators.statistics import by_grain
-from weekloom.schema import ASSORTMENT, GROUP, SERIES
+from weekloom.schema import ASSORTMENT, GROUP, SERIES, SERIES_WEEK
+from weekloom.sources.scratch import materialize
 
 # Where a series may borrow a profile from, nearest first.
 PROFILE_LEVELS = {
@@ -37,26 +38,19 @@ def roll_up(future: DataFrame) -> DataFrame:
 
 def forecast_exceptions(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     """The series whose scaled forecast is missing or unusable, each with the first reason that applies."""
-    (origin,) = weeks.origins
-    places = [
-        place
-        for place, step in enumerate(weeks.steps)
-        if step > 0 and add_weeks(origin, step) % 100 <= WEEKS_PER_YEAR
-    ]
-    future_profile = F.filter("profile", lambda _, place: place.isin(places))
+
+    def in_some_future_week(condition: str) -> Column:
+        return F.array_contains(array_of(f"weeks[{{0}}] % 100 <= 52 AND {condition}", weeks.future_places), True)
+
     reason = (
-        F.when(F.col("recent_rows").isNull(), "no_recent_rows")
-        .when(F.col("recent_profile") == 0, "zero_recent_profile")
+        F.when(F.col("recent_rows") == 0, "no_recent_rows")
+        .when(recent_mean_of("profile", weeks) == 0, "zero_recent_profile")
         .when(F.col("fcst") <= 0, "not_positive")
-        .when(F.exists(future_profile, lambda value: value.isNull()), "missing_profile")
-        .when(F.array_min(future_profile) <= 0, "zero_profile")
-    )
-    series = sales.groupBy(*SERIES).agg(F.max("yearweek").alias("last_yearweek"))
-    return (
-        join_on(series, forecast_basis(fill_gaps(sales), weeks), SERIES)
-        .select(*SERIES, reason.alias("reason"), "last_yearweek")
-        .where("reason IS NOT NULL")
+        .when(in_some_future_week("profile[{0}] IS NULL"), "missing_profile")
+        .when(in_some_future_week("profile[{0}] <= 0"), "zero_profile")
     )
+    series = with_profile(materialize(series_at_origins(sales, weeks)), weeks)
+    return series.select(*SERIES, reason.alias("reason"), "last_yearweek").where("reason IS NOT NULL")
 
 
 def forecast_with_fallback(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
@@ -64,29 +58,23 @@ def forecast_with_fallback(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
 
     A future week 53 borrows the value of week 52. If no level suits, the forecast stays flat.
     """
-    filled = fill_gaps(sales)
-    calendar = weeks.calendar(sales.sparkSession).select(
-        "origin", "step", F.least(iso_week("yearweek"), F.lit(WEEKS_PER_YEAR)).alias("iso_week")
-    )
-    cells = (
-        filled.withColumn("iso_week", iso_week("yearweek"))
-        .join(calendar, "iso_week")
-        .where("known_at <= origin")
-        .groupBy(*ASSORTMENT, "origin", "step")
-        .agg(F.count("*").alias("size"), F.sum("qty").alias("qty"))
-    )
-    means = weeks.per_step("sum(IF(step = {step}, qty, NULL)) / sum(IF(step = {step}, size, NULL))")
-    series = recent_means(filled, weeks)
+    series = materialize(series_at_origins(sales, weeks))
+    running = series.where("recent_rows > 0")
     choices = []
     for level, keys in PROFILE_LEVELS.items():
-        series = join_on(series, cells.groupBy(*keys, "origin").agg(means.alias(level)), (*keys, "origin"))
-        # rows_by_week ends at the origin, so every future week pairs with null and must be positive.
-        suits = F.expr(f"forall(zip_with({level}, rows_by_week, (mean, rows) -> mean > 0 OR rows <=> 0), ok -> ok)")
-        choices.append(F.when(suits, F.struct(F.lit(level).alias("level"), F.col(level).alias("profile"))))
-    scaled = F.expr("fcst * chosen.profile[place]") / weeks.recent_mean_of("chosen.profile")
-    return over_horizon(series.withColumn("chosen", F.coalesce(*choices)), weeks).select(
-        *SERIES,
-        "yearweek",
+        profiles = series.groupBy(*keys, "origin").agg(profile_means(weeks).alias(level))
+        running = join_on(running, profiles, (*keys, "origin"))
+        is_positive = f"coalesce({level}[{{0}}] > 0, false)"
+        usable_weeks = F.concat(
+            array_of(f"{is_positive} OR filled_rows[{{0}}] = 0", weeks.recent_places),
+            array_of(f"{is_positive} OR weeks[{{0}}] % 100 = 53", weeks.future_places),
+            array_of(f"{is_positive} OR weeks[{{0}} + 1] % 100 < 53", weeks.places[weeks.recent_weeks - 1 : -1]),
+        )
+        choice = F.struct(F.lit(level).alias("level"), F.col(level).alias("profile"))
+        choices.append(F.when(~F.array_contains(usable_weeks, False), choice))
+    scaled = F.expr("fcst * chosen.profile[place - int(yearweek % 100 = 53)]") / recent_mean_of("chosen.profile", weeks)
+    return weeks.per_future_week(running.withColumn("chosen", F.coalesce(*choices))).select(
+        *SERIES_WEEK,
         "fcst",
         F.coalesce("chosen.level", F.lit("none")).alias("profile_level"),
         F.when(F.col("chosen").isNull(), F.col("fcst")).otherwise(scaled).alias("scaled_fcst"),
@@ -94,25 +82,24 @@ def forecast_with_fallback(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
 
 
 def top_down_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """Forecast each group as last year's same week, and split it by the series' shares of the recent weeks."""
-    calendar = weeks.calendar(sales.sparkSession)
-    keys = (*GROUP, "origin")
-    weights = (
-        sales.where(F.col("yearweek") >= add_weeks(min(weeks.origins), weeks.steps[0]))
-        .join(calendar.where("step <= 0"), "yearweek")
-        .groupBy(*SERIES, "origin")
-        .agg(F.sum("qty").alias("weight"))
-        .where("weight > 0")
-    )
-    group_weights = weights.groupBy(*keys).agg(F.sum("weight").alias("group_weight"))
-    year_earlier = yearweek_at_slot(slot_until("yearweek") - WEEKS_PER_YEAR)
-    last_year = (
-        sales.join(calendar.where("step > 0").withColumn("yearweek", year_earlier), "yearweek")
-        .groupBy(*keys)
-        .agg(weeks.per_step("sum(IF(step = {step}, qty, 0D))", range(1, weeks.horizon + 1)).alias("last_year"))
+    """Forecast each group as last year's same week, and split it by the series' shares of the recent weeks.
+
+    Only series with a positive recent total get a share. A week 53 takes last year's week 52.
+    """
+    (origin,) = weeks.origins
+    codes = weeks.around(origin)
+    recent = sales.where(F.col("yearweek").between(codes[0], origin))
+    weights = recent.groupBy(*SERIES).agg(F.sum("qty").alias("weight")).where("weight > 0")
+
+    year_earlier = [code - 100 - (code % 100 > WEEKS_PER_YEAR) for code in codes[weeks.recent_weeks :]]
+    last_year = array_of("sum(IF(yearweek = {0}, qty, 0D))", year_earlier)
+    groups = (
+        weights.unionByName(sales.where(F.col("yearweek").isin(year_earlier)), allowMissingColumns=True)
+        .groupBy(*GROUP)
+        .agg(F.sum("weight").alias("group_weight"), last_year.alias("last_year"))
     )
-    series = join_on(weights, join_on(group_weights, last_year, keys), keys)
-    shares = over_horizon(series, weeks).selectExpr(
-        *SERIES, "yearweek", "weight / group_weight AS share", "coalesce(last_year[horizon - 1], 0D) AS group_fcst"
+
+    shares = weeks.per_future_week(weeks.per_origin(join_on(weights, groups, GROUP))).selectExpr(
+        *SERIES_WEEK, "weight / group_weight AS share", "last_year[horizon - 1] AS group_fcst"
     )
     return shares.withColumn("fcst", F.col("share") * F.col("group_fcst"))

@@ -6,8 +6,9 @@ The windows here run over rows already aggregated to one per week, so the calend
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.numbers import array_sum, hundredths, ratio_or_zero, without_noise
-from weekloom.functions.weeks import WEEKS_PER_YEAR, iso_week, yearweek_at_slot
+from weekloom.functions.weeks import WEEK_NUMBERS, WEEKS_PER_YEAR, iso_week, iso_year, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.histories import unpacked, weekly_histories
 from weekloom.operators.joins import join_on
@@ -16,11 +17,12 @@ from weekloom.schema import ASSORTMENT, GROUP, SERIES
 
 def weekly_profile(filled: DataFrame) -> DataFrame:
     """Each assortment's mean qty per week of the year, over all years and items."""
-    weeks = filled.groupBy(*ASSORTMENT, "yearweek").agg(F.count("*").alias("size"), F.sum("qty").alias("qty"))
-    return weeks.groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).agg(
-        F.sum("size").alias("size"),
-        F.count("*").cast("int").alias("year_count"),
-        F.expr("sum(qty) / sum(size)").alias("qty_mean"),
+    # The 200 accepted years fit into four 64-bit masks, which count them without the extra shuffle of a distinct.
+    year_count = sum_of("bit_count(bit_or(IF(year % 4 = {0}, shiftleft(1L, int(year div 4) % 64), 0L)))", range(4))
+    return (
+        filled.withColumn("year", iso_year("yearweek"))
+        .groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week"))
+        .agg(F.count("*").alias("size"), year_count.alias("year_count"), F.avg("qty").alias("qty_mean"))
     )
 
 
@@ -31,15 +33,17 @@ def profile_totals(filled: DataFrame) -> DataFrame:
     )
 
 
-def profile_curves(filled: DataFrame) -> DataFrame:
-    """One row per assortment whose `curve` holds the profile of weeks 1 to 52, null for weeks without rows."""
-    means = ", ".join(f"max(IF(iso_week = {week}, qty / size, NULL))" for week in range(1, WEEKS_PER_YEAR + 1))
-    return profile_totals(filled).groupBy(*ASSORTMENT).agg(F.expr(f"array({means})").alias("curve"))
+def profile_curves(totals: DataFrame) -> DataFrame:
+    """From `profile_totals`, one row per assortment whose `curve` holds weeks 1 to 52, null for those without rows."""
+    means = totals.withColumn("mean", F.expr("qty / size"))
+    return means.groupBy(*ASSORTMENT).agg(array_of("max(IF(iso_week = {0}, mean, NULL))", WEEK_NUMBERS).alias("curve"))
 
 
 def full_year_curves(filled: DataFrame) -> DataFrame:
     """`profile_curves` of the assortments that have all 52 weeks."""
-    return profile_curves(filled).where(~F.exists("curve", lambda mean: mean.isNull()))
+    weeks = F.sort_array(F.collect_list(F.struct("iso_week", F.expr("qty / size AS mean"))))
+    curves = profile_totals(filled).groupBy(*ASSORTMENT).agg(weeks["mean"].alias("curve"))
+    return curves.where(F.size("curve") == WEEKS_PER_YEAR)
 
 
 def slice_profiles(sales: DataFrame, slices: DataFrame) -> DataFrame:
@@ -96,15 +100,15 @@ def peak_season(filled: DataFrame, run_weeks: int = 4) -> DataFrame:
 def ratio_to_moving_average(sales: DataFrame) -> DataFrame:
     """Each group's weekly total against its centred 2x52 moving average, null where the year around it is cut."""
     half = WEEKS_PER_YEAR // 2
-    inner = " + ".join(f"get(totals, position + {offset})" for offset in range(1 - half, half))
-    ends = f"(get(totals, position - {half}) + get(totals, position + {half})) / 2"
     weeks = unpacked(weekly_histories(drop_week53(sales), GROUP)).select(
         *GROUP,
         yearweek_at_slot(F.expr("first_slot + position")).alias("yearweek"),
         "qty",
-        F.expr(f"({ends} + {inner}) / {WEEKS_PER_YEAR}").alias("trend_qty"),
+        F.expr(f"get(totals, position - {half}) + get(totals, position + {half}) AS ends"),
     )
-    return weeks.withColumn("seasonal_ratio", ratio_or_zero("qty", "trend_qty"))
+    inner = F.sum("qty").over(Window.partitionBy(*GROUP).orderBy("yearweek").rowsBetween(1 - half, half - 1))
+    trends = weeks.withColumn("trend_qty", (inner + F.col("ends") / 2) / WEEKS_PER_YEAR).drop("ends")
+    return trends.withColumn("seasonal_ratio", ratio_or_zero("qty", "trend_qty"))
 
 
 def _with_prior_year(sales: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from weekloom.operators.forecast import ForecastWeeks, future_rows
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.histories import trailing_mean, weekly_histories
 from weekloom.operators.joins import join_on
-from weekloom.operators.profiles import profile_curves
-from weekloom.operators.statistics import group_stats
+from weekloom.operators.profiles import profile_curves, profile_totals
 from weekloom.schema import ASSORTMENT, GROUP, PLAN_ITEM, SERIES
 
 
@@ -22,9 +21,10 @@ def result_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     and new_fcst the scaled forecast.
     """
     filled = fill_gaps(sales)
+    profile = profile_totals(filled)
+    group_means = profile.groupBy(*GROUP).agg(F.expr("sum(qty) / sum(size) AS qty_mean"))
     # Everything a row needs is gathered per series first, so the rows themselves are joined only once.
-    series = join_on(weekly_histories(sales), group_stats(filled).select(*GROUP, "qty_mean"), GROUP)
-    series = join_on(series, profile_curves(filled), ASSORTMENT)
+    series = join_on(weekly_histories(sales), join_on(profile_curves(profile), group_means, GROUP), ASSORTMENT)
     rows = join_on(filled, series, SERIES).withColumn("position", slot_from("yearweek") - F.col("first_slot"))
     identity = [*PLAN_ITEM, "yearweek", *year_and_week()]
     history = rows.select(

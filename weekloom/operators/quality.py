@@ -55,7 +55,8 @@ def spelling_variants(raw: DataFrame) -> DataFrame:
         .withColumn("folded", ascii_upper(F.trim("spelling")))
     )
     forms = spellings.groupBy("segment_name", "folded").agg(
-        F.count("*").alias("spellings"), F.expr("min_by(spelling, struct(-row_count, spelling))").alias("usual_spelling")
+        F.count("*").alias("spellings"),
+        F.expr("min_by(spelling, struct(-row_count, spelling))").alias("usual_spelling"),
     )
     return join_on(spellings, forms.where("spellings > 1"), ("segment_name", "folded"), "inner").select(
         "segment_name", "spelling", "folded", "row_count", "usual_spelling"

@@ -36,7 +36,8 @@ def reconcile(records: DataFrame, sales: DataFrame, tolerance: float = 1e-6) ->
         .when(F.abs(stored_qty - F.col("sales_qty")) <= tolerance, "equal")
         .otherwise("differs")
     )
-    return with_sales_qty(records, sales).select("idx", stored_qty.alias("stored_qty"), "sales_qty", status.alias("status"))
+    compared = with_sales_qty(records, sales)
+    return compared.select("idx", stored_qty.alias("stored_qty"), "sales_qty", status.alias("status"))
 
 
 def stored_forecast_accuracy(records: DataFrame, sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from weekloom.schema import (
     RECORD_TEXTS,
     RECORD_WEEK,
     REPORT_LAYOUT,
-    cast_to,
+    find_columns,
     require_columns,
 )
 
@@ -27,10 +27,8 @@ def _as_shown(names: Sequence[str]) -> list[str]:
 
 
 def report(table: DataFrame) -> DataFrame:
-    """The fourteen typed report columns, found by name in any letter case, as databases return them."""
-    table = table.toDF(*[name.lower() for name in table.columns])
-    require_columns(table, REPORT_LAYOUT.names, "the result table")
-    return cast_to(table, REPORT_LAYOUT).selectExpr(_as_shown(REPORT_LAYOUT.names))
+    """The fourteen typed report columns; a missing one is an error."""
+    return find_columns(table, REPORT_LAYOUT, "the result table").selectExpr(_as_shown(REPORT_LAYOUT.names))
 
 
 def extract_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:

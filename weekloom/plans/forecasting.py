@@ -8,7 +8,6 @@ from weekloom.operators import evaluation, forecast, planning
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.feed import latest_figures
 from weekloom.operators.forecast import ForecastWeeks
-from weekloom.operators.gaps import fill_gaps
 from weekloom.plans import inputs
 from weekloom.sources.scratch import scratch_folder
 
@@ -31,7 +30,7 @@ def weekly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the last four weeks, on which the forecast rests, beside their profile values."""
     sales = inputs.sales(spark, data_dir)
-    return forecast.recent_rows_with_profile(fill_gaps(sales), ForecastWeeks.at_latest(sales))
+    return forecast.recent_rows(sales, ForecastWeeks.at_latest(sales))
 
 
 def recent_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekloom.functions.weeks import add_weeks
+from weekloom.jobs import training
 from weekloom.jobs.sales import store
-from weekloom.models import arima, clipping, demand, dormancy, level_season, neighbours, regression, shapes, smoothing
-from weekloom.models.features import HORIZON, snapshots
-from weekloom.operators.calendars import latest_week
+from weekloom.models import arima, clipping, level_season, neighbours, regression, shapes, smoothing
 from weekloom.plans import inputs
-from weekloom.sources.scratch import materialize, scratch_folder
+from weekloom.sources.scratch import scratch_folder
 
 
 def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +46,7 @@ def sigma_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit weekly indices jointly with series levels, so that launches and delistings do not pass for season."""
-    return level_season.level_season_fit(inputs.filled_sales(spark, data_dir))
+    return level_season.level_season_fit(inputs.sales(spark, data_dir))
 
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +63,9 @@ def approx_similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store one demand model for all series, and test it on the last four weeks."""
-    sales = inputs.sales(spark, data_dir)
-    examples = demand.demand_examples(sales, add_weeks(latest_week(sales), -HORIZON))
-    model = demand.train_demand_model(examples)
-    model.save(spark, scratch_folder(spark))
-    return demand.predict_demand(examples, model)
+    return training.train_demand(inputs.sales(spark, data_dir), scratch_folder(spark))
 
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of which series are about to stop selling, and test it on the last four weeks."""
-    sales = inputs.sales(spark, data_dir)
-    examples = materialize(snapshots(sales, add_weeks(latest_week(sales), -HORIZON)))
-    model = dormancy.train_dormancy_model(examples)
-    model.save(spark, scratch_folder(spark))
-    return dormancy.score_dormancy(examples, model)
+    return training.train_dormancy(inputs.sales(spark, data_dir), scratch_folder(spark))

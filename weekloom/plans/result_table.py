@@ -9,7 +9,7 @@ from weekloom.operators.forecast import future_rows
 from weekloom.plans import inputs
 from weekloom.schema import PLAN_ITEM, RECORD_LAYOUT
 from weekloom.session import side_by_side
-from weekloom.sources.scratch import materialize, scratch_folder
+from weekloom.sources.scratch import scratch_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def result_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the new forecast into the planners' records, adding records where there are none."""
     table, future = side_by_side(
-        spark, lambda: _stored_copy(spark, data_dir), lambda: materialize(future_rows(inputs.sales(spark, data_dir)))
+        spark, lambda: _stored_copy(spark, data_dir), lambda: future_rows(inputs.sales(spark, data_dir))
     )
     table.merge_forecast(future)
     return table.audited_records().selectExpr(

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekloom.functions.weeks import year_and_week
-from weekloom.jobs.sales import store
+from weekloom.jobs.sales import store_filled
 from weekloom.operators import calendars, gaps, series
 from weekloom.plans import inputs
-from weekloom.schema import SERIES, SERIES_WEEK
+from weekloom.schema import SERIES
 from weekloom.sources.scratch import scratch_folder
 
 
 def gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the continuous series that all analyses share: zeros for missing weeks, no week 53."""
-    filled = inputs.filled_sales(spark, data_dir).select(*SERIES_WEEK, *year_and_week(), "qty", "is_filled")
-    return store(filled, scratch_folder(spark))
+    return store_filled(inputs.sales(spark, data_dir), scratch_folder(spark))
 
 
 def gap_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +20,7 @@ def gap_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weeks that filling adds, each with the later report that revealed the gap."""
+    """List the series-weeks without a report, for which filling adds a zero."""
     return gaps.missing_weeks(inputs.sales(spark, data_dir))
 
 

@@ -1,6 +1,2 @@
--- uses: reports
-SELECT s.*, w.yearweek, next_week.yearweek AS known_at
-FROM (SELECT *, unnest(range(t + 1, next_t)) AS missing FROM reports)
-JOIN iso_weeks AS w ON w.t = missing
-JOIN iso_weeks AS next_week ON next_week.t = next_t
-WHERE w.iso_week <= 52
+-- uses: sales AS history, filled
+SELECT s.*, yearweek FROM filled WHERE is_filled

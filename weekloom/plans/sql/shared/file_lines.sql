@@ -2,7 +2,8 @@
 WITH files AS (
     SELECT
         file_id,
-        [line FOR line IN regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') IF line <> ''] AS lines
+        regexp_replace(csv_text, '^\x{FEFF}', '') AS content,
+        [line FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''] AS lines
     FROM sellout_files
 )
 SELECT

@@ -9,7 +9,13 @@ SELECT
     pow(size * qty - total, 2) > 9 * (size * squares - total * total) AS is_unusual
 FROM messages
 LEFT JOIN (
-    SELECT g, avg(qty) AS qty_mean, stddev_pop(qty) AS stdev, count(*) AS size, sum(qty) AS total, sum(qty * qty) AS squares
+    SELECT
+        g,
+        avg(qty) AS qty_mean,
+        stddev_pop(qty) AS stdev,
+        count(*) AS size,
+        sum(qty) AS total,
+        sum(qty * qty) AS squares
     FROM filled
     GROUP BY g
 ) AS stats ON stats.g IS NOT DISTINCT FROM messages.g

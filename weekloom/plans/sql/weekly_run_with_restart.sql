@@ -1,5 +1,9 @@
 -- uses: known_at_latest AS known, forecast
-SELECT 'sales_quarantine' AS output_name, 1 AS attempt, count(*) - (SELECT count(*) FROM sales) AS row_count, 0::DOUBLE AS value_sum
+SELECT
+    'sales_quarantine' AS output_name,
+    1 AS attempt,
+    count(*) - (SELECT count(*) FROM sales) AS row_count,
+    0::DOUBLE AS value_sum
 FROM weekly_sellout
 UNION ALL
 SELECT 'seasonality', 1, count(*), coalesce(sum(qty), 0) FROM known_filled

@@ -58,6 +58,18 @@ CHANGE_LAYOUT = StructType(
     + RECORD_LAYOUT.fields
 )
 
+# Column names of older exports and database tables, in lower case, and the columns they stand for.
+COLUMN_ALIASES = {
+    "regionseg1": "region_seg1",
+    "productseg1": "product_seg1",
+    "productseg2": "product_seg2",
+    "regionseg2": "region_seg2",
+    "regionseg3": "region_seg3",
+    "productseg3": "product_seg3",
+    "year": "iso_year",
+    "week": "iso_week",
+}
+
 # The types that can be stored in a declared type without losing anything.
 _WIDENS_TO = {
     "int": {"tinyint", "smallint"},
@@ -86,11 +98,25 @@ def conform(rows: DataFrame, layout: StructType, what: str) -> DataFrame:
         declared = field.dataType.simpleString()
         if found[field.name] not in {declared, "void", *_WIDENS_TO.get(declared, ())}:
             raise LayoutError(f"{what} holds {field.name} as {found[field.name]}, but it is declared as {declared}")
-    return cast_to(rows, layout)
+    return _cast_to(rows, layout)
+
+
+def find_columns(rows: DataFrame, layout: StructType, what: str) -> DataFrame:
+    """Select the columns of `layout` from an outside source and convert them to its types.
+
+    A column that is absent under its own name may be there in another letter case or under one of `COLUMN_ALIASES`.
+    """
+    names = rows.columns
+    for place, name in enumerate(rows.columns):
+        wanted = COLUMN_ALIASES.get(name.lower(), name.lower())
+        if wanted in layout.names and wanted not in names:
+            names[place] = wanted
+    rows = rows.toDF(*names)
+    require_columns(rows, layout.names, what)
+    return _cast_to(rows, layout)
 
 
-def cast_to(rows: DataFrame, layout: StructType) -> DataFrame:
-    """Select the columns of `layout` in its order, converting those held in another type."""
+def _cast_to(rows: DataFrame, layout: StructType) -> DataFrame:
     found = rows.schema
     conversions = {
         field.name: F.col(field.name).cast(field.dataType)

@@ -18,8 +18,7 @@ def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_li
 
     `multi_line` allows line breaks in quoted cells, at the price that a file cannot be split among tasks.
     """
-    line_ends = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
-    return spark.read.options(**_DIALECT, **line_ends, sep=delimiter, enforceSchema=False).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=multi_line, sep=delimiter, enforceSchema=False).csv(path)
 
 
 class CsvExport:

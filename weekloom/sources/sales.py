@@ -2,31 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekloom.schema import SALES_COLUMNS, SALES_LAYOUT, cast_to, require_columns
+from weekloom.schema import SALES_LAYOUT, find_columns
 from weekloom.sources.csv_files import read_text_csv
 from weekloom.sources.tables import read_table
 
-# Header spellings of older sales exports, and the columns they stand for.
-HEADER_ALIASES = {
-    "regionSeg1": "region_seg1",
-    "productSeg1": "product_seg1",
-    "productSeg2": "product_seg2",
-    "regionSeg2": "region_seg2",
-    "regionSeg3": "region_seg3",
-    "productSeg3": "product_seg3",
-    "year": "iso_year",
-    "week": "iso_week",
-}
-
 
 def sales_text(rows: DataFrame) -> DataFrame:
     """Find the ten sales columns by name and return them as text; a missing one is an error."""
-    present = set(rows.columns)
-    renames = {alias: name for alias, name in HEADER_ALIASES.items() if alias in present and name not in present}
-    if renames:
-        rows = rows.withColumnsRenamed(renames)
-    require_columns(rows, SALES_COLUMNS, "the sales input")
-    return cast_to(rows, SALES_LAYOUT)
+    return find_columns(rows, SALES_LAYOUT, "the sales input")
 
 
 def read_sales(spark: SparkSession, location: str, csv: bool = False, **csv_options: str | bool) -> DataFrame:

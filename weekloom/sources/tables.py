@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekloom.operators.joins import join_on
+from weekloom.schema import conform
 from weekloom.sources.versions import APPEND, FULL, PATCH, Version, Versions
 
 
@@ -41,16 +42,15 @@ class StoredTable:
         self._write(FULL, rows, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self._write(APPEND, rows, label)
+        self._extend(APPEND, rows, label)
 
     def patch(self, rows: DataFrame, label: str | None = None) -> None:
         """Let `rows` take the place of all stored rows with the same keys."""
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key to be patched")
-        versions = self.versions.current()
-        if sum(version.kind == PATCH for version in versions) >= self.max_patches:
+        if sum(version.kind == PATCH for version in self.versions.current()) >= self.max_patches:
             self.replace(self.read())
-        self._write(PATCH if versions else FULL, rows, label)
+        self._extend(PATCH, rows, label)
 
     def read(self) -> DataFrame:
         versions = self.versions.current()
@@ -65,6 +65,14 @@ class StoredTable:
             rows = join_on(rows, last_patch, key).where("_last_patch IS NULL OR _version >= _last_patch")
         return rows.drop("_version", "_last_patch")
 
+    def _extend(self, kind: str, rows: DataFrame, label: str | None) -> None:
+        versions = self.versions.current()
+        if versions:
+            layout = self._layout(versions[0])[:-1]
+            self._write(kind, conform(rows, layout, f"the batch for {self.path}"), label)
+        else:
+            self._write(FULL, rows, label)
+
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
         def write(version: Version) -> None:
             # The key is stored with the rows, so that readers need not know it.

@@ -21,6 +21,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
+    def load(self, rows: DataFrame) -> None:
+        """Store what the job starts from, unless an earlier start did."""
+        raise ValueError(f"{type(self).__name__} starts from nothing but its stream")
+
     @abstractmethod
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream of what arrives in the folder `inbox`."""

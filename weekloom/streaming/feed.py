@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from weekloom.functions.weeks import monday_of, slot_from, slot_until, yearweek_at_slot
-from weekloom.jobs.history import SalesHistory, append_unseen_messages
+from weekloom.jobs.history import SalesHistory, unseen_messages
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.feed import touched_rows
 from weekloom.operators.forecast import ForecastWeeks, scaled_forecast
@@ -16,7 +16,6 @@ from weekloom.operators.statistics import group_stats, score_against
 from weekloom.operators.validation import is_valid_sale, valid_sales
 from weekloom.schema import ASSORTMENT, FEED_LAYOUT, GROUP, SERIES, SERIES_WEEK
 from weekloom.session import side_by_side
-from weekloom.sources.scratch import materialize
 from weekloom.sources.tables import StoredTable
 from weekloom.streaming.base import StreamJob
 
@@ -33,6 +32,10 @@ class SalesUpsert(FeedJob):
         super().__init__(spark, output)
         self.history = SalesHistory(spark, output)
 
+    def load(self, sales: DataFrame) -> None:
+        """Optionally start from a sales history."""
+        self.history.load(sales)
+
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.history.merge(batch, label)
 
@@ -92,7 +95,8 @@ class GapFill(FeedJob):
         return (
             join_on(spans, stored.withColumnsRenamed({"first_slot": "old_first", "last_slot": "old_last"}), SERIES)
             .where("old_first IS NULL OR first_slot < old_first OR last_slot > old_last")
-            .withColumns({"first_slot": F.least("first_slot", "old_first"), "last_slot": F.greatest("last_slot", "old_last")})
+            .withColumn("first_slot", F.least("first_slot", "old_first"))
+            .withColumn("last_slot", F.greatest("last_slot", "old_last"))
         )
 
     def result(self) -> DataFrame:
@@ -113,7 +117,7 @@ class SeasonalityScoring(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         messages = drop_week53(valid_sales(batch, keep=("message_id", "sent_at")))
-        append_unseen_messages(self.scores, score_against(messages, self.stats.read()).drop(*SERIES), label)
+        self.scores.append(score_against(unseen_messages(messages, self.scores), self.stats.read()), label)
 
     def result(self) -> DataFrame:
         return self.scores.read().select(
@@ -142,25 +146,27 @@ class ForecastRefresh(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         figures = self.history.merge(batch, label)
-        sales = self.history.sales()
-        origin = latest_week(sales)
-        if self._issued_origin() == origin:
-            sales, write = touched_rows(sales, figures, ASSORTMENT), StoredTable.patch
-        else:
-            write = StoredTable.replace
-        filled = materialize(fill_gaps(sales))
-        forecast = scaled_forecast(filled, ForecastWeeks((origin,), self.recent_weeks, self.horizon))
         side_by_side(
-            self.spark,
-            lambda: write(self.profile, weekly_profile(filled), label),
-            lambda: write(self.forecast, forecast.drop("actual_qty"), label),
+            self.spark, lambda: self._refresh_profile(figures, label), lambda: self._refresh_forecast(figures, label)
         )
 
-    def _issued_origin(self) -> int | None:
-        if not (self.forecast.exists() and self.profile.exists()):
-            return None
-        issued = self.forecast.read().select("origin").first()
-        return issued and issued.origin
+    def _refresh_profile(self, figures: DataFrame, label: str) -> None:
+        sales = self.history.sales()
+        if self.profile.exists():
+            sales = touched_rows(sales, figures, ASSORTMENT)
+        self.profile.patch(weekly_profile(fill_gaps(sales)), label)
+
+    def _refresh_forecast(self, figures: DataFrame, label: str) -> None:
+        sales = self.history.sales()
+        issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
+        latest = latest_week(figures if issued else sales)
+        if issued and latest <= issued.origin:
+            self.forecast.patch(self._forecast(touched_rows(sales, figures, ASSORTMENT), issued.origin), label)
+        else:
+            self.forecast.replace(self._forecast(sales, latest), label)
+
+    def _forecast(self, sales: DataFrame, origin: int) -> DataFrame:
+        return scaled_forecast(sales, ForecastWeeks((origin,), self.recent_weeks, self.horizon)).drop("actual_qty")
 
     def result(self) -> DataFrame:
         return self.forecast.read().drop("origin", "horizon")
@@ -185,7 +191,7 @@ class FeedHealth(FeedJob):
             "region_seg1",
             F.when(is_valid_sale(), F.datediff(F.col("sent_at").cast("date"), sunday)).alias("delay_days"),
         )
-        append_unseen_messages(self.messages, messages, label)
+        self.messages.append(unseen_messages(messages, self.messages), label)
         stored = self.messages.read().where(F.col("hour_start") >= messages.agg(F.min("hour_start")).scalar())
         counts = (
             touched_rows(stored, messages, self.counts.key)
