@@ -66,6 +66,7 @@ def _sales(rng, latest):
         "cancels out": {add_weeks(latest, -1): 5, latest: -5},
         "stale year": {199001: 3, latest: 1},
         "on the bound": {add_weeks(latest, -9): 0, latest: 7},
+        "steps up": {add_weeks(latest, -back): back % 3 + 9 * (back < 70) for back in range(150)},
         "on the cut-off": {add_weeks(latest, -1): 3, latest: 17},
     }
     for site, weeks in special.items():

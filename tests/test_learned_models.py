@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import awkward_tables, write_tables
 from tests.helpers import assert_same_rows, frame, rows_of, sale, sales_frame, sql_groups
 from weekloom.functions.weeks import add_weeks
 from weekloom.jobs import training
 from weekloom.models.neighbours import similar_shapes
 from weekloom.models.shapes import cluster_shapes, profile_shapes
 from weekloom.operators.calendars import latest_week
-from weekloom.plans import inputs, modelling
+from weekloom.plans import inputs, modelling, named_queries
 from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
+from weekloom.session import side_by_side
 
 SHAPES = ", ".join(f"{name} string" for name in ASSORTMENT) + ", shape array<double>"
 
@@ -86,6 +88,16 @@ def test_models_cope_with_nothing_to_learn(spark, tmp_path, weeks):
     assert rows_of(training.train_dormancy(steady, str(tmp_path)), "risk") == [(0.5 if weeks == 6 else 0,)]
 
 
+def test_one_series_of_absurd_quantities_does_not_stop_any_model(spark, tmp_path):
+    sales = awkward_tables(seed=2, latest=202051)["weekly_sellout"]
+    for site, quantities in {"huge": ["1.7e308", "1.7e308", "-1.7e308"], "tiny": ["1e-320", "0", "4e-320"]}.items():
+        weeks = [(str(add_weeks(202051, -back)), quantities[back % 3]) for back in range(140)]
+        sales += [("N1", None, "G1", "C1", site, "item", week, None, None, qty) for week, qty in weeks * 2]
+    data_dir = write_tables(tmp_path, {"weekly_sellout": sales})
+    models = [query for query in named_queries().values() if query.__module__ == modelling.__name__]
+    assert all(side_by_side(spark, *[lambda model=model: rows_of(model(spark, data_dir)) for model in models]))
+
+
 def standardized(curve):
     return (curve - curve.mean()) / curve.std()
 

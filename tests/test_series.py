@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, sale, sales_frame
-from weekloom.operators import profiles, series, statistics
+from weekloom.operators import lifecycle, profiles, series, statistics
 from weekloom.operators.calendars import monthly_totals
 from weekloom.operators.gaps import fill_gaps, missing_weeks
 from weekloom.operators.histories import weekly_histories
@@ -68,6 +68,21 @@ def test_a_week_is_split_between_its_months(spark):
     assert sorted(rows_of(result, F.col("month_start").cast("string"), "qty")) == [("2020-12-01", 8), ("2021-01-01", 6)]
 
 
+def test_a_steady_seller_going_silent_is_a_stockout_but_a_slow_mover_is_not(spark):
+    steady = [sale(202000 + week, 10.0) for week in range(1, 41) if week not in (20, 21, 22)]
+    slow = [sale(202000 + week, 1.0, item="slow") for week in range(1, 41, 4)]
+    losses = lifecycle.stockout_losses(sales_frame(spark, steady + slow))
+    assert rows_of(losses, "product_seg3", "from_yearweek", "weeks_missing", "lost_qty") == [("kettle", 202020, 3, 30)]
+
+
+def test_a_step_is_a_level_shift_but_a_season_is_not(spark):
+    weeks = [year * 100 + week for year in (2017, 2018, 2019) for week in range(1, 53)]
+    seasonal = [sale(week, float(week % 100), item="seasonal") for week in weeks]
+    stepping = [sale(week, week % 100 + 8.0 * (week >= 201820)) for week in weeks]
+    shifts = lifecycle.level_shifts(sales_frame(spark, seasonal + stepping))
+    assert rows_of(shifts, "product_seg3", "yearweek", "mean_before", "mean_after") == [("kettle", 201820, 26.5, 34.5)]
+
+
 def test_a_constant_series_is_not_capped_by_floating_point_error(spark):
     filled = fill_gaps(sales_frame(spark, [sale(202001 + week, 0.1) for week in range(50)]))
     assert set(rows_of(statistics.cap_outliers(filled), "qty_mean", "stdev", "capped_qty")) == {(0.1, 0.0, 0.1)}

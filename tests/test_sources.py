@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import ITEMS
 from tests.helpers import assert_same_rows, frame, rows_of
 from weekloom.jobs.ingest import ingest_folder
+from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import SALES_COLUMNS, SALES_LAYOUT, LayoutError
 from weekloom.sources.csv_files import CsvExport
 from weekloom.sources.database import DatabaseTable
@@ -48,6 +49,16 @@ def test_missing_sales_columns_are_named(spark, tmp_path):
         read_sales(spark, str(tmp_path / "sales.csv"))
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_csv_line_with_a_cell_too_many_is_quarantined_not_cut(spark, tmp_path, multi_line):
+    overlong = LINE.replace(" 8 ", "1,250")
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{overlong}\n{LINE}\n")
+    raw = read_sales(spark, str(tmp_path / "sales.csv"), multi_line=multi_line)
+    assert rows_of(valid_sales(raw), "qty") == [(8,)]
+    ((qty, reason),) = rows_of(rejected_sales(raw), "qty", "reason")
+    assert (qty.strip(), reason) == (overlong, "malformed_qty")
+
+
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     (tmp_path / "b.csv").write_text(f"{','.join(reversed(SALES_COLUMNS))}\n{LINE}\n")
@@ -104,7 +115,7 @@ def test_a_patch_replaces_all_rows_of_its_keys_for_any_reader(spark, tmp_path):
 
 
 def test_patches_are_folded_in_and_labels_outlive_that(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), key=["key"], max_patches=2)
+    table = StoredTable(spark, str(tmp_path), key=["key"], compact_every=2)
     for value in [0, 1, 2, 3, 1]:
         table.patch(keyed(spark, ("a", value), (str(value), value)), label=f"batch-{value}")
     assert sorted(rows_of(table.read())) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a", 3)]
@@ -112,6 +123,14 @@ def test_patches_are_folded_in_and_labels_outlive_that(spark, tmp_path):
     assert len(table.versions.superseded()) == 3
 
 
+def test_small_patches_leave_a_large_table_unwritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["key"], compact_every=1)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    for value in range(3):
+        table.patch(keyed(spark, ("7", value)))
+    assert (rows_of(table.read("key = '7'")), table.versions.superseded()) == ([("7", 2)], [])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(keyed(spark, ("a", 1)))

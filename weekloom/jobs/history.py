@@ -1,10 +1,13 @@
 """The stored sales history, and the stored seasonality result that follows it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekloom.operators.feed import as_history, latest_figures, superseding_figures, touched_rows
+from weekloom.operators.feed import as_history, latest_figures, superseding_figures
 from weekloom.operators.gaps import fill_gaps
+from weekloom.operators.joins import join_on
 from weekloom.operators.partitioning import spread
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales
@@ -41,6 +44,16 @@ class SalesHistory:
     def sales(self) -> DataFrame:
         return self.table.read().select(*SERIES_WEEK, "qty")
 
+    def touched_by(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their `keys`, all or part of the series-week, with one of `figures`."""
+        condition = "true"
+        if "yearweek" in keys:
+            # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
+            weeks = figures.agg(F.collect_set("yearweek")).first()[0]
+            condition = f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})"
+        touched = figures if set(keys) == set(SERIES_WEEK) else figures.select(*keys).distinct()
+        return join_on(self.table.read(condition), touched, keys, "semi")
+
     def merge(self, feed: DataFrame, label: str | None = None) -> DataFrame:
         """Merge messages, writing only the series-weeks they change, and return their latest figures.
 
@@ -54,7 +67,8 @@ class SalesHistory:
 
     def _merge_valid(self, feed: DataFrame, label: str | None) -> DataFrame:
         figures = materialize(latest_figures(feed))
-        self.table.patch(superseding_figures(figures, self.table.read() if self.table.exists() else None), label)
+        stored = self.touched_by(figures, SERIES_WEEK) if self.table.exists() else None
+        self.table.patch(superseding_figures(figures, stored), label)
         return figures
 
     def _set_aside_invalid(self, feed: DataFrame, label: str | None) -> None:
@@ -77,5 +91,5 @@ class SeasonalityTable:
     def refresh(self, feed: DataFrame) -> None:
         """Merge the feed and recompute the groups it has valid messages for; no other group is rewritten."""
         figures = self.history.merge(feed)
-        touched = materialize(touched_rows(self.history.sales(), figures, GROUP))
+        touched = materialize(self.history.touched_by(figures, GROUP).select(*SERIES_WEEK, "qty"))
         self.table.patch(seasonality_index(fill_gaps(touched)).withColumn("refreshed", F.lit(True)))

@@ -27,7 +27,7 @@ def _clip(qty: np.ndarray, rows: np.ndarray, deviations: float, max_passes: int)
         mean = min(max(qty @ rows / kept, qty.min()), qty.max())
         stdev = np.sqrt(np.square(qty - mean) @ rows / kept)
         is_far = np.abs(qty - mean) > stdev * deviations * (1 + STDEV_SLACK) + abs(mean) * MEAN_SLACK
-        if passes == max_passes or not is_far.any():
+        if passes == max_passes or not 0 < stdev < np.inf or not is_far.any():
             break
         qty, rows = qty[~is_far], rows[~is_far]
     return size, passes, kept, mean, stdev
@@ -59,7 +59,7 @@ def _clip_across_cluster(histogram: DataFrame, deviations: float, max_passes: in
             )
         )
         passes.append(stats)
-        unsettled = stats.where(is_far_out("farthest", "qty_mean", "stdev", deviations))
+        unsettled = stats.where("stdev > 0").where(is_far_out("farthest", "qty_mean", "stdev", deviations))
         if number == max_passes or unsettled.isEmpty():
             break
         kept = join_on(histogram, unsettled, GROUP, "inner").where(~is_far_out("qty", "qty_mean", "stdev", deviations))

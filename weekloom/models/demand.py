@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import WEEKS_PER_YEAR, weeks_later
-from weekloom.models.features import HORIZON, snapshots
+from weekloom.models.features import HORIZON, as_level, as_qty, snapshots
 from weekloom.models.linear import LinearModel
 from weekloom.operators.joins import join_on
 from weekloom.schema import SERIES
@@ -25,8 +25,6 @@ FEATURES = {
     "level_lift_13": "level_4 * lift_13",
 }
 
-_LABEL = "log1p(greatest(actual_qty, 0D))"
-
 # A lift is shrunk toward none as if this many more series had shown no change.
 _LIFT_PRIOR_SERIES = 10
 
@@ -36,10 +34,14 @@ _UNTRAINED = LinearModel(0.0, {"level_4": 1.0})
 
 def demand_examples(sales: DataFrame, cutoff: int) -> DataFrame:
     """`snapshots` per horizon, with the lifts that the product group showed at this time of earlier years."""
-    examples = materialize(snapshots(sales, cutoff)).selectExpr("*", "posexplode(outcomes) AS (ahead, actual_qty)")
+    examples = (
+        materialize(snapshots(sales, cutoff))
+        .selectExpr("*", "posexplode(outcomes) AS (ahead, actual_qty)")
+        .withColumn("target", as_level("actual_qty"))
+    )
     keys = ("product_seg2", "periods_back", "ahead")
     changes = examples.groupBy(*keys).agg(
-        F.count("*").alias("series"), *[F.expr(f"sum({_LABEL} - level_{weeks}) AS change_{weeks}") for weeks in (4, 13)]
+        F.count("*").alias("series"), *[F.expr(f"sum(target - level_{weeks}) AS change_{weeks}") for weeks in (4, 13)]
     )
     earlier_years = (
         Window.partitionBy("product_seg2", "ahead", F.col("periods_back") % (WEEKS_PER_YEAR // HORIZON))
@@ -60,13 +62,11 @@ def train_demand_model(examples: DataFrame, ridge: float = 1e-3) -> LinearModel:
     past = examples.where("periods_back > 0")
     if past.isEmpty():
         return _UNTRAINED
-    return LinearModel.fit(GeneralizedLinearRegression(family="gaussian", regParam=ridge), past, FEATURES, _LABEL)
+    return LinearModel.fit(GeneralizedLinearRegression(family="gaussian", regParam=ridge), past, FEATURES, "target")
 
 
 def predict_demand(examples: DataFrame, model: LinearModel) -> DataFrame:
     """The four weeks after the cut-off: what was sold, the recent mean, and the model's forecast."""
-    # e to the 709th is about the largest double.
-    level = F.least(F.greatest(model.score(FEATURES), F.lit(0.0)), F.lit(709.0))
     return examples.where("periods_back = 0").select(
-        *SERIES, "yearweek", "actual_qty", "baseline_qty", F.expm1(level).alias("predicted_qty")
+        *SERIES, "yearweek", "actual_qty", "baseline_qty", as_qty(model.score(FEATURES)).alias("predicted_qty")
     )

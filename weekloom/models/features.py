@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.columns import array_of, sum_of
+from weekloom.functions.columns import ColumnOrName, array_of, sum_of
 from weekloom.functions.weeks import week_index
 from weekloom.operators.histories import reported_histories
 from weekloom.schema import SERIES
@@ -11,6 +11,19 @@ from weekloom.schema import SERIES
 # The models look this far ahead. Past origins lie as far apart, so each week is a target exactly once.
 HORIZON = 4
 
+# e to this power is about the largest double.
+_MAX_LEVEL = 709.0
+
+
+def as_level(qty: ColumnOrName) -> Column:
+    """ln(1 + qty), with returns and missing weeks as 0. It stays finite for a total that overflowed."""
+    return F.least(F.log1p(F.greatest(qty, F.lit(0.0))), F.lit(_MAX_LEVEL))
+
+
+def as_qty(level: Column) -> Column:
+    """The inverse of `as_level`: finite and not negative."""
+    return F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_MAX_LEVEL)))
+
 
 def _trailing_means(name: str, term: str, *windows: int) -> list[Column]:
     """The means of `term` over each window ending at `position`, or over the series' age if that is less."""
@@ -31,7 +44,7 @@ def snapshots(sales: DataFrame, cutoff: int) -> DataFrame:
     histories = reported_histories(sales).withColumns(
         {
             "cutoff_position": week_index(F.lit(cutoff)) - F.col("first_index"),
-            "levels": F.expr("transform(totals, qty -> log1p(greatest(qty, 0D)))"),
+            "levels": F.transform("totals", lambda qty: as_level(qty)),
         }
     )
     total, level = "get(totals, position - {0})", "get(levels, position - {0})"

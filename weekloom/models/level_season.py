@@ -86,7 +86,7 @@ def level_season_fit(sales: DataFrame, passes: int = 10, task_limit: int = 20_00
     present = F.array_compact("indices")
     season_index = ratio_or_zero("index", "mean_index").alias("season_index")
     return (
-        fitted.withColumn("mean_index", array_sum(present) / F.size(present))
+        fitted.withColumn("mean_index", F.try_divide(array_sum(present), F.size(present)))
         .select("*", F.posexplode_outer("indices").alias("place", "index"))
         .where("index IS NOT NULL")
         .select(*ASSORTMENT, F.expr("place + 1 AS iso_week"), season_index)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.columns import array_of
-from weekloom.functions.numbers import array_sum
+from weekloom.functions.numbers import array_sum, is_finite
 from weekloom.functions.weeks import WEEKS_PER_YEAR
 from weekloom.operators.profiles import full_year_curves
 from weekloom.schema import ASSORTMENT
@@ -22,21 +22,11 @@ class Clusters(NamedTuple):
     """cluster_id, iso_week and the centre's shape_value in that week."""
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(array_sum(F.transform(vector, lambda value: value * value)))
-
-
 def profile_shapes(filled: DataFrame) -> DataFrame:
     """Each full-year, non-constant profile as a `shape` of mean 0 and standard deviation 1."""
-    return (
-        full_year_curves(filled)
-        .where(F.array_min("curve") < F.array_max("curve"))
-        .withColumn("profile_mean", array_sum("curve") / WEEKS_PER_YEAR)
-        .withColumn("centred", F.transform("curve", lambda mean: mean - F.col("profile_mean")))
-        .withColumn("profile_stdev", _length(F.col("centred")) / WEEKS_PER_YEAR**0.5)
-        .withColumn("shape", F.transform("centred", lambda value: value / F.col("profile_stdev")))
-        .drop("curve", "centred")
-    )
+    mean, stdev = F.col("profile_mean"), F.col("profile_stdev")
+    varying = full_year_curves(filled).where((stdev > 0) & is_finite(stdev))
+    return varying.withColumn("shape", F.transform("curve", lambda value: (value - mean) / stdev)).drop("curve")
 
 
 def mean_shape() -> Column:
@@ -54,7 +44,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, max_passes: int = 20, s
         k_means = KMeans(k=clusters, maxIter=max_passes, seed=seed, predictionCol="cluster_id")
         members = k_means.fit(points).transform(points)
     centres = materialize(members.groupBy("cluster_id").agg(mean_shape().alias("centre")))
-    distance = _length(F.zip_with("shape", "centre", lambda value, centre: value - centre))
+    distance = F.sqrt(array_sum(F.zip_with("shape", "centre", lambda value, centre: (value - centre) ** 2)))
     return Clusters(
         # There are no more centres than `clusters`.
         members.join(F.broadcast(centres), "cluster_id").select(

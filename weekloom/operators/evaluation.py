@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.numbers import array_sum
+from weekloom.functions.numbers import NOISE, array_sum, ratio_or_zero, without_noise
 from weekloom.functions.weeks import add_weeks, yearweek_at_slot
 from weekloom.operators.feed import merge_figures
 from weekloom.operators.forecast import ForecastWeeks, future_rows, scaled_forecast
@@ -38,6 +38,26 @@ def rolling_origin_accuracy(sales: DataFrame, latest: int, replays: int = 13, ho
     )
 
 
+def forecast_bias(sales: DataFrame, latest: int, replays: int = 13, limit: float = 4.0) -> DataFrame:
+    """Whether each series' scaled forecast for the next week keeps missing on the same side.
+
+    An error is what was sold minus what was forecast. tracking_signal is the errors' sum in units of their
+    mean size; beyond `limit` in either direction the verdict is "too_low" or "too_high".
+    """
+    origins = tuple(add_weeks(latest, -1 - back) for back in range(replays))
+    replay = drop_week53(scaled_forecast(sales, ForecastWeeks(origins, horizon=1)))
+    error = without_noise(F.col("actual_qty") - F.col("fcst_time_series"))
+    series = replay.groupBy(*SERIES).agg(
+        F.count("*").alias("replay_count"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        ratio_or_zero(F.sum(error), F.avg(F.abs(error))).alias("tracking_signal"),
+    )
+    signal = F.col("tracking_signal")
+    verdict = F.when(F.abs(signal) <= limit + NOISE, "unbiased").when(signal > 0, "too_low").otherwise("too_high")
+    return series.withColumn("verdict", verdict)
+
+
 def select_method(sales: DataFrame, latest: int, horizon: int = 4, margin: float = 1e-6) -> DataFrame:
     """Issue the scaled forecast where it beat the flat one by more than `margin` in the assortment's `backtest`."""
     weeks = ForecastWeeks((add_weeks(latest, -horizon), latest), horizon=horizon)

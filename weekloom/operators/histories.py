@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.columns import array_of, sum_of
-from weekloom.functions.weeks import slot_from, slot_until, week_index
+from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_from, slot_until, week_index
 from weekloom.schema import SERIES
 
 _BLOCK_WEEKS = 13
@@ -27,7 +27,7 @@ def _pack(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], absent:
     # Blocks cannot be combined any further, so they are shuffled as they are rather than as partial lists.
     series = (
         blocks.repartition(*keys)
-        .groupBy(*keys)
+        .groupBy(*reversed(keys))
         .agg(
             F.expr("min(first) AS first"),
             F.expr("max(last) AS last"),
@@ -79,6 +79,31 @@ def unpacked(histories: DataFrame) -> DataFrame:
     return histories.select("*", F.posexplode_outer("totals").alias("position", "qty"))
 
 
+def with_prior_year(sales: DataFrame) -> DataFrame:
+    """Zero-filled series-weeks by `slot`, with `prior`, the total a year earlier if that lies in the span."""
+    return unpacked(weekly_histories(sales)).selectExpr(
+        *SERIES, "first_slot + position AS slot", "qty", f"get(totals, position - {WEEKS_PER_YEAR}) AS prior"
+    )
+
+
+def neighbouring_reports(sales: DataFrame) -> DataFrame:
+    """Per reported week of `reported_histories`: its total, the next report's, and the distance in weeks to that.
+
+    The last report has distance 1, so that in every case distance - 1 silent weeks follow.
+    """
+    positioned = F.transform("totals", lambda qty, position: F.struct(position.alias("position"), qty.alias("qty")))
+    reports = reported_histories(sales).withColumn("reports", F.filter(positioned, lambda week: week.qty.isNotNull()))
+    return reports.select("*", F.posexplode_outer("reports").alias("number", "report")).selectExpr(
+        *SERIES,
+        "totals",
+        "size(reports) AS report_count",
+        "report.*",
+        "first_index + report.position AS week_index",
+        "get(reports, number + 1).qty AS next_qty",
+        "coalesce(get(reports, number + 1).position - report.position, 1) AS distance",
+    )
+
+
 def trailing_mean(window: int) -> Column:
     """The mean of `totals` over the `window` weeks ending at `position`, or over as many as there are."""
     if window < 1:

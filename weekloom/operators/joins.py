@@ -12,7 +12,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     No side is forced to be broadcast: Spark does so when the side's size allows it, and otherwise
     shuffles both and splits the partitions of hot keys.
     """
-    aliases = {key: f"_right_{key}" for key in keys}
+    # Keys are listed from coarse to fine. Starting with the finest settles most comparisons of a sort at once.
+    aliases = {key: f"_right_{key}" for key in reversed(keys)}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
     if how == "full":

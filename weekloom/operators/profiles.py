@@ -10,7 +10,7 @@ from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.numbers import array_sum, hundredths, ratio_or_zero, without_noise
 from weekloom.functions.weeks import WEEK_NUMBERS, WEEKS_PER_YEAR, iso_week, iso_year, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps
-from weekloom.operators.histories import unpacked, weekly_histories
+from weekloom.operators.histories import unpacked, weekly_histories, with_prior_year
 from weekloom.operators.joins import join_on
 from weekloom.schema import ASSORTMENT, GROUP, SERIES
 
@@ -40,9 +40,13 @@ def profile_curves(totals: DataFrame) -> DataFrame:
 
 
 def full_year_curves(filled: DataFrame) -> DataFrame:
-    """`profile_curves` of the assortments that have all 52 weeks."""
-    weeks = F.sort_array(F.collect_list(F.struct("iso_week", F.expr("qty / size AS mean"))))
-    curves = profile_totals(filled).groupBy(*ASSORTMENT).agg(weeks["mean"].alias("curve"))
+    """The assortments that have all 52 weeks: their profile as a `curve`, and its mean and standard deviation."""
+    weeks = profile_totals(filled).selectExpr(*ASSORTMENT, "iso_week", "qty / size AS mean").repartition(*ASSORTMENT)
+    curves = weeks.groupBy(*ASSORTMENT).agg(
+        F.sort_array(F.collect_list(F.struct("iso_week", "mean")))["mean"].alias("curve"),
+        F.avg("mean").alias("profile_mean"),
+        F.stddev_pop("mean").alias("profile_stdev"),
+    )
     return curves.where(F.size("curve") == WEEKS_PER_YEAR)
 
 
@@ -111,17 +115,10 @@ def ratio_to_moving_average(sales: DataFrame) -> DataFrame:
     return trends.withColumn("seasonal_ratio", ratio_or_zero("qty", "trend_qty"))
 
 
-def _with_prior_year(sales: DataFrame) -> DataFrame:
-    """Zero-filled series-weeks with `prior`, the same week's total a year earlier if that lies in the span."""
-    return unpacked(weekly_histories(sales)).selectExpr(
-        *SERIES, "first_slot + position AS slot", "qty", f"get(totals, position - {WEEKS_PER_YEAR}) AS prior"
-    )
-
-
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Each group's week beside the same week a year earlier, overall and for the series running in both."""
     weeks = (
-        _with_prior_year(sales)
+        with_prior_year(sales)
         .groupBy(*GROUP, "slot")
         .agg(
             F.sum("qty").alias("qty"),
@@ -148,7 +145,7 @@ def seasonal_strength(sales: DataFrame, min_pairs: int = 26) -> DataFrame:
     correlation = F.try_divide(F.covar_pop("qty", "prior"), F.stddev_pop("qty") * F.stddev_pop("prior"))
     bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return (
-        _with_prior_year(sales)
+        with_prior_year(sales)
         .where("prior IS NOT NULL")
         .groupBy(*SERIES)
         .agg(F.count("*").cast("int").alias("pair_count"), without_noise(bounded).alias("year_correlation"))

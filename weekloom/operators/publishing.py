@@ -11,6 +11,7 @@ from weekloom.operators.histories import trailing_mean, weekly_histories
 from weekloom.operators.joins import join_on
 from weekloom.operators.profiles import profile_curves, profile_totals
 from weekloom.schema import ASSORTMENT, GROUP, PLAN_ITEM, SERIES
+from weekloom.sources.scratch import materialize
 
 
 def result_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
@@ -21,7 +22,7 @@ def result_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     and new_fcst the scaled forecast.
     """
     filled = fill_gaps(sales)
-    profile = profile_totals(filled)
+    profile = materialize(profile_totals(filled))
     group_means = profile.groupBy(*GROUP).agg(F.expr("sum(qty) / sum(size) AS qty_mean"))
     # Everything a row needs is gathered per series first, so the rows themselves are joined only once.
     series = join_on(weekly_histories(sales), join_on(profile_curves(profile), group_means, GROUP), ASSORTMENT)

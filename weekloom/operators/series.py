@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import iso_year, week_index, year_and_week, yearweek_at_index, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps, week_mask
-from weekloom.operators.histories import reported_histories, trailing_mean, unpacked, weekly_histories
+from weekloom.operators.histories import neighbouring_reports, trailing_mean, unpacked, weekly_histories
 from weekloom.operators.joins import join_on
 from weekloom.schema import ASSORTMENT, SERIES
 
@@ -31,22 +31,9 @@ def series_spans(sales: DataFrame) -> DataFrame:
     return spans.withColumn("idle_weeks", latest_index - week_index("last_yearweek"))
 
 
-def _neighbouring_reports(sales: DataFrame) -> DataFrame:
-    """Per series and reported week: its index and total, the next report's total and the distance to it."""
-    positioned = F.transform("totals", lambda qty, position: F.struct(position.alias("position"), qty.alias("qty")))
-    reports = reported_histories(sales).withColumn("reports", F.filter(positioned, lambda week: week.qty.isNotNull()))
-    return reports.select("*", F.posexplode_outer("reports").alias("number", "report")).selectExpr(
-        *SERIES,
-        "first_index + report.position AS week_index",
-        "report.qty AS qty",
-        "get(reports, number + 1).qty AS next_qty",
-        "coalesce(get(reports, number + 1).position - report.position, 1) AS distance",
-    )
-
-
 def missing_week_runs(sales: DataFrame) -> DataFrame:
     """Each stretch of ISO weeks without a report, with the weekly totals on either side of it."""
-    gaps = _neighbouring_reports(sales).where("distance > 1")
+    gaps = neighbouring_reports(sales).where("distance > 1")
     return gaps.select(
         *SERIES,
         yearweek_at_index(F.expr("week_index + 1")).alias("from_yearweek"),
@@ -59,7 +46,7 @@ def missing_week_runs(sales: DataFrame) -> DataFrame:
 
 def interpolate_gaps(sales: DataFrame) -> DataFrame:
     """Weekly totals in which missing weeks lie on the straight line between their reported neighbours."""
-    weeks = _neighbouring_reports(sales).withColumn("step", F.explode(F.expr("sequence(0, distance - 1)")))
+    weeks = neighbouring_reports(sales).withColumn("step", F.explode(F.expr("sequence(0, distance - 1)")))
     return drop_week53(
         weeks.select(
             *SERIES,

@@ -80,6 +80,12 @@ def rolling_origin_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rolling_origin_accuracy(sales, latest_week(sales))
 
 
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series whose forecast has been persistently too high or too low over the last quarter."""
+    sales = inputs.sales(spark, data_dir)
+    return evaluation.forecast_bias(sales, latest_week(sales))
+
+
 def forecast_method_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue, per assortment, whichever of the flat and the scaled forecast did better lately."""
     sales = inputs.sales(spark, data_dir)

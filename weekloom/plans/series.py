@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.jobs.sales import store_filled
-from weekloom.operators import calendars, gaps, series
+from weekloom.operators import calendars, gaps, lifecycle, series
 from weekloom.plans import inputs
 from weekloom.schema import SERIES
 from weekloom.sources.scratch import scratch_folder
@@ -62,3 +62,18 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate each group's weekly sales as calendar months."""
     return calendars.monthly_totals(inputs.sales(spark, data_dir))
+
+
+def launch_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how new series of each product group ramp up over their first half year."""
+    return lifecycle.launch_curves(inputs.sales(spark, data_dir))
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find silent stretches that are out of character for their series, and estimate the sales lost in them."""
+    return lifecycle.stockout_losses(inputs.sales(spark, data_dir))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the week in which a series moved to a lastingly different level."""
+    return lifecycle.level_shifts(inputs.sales(spark, data_dir))

@@ -1,0 +1,17 @@
+-- uses: totals
+WITH years AS (
+    SELECT
+        s,
+        yearweek,
+        sum(earlier) OVER next_year AS total_before,
+        sum(qty) OVER next_year AS total_after,
+        avg(qty - earlier) OVER next_year / nullif(stddev_samp(qty - earlier) OVER next_year / sqrt(52), 0) AS score
+    FROM (SELECT *, lag(qty, 52) OVER (PARTITION BY s ORDER BY n) AS earlier FROM totals)
+    WINDOW next_year AS (PARTITION BY s ORDER BY n ROWS BETWEEN CURRENT ROW AND 51 FOLLOWING)
+    QUALIFY count(earlier) OVER next_year = 52
+)
+SELECT s.*, yearweek, total_before / 52 AS mean_before, total_after / 52 AS mean_after, score
+FROM years
+QUALIFY row_number() OVER (PARTITION BY s ORDER BY abs(total_after - total_before) DESC, yearweek) = 1
+    AND total_after <> total_before
+    AND coalesce(abs(score) >= 5, true)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each partition of the per-group side is this small, the sales rows need not be sorted to be joined.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sales compress to a few bytes a row, so even a file of some megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A drop folder brings thousands of small files per batch; by default each would be listed by a task of its own.

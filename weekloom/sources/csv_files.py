@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from weekloom.sources.versions import FULL, Versions
 
+MALFORMED_LINE = "_malformed_line"
+
 # Quotes inside a cell are doubled, and spaces are part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -16,9 +18,13 @@ _UNUSED_NULL_MARKER = "\uffff\uffff"
 def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False) -> DataFrame:
     """Read every column as text, empty cells as null. Files whose headers disagree fail the read.
 
+    The added column `MALFORMED_LINE` holds a line whose number of cells differs from the header's.
     `multi_line` allows line breaks in quoted cells, at the price that a file cannot be split among tasks.
     """
-    return spark.read.options(**_DIALECT, multiLine=multi_line, sep=delimiter, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, sep=delimiter, enforceSchema=False)
+    layout = reader.csv(path).schema.add(MALFORMED_LINE, "string")
+    # A parser that skips unused columns cannot tell how many cells a line has.
+    return reader.schema(layout).options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False).csv(path)
 
 
 class CsvExport:

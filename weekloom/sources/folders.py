@@ -35,6 +35,11 @@ class Folder:
         entries = file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        file_system, path = self.resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def holds(self, name: str) -> bool:
         file_system, path = (self / name).resolve()
         return file_system.exists(path)

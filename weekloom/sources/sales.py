@@ -1,9 +1,11 @@
 """Reading raw sales, from a table or from CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekloom.schema import SALES_LAYOUT, find_columns
-from weekloom.sources.csv_files import read_text_csv
+from weekloom.sources.csv_files import MALFORMED_LINE, read_text_csv
 from weekloom.sources.tables import read_table
 
 
@@ -15,8 +17,11 @@ def sales_text(rows: DataFrame) -> DataFrame:
 def read_sales(spark: SparkSession, location: str, csv: bool = False, **csv_options: str | bool) -> DataFrame:
     """Read unvalidated sales. `location` names a table, unless `csv` is set or it ends in ``.csv``.
 
-    `csv_options` are those of `read_text_csv`.
+    `csv_options` are those of `read_text_csv`. A line with too few or too many cells has no trustworthy
+    quantity; the whole line stands in its place, which sends the row to quarantine.
     """
     if csv or location.lower().endswith(".csv"):
-        return sales_text(read_text_csv(spark, location, **csv_options))
+        layout = StructType(list(SALES_LAYOUT)).add(MALFORMED_LINE, "string")
+        rows = find_columns(read_text_csv(spark, location, **csv_options), layout, "the sales input")
+        return rows.withColumn("qty", F.coalesce(MALFORMED_LINE, "qty")).drop(MALFORMED_LINE)
     return sales_text(read_table(spark, location))

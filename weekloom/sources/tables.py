@@ -10,20 +10,26 @@ from weekloom.operators.joins import join_on
 from weekloom.schema import conform
 from weekloom.sources.versions import APPEND, FULL, PATCH, Version, Versions
 
+# Beyond this many appends and patches, listing them costs more than a rewrite saves.
+_MAX_VERSIONS = 512
+
 
 class StoredTable:
     """A table whose writes take effect wholly or not at all.
 
     A write with a `label` is skipped if that label was written before, which makes batches safe to
     repeat. A table with a `key` can be patched: only the changed rows are written, and on reading
-    they hide the earlier rows of the same key. After `max_patches` the table is rewritten in full.
+    they hide the earlier rows of the same key.
+
+    After every `compact_every` appends and patches the table is rewritten in one piece if they have
+    grown to half its size, so the cost of rewriting stays in proportion to what was added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_patches: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_every: int = 16):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
-        self.max_patches = max_patches
+        self.compact_every = compact_every
         self.versions = Versions(spark, path)
         self._layouts: dict[int, StructType] = {}
 
@@ -48,30 +54,40 @@ class StoredTable:
         """Let `rows` take the place of all stored rows with the same keys."""
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key to be patched")
-        if sum(version.kind == PATCH for version in self.versions.current()) >= self.max_patches:
-            self.replace(self.read())
         self._extend(PATCH, rows, label)
 
-    def read(self) -> DataFrame:
+    def read(self, key_condition: str = "true") -> DataFrame:
+        """The current rows. A SQL condition on key columns is pushed into the scans of the patches too."""
         versions = self.versions.current()
         if not versions:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        layout = self._layout(versions[0])
-        rows = self._scan(versions, layout)
+
+        def scan(chosen: Sequence[Version]) -> DataFrame:
+            reader = self.spark.read.schema(self._layout(versions[0]))
+            return reader.parquet(*[version.folder.path for version in chosen]).where(key_condition)
+
+        rows = scan(versions)
         patches = [version for version in versions if version.kind == PATCH]
         if patches:
-            key = self._layout(patches[-1])["_version"].metadata["key"]
-            last_patch = self._scan(patches, layout).groupBy(*key).agg(F.max("_version").alias("_last_patch"))
+            key = self.key or self._layout(patches[-1])["_version"].metadata["key"]
+            last_patch = scan(patches).groupBy(*key).agg(F.max("_version").alias("_last_patch"))
             rows = join_on(rows, last_patch, key).where("_last_patch IS NULL OR _version >= _last_patch")
         return rows.drop("_version", "_last_patch")
 
     def _extend(self, kind: str, rows: DataFrame, label: str | None) -> None:
         versions = self.versions.current()
-        if versions:
-            layout = self._layout(versions[0])[:-1]
-            self._write(kind, conform(rows, layout, f"the batch for {self.path}"), label)
-        else:
+        if not versions:
             self._write(FULL, rows, label)
+            return
+        rows = conform(rows, self._layout(versions[0])[:-1], f"the batch for {self.path}")
+        if self._is_due_for_rewrite(*versions):
+            self.replace(self.read())
+        self._write(kind, rows, label)
+
+    def _is_due_for_rewrite(self, base: Version, *later: Version) -> bool:
+        if not later or len(later) % self.compact_every:
+            return False
+        return len(later) >= _MAX_VERSIONS or 2 * sum(version.folder.size() for version in later) >= base.folder.size()
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
         def write(version: Version) -> None:
@@ -83,13 +99,11 @@ class StoredTable:
         self.versions.add(kind, write, label)
 
     def _layout(self, version: Version) -> StructType:
+        """The columns of a version's files, of which _version is the last."""
         if version.number not in self._layouts:
             self._layouts[version.number] = self.spark.read.parquet(version.folder.path).schema
         return self._layouts[version.number]
 
-    def _scan(self, versions: Sequence[Version], layout: StructType) -> DataFrame:
-        return self.spark.read.schema(layout).parquet(*[version.folder.path for version in versions])
-
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored table or Parquet files by path, or a catalog table by a name without slashes."""

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 from weekloom.functions.weeks import monday_of, slot_from, slot_until, yearweek_at_slot
 from weekloom.jobs.history import SalesHistory, unseen_messages
 from weekloom.operators.calendars import latest_week
-from weekloom.operators.feed import touched_rows
 from weekloom.operators.forecast import ForecastWeeks, scaled_forecast
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.joins import join_on
@@ -53,7 +52,7 @@ class WeeklyTotals(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         figures = self.history.merge(batch, label)
-        touched = touched_rows(self.history.table.read(), figures, self.totals.key)
+        touched = self.history.touched_by(figures, self.totals.key)
         totals = touched.groupBy(*self.totals.key).agg(
             F.count("*").alias("series_count"),
             F.count_if("is_corrected").alias("corrected_series"),
@@ -82,7 +81,7 @@ class GapFill(FeedJob):
         )
         zeros = new_slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
         zeros = join_on(zeros, figures, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty", "true AS is_filled")
-        reported = drop_week53(touched_rows(self.history.sales(), figures, SERIES_WEEK))
+        reported = drop_week53(self.history.touched_by(figures, SERIES_WEEK)).select(*SERIES_WEEK, "qty")
         self.filled.patch(reported.withColumn("is_filled", F.lit(False)).unionByName(zeros), label)
         # The spans go last: until the zeros are stored, a repeated batch must still see the old ones.
         self.spans.patch(spans.drop("old_first", "old_last"), label)
@@ -151,9 +150,7 @@ class ForecastRefresh(FeedJob):
         )
 
     def _refresh_profile(self, figures: DataFrame, label: str) -> None:
-        sales = self.history.sales()
-        if self.profile.exists():
-            sales = touched_rows(sales, figures, ASSORTMENT)
+        sales = self.history.touched_by(figures, ASSORTMENT) if self.profile.exists() else self.history.sales()
         self.profile.patch(weekly_profile(fill_gaps(sales)), label)
 
     def _refresh_forecast(self, figures: DataFrame, label: str) -> None:
@@ -161,7 +158,7 @@ class ForecastRefresh(FeedJob):
         issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
         latest = latest_week(figures if issued else sales)
         if issued and latest <= issued.origin:
-            self.forecast.patch(self._forecast(touched_rows(sales, figures, ASSORTMENT), issued.origin), label)
+            self.forecast.patch(self._forecast(self.history.touched_by(figures, ASSORTMENT), issued.origin), label)
         else:
             self.forecast.replace(self._forecast(sales, latest), label)
 
@@ -194,7 +191,7 @@ class FeedHealth(FeedJob):
         self.messages.append(unseen_messages(messages, self.messages), label)
         stored = self.messages.read().where(F.col("hour_start") >= messages.agg(F.min("hour_start")).scalar())
         counts = (
-            touched_rows(stored, messages, self.counts.key)
+            join_on(stored, messages.select(*self.counts.key).distinct(), self.counts.key, "semi")
             .groupBy(*self.counts.key)
             .agg(
                 F.count("*").alias("message_count"),
