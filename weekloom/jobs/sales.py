@@ -14,23 +14,9 @@ from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales, with_calendar
 from weekloom.schema import REPORT_LAYOUT, SERIES_WEEK, conform
 from weekloom.session import side_by_side
-from weekloom.sources.csv_files import CsvExport
+from weekloom.sources.csv_files import export
 from weekloom.sources.sales import sales_text
-from weekloom.sources.tables import StoredTable
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` and read it back."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
-
-
-def export(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Replace the CSV export at `path` and read it back."""
-    files = CsvExport(rows.sparkSession, path)
-    files.replace(rows, single_file)
-    return files.read(rows.schema)
+from weekloom.sources.tables import StoredTable, store
 
 
 def store_quarantine(raw: DataFrame, output: str) -> DataFrame:

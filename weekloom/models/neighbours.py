@@ -1,9 +1,9 @@
 """Finding the assortments with the most similar seasonal shape in a product group.
 
-Shapes are only ever compared within a cell of bounded size, so the work grows in step with their
-number. A product group that fits in one cell gets exact answers. A larger one is sorted several
-times by random-hyperplane signatures, which put similar shapes close together, and each order is
-cut into equal cells; a shape's best matches over all its cells win.
+Shapes are only ever compared within a cell of bounded size, so n shapes cost n log n, not n squared.
+A product group that fits in one cell gets exact answers. A larger one is sorted several times by
+random-hyperplane signatures, which put similar shapes close together, and each order is cut into
+equal cells; a shape's best matches over all its cells win.
 """
 
 import numpy as np
@@ -25,15 +25,20 @@ _OTHER = tuple(f"other_{segment}" for segment in _PLACE)
 _MATCHES = ", ".join([*(f"{name} string" for name in ASSORTMENT + _OTHER), "members bigint", "correlation double"])
 
 
-def _signature_cells(shapes: DataFrame, cell_size: int, orders: int, seed: int) -> DataFrame:
+def _signature_cells(shapes: DataFrame, cell_size: int, seed: int) -> DataFrame:
     @F.pandas_udf("array<bigint>")
-    def signatures(shape: pd.Series, centre: pd.Series) -> pd.Series:
-        planes = np.random.default_rng(seed).standard_normal((WEEKS_PER_YEAR, orders * _SIGNATURE_BITS))
-        sides = ((np.stack(shape) - np.stack(centre)) @ planes > 0).reshape(len(shape), orders, _SIGNATURE_BITS)
-        return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
+    def signatures(shape: pd.Series, centre: pd.Series, counts: pd.Series) -> pd.Series:
+        centred = np.stack(shape) - np.stack(centre)
+        codes = np.empty((len(centred), counts.max()), dtype=np.int64)
+        for ordering in range(counts.max()):
+            planes = np.random.default_rng([seed, ordering]).standard_normal((WEEKS_PER_YEAR, _SIGNATURE_BITS))
+            codes[:, ordering] = (centred @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS))
+        return pd.Series(row[:count] for row, count in zip(codes, counts))
 
+    # Every doubling of the cells parts more neighbours, and two more orders make up for it.
+    orders = F.ceil(F.log2(F.col("members") / cell_size)) * 2 + 4
     signed = shapes.select(
-        *ASSORTMENT, "members", F.posexplode(signatures("shape", "centre")).alias("ordering", "signature")
+        *ASSORTMENT, "members", F.posexplode(signatures("shape", "centre", orders)).alias("ordering", "signature")
     )
     ranked = numbered(materialize(signed), ("signature", *_PLACE), "rank", within=("product_seg2", "ordering"))
     cell = f"(rank - 1) * ceil(members / {cell_size:d}) div members AS cell"
@@ -60,9 +65,7 @@ def _best_in_cells(cells: DataFrame, matches: int) -> DataFrame:
     return cells.groupBy("product_seg2", "ordering", "cell").applyInArrow(best, _MATCHES)
 
 
-def similar_shapes(
-    shapes: DataFrame, matches: int = 5, cell_size: int = 2048, orders: int = 16, seed: int = 0
-) -> DataFrame:
+def similar_shapes(shapes: DataFrame, matches: int = 5, cell_size: int = 2048, seed: int = 0) -> DataFrame:
     """Per assortment, the `matches` others of its product group whose shapes correlate best with its own."""
     if cell_size < 2 * (matches + 1):
         raise ValueError("a half-full cell must still hold a shape and all its matches")
@@ -75,9 +78,9 @@ def similar_shapes(
     fits_one_cell = F.col("members") <= cell_size
     cells = shapes.where(fits_one_cell & (F.col("members") > 1)).drop("centre").selectExpr("*", "0 ordering", "0L cell")
     if not groups.where(~fits_one_cell).isEmpty():
-        cells = cells.unionByName(_signature_cells(shapes.where(~fits_one_cell), cell_size, orders, seed))
+        cells = cells.unionByName(_signature_cells(shapes.where(~fits_one_cell), cell_size, seed))
 
-    # At most `orders` x `matches` rows per assortment reach the window.
+    # Only `matches` rows from each of an assortment's cells reach the window.
     found = _best_in_cells(cells, matches).repartition(*ASSORTMENT)
     distinct = found.groupBy(*ASSORTMENT, "members", *_OTHER).agg(F.max("correlation").alias("correlation"))
     rank = F.row_number().over(Window.partitionBy(*ASSORTMENT).orderBy(F.desc("correlation"), *_OTHER))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.jobs import training
-from weekloom.jobs.sales import store
 from weekloom.models import arima, clipping, level_season, neighbours, regression, shapes, smoothing
 from weekloom.plans import inputs
 from weekloom.sources.scratch import scratch_folder
+from weekloom.sources.tables import store
 
 
 def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:

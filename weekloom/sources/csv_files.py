@@ -51,3 +51,10 @@ class CsvExport:
             **_DIALECT, lineSep="\n", multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST"
         )
         return reader.csv(self.folder())
+
+
+def export(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace the export at `path` and read it back."""
+    files = CsvExport(rows.sparkSession, path)
+    files.replace(rows, single_file)
+    return files.read(rows.schema)

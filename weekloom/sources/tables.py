@@ -105,6 +105,13 @@ class StoredTable:
         return self._layouts[version.number]
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` and read it back."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored table or Parquet files by path, or a catalog table by a name without slashes."""
     if "/" not in location and not location.endswith(".parquet"):
