@@ -45,14 +45,23 @@ class SalesHistory:
         return self.table.read().select(*SERIES_WEEK, "qty")
 
     def touched_by(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share their `keys`, all or part of the series-week, with one of `figures`."""
-        condition = "true"
-        if "yearweek" in keys:
-            # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
-            weeks = figures.agg(F.collect_set("yearweek")).first()[0]
-            condition = f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})"
-        touched = figures if set(keys) == set(SERIES_WEEK) else figures.select(*keys).distinct()
-        return join_on(self.table.read(condition), touched, keys, "semi")
+        """The stored rows that share their `keys`, a part of the series-week, with one of `figures`."""
+        stored = self._in_weeks_of(figures) if "yearweek" in keys else self.table.read()
+        return join_on(stored, figures.select(*keys).distinct(), keys, "semi")
+
+    def held_for(self, figures: DataFrame) -> DataFrame:
+        """The stored rows of the figures' series-weeks, and very rarely those of one whose hash is the same.
+
+        Hashes are a fraction of the keys' size, so far larger batches are matched without shuffling the table.
+        """
+        key_hash = F.xxhash64(*SERIES_WEEK).alias("key_hash")
+        stored = self._in_weeks_of(figures).select("*", key_hash)
+        return stored.join(figures.select(key_hash), "key_hash", "semi").drop("key_hash")
+
+    def _in_weeks_of(self, figures: DataFrame) -> DataFrame:
+        # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
+        weeks = figures.agg(F.collect_set("yearweek")).first()[0]
+        return self.table.read(f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})")
 
     def merge(self, feed: DataFrame, label: str | None = None) -> DataFrame:
         """Merge messages, writing only the series-weeks they change, and return their latest figures.
@@ -67,7 +76,7 @@ class SalesHistory:
 
     def _merge_valid(self, feed: DataFrame, label: str | None) -> DataFrame:
         figures = materialize(latest_figures(feed))
-        stored = self.touched_by(figures, SERIES_WEEK) if self.table.exists() else None
+        stored = self.held_for(figures) if self.table.exists() else None
         self.table.patch(superseding_figures(figures, stored), label)
         return figures
 

@@ -120,6 +120,7 @@ def series_at_origins(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     # Filling gives every week of the span at least one row, except week 53, which gets none.
     is_kept = "weeks[{0}] % 100 <= 52"
     in_span = "int(weeks[{0}] BETWEEN first_yearweek AND last_yearweek)"
+    # Codes of the same week of the year lie 100 apart, so this counts them between the first and last week.
     years_in_span = "(last_yearweek - weeks[{0}] % 100) div 100 - (first_yearweek - weeks[{0}] % 100 - 1) div 100"
     filled_rows = array_of(f"IF({is_kept}, greatest(reported_rows[{{0}}], {in_span}), 0)", weeks.recent_places)
     profile_rows = array_of(f"IF({is_kept}, {years_in_span} + repeats[{{0}}], 0)", weeks.places)

@@ -81,7 +81,7 @@ class GapFill(FeedJob):
         )
         zeros = new_slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
         zeros = join_on(zeros, figures, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty", "true AS is_filled")
-        reported = drop_week53(self.history.touched_by(figures, SERIES_WEEK)).select(*SERIES_WEEK, "qty")
+        reported = drop_week53(self.history.held_for(figures)).select(*SERIES_WEEK, "qty")
         self.filled.patch(reported.withColumn("is_filled", F.lit(False)).unionByName(zeros), label)
         # The spans go last: until the zeros are stored, a repeated batch must still see the old ones.
         self.spans.patch(spans.drop("old_first", "old_last"), label)
