@@ -10,11 +10,12 @@ from tests.helpers import assert_same_rows, final_plan, rows_of
 from weekloom.operators.forecast import ForecastWeeks, series_at_origins
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.histories import weekly_histories
+from weekloom.operators.joins import narrowed_to
 from weekloom.operators.partitioning import numbered
 from weekloom.operators.profiles import deseasonalize
 from weekloom.operators.statistics import cap_outliers, seasonality_index
-from weekloom.plans import result_table
-from weekloom.schema import SERIES
+from weekloom.plans import inputs, result_table
+from weekloom.schema import ASSORTMENT, SERIES
 
 ROWS = 240_000
 
@@ -66,6 +67,23 @@ def test_a_hot_group_is_split_when_its_statistics_are_too_large_to_broadcast(hot
     assert "skew=true" in final_plan(result)
 
 
+def test_small_statistics_of_a_large_input_are_broadcast_from_the_start(hot_sales, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    plan = final_plan(seasonality_index(fill_gaps(hot_sales, reused=True)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(("max_literals", "is_pushed"), [(200, True), (2, False)])
+def test_few_wanted_keys_reach_the_scan_and_many_give_the_same_rows(
+    spark, awkward_dir, configure, max_literals, is_pushed
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    sales, slices = inputs.sales(spark, awkward_dir), inputs.table(spark, awkward_dir, "export_slices")
+    narrowed, wanted = narrowed_to(sales, slices, ASSORTMENT, max_literals), rows_of(slices, *ASSORTMENT)
+    assert_same_rows(rows_of(narrowed, *ASSORTMENT), [row for row in rows_of(sales, *ASSORTMENT) if row in wanted])
+    assert ("In(region_seg3" in final_plan(narrowed)) == is_pushed
+
+
 @pytest.mark.parametrize("within", [(), ("key",)])
 def test_numbering_across_partitions_equals_row_number(spark, configure, within):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

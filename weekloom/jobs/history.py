@@ -95,10 +95,14 @@ class SeasonalityTable:
         """Store the history and its result; what an earlier call completed is kept."""
         self.history.load(sales)
         if not self.table.exists():
-            self.table.replace(seasonality_index(fill_gaps(self.history.sales())).withColumn("refreshed", F.lit(False)))
+            self.table.replace(self._result(self.history.sales(), refreshed=False))
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge the feed and recompute the groups it has valid messages for; no other group is rewritten."""
         figures = self.history.merge(feed)
         touched = materialize(self.history.touched_by(figures, GROUP).select(*SERIES_WEEK, "qty"))
-        self.table.patch(seasonality_index(fill_gaps(touched)).withColumn("refreshed", F.lit(True)))
+        self.table.patch(self._result(touched, refreshed=True))
+
+    @staticmethod
+    def _result(sales: DataFrame, refreshed: bool) -> DataFrame:
+        return seasonality_index(fill_gaps(sales, reused=True)).withColumn("refreshed", F.lit(refreshed))

@@ -45,7 +45,7 @@ def export_seasonality(raw: DataFrame, output: str, single_file: bool = False) -
     """Export every row of the filled history with its seasonality index to ``<output>/seasonality``."""
 
     def job(sales: DataFrame) -> DataFrame:
-        return export(seasonality_index(fill_gaps(sales)), f"{output}/seasonality", single_file)
+        return export(seasonality_index(fill_gaps(sales, reused=True)), f"{output}/seasonality", single_file)
 
     return _on_valid_rows(raw, output, job)
 

@@ -28,7 +28,7 @@ def _forecast(raw: DataFrame) -> DataFrame:
 
 OUTPUTS = {
     "sales_quarantine": _Output(rejected_sales, "0D"),
-    "seasonality": _Output(lambda raw: seasonality_index(fill_gaps(valid_sales(raw))), "qty"),
+    "seasonality": _Output(lambda raw: seasonality_index(fill_gaps(valid_sales(raw), reused=True)), "qty"),
     "weekly_profile": _Output(lambda raw: weekly_profile(fill_gaps(valid_sales(raw))), "qty_mean"),
     "seasonal_forecast": _Output(_forecast, "fcst_time_series"),
 }

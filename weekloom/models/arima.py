@@ -1,7 +1,15 @@
-"""A seasonal autoregressive model, ARIMA(p,d,0)(P,D,0)[52], chosen and fitted for each series."""
+"""A seasonal ARIMA(p,d,q)(P,D,0)[52] model with orders up to one, chosen and fitted for each series.
 
+Coefficients are fitted by conditional least squares over a grid, which takes a few matrix products per
+series and cannot fail to converge. An autoregressive coefficient of 1 is a difference, so one search
+by AICc settles the orders and the differencing together. It also decides whether to describe qty or
+asinh(qty), which damps spikes like a logarithm but accepts zeros and returns.
+"""
+
+from collections.abc import Iterator
 from itertools import product
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,87 +20,99 @@ from weekloom.functions.weeks import WEEKS_PER_YEAR, yearweek_at_slot
 from weekloom.operators.histories import weekly_histories
 from weekloom.schema import SERIES
 
-# Seasonal terms are only tried when a year and a half remain after the first year has served as their lag.
-_MIN_SEASONAL_WEEKS = 130
-
-
-def _lag_polynomial(weights: np.ndarray, lag: int) -> np.ndarray:
-    """The coefficients of 1 - w1 B^lag - w2 B^(2 lag) - ..., where B looks one week back."""
-    polynomial = np.zeros(len(weights) * lag + 1)
-    polynomial[0], polynomial[lag::lag] = 1.0, -weights
-    return polynomial
-
-
-def _autoregression(values: np.ndarray, order: int, lag: int) -> np.ndarray:
-    """The Yule-Walker lag polynomial, which is always stationary."""
-    covariances = np.array([values[step * lag :] @ values[: len(values) - step * lag] for step in range(order + 1)])
-    if not order or not covariances[0] > 0:
-        return _lag_polynomial(np.zeros(order), lag)
-    steps = np.arange(order)
-    return _lag_polynomial(np.linalg.solve(covariances[abs(steps[:, None] - steps)], covariances[1:]), lag)
-
-
-def _best_model(totals: np.ndarray, max_order: int) -> tuple[str, np.ndarray, float, float]:
-    """Name, lag polynomial, constant and error variance of the candidate with the least AICc.
-
-    All candidates are scored on their one-week-ahead errors over the same weeks, which makes
-    differenced and undifferenced ones comparable.
-    """
-    max_order = min(max_order, len(totals) // 8)
-    weekly, yearly = int(max_order > 0), int(len(totals) >= _MIN_SEASONAL_WEEKS)
-    scored = len(totals) - max_order - weekly - yearly * WEEKS_PER_YEAR
-    seasonal_orders = [(0, 0), (1, 0), (0, 1)][: 1 + 2 * yearly]
-    candidates = []
-    for p, d, (seasonal_p, seasonal_d) in product(range(max_order + 1), range(weekly + 1), seasonal_orders):
-        mean = 0.0 if d or seasonal_d else totals.mean()
-        polynomial = np.convolve(_lag_polynomial(np.ones(d), 1), _lag_polynomial(np.ones(seasonal_d), WEEKS_PER_YEAR))
-        errors = np.convolve(totals - mean, polynomial, "valid")
-        for order, lag in ((p, 1), (seasonal_p, WEEKS_PER_YEAR)):
-            if order:
-                factor = _autoregression(errors, order, lag)
-                polynomial, errors = np.convolve(polynomial, factor), np.convolve(errors, factor, "valid")
-        squares = errors[-scored:] @ errors[-scored:]
-        size = p + seasonal_p + (not (d or seasonal_d))
-        penalty = 2 * (size + 1) * scored / max(scored - size - 2, 1)
-        aicc = scored * np.log(max(squares / scored, 1e-20)) + penalty
-        variance = squares / (scored - size) if scored > size else np.nan
-        name = f"ARIMA({p},{d},0)({seasonal_p},{seasonal_d},0)[{WEEKS_PER_YEAR}]"
-        candidates.append((aicc, name, polynomial, mean * polynomial.sum(), variance))
-    return min(candidates, key=lambda candidate: candidate[0])[1:]
-
-
-def _forecast(totals: np.ndarray, horizon: int, max_order: int) -> tuple[str, np.ndarray, np.ndarray]:
-    name, polynomial, constant, variance = _best_model(totals, max_order)
-    weights, lags = -polynomial[:0:-1], len(polynomial) - 1
-    # `response` follows a single error through the same recursion; its squares add up to the forecast variance.
-    path = np.concatenate([totals[len(totals) - lags :], np.zeros(horizon)])
-    response = np.zeros(lags + horizon)
-    for ahead in range(horizon):
-        path[lags + ahead] = constant + weights @ path[ahead : lags + ahead]
-        response[lags + ahead] = (ahead == 0) + weights @ response[ahead : lags + ahead]
-    return name, path[lags:], np.sqrt(variance * np.cumsum(np.square(response[lags:])))
-
-
-def seasonal_arima_forecast(sales: DataFrame, horizon: int = 4, max_order: int = 4, coverage: float = 0.8) -> DataFrame:
+_TENTHS = np.arange(10) / 10
+_AR, _MA = np.array(list(product([*_TENTHS, 0.95, 1, -0.25, -0.5], _TENTHS))).T
+_COEFFICIENTS = 1 * (_AR % 1 != 0) + (_MA != 0)
+_SEASONAL_AR = (0, 0.15, 0.3, 0.45, 0.6, 0.8, 1)
+
+# Seasonal terms are only tried when a year remains after the first year has served as their lag.
+_MIN_SEASONAL_WEEKS = 2 * WEEKS_PER_YEAR
+
+# Row i turns a week and those before it into the error of grid point i: (1 - AR B) / (1 - MA B), expanded.
+# The weights beyond the last lag are added to it.
+_LAGS = 30
+_FILTERS = np.column_stack([np.ones(len(_AR)), (_MA - _AR)[:, None] * _MA[:, None] ** np.arange(_LAGS)])
+_FILTERS[:, -1] /= 1 - _MA
+
+
+class _Fit(NamedTuple):
+    aicc: float
+    is_damped: bool
+    point: int
+    seasonal_ar: float
+    variance: float
+
+
+def _padded(values: np.ndarray) -> np.ndarray:
+    """Weeks before the first are taken to lie at the mean of the first four."""
+    return np.concatenate([np.full(_LAGS, values[:4].mean()), values])
+
+
+def _deseasonalized(centred: np.ndarray, seasonal_ar: float) -> np.ndarray:
+    return centred[WEEKS_PER_YEAR:] - seasonal_ar * centred[:-WEEKS_PER_YEAR] if seasonal_ar else centred
+
+
+def _candidates(totals: np.ndarray) -> Iterator[_Fit]:
+    """The best grid point for each scale and seasonal coefficient; all are scored on the same weeks."""
+    is_long = len(totals) >= _MIN_SEASONAL_WEEKS
+    scored = len(totals) - WEEKS_PER_YEAR * is_long
+    for is_damped, seasonal_ar in product((False, True), _SEASONAL_AR if is_long else (0,)):
+        values = np.arcsinh(totals) if is_damped else totals
+        plain = _padded(_deseasonalized(values - values.mean(), seasonal_ar))
+        lagged = plain[np.arange(-scored, 0)[:, None] - np.arange(_LAGS + 1)]
+        squares = np.maximum((_FILTERS @ (lagged.T @ lagged) * _FILTERS).sum(axis=1), 1e-20)
+        fitted = _COEFFICIENTS + (seasonal_ar % 1 != 0) + (np.maximum(_AR, seasonal_ar) < 1)
+        aicc = scored * np.log(squares) + 2 * (fitted + 1) * scored / np.maximum(scored - fitted - 2, 0.1)
+        # The slope of asinh converts the likelihood back to that of the quantities themselves.
+        aicc = np.nan_to_num(aicc, nan=np.inf) + is_damped * 2 * np.log(np.hypot(1, totals[-scored:])).sum()
+        best = aicc.argmin()
+        yield _Fit(aicc[best], is_damped, best, seasonal_ar, squares[best] / max(scored - fitted[best], 1))
+
+
+def _forecast(totals: np.ndarray, horizon: int, deviations: float) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen model's name, and its lower bounds, forecasts and upper bounds."""
+    if totals.min() == totals.max():
+        bound = np.full(horizon, totals[0] if len(totals) > 1 else None)
+        return _name(0, 0, 0), bound, np.full(horizon, totals[0]), bound
+    fit = min(_candidates(totals))
+    values, weights = np.arcsinh(totals) if fit.is_damped else totals, _FILTERS[fit.point]
+    all_weights = np.convolve(weights, np.r_[1, np.zeros(WEEKS_PER_YEAR - 1), -fit.seasonal_ar, np.zeros(horizon)])
+    # `response` follows a single error through the model; its squares add up to the variance of a forecast.
+    path, response = values - values.mean(), np.ones(1)
+    for ahead in range(1, horizon + 1):
+        recent = _padded(_deseasonalized(path, fit.seasonal_ar))[: -_LAGS - 1 : -1]
+        season = fit.seasonal_ar * path[-WEEKS_PER_YEAR] if fit.seasonal_ar else 0
+        path = np.append(path, season - weights[1:] @ recent)
+        response = np.append(response, -all_weights[ahead:0:-1] @ response)
+    reach = deviations * np.sqrt(fit.variance * np.square(response[:-1]).cumsum())
+    bounds = path[-horizon:] + values.mean() + np.outer([-1, 0, 1], reach)
+    return _name(_AR[fit.point], _MA[fit.point], fit.seasonal_ar), *(np.sinh(bounds) if fit.is_damped else bounds)
+
+
+def _name(ar: float, ma: float, seasonal_ar: float) -> str:
+    orders = map(int, (ar % 1 != 0, ar == 1, ma != 0, seasonal_ar % 1 != 0, seasonal_ar == 1))
+    return "ARIMA({},{},{})({},{},0)[52]".format(*orders)
+
+
+def seasonal_arima_forecast(sales: DataFrame, horizon: int = 4, coverage: float = 0.8) -> DataFrame:
     """Forecast the weeks after each series' own last one, skipping week 53.
 
-    lower_qty and upper_qty hold the outcome with probability `coverage` under normal errors. They may be
-    negative, and are null for a series of a single week.
+    fcst is the median outcome, and lower_qty and upper_qty hold the outcome with probability `coverage`.
+    They may be negative, and are null for a series of a single week.
     """
+    deviations = NormalDist().inv_cdf((1 + coverage) / 2)
 
-    @F.pandas_udf("model string, forecasts array<double>, errors array<double>")
+    @F.pandas_udf("model string, lower array<double>, forecasts array<double>, upper array<double>")
     def fit(histories: pd.Series) -> pd.DataFrame:
-        fits = [_forecast(totals, horizon, max_order) for totals in histories]
-        return pd.DataFrame(fits, columns=["model", "forecasts", "errors"])
+        return pd.DataFrame([_forecast(totals, horizon, deviations) for totals in histories])
 
     fitted = weekly_histories(sales).withColumn("fit", fit("totals"))
-    reach = F.expr("nanvl(fit.errors[ahead], NULL)") * NormalDist().inv_cdf((1 + coverage) / 2)
     return fitted.select("*", F.posexplode_outer("fit.forecasts").alias("ahead", "fcst")).select(
         *SERIES,
-        F.expr("ahead + 1").alias("horizon"),
+        F.expr("ahead + 1 AS horizon"),
         yearweek_at_slot(F.expr("first_slot + week_count + ahead")).alias("yearweek"),
         "fit.model",
         "fcst",
-        (F.col("fcst") - reach).alias("lower_qty"),
-        (F.col("fcst") + reach).alias("upper_qty"),
+        F.expr("fit.lower[ahead] AS lower_qty"),
+        F.expr("fit.upper[ahead] AS upper_qty"),
     )

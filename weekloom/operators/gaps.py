@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import WEEKS_PER_YEAR, iso_week, iso_year, slot_from, slot_until, yearweek_at_slot
 from weekloom.schema import SERIES
+from weekloom.sources.scratch import materialize
 
 
 def week_mask() -> Column:
@@ -50,10 +51,12 @@ def drop_week53(rows: DataFrame) -> DataFrame:
     return rows.where(iso_week("yearweek") <= WEEKS_PER_YEAR)
 
 
-def fill_gaps(sales: DataFrame) -> DataFrame:
+def fill_gaps(sales: DataFrame, reused: bool = False) -> DataFrame:
     """Add qty 0 for each missing week inside a series' own span, then drop week 53.
 
-    Repeated rows all stay. is_filled marks the added rows, not the reported zeros.
+    Repeated rows all stay. is_filled marks the added rows, not the reported zeros. Set `reused` if
+    several actions will read the result: the missing weeks are then found once and kept in scratch space.
     """
     reported = drop_week53(sales).selectExpr(*SERIES, "yearweek", "qty", "false AS is_filled")
-    return reported.unionByName(missing_weeks(sales).selectExpr("*", "0D AS qty", "true AS is_filled"))
+    missing = materialize(missing_weeks(sales)) if reused else missing_weeks(sales)
+    return reported.unionByName(missing.selectExpr("*", "0D AS qty", "true AS is_filled"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.sources.scratch import materialize
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null equals null; the keys appear once in the result.
@@ -21,6 +23,29 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row the columns of its key's row in `summary`, an aggregate of those rows.
+
+    The optimizer takes an aggregate to be about as large as its input and would shuffle all rows before
+    learning better. Written out first, the summary has a known size and is broadcast if that allows it.
+    """
+    return join_on(rows, materialize(summary), keys)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
+    """The rows whose keys occur in `wanted`.
+
+    Up to `max_literals` wanted rows also become plain filters, with which the scan can skip files and row groups.
+    """
+    few = wanted.select(*keys).take(max_literals + 1)
+    if len(few) <= max_literals:
+        for key in keys:
+            values = {row[key] for row in few}
+            is_wanted = F.col(key).isin(sorted(values - {None}))
+            rows = rows.where(is_wanted | F.isnull(key) if None in values else is_wanted)
+    return join_on(rows, wanted, keys, "semi")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row. As an aggregate it shrinks a hot key before the shuffle; a window would not."""
     others = [name for name in rows.columns if name not in keys]

@@ -88,18 +88,22 @@ def top_down_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     """
     (origin,) = weeks.origins
     codes = weeks.around(origin)
-    recent = sales.where(F.col("yearweek").between(codes[0], origin))
-    weights = recent.groupBy(*SERIES).agg(F.sum("qty").alias("weight")).where("weight > 0")
-
+    is_recent = F.col("yearweek").between(codes[0], origin)
     year_earlier = [code - 100 - (code % 100 > WEEKS_PER_YEAR) for code in codes[weeks.recent_weeks :]]
-    last_year = array_of("sum(IF(yearweek = {0}, qty, 0D))", year_earlier)
-    groups = (
-        weights.unionByName(sales.where(F.col("yearweek").isin(year_earlier)), allowMissingColumns=True)
-        .groupBy(*GROUP)
-        .agg(F.sum("weight").alias("group_weight"), last_year.alias("last_year"))
+    series = materialize(
+        sales.where(is_recent | F.col("yearweek").isin(year_earlier))
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(F.when(is_recent, F.col("qty"))).alias("weight"),
+            array_of("sum(IF(yearweek = {0}, qty, 0D))", year_earlier).alias("last_year"),
+        )
     )
-
-    shares = weeks.per_future_week(weeks.per_origin(join_on(weights, groups, GROUP))).selectExpr(
-        *SERIES_WEEK, "weight / group_weight AS share", "last_year[horizon - 1] AS group_fcst"
+    groups = series.groupBy(*GROUP).agg(
+        F.expr("sum(greatest(weight, 0D)) AS group_weight"),
+        array_of("sum(last_year[{0}])", range(weeks.horizon)).alias("group_fcsts"),
+    )
+    sellers = join_on(series.where("weight > 0"), groups, GROUP)
+    shares = weeks.per_future_week(weeks.per_origin(sellers)).selectExpr(
+        *SERIES_WEEK, "weight / group_weight AS share", "group_fcsts[horizon - 1] AS group_fcst"
     )
     return shares.withColumn("fcst", F.col("share") * F.col("group_fcst"))

@@ -11,7 +11,7 @@ from weekloom.functions.numbers import array_sum, hundredths, ratio_or_zero, wit
 from weekloom.functions.weeks import WEEK_NUMBERS, WEEKS_PER_YEAR, iso_week, iso_year, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.histories import unpacked, weekly_histories, with_prior_year
-from weekloom.operators.joins import join_on
+from weekloom.operators.joins import join_back, join_on, narrowed_to
 from weekloom.schema import ASSORTMENT, GROUP, SERIES
 
 
@@ -26,33 +26,39 @@ def weekly_profile(filled: DataFrame) -> DataFrame:
     )
 
 
-def profile_totals(filled: DataFrame) -> DataFrame:
+def _profile_totals(filled: DataFrame) -> DataFrame:
     """The additive form of the profile: size and total qty per assortment and week of the year."""
     return filled.groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).agg(
         F.count("*").alias("size"), F.sum("qty").alias("qty")
     )
 
 
-def profile_curves(totals: DataFrame) -> DataFrame:
-    """From `profile_totals`, one row per assortment whose `curve` holds weeks 1 to 52, null for those without rows."""
-    means = totals.withColumn("mean", F.expr("qty / size"))
-    return means.groupBy(*ASSORTMENT).agg(array_of("max(IF(iso_week = {0}, mean, NULL))", WEEK_NUMBERS).alias("curve"))
+def profile_curves(filled: DataFrame) -> DataFrame:
+    """One row per assortment, with the size and qty_sum of its rows.
 
-
-def full_year_curves(filled: DataFrame) -> DataFrame:
-    """The assortments that have all 52 weeks: their profile as a `curve`, and its mean and standard deviation."""
-    weeks = profile_totals(filled).selectExpr(*ASSORTMENT, "iso_week", "qty / size AS mean").repartition(*ASSORTMENT)
-    curves = weeks.groupBy(*ASSORTMENT).agg(
-        F.sort_array(F.collect_list(F.struct("iso_week", "mean")))["mean"].alias("curve"),
+    `curve` holds the profile of weeks 1 to 52, null for those without rows. week_count, profile_mean and
+    profile_stdev describe the weeks it has.
+    """
+    weeks = _profile_totals(filled).withColumn("mean", F.expr("qty / size")).repartition(*ASSORTMENT)
+    return weeks.groupBy(*ASSORTMENT).agg(
+        F.sum("size").alias("size"),
+        F.sum("qty").alias("qty_sum"),
+        array_of("sum(IF(iso_week = {0}, mean, NULL))", WEEK_NUMBERS).alias("curve"),
+        F.count("*").alias("week_count"),
         F.avg("mean").alias("profile_mean"),
         F.stddev_pop("mean").alias("profile_stdev"),
     )
-    return curves.where(F.size("curve") == WEEKS_PER_YEAR)
+
+
+def full_year_curves(filled: DataFrame) -> DataFrame:
+    """`profile_curves` of the assortments that have all 52 weeks."""
+    curves = profile_curves(filled).where(F.col("week_count") == WEEKS_PER_YEAR)
+    return curves.select(*ASSORTMENT, "curve", "profile_mean", "profile_stdev")
 
 
 def slice_profiles(sales: DataFrame, slices: DataFrame) -> DataFrame:
     """The weekly profile of each slice's assortment; other assortments are discarded before any shuffle."""
-    totals = profile_totals(fill_gaps(join_on(sales, slices, ASSORTMENT, "semi")))
+    totals = _profile_totals(fill_gaps(narrowed_to(sales, slices, ASSORTMENT)))
     return join_on(totals, slices, ASSORTMENT, "inner").selectExpr(
         "slice_id", *ASSORTMENT, "iso_week", "qty / size AS qty_mean"
     )
@@ -60,13 +66,14 @@ def slice_profiles(sales: DataFrame, slices: DataFrame) -> DataFrame:
 
 def deseasonalize(filled: DataFrame) -> DataFrame:
     """Divide each row by its season_index: its assortment's mean in that week of the year over its overall mean."""
-    whole_year = Window.partitionBy(*ASSORTMENT)
-    overall_mean = F.sum("qty").over(whole_year) / F.sum("size").over(whole_year)
-    indices = profile_totals(filled).select(
-        *ASSORTMENT, "iso_week", ratio_or_zero(F.expr("qty / size"), overall_mean).alias("season_index")
-    )
-    return join_on(filled.withColumn("iso_week", iso_week("yearweek")), indices, (*ASSORTMENT, "iso_week")).select(
-        *SERIES, "yearweek", "qty", "season_index", ratio_or_zero("qty", "season_index").alias("adjusted_qty")
+    curves = profile_curves(filled).selectExpr(*ASSORTMENT, "curve", "qty_sum / size AS qty_mean")
+    season_index = ratio_or_zero(F.get("curve", iso_week("yearweek") - 1), "qty_mean")
+    return join_back(filled, curves, ASSORTMENT).select(
+        *SERIES,
+        "yearweek",
+        "qty",
+        season_index.alias("season_index"),
+        ratio_or_zero("qty", season_index).alias("adjusted_qty"),
     )
 
 

@@ -9,7 +9,7 @@ from weekloom.operators.forecast import ForecastWeeks, future_rows
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.histories import trailing_mean, weekly_histories
 from weekloom.operators.joins import join_on
-from weekloom.operators.profiles import profile_curves, profile_totals
+from weekloom.operators.profiles import profile_curves
 from weekloom.schema import ASSORTMENT, GROUP, PLAN_ITEM, SERIES
 from weekloom.sources.scratch import materialize
 
@@ -21,11 +21,11 @@ def result_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     has no sales to average and carries the recent mean. new_seasonality is the rounded weekly profile
     and new_fcst the scaled forecast.
     """
-    filled = fill_gaps(sales)
-    profile = materialize(profile_totals(filled))
-    group_means = profile.groupBy(*GROUP).agg(F.expr("sum(qty) / sum(size) AS qty_mean"))
+    filled = fill_gaps(sales, reused=True)
+    curves = materialize(profile_curves(filled))
+    group_means = curves.groupBy(*GROUP).agg(F.expr("sum(qty_sum) / sum(size) AS qty_mean"))
     # Everything a row needs is gathered per series first, so the rows themselves are joined only once.
-    series = join_on(weekly_histories(sales), join_on(profile_curves(profile), group_means, GROUP), ASSORTMENT)
+    series = join_on(weekly_histories(sales), join_on(curves, group_means, GROUP), ASSORTMENT)
     rows = join_on(filled, series, SERIES).withColumn("position", slot_from("yearweek") - F.col("first_slot"))
     identity = [*PLAN_ITEM, "yearweek", *year_and_week()]
     history = rows.select(

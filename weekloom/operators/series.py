@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekloom.functions.weeks import iso_year, week_index, year_and_week, yearweek_at_index, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps, week_mask
 from weekloom.operators.histories import neighbouring_reports, trailing_mean, unpacked, weekly_histories
-from weekloom.operators.joins import join_on
+from weekloom.operators.joins import join_on, narrowed_to
 from weekloom.schema import ASSORTMENT, SERIES
 
 
@@ -74,7 +74,7 @@ def series_slices(sales: DataFrame, slices: DataFrame) -> DataFrame:
     Other assortments are discarded before filling. The week limits apply only afterwards, because
     reports outside them decide which weeks inside them are gaps.
     """
-    filled = fill_gaps(join_on(sales, slices, ASSORTMENT, "semi")).select("*", *year_and_week())
+    filled = fill_gaps(narrowed_to(sales, slices, ASSORTMENT)).select("*", *year_and_week())
     return (
         join_on(filled, slices, ASSORTMENT, "inner")
         .where("from_yearweek IS NULL OR yearweek >= from_yearweek")

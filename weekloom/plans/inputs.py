@@ -20,5 +20,5 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_sales(raw_sales(spark, data_dir))
 
 
-def filled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_gaps(sales(spark, data_dir))
+def filled_sales(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    return fill_gaps(sales(spark, data_dir), reused)

@@ -8,6 +8,7 @@ from weekloom.operators import profiles, statistics
 from weekloom.plans import inputs
 from weekloom.schema import SERIES
 from weekloom.sources.scratch import scratch_folder
+from weekloom.sources.tables import store
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def group_stats_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each assortment's mean quantity per week of the year."""
-    return sales_jobs.store(profiles.weekly_profile(inputs.filled_sales(spark, data_dir)), scratch_folder(spark))
+    return store(profiles.weekly_profile(inputs.filled_sales(spark, data_dir)), scratch_folder(spark))
 
 
 def weekly_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +58,12 @@ def ratio_to_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deseasonalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the assortment's usual weekly pattern out of each row, leaving underlying demand."""
-    return profiles.deseasonalize(inputs.filled_sales(spark, data_dir))
+    return profiles.deseasonalize(inputs.filled_sales(spark, data_dir, reused=True))
 
 
 def outlier_capped_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap spikes at three deviations from the series' mean."""
-    return statistics.cap_outliers(inputs.filled_sales(spark, data_dir))
+    return statistics.cap_outliers(inputs.filled_sales(spark, data_dir, reused=True))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from weekloom.operators.joins import join_on
 from weekloom.schema import conform
+from weekloom.sources.folders import Folder
 from weekloom.sources.versions import APPEND, FULL, PATCH, Version, Versions
 
 # Beyond this many appends and patches, listing them costs more than a rewrite saves.
@@ -113,8 +114,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored table or Parquet files by path, or a catalog table by a name without slashes."""
-    if "/" not in location and not location.endswith(".parquet"):
+    """Read a stored table or Parquet files by path; a name without slashes that is no path is a catalog table."""
+    if "/" not in location and not Folder(spark, ".").holds(location):
         return spark.table(location)
     stored = StoredTable(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
