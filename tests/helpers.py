@@ -1,6 +1,7 @@
 """Building small inputs and comparing rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -9,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward_data import SCHEMAS
-from weekloom.plans.sql import equivalent_sql
-from weekloom.schema import SERIES
+from weekloom.plans import named_queries
+from weekloom.plans.sql import equivalent_sql, stated_queries
+from weekloom.schema import RECORD_FIGURES, SERIES
 
 
 def frame(spark, layout, rows):
@@ -90,3 +92,27 @@ def assert_same_rows(actual, expected):
         f"{len(unexpected)} unexpected: {sorted(unexpected, key=repr)[:3]}\n"
         f"{len(missing)} missing: {sorted(missing, key=repr)[:3]}"
     )
+
+
+def _with_numbers_parsed(rows):
+    """Spark and DuckDB spell doubles differently."""
+    figures = {f"{name}2" for name in RECORD_FIGURES}
+    return [
+        (lookup_id, idx, key, repr(float(value)) if key in figures and value else value, is_null)
+        for lookup_id, idx, key, value, is_null in rows
+    ]
+
+
+def check_query(spark, data_dir, name):
+    """Run a named query, compare it with its SQL form if it has one, and return its rows."""
+    result = named_queries()[name](spark, data_dir)
+    actual = rows_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
+    if name not in stated_queries():
+        return actual
+    columns, expected = run_sql(data_dir, name)
+    assert result.columns == columns
+    if name == "record_as_key_values":
+        actual, expected = _with_numbers_parsed(actual), _with_numbers_parsed(expected)
+    assert_same_rows(actual, expected)
+    return actual

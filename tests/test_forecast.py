@@ -1,8 +1,7 @@
 import pytest
 
 from tests.awkward_data import awkward_tables, write_tables
-from tests.helpers import assert_same_rows, rows_of, sale, sales_frame
-from tests.test_queries_match_sql import check_query
+from tests.helpers import assert_same_rows, check_query, rows_of, sale, sales_frame
 from weekloom.operators.evaluation import backtest
 from weekloom.operators.forecast import ForecastWeeks, flat_forecast, future_rows, seasonal_forecast
 from weekloom.session import side_by_side

@@ -1,40 +1,13 @@
 """Every named query returns what its SQL form returns: on sample data, on awkward data and on empty tables."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 import pytest
 
-from tests.helpers import assert_same_rows, final_plan, rows_of, run_sql
+from tests.helpers import check_query
 from weekloom.plans import named_queries
 from weekloom.plans.sql import stated_queries
-from weekloom.schema import RECORD_FIGURES
-
-QUERIES = named_queries()
-
-
-def _with_numbers_parsed(rows):
-    """Spark and DuckDB spell doubles differently."""
-    figures = {f"{name}2" for name in RECORD_FIGURES}
-    return [
-        (lookup_id, idx, key, repr(float(value)) if key in figures and value else value, is_null)
-        for lookup_id, idx, key, value, is_null in rows
-    ]
-
-
-def check_query(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    actual = rows_of(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
-    if name not in stated_queries():
-        return actual
-    columns, expected = run_sql(data_dir, name)
-    assert result.columns == columns
-    if name == "record_as_key_values":
-        actual, expected = _with_numbers_parsed(actual), _with_numbers_parsed(expected)
-    assert_same_rows(actual, expected)
-    return actual
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +28,11 @@ def test_query_matches_its_sql(checks, data, name):
     assert checks[data, name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", named_queries())
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_query_accepts_empty_tables(checks, data, name):
     assert len(checks[data, name].result()) == (4 if name == "weekly_run_with_restart" else 0)
 
 
 def test_all_sql_belongs_to_a_query():
-    assert set(stated_queries()) <= set(QUERIES)
+    assert set(stated_queries()) <= set(named_queries())

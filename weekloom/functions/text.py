@@ -16,7 +16,7 @@ _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 def _consists_of(text: ColumnOrName, characters: str) -> Column:
     # Checked on every sales row, where trimming costs a fraction of a regular expression.
-    return F.ltrim(text, F.lit(characters)) == ""
+    return F.btrim(text, F.lit(characters)) == ""
 
 
 def is_digits(text: ColumnOrName, *lengths: int) -> Column:

@@ -94,5 +94,9 @@ def yearweek_at_slot(slot: ColumnOrName) -> Column:
 
 def add_weeks(yearweek: int, weeks: int) -> int:
     """Shift a week code given as a parameter; `weeks` may be negative."""
-    year, week, _ = (date.fromisocalendar(*divmod(yearweek, 100), 1) + timedelta(weeks=weeks)).isocalendar()
+    try:
+        monday = date.fromisocalendar(*divmod(yearweek, 100), 1)
+    except ValueError:
+        raise ValueError(f"{yearweek} is not an ISO week") from None
+    year, week, _ = (monday + timedelta(weeks=weeks)).isocalendar()
     return year * 100 + week

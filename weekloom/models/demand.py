@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from weekloom.functions.weeks import WEEKS_PER_YEAR, weeks_later
 from weekloom.models.features import HORIZON, as_level, as_qty, snapshots
 from weekloom.models.linear import LinearModel
-from weekloom.operators.joins import join_on
+from weekloom.operators.joins import join_back
 from weekloom.schema import SERIES
 from weekloom.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def demand_examples(sales: DataFrame, cutoff: int) -> DataFrame:
         for weeks in (4, 13)
     ]
     yearweek = weeks_later(F.lit(cutoff), F.col("ahead") + 1)
-    return join_on(examples, materialize(changes.select(*keys, *lifts)), keys).withColumn("yearweek", yearweek)
+    return join_back(examples, changes.select(*keys, *lifts), keys).withColumn("yearweek", yearweek)
 
 
 def train_demand_model(examples: DataFrame, ridge: float = 1e-3) -> LinearModel:

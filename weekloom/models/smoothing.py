@@ -82,9 +82,9 @@ def croston_forecast(sales: DataFrame, alpha: float = 0.1) -> DataFrame:
 
     unknown = F.lit(None).cast("double")
     start = _state(sale_count=F.lit(0), sale_size=unknown, sale_interval=unknown, wait=F.lit(0.0))
-    selling = weekly_histories(sales).where(F.array_max("totals") > 0)
-    return selling.withColumn("fit", F.aggregate("totals", start, next_week)).selectExpr(
-        *SERIES, "fit.sale_count", "fit.sale_size", "fit.sale_interval", "fit.sale_size / fit.sale_interval AS fcst"
+    fits = weekly_histories(sales).select(*SERIES, F.inline(F.array(F.aggregate("totals", start, next_week))))
+    return fits.where("sale_count > 0").selectExpr(
+        *SERIES, "sale_count", "sale_size", "sale_interval", "sale_size / sale_interval AS fcst"
     )
 
 

@@ -60,16 +60,14 @@ def forecast_with_fallback(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     """
     series = materialize(series_at_origins(sales, weeks))
     running = series.where("recent_rows > 0")
+    is_week53 = "int(weeks[{0}] % 100 = 53)"
     choices = []
     for level, keys in PROFILE_LEVELS.items():
         profiles = series.groupBy(*keys, "origin").agg(profile_means(weeks).alias(level))
         running = join_on(running, profiles, (*keys, "origin"))
-        is_positive = f"coalesce({level}[{{0}}] > 0, false)"
-        usable_weeks = F.concat(
-            array_of(f"{is_positive} OR filled_rows[{{0}}] = 0", weeks.recent_places),
-            array_of(f"{is_positive} OR weeks[{{0}}] % 100 = 53", weeks.future_places),
-            array_of(f"{is_positive} OR weeks[{{0}} + 1] % 100 < 53", weeks.places[weeks.recent_weeks - 1 : -1]),
-        )
+        running = running.withColumn(level, array_of(f"get({level}, {{0}} - {is_week53})", weeks.places))
+        # filled_rows ends at the origin, so only a recent week can be excused for having no rows.
+        usable_weeks = array_of(f"coalesce({level}[{{0}}] > 0, false) OR get(filled_rows, {{0}}) <=> 0", weeks.places)
         choice = F.struct(F.lit(level).alias("level"), F.col(level).alias("profile"))
         choices.append(F.when(~F.array_contains(usable_weeks, False), choice))
     scaled = F.expr("fcst * chosen.profile[place - int(yearweek % 100 = 53)]") / recent_mean_of("chosen.profile", weeks)

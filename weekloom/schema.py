@@ -58,14 +58,14 @@ CHANGE_LAYOUT = StructType(
     + RECORD_LAYOUT.fields
 )
 
-# Column names of older exports and database tables, in lower case, and the columns they stand for.
+# Column names of older exports and database tables, and the columns they stand for.
 COLUMN_ALIASES = {
-    "regionseg1": "region_seg1",
-    "productseg1": "product_seg1",
-    "productseg2": "product_seg2",
-    "regionseg2": "region_seg2",
-    "regionseg3": "region_seg3",
-    "productseg3": "product_seg3",
+    "regionSeg1": "region_seg1",
+    "productSeg1": "product_seg1",
+    "productSeg2": "product_seg2",
+    "regionSeg2": "region_seg2",
+    "regionSeg3": "region_seg3",
+    "productSeg3": "product_seg3",
     "year": "iso_year",
     "week": "iso_week",
 }
@@ -106,9 +106,10 @@ def find_columns(rows: DataFrame, layout: StructType, what: str) -> DataFrame:
 
     A column that is absent under its own name may be there in another letter case or under one of `COLUMN_ALIASES`.
     """
-    names = rows.columns
+    aliases = {alias.lower(): name for alias, name in COLUMN_ALIASES.items()}
+    names = list(rows.columns)
     for place, name in enumerate(rows.columns):
-        wanted = COLUMN_ALIASES.get(name.lower(), name.lower())
+        wanted = aliases.get(name.lower(), name.lower())
         if wanted in layout.names and wanted not in names:
             names[place] = wanted
     rows = rows.toDF(*names)

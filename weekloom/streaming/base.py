@@ -25,6 +25,10 @@ class StreamJob(ABC):
         """Store what the job starts from, unless an earlier start did."""
         raise ValueError(f"{type(self).__name__} starts from nothing but its stream")
 
+    def is_ready(self) -> bool:
+        """Whether the job has what it must `load` before its first start."""
+        return True
+
     @abstractmethod
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream of what arrives in the folder `inbox`."""
@@ -42,6 +46,8 @@ class StreamJob(ABC):
 
         With an `interval` such as "5 minutes" the job runs until stopped; without, it catches up and ends.
         """
+        if not self.is_ready():
+            raise FileNotFoundError(f"{type(self).__name__} needs data to start from, and {self.output} holds none")
 
         def absorb(batch: DataFrame, number: int) -> None:
             with scratch_scope():

@@ -21,6 +21,9 @@ class ResultChanges(StreamJob):
         if self.table.is_new():
             self.table.load(records)
 
+    def is_ready(self) -> bool:
+        return self.table.exists()
+
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return reader.schema(CHANGE_LAYOUT).parquet(inbox)
 

@@ -114,6 +114,9 @@ class SeasonalityScoring(FeedJob):
         """Store the statistics to score against, unless an earlier start did."""
         self.stats.replace(group_stats(fill_gaps(sales)), label="history")
 
+    def is_ready(self) -> bool:
+        return self.stats.exists()
+
     def absorb(self, batch: DataFrame, label: str) -> None:
         messages = drop_week53(valid_sales(batch, keep=("message_id", "sent_at")))
         self.scores.append(score_against(unseen_messages(messages, self.scores), self.stats.read()), label)
@@ -143,6 +146,9 @@ class ForecastRefresh(FeedJob):
         """Store the history to start from, unless an earlier start did. The first batch issues its forecast."""
         self.history.load(sales)
 
+    def is_ready(self) -> bool:
+        return self.history.table.exists()
+
     def absorb(self, batch: DataFrame, label: str) -> None:
         figures = self.history.merge(batch, label)
         side_by_side(
