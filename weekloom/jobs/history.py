@@ -1,5 +1,6 @@
 """The stored sales history, and the stored seasonality result that follows it."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.joins import join_on
 from weekloom.operators.partitioning import spread
 from weekloom.operators.statistics import seasonality_index
-from weekloom.operators.validation import rejected_sales
+from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.scratch import materialize
@@ -44,44 +45,38 @@ class SalesHistory:
     def sales(self) -> DataFrame:
         return self.table.read().select(*SERIES_WEEK, "qty")
 
-    def touched_by(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share their `keys`, a part of the series-week, with one of `figures`."""
-        stored = self._in_weeks_of(figures) if "yearweek" in keys else self.table.read()
-        return join_on(stored, figures.select(*keys).distinct(), keys, "semi")
-
-    def held_for(self, figures: DataFrame) -> DataFrame:
-        """The stored rows of the figures' series-weeks, and very rarely those of one whose hash is the same.
-
-        Hashes are a fraction of the keys' size, so far larger batches are matched without shuffling the table.
-        """
-        key_hash = F.xxhash64(*SERIES_WEEK).alias("key_hash")
-        stored = self._in_weeks_of(figures).select("*", key_hash)
-        return stored.join(figures.select(key_hash), "key_hash", "semi").drop("key_hash")
-
-    def _in_weeks_of(self, figures: DataFrame) -> DataFrame:
-        # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
-        weeks = figures.agg(F.collect_set("yearweek")).first()[0]
-        return self.table.read(f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})")
+    def touched_by(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their `keys`, a part of the series-week, with a row of `batch`."""
+        stored = self._in_weeks_of(batch) if "yearweek" in keys else self.table.read()
+        return join_on(stored, batch.select(*keys).distinct(), keys, "semi")
 
     def merge(self, feed: DataFrame, label: str | None = None) -> DataFrame:
-        """Merge messages, writing only the series-weeks they change, and return their latest figures.
+        """Merge messages and return the series-weeks they changed, which are all that is written.
 
         Merging a message again, or after a newer one, changes no quantity and quarantines nothing twice.
+        A merge that is repeated under the same `label` returns what it changed the first time.
         """
-        feed = conform(feed, FEED_LAYOUT, "the feed")
-        figures, _ = side_by_side(
-            self.table.spark, lambda: self._merge_valid(feed, label), lambda: self._set_aside_invalid(feed, label)
+        feed, label = conform(feed, FEED_LAYOUT, "the feed"), label or uuid.uuid4().hex
+        side_by_side(
+            self.table.spark,
+            lambda: self.table.patch(self._changes(feed), label),
+            lambda: self.quarantine.append(unseen_messages(rejected_sales(feed), self.quarantine), label),
         )
-        return figures
+        return self.table.written_by(label)
 
-    def _merge_valid(self, feed: DataFrame, label: str | None) -> DataFrame:
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        if not self.table.exists():
+            return superseding_figures(latest_figures(feed), None)
         figures = materialize(latest_figures(feed))
-        stored = self.held_for(figures) if self.table.exists() else None
-        self.table.patch(superseding_figures(figures, stored), label)
-        return figures
+        # Hashes are a fraction of the keys' size, so far larger batches narrow the table down without a shuffle.
+        key_hash = F.xxhash64(*SERIES_WEEK).alias("key_hash")
+        stored = self._in_weeks_of(figures).select("*", key_hash).join(figures.select(key_hash), "key_hash", "semi")
+        return superseding_figures(figures, stored)
 
-    def _set_aside_invalid(self, feed: DataFrame, label: str | None) -> None:
-        self.quarantine.append(unseen_messages(rejected_sales(feed), self.quarantine), label)
+    def _in_weeks_of(self, batch: DataFrame) -> DataFrame:
+        # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
+        weeks = batch.agg(F.collect_set("yearweek")).first()[0]
+        return self.table.read(f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})")
 
 
 class SeasonalityTable:
@@ -99,8 +94,8 @@ class SeasonalityTable:
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge the feed and recompute the groups it has valid messages for; no other group is rewritten."""
-        figures = self.history.merge(feed)
-        touched = materialize(self.history.touched_by(figures, GROUP).select(*SERIES_WEEK, "qty"))
+        self.history.merge(feed)
+        touched = materialize(self.history.touched_by(valid_sales(feed), GROUP).select(*SERIES_WEEK, "qty"))
         self.table.patch(self._result(touched, refreshed=True))
 
     @staticmethod

@@ -75,6 +75,13 @@ class StoredTable:
             rows = join_on(rows, last_patch, key).where("_last_patch IS NULL OR _version >= _last_patch")
         return rows.drop("_version", "_last_patch")
 
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of the completed write with this label."""
+        version = self.versions.labelled(label)
+        if version is None:
+            raise FileNotFoundError(f"the table at {self.path} has no write labelled {label}")
+        return self.spark.read.schema(self._layout(version)).parquet(version.folder.path).drop("_version")
+
     def _extend(self, kind: str, rows: DataFrame, label: str | None) -> None:
         versions = self.versions.current()
         if not versions:

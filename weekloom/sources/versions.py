@@ -49,12 +49,14 @@ class Versions:
         older = [version for version in self._started() if current and version.number < current[-1].number]
         return [version.folder.path for version in older if version not in current]
 
-    def has(self, label: str) -> bool:
-        return any(version.label == label and version.folder.holds(_COMPLETE) for version in self._started())
+    def labelled(self, label: str) -> Version | None:
+        """The complete version with this label, if there is one."""
+        attempts = (version for version in self._started() if version.label == label)
+        return next((version for version in attempts if version.folder.holds(_COMPLETE)), None)
 
     def add(self, kind: str, write: Callable[[Version], None], label: str | None = None) -> None:
         """Let `write` fill the next version's folder, unless a version with this label is already complete."""
-        if label is not None and self.has(label):
+        if label is not None and self.labelled(label):
             return
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"{number:08d}-{kind}" + ("" if label is None else f"-{label}")

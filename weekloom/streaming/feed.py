@@ -14,7 +14,6 @@ from weekloom.operators.profiles import weekly_profile
 from weekloom.operators.statistics import group_stats, score_against
 from weekloom.operators.validation import is_valid_sale, valid_sales
 from weekloom.schema import ASSORTMENT, FEED_LAYOUT, GROUP, SERIES, SERIES_WEEK
-from weekloom.session import side_by_side
 from weekloom.sources.tables import StoredTable
 from weekloom.streaming.base import StreamJob
 
@@ -51,8 +50,8 @@ class WeeklyTotals(FeedJob):
         self.totals = StoredTable(spark, f"{output}/weekly_totals", key=(*GROUP, "yearweek"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        figures = self.history.merge(batch, label)
-        touched = self.history.touched_by(figures, self.totals.key)
+        changed = self.history.merge(batch, label)
+        touched = self.history.touched_by(changed, self.totals.key)
         totals = touched.groupBy(*self.totals.key).agg(
             F.count("*").alias("series_count"),
             F.count_if("is_corrected").alias("corrected_series"),
@@ -74,20 +73,20 @@ class GapFill(FeedJob):
         self.filled = StoredTable(spark, f"{output}/filled", key=SERIES_WEEK)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        figures = self.history.merge(batch, label)
-        spans = self._widened_spans(figures)
+        changed = self.history.merge(batch, label)
+        spans = self._widened_spans(changed)
         new_slots = spans.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot").where(
             "first_slot <= last_slot AND (old_first IS NULL OR slot NOT BETWEEN old_first AND old_last)"
         )
         zeros = new_slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
-        zeros = join_on(zeros, figures, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty", "true AS is_filled")
-        reported = drop_week53(self.history.held_for(figures)).select(*SERIES_WEEK, "qty")
+        zeros = join_on(zeros, changed, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty", "true AS is_filled")
+        reported = drop_week53(changed).select(*SERIES_WEEK, "qty")
         self.filled.patch(reported.withColumn("is_filled", F.lit(False)).unionByName(zeros), label)
         # The spans go last: until the zeros are stored, a repeated batch must still see the old ones.
         self.spans.patch(spans.drop("old_first", "old_last"), label)
 
-    def _widened_spans(self, figures: DataFrame) -> DataFrame:
-        spans = figures.groupBy(*SERIES).agg(
+    def _widened_spans(self, changed: DataFrame) -> DataFrame:
+        spans = changed.groupBy(*SERIES).agg(
             slot_from(F.min("yearweek")).alias("first_slot"), slot_until(F.max("yearweek")).alias("last_slot")
         )
         stored = self.spans.read() if self.spans.exists() else spans.limit(0)
@@ -128,7 +127,7 @@ class SeasonalityScoring(FeedJob):
 
 
 class ForecastRefresh(FeedJob):
-    """Keeps the weekly profile and the scaled forecast current.
+    """Keeps the scaled forecast current, and with it the profile of the weeks it covers.
 
     Corrections recompute only the assortments they touch. A batch that opens a new week moves the
     origin of every forecast, so that one reissues them all.
@@ -139,7 +138,6 @@ class ForecastRefresh(FeedJob):
         self.recent_weeks = recent_weeks
         self.horizon = horizon
         self.history = SalesHistory(spark, output)
-        self.profile = StoredTable(spark, f"{output}/weekly_profile", key=ASSORTMENT)
         self.forecast = StoredTable(spark, f"{output}/forecast", key=ASSORTMENT)
 
     def load(self, sales: DataFrame) -> None:
@@ -150,21 +148,12 @@ class ForecastRefresh(FeedJob):
         return self.history.table.exists()
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        figures = self.history.merge(batch, label)
-        side_by_side(
-            self.spark, lambda: self._refresh_profile(figures, label), lambda: self._refresh_forecast(figures, label)
-        )
-
-    def _refresh_profile(self, figures: DataFrame, label: str) -> None:
-        sales = self.history.touched_by(figures, ASSORTMENT) if self.profile.exists() else self.history.sales()
-        self.profile.patch(weekly_profile(fill_gaps(sales)), label)
-
-    def _refresh_forecast(self, figures: DataFrame, label: str) -> None:
+        changed = self.history.merge(batch, label)
         sales = self.history.sales()
         issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
-        latest = latest_week(figures if issued else sales)
+        latest = latest_week(changed if issued else sales)
         if issued and latest <= issued.origin:
-            self.forecast.patch(self._forecast(self.history.touched_by(figures, ASSORTMENT), issued.origin), label)
+            self.forecast.patch(self._forecast(self.history.touched_by(changed, ASSORTMENT), issued.origin), label)
         else:
             self.forecast.replace(self._forecast(sales, latest), label)
 
@@ -174,6 +163,10 @@ class ForecastRefresh(FeedJob):
     def result(self) -> DataFrame:
         return self.forecast.read().drop("origin", "horizon")
 
+    def profile(self) -> DataFrame:
+        """The weekly profile of the whole year as of the last batch."""
+        return weekly_profile(fill_gaps(self.history.sales()))
+
 
 class FeedHealth(FeedJob):
     """Counts distinct, invalid and late messages per clock hour and country."""
