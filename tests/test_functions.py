@@ -107,7 +107,8 @@ def test_wildcards_match_like_a_plain_regular_expression(spark):
         ("".join(rng.choices("ab\n🌿\\.()[*$_%", k=8)), "".join(rng.choices("aab%%__🌿\\.()[*$", k=rng.randrange(5))))
         for _ in range(5000)
     ]
-    found = F.contains("value", text.longest_literal("pattern")) & F.rlike("value", text.wildcard_regex("pattern"))
+    has_stretches = F.forall(text.literal_stretches("pattern"), lambda stretch: F.contains("value", stretch))
+    found = has_stretches & F.rlike("value", text.wildcard_regex("pattern"))
     assert evaluate(spark, "value string, pattern string", pairs, found) == [
         bool(re.search("".join({"%": ".*", "_": "."}.get(char, re.escape(char)) for char in pattern), value, re.DOTALL))
         for value, pattern in pairs

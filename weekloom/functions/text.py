@@ -67,7 +67,7 @@ def wildcard_regex(pattern: ColumnOrName) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")"))
 
 
-def longest_literal(pattern: ColumnOrName) -> Column:
-    """The longest stretch of a wildcard pattern that every match must contain as it is."""
+def literal_stretches(pattern: ColumnOrName) -> Column:
+    """The stretches of a wildcard pattern that every match must contain as they are, longest first."""
     pieces = F.transform(F.split(pattern, "[%_]"), lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    return F.array_max(pieces)["piece"]
+    return F.sort_array(pieces, asc=False)["piece"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.text import ascii_upper, longest_literal, wildcard_regex
+from weekloom.functions.text import ascii_upper, literal_stretches, wildcard_regex
 from weekloom.schema import (
     RECORD_FIELDS,
     RECORD_FIGURES,
@@ -68,16 +68,20 @@ def search(records: DataFrame, searches: DataFrame) -> DataFrame:
     """Run all substring searches in one pass over the records, each on the text column it names.
 
     Unless is_literal is true, ``%`` and ``_`` are wildcards. A pattern is only tried on values
-    that contain its longest literal stretch, so most records cost a plain substring test.
+    that contain its two longest literal stretches, so most records cost a plain substring test.
     """
     has_wildcards = ~F.coalesce("is_literal", F.lit(False)) & F.col("search_text").rlike("[%_]")
+    stretches = literal_stretches("search_text")
     patterns = searches.select(
         "search_id",
         ascii_upper("field_name").alias("field"),
-        F.when(has_wildcards, longest_literal("search_text")).otherwise(F.col("search_text")).alias("literal"),
+        F.when(has_wildcards, stretches[0]).otherwise(F.col("search_text")).alias("literal"),
+        F.when(has_wildcards, stretches[1]).alias("second_literal"),
         F.when(has_wildcards, wildcard_regex("search_text")).alias("regex"),
     )
     fields = ", ".join(f"struct('{name.upper()}' AS field, {name} AS text)" for name in RECORD_TEXTS)
     values = records.selectExpr("*", f"inline(array({fields}))")
-    matches = values.join(patterns, "field").where("contains(text, literal) AND (regex IS NULL OR rlike(text, regex))")
+    matches = values.join(patterns, "field").where(
+        "contains(text, literal) AND (regex IS NULL OR (contains(text, second_literal) AND rlike(text, regex)))"
+    )
     return matches.selectExpr("search_id", "idx", *_as_shown(RECORD_FIELDS))
