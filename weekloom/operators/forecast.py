@@ -4,7 +4,7 @@ A forecast is issued at an *origin*, normally the latest week. Its flat value fc
 series' filled rows in the recent weeks up to the origin; fcst_time_series multiplies that by how the
 profile of the future week compares with the profile of those recent rows.
 
-The sales are read once and reduced to one row per series and origin. The zeros that filling would
+A single pass reduces the sales to one row per series and origin. The zeros that filling would
 add are counted from the series' span rather than generated, and each origin sees only the rows up
 to it, so any number of past forecasts can be replayed in the same pass.
 """
