@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.sources.scratch import materialize
@@ -32,6 +32,16 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(rows, materialize(summary), keys)
 
 
+def join_side(rows: DataFrame, weight: Column | None = None, broadcast_limit: int = 500_000) -> DataFrame:
+    """Materialize one side of a join, marked for broadcast only if it is counted to be small enough.
+
+    A row counts 1, or its `weight` if rows differ in size. Beyond the limit the join shuffles as usual.
+    """
+    stored = materialize(rows)
+    size = stored.agg(F.count("*") if weight is None else F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored) if size <= broadcast_limit else stored
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
     """The rows whose keys occur in `wanted`.
 

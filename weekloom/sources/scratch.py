@@ -4,9 +4,8 @@ Intermediate results are written there rather than cached, so they survive the l
 Only the uniquely named folders made here are ever removed.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,14 +17,9 @@ _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", de
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weekloom-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder, or else a place in the warehouse, which all executors can reach too."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or (Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "weekloom-scratch").path
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -55,8 +49,18 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space. This cuts the lineage and tells the optimizer their true size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and release the scratch space that it took on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _written(build(), folder)
