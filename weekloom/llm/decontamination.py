@@ -61,6 +61,11 @@ def simhash(words: Column) -> Column:
     return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), fingerprint)[0]
 
 
+def _hash_and_words() -> Column:
+    """As a generator's output they are computed once per document, not again for each row made from it."""
+    return F.inline(F.array(F.struct("text_hash", words_of(F.col("text")).alias("words"))))
+
+
 def _shingle_at(words: Column, position: Column, size: int) -> Column:
     return F.xxhash64(*[words[position + offset] for offset in range(size)])
 
@@ -122,7 +127,7 @@ def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
     """Per document that has any: the ranges of starts at which a window holds enough known shingles."""
     needs = items.groupBy("length").agg(F.min("needed").cast("int").alias("needed"))
     known = items.select("length", F.explode("shingles.shingle").alias("shingle")).distinct().join(needs, "length")
-    shingles = _shingles(texts.select(*DOCUMENT_KEY, words_of(F.col("text")).alias("words")), matching.shingle_words)
+    shingles = _shingles(texts.select("doc_id", _hash_and_words()), matching.shingle_words)
     hits = (
         shingles.join(join_side(known), "shingle")
         .groupBy(*DOCUMENT_KEY, "length", "needed")
@@ -147,7 +152,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     possible = join_side(_possible_windows(texts, items, matching), F.size("starts"))
     windows = materialize(
         join_on(texts, possible, DOCUMENT_KEY, "inner")
-        .select(*DOCUMENT_KEY, words_of(F.col("text")).alias("words"), "starts")
+        .select("doc_id", _hash_and_words(), "starts")
         .select(*DOCUMENT_KEY, "words", F.inline("starts"))
         .withColumn("start", F.explode(F.sequence("first", "last")))
         .select(*DOCUMENT_KEY, "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
