@@ -27,6 +27,7 @@ LAYOUTS = {
         <tr><td>{BLURB}</table>""",
     "article in two parts": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="part"><p>{PARAGRAPHS[0]}
         <p>{PARAGRAPHS[1]}</div><div>{LINKS}</div><div class="part"><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>""",
+    "nameless comments": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS[:2000]}</div>",
     "all in a form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
 }
 

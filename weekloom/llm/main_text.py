@@ -23,10 +23,12 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr login masthead menu modal
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 # Elements that are a part of running text rather than a region of the page.
 _FLOW_TAGS = frozenset("blockquote dd dl figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody ul".split())
+# The sum of an element with a headline counts this much more, so that a short article outweighs nameless comments.
+_HEADLINE_WEIGHT = 3
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as has-sidebar or tag-social describe the content; they do not name the element.
@@ -84,7 +86,9 @@ class _Page:
 
     def densest_path(self) -> list[int]:
         """From the node with the greatest density sum, the first in a tie, up to the body."""
-        path = [self.density_sum.index(max(self.density_sum))]
+        headed = {node.parent for node in self.nodes if node.tag == "h1"} - {0}
+        sums = [total * (_HEADLINE_WEIGHT if index in headed else 1) for index, total in enumerate(self.density_sum)]
+        path = [sums.index(max(sums))]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
         return path
