@@ -95,24 +95,21 @@ def exactly_clipped(quantities):
         kept, passes = inside, passes + 1
 
 
-@pytest.mark.parametrize("task_limit", [100_000, 20], ids=["in tasks", "across the cluster"])
-def test_sigma_clipping(spark, awkward_dir, task_limit):
+def test_sigma_clipping(spark, awkward_dir):
     groups = sql_groups(awkward_dir, "gap_filled", GROUP)
     expected = [(*group, *exactly_clipped([row["qty"] for row in rows])) for group, rows in groups.items()]
-    result = sigma_clipped_stats(inputs.filled_sales(spark, awkward_dir), task_limit=task_limit)
+    result = sigma_clipped_stats(inputs.filled_sales(spark, awkward_dir))
     assert_same_rows(rows_of(result), expected)
 
 
-@pytest.mark.parametrize("task_limit", [100_000, 0], ids=["in tasks", "across the cluster"])
-def test_sigma_clipping_stops_after_ten_passes_and_spares_constant_groups(spark, task_limit):
+def test_sigma_clipping_stops_after_ten_passes_and_spares_constant_groups(spark):
     quantities = {"ladder": [1.0] * 30 + [100.0**power for power in range(1, 14)], "constant": [0.1] * 43}
     rows = [sale(202001 + week, qty, site=site) for site in quantities for week, qty in enumerate(quantities[site])]
-    result = sigma_clipped_stats(fill_gaps(sales_frame(spark, rows)), task_limit=task_limit)
+    result = sigma_clipped_stats(fill_gaps(sales_frame(spark, rows)))
     assert sorted(rows_of(result, "region_seg3", "rounds", "kept_size")) == [("constant", 0, 43), ("ladder", 10, 33)]
 
 
-@pytest.mark.parametrize("task_limit", [20_000, 3], ids=["in tasks", "across the cluster"])
-def test_level_season_fit(spark, awkward_dir, task_limit):
+def test_level_season_fit(spark, awkward_dir):
     def update(cells, other_factors):
         totals, divisors = Counter(), Counter()
         for own, other, qty in cells:
@@ -128,7 +125,7 @@ def test_level_season_fit(spark, awkward_dir, task_limit):
             indices = update([(week, item, qty) for item, week, qty in cells], update(cells, indices))
         mean = np.mean(list(indices.values()))
         expected += [(*assortment, week, index / mean if mean else 0.0) for week, index in indices.items()]
-    assert_same_rows(rows_of(level_season_fit(inputs.sales(spark, awkward_dir), task_limit=task_limit)), expected)
+    assert_same_rows(rows_of(level_season_fit(inputs.sales(spark, awkward_dir))), expected)
 
 
 def test_quantiles_are_quantities_of_nearly_the_right_rank(spark, data_dir):

@@ -42,10 +42,14 @@ def without_noise(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(column(value))
 
 
+def reach_of(mean: ColumnOrName, stdev: ColumnOrName, deviations: float) -> Column:
+    """How far from `mean` a value may lie without being more than `deviations` standard deviations away."""
+    return column(stdev) * (deviations * (1 + STDEV_SLACK)) + F.abs(mean) * MEAN_SLACK
+
+
 def is_far_out(value: ColumnOrName, mean: ColumnOrName, stdev: ColumnOrName, deviations: float) -> Column:
     """Whether `value` lies strictly more than `deviations` standard deviations from `mean`."""
-    reach = column(stdev) * (deviations * (1 + STDEV_SLACK)) + F.abs(mean) * MEAN_SLACK
-    return F.abs(column(value) - column(mean)) > reach
+    return F.abs(column(value) - column(mean)) > reach_of(mean, stdev, deviations)
 
 
 def array_sum(values: ColumnOrName) -> Column:

@@ -1,84 +1,61 @@
 """Sigma clipping: group statistics after repeatedly removing far-out rows.
 
-A group is first reduced to its distinct quantities and their counts. If these are few, all passes
-run on that histogram in one task. A group with more takes one cluster-wide pass per removal instead.
+The rows are reduced once to each group's distinct quantities and their counts. What a pass removes lies
+outside a range, so a group carries only a lower and an upper bound from pass to pass, and every pass
+filters the same stored histogram.
 """
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.numbers import MEAN_SLACK, STDEV_SLACK, is_far_out
+from weekloom.functions.numbers import reach_of
 from weekloom.operators.joins import join_on
-from weekloom.operators.partitioning import split_by_size
 from weekloom.schema import GROUP
 from weekloom.sources.scratch import materialize
 
-_RESULT = "size bigint, rounds int, kept_size bigint, qty_mean double, stdev double"
 
-
-def _clip(qty: np.ndarray, rows: np.ndarray, deviations: float, max_passes: int) -> tuple:
-    size = rows.sum()
-    for passes in range(max_passes + 1):
-        kept = rows.sum()
-        mean = min(max(qty @ rows / kept, qty.min()), qty.max())
-        stdev = np.sqrt(np.square(qty - mean) @ rows / kept)
-        is_far = np.abs(qty - mean) > stdev * deviations * (1 + STDEV_SLACK) + abs(mean) * MEAN_SLACK
-        if passes == max_passes or not 0 < stdev < np.inf or not is_far.any():
-            break
-        qty, rows = qty[~is_far], rows[~is_far]
-    return size, passes, kept, mean, stdev
+def _stats(kept: DataFrame) -> DataFrame:
+    means = kept.groupBy(*GROUP).agg(
+        F.expr("least(greatest(sum(qty * rows) / sum(rows), min(qty)), max(qty)) AS qty_mean")
+    )
+    return (
+        join_on(kept, means, GROUP)
+        .groupBy(*GROUP, "lower", "upper", "qty_mean")
+        .agg(
+            F.sum("rows").alias("kept_size"),
+            F.expr("sqrt(sum(pow(qty - qty_mean, 2) * rows) / sum(rows)) AS stdev"),
+            F.min("qty").alias("qty_min"),
+            F.max("qty").alias("qty_max"),
+        )
+    )
 
 
-def _clip_in_tasks(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def clip(quantities: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(qty, rows, deviations, max_passes) for qty, rows in zip(quantities, counts)])
+def _tighter_bounds(stats: DataFrame, deviations: float) -> DataFrame:
+    """The next bounds of the groups that still hold a row outside them."""
+    reach = reach_of("qty_mean", "stdev", deviations)
+    lower, upper = F.greatest("lower", F.col("qty_mean") - reach), F.least("upper", F.col("qty_mean") + reach)
+    unsettled = stats.where((F.col("stdev") > 0) & ((F.col("qty_min") < lower) | (F.col("qty_max") > upper)))
+    return unsettled.select(*GROUP, lower.alias("lower"), upper.alias("upper"))
 
-    groups = histogram.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("qty", "rows"))).alias("bins"))
-    return groups.withColumn("clipped", clip("bins.qty", "bins.rows")).select(*GROUP, "clipped.*")
 
+def sigma_clipped_stats(filled: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
+    """Per group, count, mean and deviation of the rows left when none lies beyond `deviations` any more.
 
-def _clip_across_cluster(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    A row exactly on the bound stays.
+    """
+    if deviations < 1:
+        raise ValueError("clipping at less than one deviation could remove a whole group")
+    histogram = materialize(filled.groupBy(*GROUP, "qty").agg(F.count("*").alias("rows")))
+    kept = histogram.withColumns({"lower": F.lit(float("-inf")), "upper": F.lit(float("inf"))})
     passes = []
     for number in range(max_passes + 1):
-        means = histogram.groupBy(*GROUP).agg(
-            F.expr("least(greatest(sum(qty * rows) / sum(rows), min(qty)), max(qty)) AS qty_mean")
-        )
-        stats = materialize(
-            join_on(histogram, means, GROUP)
-            .groupBy(*GROUP, "qty_mean")
-            .agg(
-                F.lit(number).alias("rounds"),
-                F.sum("rows").alias("kept_size"),
-                F.expr("sqrt(sum(pow(qty - qty_mean, 2) * rows) / sum(rows)) AS stdev"),
-                F.expr("max_by(qty, abs(qty - qty_mean)) AS farthest"),
-            )
-        )
-        passes.append(stats)
-        unsettled = stats.where("stdev > 0").where(is_far_out("farthest", "qty_mean", "stdev", deviations))
-        if number == max_passes or unsettled.isEmpty():
+        passes.append(materialize(_stats(kept)).withColumn("rounds", F.lit(number)))
+        bounds = _tighter_bounds(passes[-1], deviations)
+        if bounds.isEmpty():
             break
-        kept = join_on(histogram, unsettled, GROUP, "inner").where(~is_far_out("qty", "qty_mean", "stdev", deviations))
-        histogram = materialize(kept.select(histogram.columns))
+        kept = join_on(histogram, bounds, GROUP, "inner").where("qty BETWEEN lower AND upper")
     last_pass = F.max(F.struct("rounds", "kept_size", "qty_mean", "stdev")).alias("last")
     groups = reduce(DataFrame.unionByName, passes).groupBy(*GROUP).agg(F.max("kept_size").alias("size"), last_pass)
     return groups.select(*GROUP, "size", "last.*")
-
-
-def sigma_clipped_stats(
-    filled: DataFrame, deviations: float = 3.0, max_passes: int = 10, task_limit: int = 100_000
-) -> DataFrame:
-    """Per group, count, mean and deviation of the rows left when none lies beyond `deviations` any more.
-
-    A row exactly on the bound stays. `task_limit` is the most distinct quantities clipped in one task.
-    """
-    if deviations < 1:
-        raise ValueError("clipping at less than one deviation could remove a whole group")
-    histogram = filled.groupBy(*GROUP, "qty").agg(F.count("*").alias("rows"))
-    small, large = split_by_size(histogram, GROUP, task_limit)
-    stats = _clip_in_tasks(small, deviations, max_passes)
-    return stats if large is None else stats.unionByName(_clip_across_cluster(large, deviations, max_passes))

@@ -1,12 +1,10 @@
 """Fitting qty = series level x weekly index per assortment, by updating levels and indices in turn.
 
 The updates need only each series' number of rows and total quantity in each week of the year, so the
-sales are reduced to that once. An assortment with few enough series is then fitted in one task; a
-larger one takes a cluster-wide pass per update.
+sales are reduced to that once. Each update is then one aggregation of those series, however many an
+assortment has.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from weekloom.functions.numbers import array_sum, ratio_or_zero
 from weekloom.functions.weeks import WEEKS_PER_YEAR
 from weekloom.operators.histories import weekly_histories
 from weekloom.operators.joins import join_on
-from weekloom.operators.partitioning import split_by_size
 from weekloom.schema import ASSORTMENT
 from weekloom.sources.scratch import materialize
 
@@ -23,66 +20,40 @@ _WEEKS = range(WEEKS_PER_YEAR)
 
 
 def _by_week_of_year(sales: DataFrame) -> DataFrame:
-    """Per series, 52 numbers of filled `rows` and 52 `sums` of their quantities."""
+    """Per series, 52 numbers of filled `rows`, 52 `sums` of their quantities, and its `total`."""
 
-    @F.pandas_udf("array<double>")
-    def fold(first_slots: pd.Series, histories: pd.Series) -> pd.Series:
-        return pd.Series(
-            np.bincount((first + np.arange(len(values))) % WEEKS_PER_YEAR, values, WEEKS_PER_YEAR)
-            for first, values in zip(first_slots, histories)
-        )
+    def folded(term: str) -> str:
+        first = f"pmod(week - first_slot, {WEEKS_PER_YEAR})"
+        places = f"IF({first} < week_count, sequence({first}, week_count - 1, {WEEKS_PER_YEAR}), array())"
+        total = f"aggregate({places}, 0D, (so_far, place) -> so_far + {term})"
+        return f"transform(sequence(0, {WEEKS_PER_YEAR - 1}), week -> {total})"
 
-    filled_rows = F.expr("transform(row_counts, rows -> greatest(rows, 1D))")
     return weekly_histories(sales, count_rows=True).select(
-        *ASSORTMENT, fold("first_slot", filled_rows).alias("rows"), fold("first_slot", "totals").alias("sums")
+        *ASSORTMENT,
+        F.expr(folded("greatest(row_counts[place], 1D)")).alias("rows"),
+        F.expr(folded("totals[place]")).alias("sums"),
+        array_sum("totals").alias("total"),
     )
 
 
-def _divide(numerator: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-    return np.divide(numerator, divisor, out=np.zeros(len(divisor)), where=divisor != 0)
-
-
-def _fit(rows: np.ndarray, sums: np.ndarray, passes: int) -> np.ndarray:
-    rows, sums = rows.reshape(-1, WEEKS_PER_YEAR), sums.reshape(-1, WEEKS_PER_YEAR)
-    series_totals, week_totals = sums.sum(axis=1), sums.sum(axis=0)
-    indices = np.ones(WEEKS_PER_YEAR)
-    for _ in range(passes):
-        indices = _divide(week_totals, _divide(series_totals, rows @ indices) @ rows)
-    return np.where(rows.any(axis=0), indices, None)
-
-
-def _fit_in_tasks(series: DataFrame, passes: int) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def fit(rows: pd.Series, sums: pd.Series) -> pd.Series:
-        return pd.Series(_fit(*assortment, passes) for assortment in zip(rows, sums))
-
-    members = series.groupBy(*ASSORTMENT).agg(F.collect_list(F.struct("rows", "sums")).alias("members"))
-    return members.select(*ASSORTMENT, fit(F.flatten("members.rows"), F.flatten("members.sums")).alias("indices"))
-
-
-def _fit_across_cluster(series: DataFrame, passes: int) -> DataFrame:
-    level = ratio_or_zero(sum_of("sums[{0}]", _WEEKS), sum_of("rows[{0}] * coalesce(indices[{0}], 0D)", _WEEKS))
+def _next_indices(indexed: DataFrame) -> DataFrame:
+    """Per assortment, the `indices` that fit the levels which its series get from the present ones."""
+    level = ratio_or_zero("total", sum_of("rows[{0}] * coalesce(indices[{0}], 0D)", _WEEKS))
+    # As a generator's output the level is computed once per series, not again in each week's sum.
+    levels = indexed.withColumn("level", F.explode(F.array(level)))
     index = "IF(sum(rows[{0}]) > 0, coalesce(try_divide(sum(sums[{0}]), sum(rows[{0}] * level)), 0D), NULL)"
-    indexed = series.withColumn("indices", array_of("1D", _WEEKS))
-    for _ in range(passes):
-        levels = indexed.withColumn("level", level)
-        fitted = materialize(levels.groupBy(*ASSORTMENT).agg(array_of(index, _WEEKS).alias("indices")))
-        indexed = join_on(series, fitted, ASSORTMENT)
-    return fitted
-
+    return levels.groupBy(*ASSORTMENT).agg(array_of(index, _WEEKS).alias("indices"))
 
-def level_season_fit(sales: DataFrame, passes: int = 10, task_limit: int = 20_000) -> DataFrame:
-    """Each assortment's season_index per week of the year, averaging 1. Returns count as no sales.
 
-    `task_limit` is the most series fitted in one task.
-    """
+def level_season_fit(sales: DataFrame, passes: int = 10) -> DataFrame:
+    """Each assortment's season_index per week of the year, averaging 1. Returns count as no sales."""
     if passes < 1:
         raise ValueError("the fit needs at least one pass")
-    demand = sales.withColumn("qty", F.greatest("qty", F.lit(0.0)))
-    small, large = split_by_size(_by_week_of_year(demand), ASSORTMENT, task_limit)
-    fitted = _fit_in_tasks(small, passes)
-    if large is not None:
-        fitted = fitted.unionByName(_fit_across_cluster(large, passes))
+    series = materialize(_by_week_of_year(sales.withColumn("qty", F.greatest("qty", F.lit(0.0)))))
+    indexed = series.withColumn("indices", array_of("1D", _WEEKS))
+    for _ in range(passes):
+        fitted = materialize(_next_indices(indexed))
+        indexed = join_on(series, fitted, ASSORTMENT)
     present = F.array_compact("indices")
     season_index = ratio_or_zero("index", "mean_index").alias("season_index")
     return (

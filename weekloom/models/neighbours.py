@@ -1,9 +1,8 @@
 """Finding the assortments with the most similar seasonal shape in a product group.
 
 Shapes are only ever compared within a cell of bounded size, so n shapes cost n log n, not n squared.
-A product group that fits in one cell gets exact answers. A larger one is sorted several times by
-random-hyperplane signatures, which put similar shapes close together, and each order is cut into
-equal cells; a shape's best matches over all its cells win.
+Each product group is sorted several times by random-hyperplane signatures, which put similar shapes
+close together, and each order is cut into equal cells; a shape's best matches over all its cells win.
 """
 
 import numpy as np
@@ -35,14 +34,16 @@ def _signature_cells(shapes: DataFrame, cell_size: int, seed: int) -> DataFrame:
             codes[:, ordering] = (centred @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS))
         return pd.Series(row[:count] for row, count in zip(codes, counts))
 
-    # Every doubling of the cells parts more neighbours, and two more orders make up for it.
-    orders = F.ceil(F.log2(F.col("members") / cell_size)) * 2 + 4
+    # Every doubling of the cells parts more neighbours, and two more orders make up for it. One cell needs one.
+    cell_count = F.ceil(F.col("members") / cell_size)
+    orders = F.least(F.ceil(F.log2(cell_count)) * 2 + 4, cell_count * 5 - 4)
     signed = shapes.select(
         *ASSORTMENT, "members", F.posexplode(signatures("shape", "centre", orders)).alias("ordering", "signature")
     )
     ranked = numbered(materialize(signed), ("signature", *_PLACE), "rank", within=("product_seg2", "ordering"))
-    cell = f"(rank - 1) * ceil(members / {cell_size:d}) div members AS cell"
-    cells = ranked.selectExpr(*ASSORTMENT, "ordering", cell)
+    cells = ranked.withColumn("cell_count", cell_count).selectExpr(
+        *ASSORTMENT, "ordering", "(rank - 1) * cell_count div members AS cell"
+    )
     return join_on(cells, shapes.drop("centre").hint("merge"), ASSORTMENT)
 
 
@@ -73,12 +74,8 @@ def similar_shapes(shapes: DataFrame, matches: int = 5, cell_size: int = 2048, s
     groups = materialize(
         shapes.groupBy("product_seg2").agg(F.count("*").alias("members"), mean_shape().alias("centre"))
     )
-    shapes = join_on(shapes, groups, ["product_seg2"], "inner")
-
-    fits_one_cell = F.col("members") <= cell_size
-    cells = shapes.where(fits_one_cell & (F.col("members") > 1)).drop("centre").selectExpr("*", "0 ordering", "0L cell")
-    if not groups.where(~fits_one_cell).isEmpty():
-        cells = cells.unionByName(_signature_cells(shapes.where(~fits_one_cell), cell_size, seed))
+    shapes = join_on(shapes, groups.where("members > 1"), ["product_seg2"], "inner")
+    cells = _signature_cells(shapes, cell_size, seed)
 
     # Only `matches` rows from each of an assortment's cells reach the window.
     found = _best_in_cells(cells, matches).repartition(*ASSORTMENT)

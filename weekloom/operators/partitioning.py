@@ -1,8 +1,8 @@
 """Ordering and grouping that never leave an unbounded number of rows to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekloom.operators.joins import join_on
@@ -41,14 +41,18 @@ def numbered(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequen
     return result.select(*rows.columns, name)
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the keys with at most `limit` rows from the larger ones; the second part is None if there are none.
+def running_sums(rows: DataFrame, order_by: Column, within: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Add, under each name of `sums`, the running sum of the column it maps to, without a task per key.
 
-    An iterative fit can finish a small key inside one task and spend cluster-wide passes only on the rest.
+    Rows are range-partitioned, summed inside each partition and raised by the sums of the partitions before
+    theirs. Rows that tie in `order_by` get the same sums.
     """
-    rows = materialize(rows)
-    large_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if large_keys.isEmpty():
-        return rows, None
-    large_keys = materialize(large_keys)
-    return join_on(rows, large_keys, keys, "anti"), materialize(join_on(rows, large_keys, keys, "semi"))
+    piece = [*within, "_partition"]
+    ordered = materialize(rows.repartitionByRange(*within, order_by).withColumn("_partition", F.spark_partition_id()))
+    earlier = Window.partitionBy(*within).orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.sum(F.sum(term)).over(earlier).alias(name) for name, term in sums.items()])
+    so_far = Window.partitionBy(*piece).orderBy(order_by)
+    summed = ordered.withColumns({name: F.sum(term).over(so_far) for name, term in sums.items()})
+    return join_on(summed, ordered.groupBy(*piece).agg(carried.alias("_carried")), piece).selectExpr(
+        *rows.columns, *[f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums]
+    )
