@@ -6,6 +6,7 @@ from weekloom.operators.changes import edited_records, inserted_records, rejecte
 from weekloom.operators.reconciliation import forecast_records
 from weekloom.schema import AUDITED_RECORD_LAYOUT, CHANGE_LAYOUT, RECORD_LAYOUT, conform
 from weekloom.session import side_by_side
+from weekloom.sources.scratch import scratch_scope
 from weekloom.sources.tables import StoredTable, read_table
 
 
@@ -13,12 +14,6 @@ def _checked(changes: DataFrame) -> DataFrame:
     return conform(changes, CHANGE_LAYOUT, "the change log")
 
 
-def _fingerprint(changes: DataFrame) -> str:
-    """Name a batch by its distinct changes, so that it is recognised again in any order and with any redeliveries."""
-    distinct = changes.select("change_id", "changed_at").distinct()
-    return distinct.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(change_id, changed_at))))").first()[0]
-
-
 class ResultTable:
     """Plan records keyed by idx. Every batch applies wholly or not at all, and again without effect.
 
@@ -49,7 +44,8 @@ class ResultTable:
         fault = records.groupBy("idx").count().where("idx IS NULL OR count > 1").orderBy("idx").first()
         if fault:
             raise ValueError(f"idx must be filled and unique, but {fault['count']} record(s) have idx {fault['idx']}")
-        audited = records.selectExpr("*", "'none' AS last_op", "NULL change_id", "NULL changed_at", "NULL inserted_by")
+        unchanged = [f"NULL AS {name}" for name in ("change_id", "changed_at", "inserted_by", "inserted_at")]
+        audited = records.selectExpr("*", "'none' AS last_op", *unchanged)
         self.table.replace(conform(audited, AUDITED_RECORD_LAYOUT, "the records"))
 
     def audited_records(self) -> DataFrame:
@@ -59,6 +55,7 @@ class ResultTable:
     def records(self) -> DataFrame:
         return self.audited_records().select(RECORD_LAYOUT.names)
 
+    @scratch_scope()
     def append(self, changes: DataFrame) -> None:
         """Add a record with the next free key for each of the log's inserts."""
         self.table.append(inserted_records(_checked(changes), self.table.read()))
@@ -71,14 +68,17 @@ class ResultTable:
         """Apply only the log's deletes."""
         self.table.patch(edited_records(_checked(changes).where("op = 'delete'"), self.table.read()))
 
+    @scratch_scope()
     def merge(self, changes: DataFrame, label: str | None = None, loaded_only: bool = False) -> None:
         """Apply a mixed log and quarantine the changes with a bad op or an unknown key.
 
         Updates and deletes address the records held before the call; with `loaded_only`, only those of
-        the bulk load, which makes the outcome independent of how a log is cut into batches.
+        the bulk load, which makes the outcome independent of how a log is cut into batches. Logs may overlap:
+        a change that is in quarantine stays there, even if its key has been handed out since.
         """
         changes = _checked(changes)
-        label = label or _fingerprint(changes)
+        if self.quarantine.exists():
+            changes = changes.join(self.quarantine.read(), "change_id", "anti")
         stored = self.table.read()
         addressable = stored.where("inserted_by IS NULL") if loaded_only else stored
 
@@ -93,6 +93,7 @@ class ResultTable:
         )
         self.table.patch(rows, label)
 
+    @scratch_scope()
     def merge_forecast(self, future: DataFrame) -> None:
         """Write future rows into the records of their item and week, adding records where there are none."""
         self.table.patch(forecast_records(future, self.table.read()))

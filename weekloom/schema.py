@@ -50,6 +50,7 @@ AUDITED_RECORD_LAYOUT = StructType(
     + _fields(LongType(), "change_id")
     + _fields(TimestampNTZType(), "changed_at")
     + _fields(LongType(), "inserted_by")
+    + _fields(TimestampNTZType(), "inserted_at")
 )
 CHANGE_LAYOUT = StructType(
     _fields(LongType(), "change_id")
