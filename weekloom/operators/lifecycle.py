@@ -1,85 +1,133 @@
-"""Events in a series' life that a recent mean mistakes for demand: launches, stock-outs and lasting shifts."""
+"""Events in a series' life that a recent mean mistakes for demand: launches and stock-outs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekloom.functions.columns import sum_of
 from weekloom.functions.numbers import array_sum
-from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_from, yearweek_at_index, yearweek_at_slot
-from weekloom.operators.histories import neighbouring_reports, unpacked, weekly_histories, with_prior_year
-from weekloom.schema import SERIES
+from weekloom.functions.weeks import WEEKS_PER_YEAR, yearweek_at_slot
+from weekloom.operators.histories import unpacked, weekly_histories
+from weekloom.operators.joins import join_back
+from weekloom.schema import ASSORTMENT, SERIES
+from weekloom.sources.scratch import materialize
+
+
+def histories_since_launch(sales: DataFrame, confirming_weeks: int = 4) -> DataFrame:
+    """`weekly_histories` from the first sale that another follows within `confirming_weeks`.
+
+    A lone early report, such as one with a stale year, is no launch. A series of nothing but lone sales has no row.
+    """
+    is_confirmed = F.transform(
+        "totals", lambda qty, place: (qty > 0) & (F.array_max(F.slice("totals", place + 2, confirming_weeks)) > 0)
+    )
+    skipped = F.explode(F.array(F.array_position(is_confirmed, True).cast("int") - 1))
+    return (
+        weekly_histories(sales)
+        .withColumn("skipped", skipped)
+        .where("skipped >= 0")
+        .selectExpr(
+            *SERIES,
+            "first_slot + skipped AS first_slot",
+            "week_count - skipped AS week_count",
+            "slice(totals, skipped + 1, week_count) AS totals",
+        )
+    )
 
 
 def launch_curves(sales: DataFrame, launch_weeks: int = 26, lead_in_weeks: int = 13) -> DataFrame:
-    """How new series of a product group ramp up: each week's sales against their mean over the launch period.
+    """How new series of a product group ramp up: their joint sales in each week against the launch period's mean.
 
-    A series that appears in the first `lead_in_weeks` of the history is probably older than it and is no
+    A series that starts in the first `lead_in_weeks` of the history is probably older than it and is no
     launch. Series that have not lasted the whole period, or sold nothing in it, say nothing about the curve.
     """
-    earliest_launch = sales.agg(slot_from(F.min("yearweek")) + lead_in_weeks).scalar()
+    starts = materialize(histories_since_launch(sales).withColumn("totals", F.slice("totals", 1, launch_weeks)))
+    earliest_launch = starts.agg(F.min("first_slot") + lead_in_weeks).scalar()
     launches = (
-        weekly_histories(sales)
-        .where((F.col("first_slot") >= earliest_launch) & (F.col("week_count") >= launch_weeks))
-        .withColumn("totals", F.slice("totals", 1, launch_weeks))
+        starts.where((F.col("first_slot") >= earliest_launch) & (F.col("week_count") >= launch_weeks))
         .withColumn("launch_mean", array_sum("totals") / launch_weeks)
         .where("launch_mean > 0")
     )
     return (
         unpacked(launches)
         .groupBy("product_seg2", F.expr("position + 1 AS age_weeks"))
-        .agg(F.count("*").alias("series_count"), F.expr("avg(qty / launch_mean) AS launch_index"))
+        .agg(F.count("*").alias("series_count"), F.expr("sum(qty) / sum(launch_mean) AS launch_index"))
     )
 
 
-def stockout_losses(sales: DataFrame, max_chance: float = 0.01, context_weeks: int = 4) -> DataFrame:
-    """Silent stretches too long to be the series' usual gaps, with the quantity they probably cost.
-
-    chance is how many such stretches the series would show if it skipped weeks at random, at the rate seen
-    outside this one. lost_qty values each silent week at the mean of the `context_weeks` on either side.
-    """
-    gaps = neighbouring_reports(sales).where("distance > 1").withColumn("weeks_missing", F.col("distance") - 1)
-    other_weeks = F.size("totals") - F.col("weeks_missing")
-    # One imagined miss and one imagined report keep the rate above zero for a series without other gaps.
-    miss_rate = (other_weeks - F.col("report_count") + 1) / (other_weeks + 2)
-    before, after = "position - {0}", "position + distance + {0}"
-    context = range(context_weeks)
-    context_qty = sum_of(f"coalesce(get(totals, {before}), 0D) + coalesce(get(totals, {after}), 0D)", context)
-    context_size = sum_of(f"int({before} >= 0) + int({after} < size(totals))", context)
-    return gaps.select(
+def _weeks_with_season(sales: DataFrame) -> DataFrame:
+    """Every week of each series, with its assortment's mean in that week of the year when it did report."""
+    weeks = unpacked(materialize(weekly_histories(sales, count_rows=True))).selectExpr(
         *SERIES,
-        yearweek_at_index(F.col("week_index") + 1).alias("from_yearweek"),
-        "weeks_missing",
-        (F.col("report_count") * miss_rate ** F.col("weeks_missing")).alias("chance"),
-        (F.greatest(context_qty / context_size, F.lit(0.0)) * F.col("weeks_missing")).alias("lost_qty"),
-    ).where(F.col("chance") < max_chance)
+        "week_count",
+        "first_slot + position AS slot",
+        f"(first_slot + position) % {WEEKS_PER_YEAR} AS week",
+        "qty",
+        "int(row_counts[position] > 0) AS reported",
+    )
+    seasons = weeks.where("reported = 1").groupBy(*ASSORTMENT, "week").agg(F.expr("avg(greatest(qty, 0D)) AS season"))
+    return join_back(weeks, seasons, (*ASSORTMENT, "week"))
 
 
-def level_shifts(sales: DataFrame, min_score: float = 5.0) -> DataFrame:
-    """The week at which a series' mean over the following year differs most from that over the year before.
+def _silent_stretches(sales: DataFrame, context_weeks: int) -> DataFrame:
+    """One row per run of silent weeks, with the weeks `before` and `after` it and those that are unusual in it."""
+    in_order = Window.partitionBy(*reversed(SERIES)).orderBy("slot")
+    all_weeks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_week = Window.partitionBy(*reversed(SERIES), "week")
+    other_years = F.count("*").over(same_week) - 1
+
+    def context(first: int, last: int) -> Column:
+        frame = in_order.rowsBetween(first, last)
+        terms = {"reports": "reported", "qty": "qty", "season": "season * reported"}
+        return F.struct(*[F.sum(F.expr(term)).over(frame).alias(name) for name, term in terms.items()])
+
+    weeks = _weeks_with_season(sales).withColumns(
+        {
+            "stretch": F.sum("reported").over(in_order),
+            "reports": F.sum("reported").over(all_weeks),
+            "before": context(-context_weeks, -1),
+            "after": context(1, context_weeks),
+        }
+    )
+    return (
+        weeks.withColumn("is_unusual", (other_years == 0) | (2 * F.sum("reported").over(same_week) > other_years))
+        .where("reported = 0")
+        .groupBy(*SERIES, "stretch", "week_count", "reports")
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.count("*").cast("int").alias("weeks_missing"),
+            F.count_if("is_unusual").cast("int").alias("weeks_lost"),
+            F.expr("avg(IF(is_unusual, season, NULL)) AS season"),
+            F.min_by("before", "slot").alias("before"),
+            F.max_by("after", "slot").alias("after"),
+        )
+    )
 
-    Whole years are compared so that the season cancels out. score is the paired t statistic of their
-    52 weeks, null if every week moved by the same amount; shifts that score below `min_score` are left out.
+
+def stockout_losses(
+    sales: DataFrame, max_expected: float = 0.01, context_weeks: int = 4, max_weeks: int = 13
+) -> DataFrame:
+    """Silent stretches that are out of character for their series, with the quantity they probably cost.
+
+    The series must have reported in all `context_weeks` on both sides, and a silence of more than `max_weeks`
+    is taken for a delisting or an off-season. weeks_lost leaves out the weeks that are silent in half or more of
+    the series' other years. expected_stretches is how often the series would lose so many weeks in a row if it
+    skipped weeks at random, at the rate seen elsewhere. lost_qty values them at the mean of the context, scaled
+    by how the assortment's season in those weeks compares with that in the context.
     """
-    in_order = Window.partitionBy(*reversed(SERIES)).orderBy("slot")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    terms = {"pairs": "1", "after": "qty", "before": "prior", "squares": "(qty - prior) * (qty - prior)"}
-    cumulative = (
-        with_prior_year(sales)
-        .where("prior IS NOT NULL")
-        .withColumns({name: F.sum(F.expr(term)).over(so_far) for name, term in terms.items()})
+    other_weeks = F.col("week_count") - F.col("weeks_missing")
+    # One imagined miss and one imagined report keep the rate above zero for a series without other gaps.
+    miss_rate = (other_weeks - F.col("reports") + 1) / (other_weeks + 2)
+    context_qty = F.expr(f"greatest(before.qty + after.qty, 0D) / {2 * context_weeks:d}")
+    season_factor = F.expr(f"coalesce(try_divide(season * {2 * context_weeks:d}, before.season + after.season), 1D)")
+    return (
+        _silent_stretches(sales, context_weeks)
+        .where(f"before.reports + after.reports = {2 * context_weeks:d} AND weeks_missing <= {max_weeks:d}")
+        .select(
+            *SERIES,
+            yearweek_at_slot("first_slot").alias("from_yearweek"),
+            "weeks_missing",
+            "weeks_lost",
+            (F.col("reports") * miss_rate ** F.col("weeks_lost")).alias("expected_stretches"),
+            (context_qty * season_factor * F.col("weeks_lost")).alias("lost_qty"),
+        )
+        .where(F.col("expected_stretches") < max_expected)
     )
-    years = cumulative.withColumns(
-        {name: F.col(name) - F.lag(name, WEEKS_PER_YEAR, 0).over(in_order) for name in terms}
-    ).where(F.col("pairs") == WEEKS_PER_YEAR)
-    greatest = F.expr("max_by(struct(slot, before, after, squares), struct(abs(after - before), -slot)) AS shift")
-    shifts = years.groupBy(*SERIES).agg(greatest).select(*SERIES, "shift.*").where("after <> before")
-
-    change = F.col("after") - F.col("before")
-    scatter = F.greatest(F.col("squares") * WEEKS_PER_YEAR - change * change, F.lit(0.0)) / (WEEKS_PER_YEAR - 1)
-    return shifts.select(
-        *SERIES,
-        yearweek_at_slot(F.col("slot") - WEEKS_PER_YEAR + 1).alias("yearweek"),
-        (F.col("before") / WEEKS_PER_YEAR).alias("mean_before"),
-        (F.col("after") / WEEKS_PER_YEAR).alias("mean_after"),
-        F.try_divide(change, F.sqrt(scatter)).alias("score"),
-    ).where(F.col("score").isNull() | (F.abs("score") >= min_score))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.jobs.sales import store_filled
+from weekloom.models import level_shifts as shifts
 from weekloom.operators import calendars, gaps, lifecycle, series
 from weekloom.plans import inputs
 from weekloom.schema import SERIES
@@ -76,4 +77,4 @@ def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the week in which a series moved to a lastingly different level."""
-    return lifecycle.level_shifts(inputs.sales(spark, data_dir))
+    return shifts.level_shifts(inputs.sales(spark, data_dir))

@@ -1,24 +1,49 @@
--- uses: reports
-WITH gaps AS (
+-- uses: sales AS history, filled
+WITH weeks AS (
+    SELECT s, a, slot, yearweek, iso_week, sum(qty) AS qty, bool_or(NOT is_filled)::INT AS reported
+    FROM filled
+    GROUP BY ALL
+), seasoned AS (
+    SELECT *, avg(greatest(qty, 0)) FILTER (reported = 1) OVER (PARTITION BY a, iso_week) AS season FROM weeks
+), framed AS (
+    SELECT
+        *,
+        sum(reported) OVER in_order AS stretch,
+        sum(reported) OVER series AS reports,
+        count(*) OVER series AS week_count,
+        count(*) OVER same_week = 1 OR 2 * sum(reported) OVER same_week > count(*) OVER same_week - 1 AS is_unusual,
+        [sum(reported) OVER earlier, sum(qty) OVER earlier, sum(season) OVER earlier] AS lead_in,
+        [sum(reported) OVER later, sum(qty) OVER later, sum(season) OVER later] AS lead_out
+    FROM seasoned
+    WINDOW
+        series AS (PARTITION BY s),
+        same_week AS (PARTITION BY s, iso_week),
+        in_order AS (PARTITION BY s ORDER BY slot),
+        earlier AS (PARTITION BY s ORDER BY slot ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+        later AS (PARTITION BY s ORDER BY slot ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING)
+), stretches AS (
     SELECT
         s,
-        t,
-        next_t,
-        next_t - t - 1 AS weeks_missing,
-        min(t) OVER series AS first_t,
-        max(t) OVER series AS last_t,
-        count(*) OVER series AS reported,
-        last_t - first_t + 1 - weeks_missing AS other_weeks,
-        reported * pow((other_weeks - reported + 1) / (other_weeks + 2), weeks_missing) AS chance
-    FROM reports
-    WINDOW series AS (PARTITION BY s)
-    QUALIFY weeks_missing > 0 AND chance < 0.01
-), valued AS (
-    SELECT near.s, near.t, weeks_missing, chance, greatest(avg(coalesce(qty, 0)), 0) * weeks_missing AS lost_qty
-    FROM (SELECT *, unnest(range(t - 3, t + 1) || range(next_t, next_t + 4)) AS near_t FROM gaps) AS near
-    LEFT JOIN reports ON reports.s IS NOT DISTINCT FROM near.s AND reports.t = near_t
-    WHERE near_t BETWEEN first_t AND last_t
-    GROUP BY near.s, near.t, weeks_missing, chance
+        stretch,
+        reports,
+        week_count,
+        min(yearweek) AS from_yearweek,
+        count(*)::INT AS weeks_missing,
+        (count(*) FILTER (is_unusual))::INT AS weeks_lost,
+        avg(season) FILTER (is_unusual) AS lost_season,
+        arg_min(lead_in, slot) AS before,
+        arg_max(lead_out, slot) AS after
+    FROM framed
+    WHERE reported = 0
+    GROUP BY s, stretch, reports, week_count
 )
-SELECT s.*, yearweek AS from_yearweek, weeks_missing, chance, lost_qty
-FROM valued JOIN iso_weeks ON iso_weeks.t = valued.t + 1
+SELECT
+    s.*,
+    from_yearweek,
+    weeks_missing,
+    weeks_lost,
+    reports * pow(1 - (reports + 1) / (week_count - weeks_missing + 2), weeks_lost) AS expected_stretches,
+    weeks_lost * greatest(before[2] + after[2], 0) * coalesce(lost_season / nullif(before[3] + after[3], 0), 1 / 8)
+        AS lost_qty
+FROM stretches
+WHERE before[1] = 4 AND after[1] = 4 AND weeks_missing <= 13 AND expected_stretches < 0.01
