@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.weeks import WEEKS_PER_YEAR, yearweek_at_slot
+from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_from, yearweek_at_slot
+from weekloom.operators.forecast import ForecastWeeks
 from weekloom.operators.histories import weekly_histories
 from weekloom.schema import SERIES
 
@@ -98,7 +99,8 @@ def seasonal_arima_forecast(sales: DataFrame, horizon: int = 4, coverage: float
     """Forecast the weeks after each series' own last one, skipping week 53.
 
     fcst is the median outcome, and lower_qty and upper_qty hold the outcome with probability `coverage`.
-    They may be negative, and are null for a series of a single week.
+    They may be negative, and are null for a series of a single week. is_running marks the series that reach
+    into the last four weeks of the table; the forecasts of the others lie in its past.
     """
     deviations = NormalDist().inv_cdf((1 + coverage) / 2)
 
@@ -106,6 +108,7 @@ def seasonal_arima_forecast(sales: DataFrame, horizon: int = 4, coverage: float
     def fit(histories: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_forecast(totals, horizon, deviations) for totals in histories])
 
+    recent_slot = slot_from(F.lit(ForecastWeeks.at_latest(sales).recent()[0]))
     fitted = weekly_histories(sales).withColumn("fit", fit("totals"))
     return fitted.select("*", F.posexplode_outer("fit.forecasts").alias("ahead", "fcst")).select(
         *SERIES,
@@ -115,4 +118,5 @@ def seasonal_arima_forecast(sales: DataFrame, horizon: int = 4, coverage: float
         "fcst",
         F.expr("fit.lower[ahead] AS lower_qty"),
         F.expr("fit.upper[ahead] AS upper_qty"),
+        (F.expr("first_slot + week_count") > recent_slot).alias("is_running"),
     )

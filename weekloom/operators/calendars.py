@@ -22,7 +22,7 @@ from weekloom.schema import GROUP
 def latest_week(sales: DataFrame) -> int:
     """The latest week with a row, or the first accepted week if there are no rows.
 
-    It is fetched as one number so that the week filters built on it can be pushed into the scans.
+    It is fetched as one number so that the weeks around it are constants, which `valid_sales` can push into a scan.
     """
     return sales.agg(F.max("yearweek")).first()[0] or FIRST_YEARWEEK
 

@@ -19,6 +19,7 @@ from weekloom.functions.numbers import hundredths, ratio_or_zero
 from weekloom.functions.weeks import add_weeks, iso_week, year_and_week
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.gaps import drop_week53
+from weekloom.operators.histories import row_count
 from weekloom.operators.joins import join_on
 from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
 from weekloom.sources.scratch import materialize
@@ -63,6 +64,9 @@ class ForecastWeeks:
         """The week codes that some origin has at one of `places`, in ascending order."""
         return sorted({self.around(origin)[place] for origin in self.origins for place in places})
 
+    def recent(self) -> list[int]:
+        return self.covered(self.recent_places)
+
     def per_origin(self, rows: DataFrame) -> DataFrame:
         """Repeat `rows` for each origin, adding it and the array `weeks` around it."""
         origins = ", ".join(
@@ -87,7 +91,7 @@ def _relevant_weeks(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
         sales.where(yearweek <= covered[-1])
         .groupBy(*SERIES, F.when(matters, yearweek).alias("week"))
         .agg(
-            F.count("*").alias("rows"),
+            row_count(sales).alias("rows"),
             F.sum("qty").alias("qty"),
             F.min(yearweek).alias("first"),
             F.max(yearweek).alias("last"),
@@ -138,9 +142,12 @@ def profile_means(weeks: ForecastWeeks) -> Column:
     return array_of("try_divide(sum(profile_sums[{0}]), sum(profile_rows[{0}]))", weeks.places)
 
 
+def _rounded(means: Column) -> Column:
+    return F.transform(means, lambda mean: hundredths(mean)).alias("profile")
+
+
 def _assortment_profiles(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    rounded = F.transform(profile_means(weeks), lambda mean: hundredths(mean))
-    return series.groupBy(*ASSORTMENT, "origin").agg(rounded.alias("profile"))
+    return series.groupBy(*ASSORTMENT, "origin").agg(_rounded(profile_means(weeks)))
 
 
 def recent_mean_of(profile: str, weeks: ForecastWeeks) -> Column:
@@ -158,7 +165,11 @@ def _profile_qty() -> Column:
 
 
 def _scaled(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    running = with_profile(series, weeks).where("recent_rows > 0")
+    return _scaled_by_profile(with_profile(series, weeks), weeks)
+
+
+def _scaled_by_profile(series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    running = series.where("recent_rows > 0")
     scaled = ratio_or_zero(F.col("fcst") * _profile_qty(), F.col("recent_profile") / 100)
     return weeks.per_future_week(running.withColumn("recent_profile", recent_mean_of("profile", weeks))).select(
         *SERIES,
@@ -196,7 +207,7 @@ def flat_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
 
 
 def _recent(sales: DataFrame, series: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    in_reach = drop_week53(sales.where(F.col("yearweek").isin(weeks.covered(weeks.recent_places))))
+    in_reach = drop_week53(sales.where(F.col("yearweek").isin(weeks.recent())))
     reported = (
         weeks.per_origin(in_reach)
         .where("yearweek BETWEEN weeks[0] AND origin")
@@ -211,16 +222,28 @@ def _recent(sales: DataFrame, series: DataFrame, weeks: ForecastWeeks) -> DataFr
     return rows.select(*SERIES_WEEK, "qty", _profile_qty().alias("profile_qty"))
 
 
-def recent_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The filled rows of the recent weeks, each with the rounded profile_qty of its week."""
-    return _recent(sales, materialize(series_at_origins(sales, weeks)), weeks)
+def recent_rows(sales: DataFrame, weeks: ForecastWeeks, recent_sales: DataFrame | None = None) -> DataFrame:
+    """The filled rows of the recent weeks, each with the rounded profile_qty of its week.
+
+    `recent_sales` may offer the sales of `weeks.recent()` from a scan that skips the other weeks.
+    """
+    return _recent(recent_sales or sales, materialize(series_at_origins(sales, weeks)), weeks)
 
 
-def seasonal_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The recent rows (forecasts 0) followed by the future rows (qty 0) of every series that is still running."""
+def seasonal_forecast(sales: DataFrame, weeks: ForecastWeeks, recent_sales: DataFrame | None = None) -> DataFrame:
+    """The `recent_rows` (forecasts 0) followed by the future rows (qty 0) of every series that is still running."""
     series = materialize(series_at_origins(sales, weeks))
-    recent = _recent(sales, series, weeks).selectExpr("*", "0D AS fcst", "0D AS fcst_time_series")
+    recent = _recent(recent_sales or sales, series, weeks).selectExpr("*", "0D AS fcst", "0D AS fcst_time_series")
     future = _scaled(series, weeks).selectExpr("*", "0D AS qty").select(recent.columns)
     return recent.unionByName(future).select(
         *SERIES_WEEK, *year_and_week(), "qty", "fcst", "profile_qty", "fcst_time_series"
     )
+
+
+def forecast_from_profile(recent: DataFrame, profile: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """The `scaled_forecast` without actual_qty, from the filled rows of the recent weeks and a `weekly_profile`."""
+    (origin,) = weeks.origins
+    numbers = [week % 100 for week in weeks.around(origin)]
+    means = array_of("max(IF(iso_week = {0}, qty_mean, NULL))", numbers)
+    places = profile.where(F.col("iso_week").isin(numbers)).groupBy(*ASSORTMENT).agg(_rounded(means))
+    return _scaled_by_profile(join_on(series_at_origins(recent, weeks), places, ASSORTMENT), weeks).drop("actual_qty")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.columns import array_of, sum_of
-from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_from, slot_until, week_index
+from weekloom.functions.weeks import WEEKS_PER_YEAR, slot_from, slot_until, week_index, yearweek_at_slot
 from weekloom.schema import SERIES
 
 _BLOCK_WEEKS = 13
@@ -45,11 +45,11 @@ def _trimmed(measure: str, first: Column, last: Column) -> Column:
     return F.slice(F.flatten(f"blocks.{measure}"), start, last - first + 1).alias(measure)
 
 
-def weekly_histories(sales: DataFrame, keys: Sequence[str] = SERIES, count_rows: bool = False) -> DataFrame:
+def packed_histories(sales: DataFrame, keys: Sequence[str] = SERIES, count_rows: bool = False) -> DataFrame:
     """Per key, `totals` of its `week_count` weeks from `first_slot` on: absent weeks 0, week 53 left out.
 
-    A week 53 still counts towards the span; a key with nothing but one week 53 has no row. With
-    `count_rows`, the array `row_counts` tells how many rows were reported in each week.
+    A week 53 still counts towards the span and as `last_yearweek`, so a key with nothing else has no weeks.
+    With `count_rows`, the array `row_counts` tells how many rows were reported in each week.
     """
     measures = ["totals", "row_counts"] if count_rows else ["totals"]
     rows = sales.select(
@@ -60,9 +60,18 @@ def weekly_histories(sales: DataFrame, keys: Sequence[str] = SERIES, count_rows:
         F.expr("IF(yearweek % 100 = 53, 0D, 1D) AS row_counts"),
     )
     first, last = slot_from("first"), slot_until("last")
-    packed = _pack(rows, keys, measures, absent="0D").where(first <= last)
-    arrays = [_trimmed(measure, first, last) for measure in measures]
-    return packed.select(*keys, first.alias("first_slot"), (last - first + 1).alias("week_count"), *arrays)
+    return _pack(rows, keys, measures, absent="0D").select(
+        *keys,
+        F.col("last").alias("last_yearweek"),
+        first.alias("first_slot"),
+        (last - first + 1).alias("week_count"),
+        *[_trimmed(measure, first, last) for measure in measures],
+    )
+
+
+def weekly_histories(sales: DataFrame, keys: Sequence[str] = SERIES, count_rows: bool = False) -> DataFrame:
+    """The `packed_histories` that have a week."""
+    return packed_histories(sales, keys, count_rows).where("week_count > 0").drop("last_yearweek")
 
 
 def reported_histories(sales: DataFrame) -> DataFrame:
@@ -79,6 +88,21 @@ def unpacked(histories: DataFrame) -> DataFrame:
     return histories.select("*", F.posexplode_outer("totals").alias("position", "qty"))
 
 
+def filled_totals(histories: DataFrame) -> DataFrame:
+    """`unpacked` histories with row counts, adding each week's yearweek and the `rows` it has after filling."""
+    return unpacked(histories).withColumns(
+        {
+            "yearweek": yearweek_at_slot(F.expr("first_slot + position")),
+            "rows": F.expr("greatest(bigint(row_counts[position]), 1)"),
+        }
+    )
+
+
+def row_count(sales: DataFrame) -> Column:
+    """Aggregate: the number of sales rows, be they given one by one or as `filled_totals`."""
+    return F.sum("rows") if "rows" in sales.columns else F.count("*")
+
+
 def with_prior_year(sales: DataFrame) -> DataFrame:
     """Zero-filled series-weeks by `slot`, with `prior`, the total a year earlier if that lies in the span."""
     return unpacked(weekly_histories(sales)).selectExpr(

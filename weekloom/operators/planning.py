@@ -79,6 +79,15 @@ def forecast_with_fallback(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     )
 
 
+def _a_year_before_horizon(weeks: ForecastWeeks) -> list[int]:
+    return [code - 100 - (code % 100 > WEEKS_PER_YEAR) for code in weeks.covered(weeks.future_places)]
+
+
+def top_down_weeks(weeks: ForecastWeeks) -> list[int]:
+    """The only weeks whose sales `top_down_forecast` needs."""
+    return [*_a_year_before_horizon(weeks), *weeks.recent()]
+
+
 def top_down_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     """Forecast each group as last year's same week, and split it by the series' shares of the recent weeks.
 
@@ -87,7 +96,7 @@ def top_down_forecast(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
     (origin,) = weeks.origins
     codes = weeks.around(origin)
     is_recent = F.col("yearweek").between(codes[0], origin)
-    year_earlier = [code - 100 - (code % 100 > WEEKS_PER_YEAR) for code in codes[weeks.recent_weeks :]]
+    year_earlier = _a_year_before_horizon(weeks)
     series = materialize(
         sales.where(is_recent | F.col("yearweek").isin(year_earlier))
         .groupBy(*SERIES)

@@ -3,6 +3,8 @@
 The windows here run over rows already aggregated to one per week, so the calendar bounds them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from weekloom.functions.columns import array_of, sum_of
 from weekloom.functions.numbers import array_sum, hundredths, ratio_or_zero, without_noise
 from weekloom.functions.weeks import WEEK_NUMBERS, WEEKS_PER_YEAR, iso_week, iso_year, yearweek_at_slot
 from weekloom.operators.gaps import drop_week53, fill_gaps
-from weekloom.operators.histories import unpacked, weekly_histories, with_prior_year
+from weekloom.operators.histories import row_count, unpacked, weekly_histories, with_prior_year
 from weekloom.operators.joins import join_back, join_on, narrowed_to
 from weekloom.schema import ASSORTMENT, GROUP, SERIES
 
@@ -26,21 +28,21 @@ def weekly_profile(filled: DataFrame) -> DataFrame:
     )
 
 
-def _profile_totals(filled: DataFrame) -> DataFrame:
-    """The additive form of the profile: size and total qty per assortment and week of the year."""
-    return filled.groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).agg(
-        F.count("*").alias("size"), F.sum("qty").alias("qty")
+def _profile_totals(filled: DataFrame, keys: Sequence[str] = ASSORTMENT) -> DataFrame:
+    """The additive form of the profile: size and total qty per key and week of the year."""
+    return filled.groupBy(*keys, iso_week("yearweek").alias("iso_week")).agg(
+        row_count(filled).alias("size"), F.sum("qty").alias("qty")
     )
 
 
-def profile_curves(filled: DataFrame) -> DataFrame:
-    """One row per assortment, with the size and qty_sum of its rows.
+def profile_curves(filled: DataFrame, keys: Sequence[str] = ASSORTMENT) -> DataFrame:
+    """One row per assortment or other key, with the size and qty_sum of its rows.
 
     `curve` holds the profile of weeks 1 to 52, null for those without rows. week_count, profile_mean and
     profile_stdev describe the weeks it has.
     """
-    weeks = _profile_totals(filled).withColumn("mean", F.expr("qty / size")).repartition(*ASSORTMENT)
-    return weeks.groupBy(*ASSORTMENT).agg(
+    weeks = _profile_totals(filled, keys).withColumn("mean", F.expr("qty / size")).repartition(*keys)
+    return weeks.groupBy(*keys).agg(
         F.sum("size").alias("size"),
         F.sum("qty").alias("qty_sum"),
         array_of("sum(IF(iso_week = {0}, mean, NULL))", WEEK_NUMBERS).alias("curve"),
@@ -50,10 +52,10 @@ def profile_curves(filled: DataFrame) -> DataFrame:
     )
 
 
-def full_year_curves(filled: DataFrame) -> DataFrame:
-    """`profile_curves` of the assortments that have all 52 weeks."""
-    curves = profile_curves(filled).where(F.col("week_count") == WEEKS_PER_YEAR)
-    return curves.select(*ASSORTMENT, "curve", "profile_mean", "profile_stdev")
+def full_year_curves(filled: DataFrame, keys: Sequence[str] = ASSORTMENT) -> DataFrame:
+    """The `profile_curves` that have all 52 weeks."""
+    curves = profile_curves(filled, keys).where(F.col("week_count") == WEEKS_PER_YEAR)
+    return curves.select(*keys, "curve", "profile_mean", "profile_stdev")
 
 
 def slice_profiles(sales: DataFrame, slices: DataFrame) -> DataFrame:

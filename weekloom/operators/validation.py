@@ -1,6 +1,6 @@
 """Splitting raw sales text into typed rows and rows to quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,14 @@ def rejection_reason() -> Column:
     )
 
 
-def valid_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def valid_sales(raw: DataFrame, keep: Sequence[str] = (), weeks: Iterable[int] | None = None) -> DataFrame:
     """The valid rows with yearweek and qty typed, plus the columns in `keep`.
 
     The sender's own year and week columns are dropped: they are unreliable and padded inconsistently.
+    A choice of `weeks` is made on the text, where the scan can use it; a filter on the typed week stays above the cast.
     """
+    if weeks is not None:
+        raw = raw.where(F.col("yearweek").isin([str(week) for week in weeks]))
     return raw.where(is_week_code("yearweek") & is_quantity("qty")).select(
         *SERIES, F.col("yearweek").try_cast("int"), F.col("qty").try_cast("double"), *keep
     )

@@ -1,5 +1,7 @@
 """The input tables of the named queries, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.operators.gaps import fill_gaps
@@ -16,8 +18,8 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_text(table(spark, data_dir, "weekly_sellout"))
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_sales(raw_sales(spark, data_dir))
+def sales(spark: SparkSession, data_dir: str, weeks: Iterable[int] | None = None) -> DataFrame:
+    return valid_sales(raw_sales(spark, data_dir), weeks=weeks)
 
 
 def filled_sales(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
