@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weekloom.sources.versions import FULL, Versions
+from weekloom.sources.folders import Folder
+from weekloom.sources.scratch import scratch_folder, scratch_scope
 
 MALFORMED_LINE = "_malformed_line"
 
@@ -14,6 +15,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # while a cell with nothing in it still reads as null.
 _UNUSED_NULL_MARKER = "\uffff\uffff"
 
+_EXPORT_FILE = "weekloom-{}.csv"
+_FILE_DIGITS = 7
+_STATUS = "_STATUS"
+
 
 def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False) -> DataFrame:
     """Read every column as text, empty cells as null. Files whose headers disagree fail the read.
@@ -28,29 +33,40 @@ def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_li
 
 
 class CsvExport:
-    """A CSV export that each run replaces. The earlier export stays in force until the new one is complete."""
+    """A folder of CSV files with a header that holds the latest rows only, for any tool to read.
+
+    The files have fixed names, and a run gives them new contents once all its rows are written. Files that a
+    smaller run does not need keep just the header, so nothing is ever deleted and no other file is touched.
+    While they are being switched, the file _STATUS says "replacing" instead of "complete".
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.versions = Versions(spark, path)
+        self.folder = Folder(spark, path)
 
+    @scratch_scope()
     def replace(self, rows: DataFrame, single_file: bool = False) -> None:
         """Export in parallel; with `single_file` only the final write is left to one task."""
-        writer = (rows.repartition(1) if single_file else rows).write.options(**_DIALECT, lineSep="\n")
-        self.versions.add(FULL, lambda version: writer.csv(version.folder.path))
-
-    def folder(self) -> str:
-        """The folder that holds the files of the latest complete export."""
-        current = self.versions.current()
-        if not current:
-            raise FileNotFoundError(f"nothing has been exported to {self.versions.root.path}")
-        return current[-1].folder.path
+        earlier = self.folder.names(_EXPORT_FILE.format("[0-9]" * _FILE_DIGITS))
+        if earlier and not self.folder.holds(_STATUS):
+            raise FileExistsError(f"{self.folder.path} holds {earlier[0]}, which no export wrote")
+        staged = Folder(self.spark, scratch_folder(self.spark, hidden_in=self.folder)) / "rows"
+        (rows.repartition(1) if single_file else rows).write.options(**_DIALECT, lineSep="\n").csv(staged.path)
+
+        parts = staged.names("*.csv")
+        names = [_EXPORT_FILE.format(str(number).zfill(_FILE_DIGITS)) for number in range(len(parts))]
+        self.folder.put(_STATUS, "replacing\n")
+        for part, name in zip(parts, names):
+            self.folder.take(staged / part, name)
+        for name in set(earlier) - set(names):
+            self.folder.put(name, ",".join(rows.columns) + "\n")
+        self.folder.put(_STATUS, "complete\n")
 
     def read(self, layout: StructType) -> DataFrame:
         reader = self.spark.read.schema(layout).options(
             **_DIALECT, lineSep="\n", multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST"
         )
-        return reader.csv(self.folder())
+        return reader.csv(self.folder.path, pathGlobFilter=_EXPORT_FILE.format("*"))
 
 
 def export(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:

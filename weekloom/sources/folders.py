@@ -1,5 +1,6 @@
 """The few file-system calls the library needs, on any file system that Spark can write to."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,18 @@ class Folder:
         """Create an empty marker file, which appears at once or not at all."""
         file_system, path = (self / name).resolve()
         file_system.createNewFile(path)
+
+    def put(self, name: str, text: str) -> None:
+        """Write a small text file, or rewrite it."""
+        file_system, path = (self / name).resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def take(self, file: "Folder", name: str) -> None:
+        """Move a file of the same file system here, where it becomes the content of `name`."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        file_system, target = (self / name).resolve()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(file.resolve()[1], target, options)

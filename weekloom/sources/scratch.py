@@ -22,9 +22,13 @@ def _shared_root(spark: SparkSession) -> str:
     return named or (Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "weekloom-scratch").path
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the application or the enclosing `scratch_scope` ends."""
-    folder = Folder(spark, _shared_root(spark)) / f"weekloom-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, hidden_in: Folder | None = None) -> str:
+    """Make a new, empty folder that lasts until the application or the enclosing `scratch_scope` ends.
+
+    For files that are to be moved into an output, it can lie `hidden_in` that output, where readers skip it.
+    """
+    name = f"weekloom-{uuid.uuid4().hex}"
+    folder = hidden_in / f"_{name}" if hidden_in else Folder(spark, _shared_root(spark)) / name
     folder.make()
     scope = _made_in_scope.get()
     if scope is None:
@@ -37,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block when it ends, so that a stream's do not pile up."""
+    """Release the scratch folders made inside the block or the decorated job when it ends."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:

@@ -15,6 +15,8 @@ from weekloom.sources.folders import Folder
 FULL, APPEND, PATCH = "full", "append", "patch"
 
 _COMPLETE = "_COMPLETE"
+# Tells other tools the folder of the last full version. The library itself trusts only the marks.
+_LATEST = "_LATEST"
 _FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{PATCH})(?:-([\w.-]+))?", re.ASCII)
 
 
@@ -65,3 +67,5 @@ class Versions:
         version = Version(number, kind, label, self.root / name)
         write(version)
         version.folder.mark(_COMPLETE)
+        if kind == FULL:
+            self.root.put(_LATEST, f"{name}\n")
