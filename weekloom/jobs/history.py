@@ -1,11 +1,12 @@
 """The stored sales history, and the stored seasonality result that follows it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.joins import join_on
@@ -14,7 +15,7 @@ from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
 from weekloom.session import side_by_side
-from weekloom.sources.scratch import materialize
+from weekloom.sources.scratch import materialize, scratch_scope
 from weekloom.sources.tables import StoredTable
 
 
@@ -29,27 +30,44 @@ def unseen_messages(messages: DataFrame, table: StoredTable) -> DataFrame:
     return messages.distinct().join(seen, "message_id", "anti")
 
 
+def one_of(column: str, numbers: Iterable[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"
+
+
+def in_weeks(weeks: Sequence[int]) -> str:
+    """The condition with which a scan of the history opens only the partitions and row groups of these weeks."""
+    return f"{one_of('yearweek', weeks)} AND {one_of('iso_week', {week % 100 for week in weeks})}"
+
+
+def _with_iso_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("iso_week", iso_week("yearweek"))
+
+
 class SalesHistory:
     """The current quantity of every series-week: an optional bulk-loaded history, corrected by the feed."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, f"{output}/sales", key=SERIES_WEEK)
+    def __init__(self, spark: SparkSession, output: str, by_week_of_year: bool = False):
+        """With `by_week_of_year` the table is partitioned so that one week of all years can be read on its own."""
+        partitions = ["iso_week"] if by_week_of_year else []
+        self.table = StoredTable(spark, f"{output}/sales", key=SERIES_WEEK, partition_by=partitions)
         self.quarantine = StoredTable(spark, f"{output}/feed_quarantine")
 
     def load(self, sales: DataFrame) -> None:
         """Store valid sales as the starting point, unless the history exists already."""
         if not self.table.exists():
             # In week order, a merge can skip the row groups of the weeks it does not touch.
-            self.table.replace(as_history(spread(sales)).sortWithinPartitions("yearweek"))
+            self.table.replace(_with_iso_week(as_history(spread(sales))).sortWithinPartitions("yearweek"))
 
-    def sales(self) -> DataFrame:
-        return self.table.read().select(*SERIES_WEEK, "qty")
+    def sales(self, week_condition: str = "true") -> DataFrame:
+        """The current sales rows that meet a SQL condition on yearweek and iso_week."""
+        return self.table.read(week_condition).select(*SERIES_WEEK, "qty")
 
     def touched_by(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share their `keys`, a part of the series-week, with a row of `batch`."""
         stored = self._in_weeks_of(batch) if "yearweek" in keys else self.table.read()
         return join_on(stored, batch.select(*keys).distinct(), keys, "semi")
 
+    @scratch_scope()
     def merge(self, feed: DataFrame, label: str | None = None) -> DataFrame:
         """Merge messages and return the series-weeks they changed, which are all that is written.
 
@@ -59,7 +77,7 @@ class SalesHistory:
         feed, label = conform(feed, FEED_LAYOUT, "the feed"), label or uuid.uuid4().hex
         side_by_side(
             self.table.spark,
-            lambda: self.table.patch(self._changes(feed), label),
+            lambda: self.table.patch(_with_iso_week(self._changes(feed)), label),
             lambda: self.quarantine.append(unseen_messages(rejected_sales(feed), self.quarantine), label),
         )
         return self.table.written_by(label)
@@ -75,8 +93,7 @@ class SalesHistory:
 
     def _in_weeks_of(self, batch: DataFrame) -> DataFrame:
         # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
-        weeks = batch.agg(F.collect_set("yearweek")).first()[0]
-        return self.table.read(f"yearweek IN ({', '.join(map(str, weeks)) or 'NULL'})")
+        return self.table.read(in_weeks(batch.agg(F.collect_set("yearweek")).first()[0]))
 
 
 class SeasonalityTable:
@@ -86,12 +103,14 @@ class SeasonalityTable:
         self.history = SalesHistory(spark, output)
         self.table = StoredTable(spark, f"{output}/seasonality", key=GROUP)
 
+    @scratch_scope()
     def load(self, sales: DataFrame) -> None:
         """Store the history and its result; what an earlier call completed is kept."""
         self.history.load(sales)
         if not self.table.exists():
             self.table.replace(self._result(self.history.sales(), refreshed=False))
 
+    @scratch_scope()
     def refresh(self, feed: DataFrame) -> None:
         """Merge the feed and recompute the groups it has valid messages for; no other group is rewritten."""
         self.history.merge(feed)

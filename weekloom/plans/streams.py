@@ -10,6 +10,7 @@ from weekloom.streaming import feed
 from weekloom.streaming.backfill import backfill
 from weekloom.streaming.changes import ResultChanges
 from weekloom.streaming.files import FileIngest
+from weekloom.streaming.forecast import ForecastRefresh
 
 
 def _from_feed(job: feed.FeedJob, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_seasonality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly profile and the forecast current as new weeks and corrections arrive."""
-    job = feed.ForecastRefresh(spark, scratch_folder(spark))
+    job = ForecastRefresh(spark, scratch_folder(spark))
     job.load(inputs.sales(spark, data_dir))
     return _from_feed(job, data_dir)
 

@@ -23,14 +23,23 @@ class StoredTable:
     they hide the earlier rows of the same key.
 
     After every `compact_every` appends and patches the table is rewritten in one piece if they have
-    grown to half its size, so the cost of rewriting stays in proportion to what was added.
+    grown to half its size, so the cost of rewriting stays in proportion to what was added. Whenever it is
+    written in one piece, it is laid out in a folder for each value of the last columns, `partition_by`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compact_every: int = 16,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
         self.compact_every = compact_every
+        self.partition_by = tuple(partition_by)
         self.versions = Versions(spark, path)
         self._layouts: dict[int, StructType] = {}
 
@@ -67,7 +76,9 @@ class StoredTable:
             reader = self.spark.read.schema(self._layout(versions[0]))
             return reader.parquet(*[version.folder.path for version in chosen]).where(key_condition)
 
-        rows = scan(versions)
+        rows = scan(versions[:1])
+        if versions[1:]:
+            rows = rows.unionByName(scan(versions[1:]))
         patches = [version for version in versions if version.kind == PATCH]
         if patches:
             key = self.key or self._layout(patches[-1])["_version"].metadata["key"]
@@ -87,7 +98,8 @@ class StoredTable:
         if not versions:
             self._write(FULL, rows, label)
             return
-        rows = conform(rows, self._layout(versions[0])[:-1], f"the batch for {self.path}")
+        layout = StructType([field for field in self._layout(versions[0]) if field.name != "_version"])
+        rows = conform(rows, layout, f"the batch for {self.path}")
         if self._is_due_for_rewrite(*versions):
             self.replace(self.read())
         self._write(kind, rows, label)
@@ -101,13 +113,18 @@ class StoredTable:
         def write(version: Version) -> None:
             # The key is stored with the rows, so that readers need not know it.
             stamped = rows.select("*", F.lit(version.number).alias("_version", metadata={"key": list(self.key)}))
-            stamped.write.parquet(version.folder.path)
+            partitions = self.partition_by if kind == FULL else ()
+            gathered = stamped.hint("rebalance", *partitions) if partitions else stamped
+            gathered.write.partitionBy(*partitions).parquet(version.folder.path)
+            if partitions and not version.folder.names("*=*"):
+                # Without rows there are no partitions, and so no file that would tell the layout.
+                stamped.limit(0).write.parquet(version.folder.path, mode="append")
             self._layouts[version.number] = stamped.schema
 
         self.versions.add(kind, write, label)
 
     def _layout(self, version: Version) -> StructType:
-        """The columns of a version's files, of which _version is the last."""
+        """The columns of a version's files, _version among them."""
         if version.number not in self._layouts:
             self._layouts[version.number] = self.spark.read.parquet(version.folder.path).schema
         return self._layouts[version.number]

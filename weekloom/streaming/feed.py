@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from weekloom.functions.weeks import monday_of, slot_from, slot_until, yearweek_at_slot
+from weekloom.functions.weeks import monday_of
 from weekloom.jobs.history import SalesHistory, unseen_messages
-from weekloom.operators.calendars import latest_week
-from weekloom.operators.forecast import ForecastWeeks, scaled_forecast
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.joins import join_on
-from weekloom.operators.profiles import weekly_profile
+from weekloom.operators.spans import new_weeks, widened_spans
 from weekloom.operators.statistics import group_stats, score_against
 from weekloom.operators.validation import is_valid_sale, valid_sales
-from weekloom.schema import ASSORTMENT, FEED_LAYOUT, GROUP, SERIES, SERIES_WEEK
+from weekloom.schema import FEED_LAYOUT, GROUP, SERIES, SERIES_WEEK
 from weekloom.sources.tables import StoredTable
 from weekloom.streaming.base import StreamJob
 
@@ -74,29 +72,13 @@ class GapFill(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         changed = self.history.merge(batch, label)
-        spans = self._widened_spans(changed)
-        new_slots = spans.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot").where(
-            "first_slot <= last_slot AND (old_first IS NULL OR slot NOT BETWEEN old_first AND old_last)"
-        )
-        zeros = new_slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
-        zeros = join_on(zeros, changed, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty", "true AS is_filled")
+        spans = widened_spans(changed, self.spans.read() if self.spans.exists() else None)
+        zeros = join_on(new_weeks(spans), changed, SERIES_WEEK, "anti").selectExpr("*", "0D qty", "true is_filled")
         reported = drop_week53(changed).select(*SERIES_WEEK, "qty")
         self.filled.patch(reported.withColumn("is_filled", F.lit(False)).unionByName(zeros), label)
         # The spans go last: until the zeros are stored, a repeated batch must still see the old ones.
         self.spans.patch(spans.drop("old_first", "old_last"), label)
 
-    def _widened_spans(self, changed: DataFrame) -> DataFrame:
-        spans = changed.groupBy(*SERIES).agg(
-            slot_from(F.min("yearweek")).alias("first_slot"), slot_until(F.max("yearweek")).alias("last_slot")
-        )
-        stored = self.spans.read() if self.spans.exists() else spans.limit(0)
-        return (
-            join_on(spans, stored.withColumnsRenamed({"first_slot": "old_first", "last_slot": "old_last"}), SERIES)
-            .where("old_first IS NULL OR first_slot < old_first OR last_slot > old_last")
-            .withColumn("first_slot", F.least("first_slot", "old_first"))
-            .withColumn("last_slot", F.greatest("last_slot", "old_last"))
-        )
-
     def result(self) -> DataFrame:
         return self.filled.read()
 
@@ -126,48 +108,6 @@ class SeasonalityScoring(FeedJob):
         )
 
 
-class ForecastRefresh(FeedJob):
-    """Keeps the scaled forecast current, and with it the profile of the weeks it covers.
-
-    Corrections recompute only the assortments they touch. A batch that opens a new week moves the
-    origin of every forecast, so that one reissues them all.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, recent_weeks: int = 4, horizon: int = 4):
-        super().__init__(spark, output)
-        self.recent_weeks = recent_weeks
-        self.horizon = horizon
-        self.history = SalesHistory(spark, output)
-        self.forecast = StoredTable(spark, f"{output}/forecast", key=ASSORTMENT)
-
-    def load(self, sales: DataFrame) -> None:
-        """Store the history to start from, unless an earlier start did. The first batch issues its forecast."""
-        self.history.load(sales)
-
-    def is_ready(self) -> bool:
-        return self.history.table.exists()
-
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        changed = self.history.merge(batch, label)
-        sales = self.history.sales()
-        issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
-        latest = latest_week(changed if issued else sales)
-        if issued and latest <= issued.origin:
-            self.forecast.patch(self._forecast(self.history.touched_by(changed, ASSORTMENT), issued.origin), label)
-        else:
-            self.forecast.replace(self._forecast(sales, latest), label)
-
-    def _forecast(self, sales: DataFrame, origin: int) -> DataFrame:
-        return scaled_forecast(sales, ForecastWeeks((origin,), self.recent_weeks, self.horizon)).drop("actual_qty")
-
-    def result(self) -> DataFrame:
-        return self.forecast.read().drop("origin", "horizon")
-
-    def profile(self) -> DataFrame:
-        """The weekly profile of the whole year as of the last batch."""
-        return weekly_profile(fill_gaps(self.history.sales()))
-
-
 class FeedHealth(FeedJob):
     """Counts distinct, invalid and late messages per clock hour and country."""
 
