@@ -1,36 +1,33 @@
 """The weekly run: four outputs from one entry point, resumable after a stop."""
 
-from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.operators.forecast import ForecastWeeks, seasonal_forecast
-from weekloom.operators.gaps import fill_gaps
+from weekloom.operators.gaps import drop_week53, missing_weeks
 from weekloom.operators.profiles import weekly_profile
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.sources.folders import Folder
 from weekloom.sources.sales import sales_text
+from weekloom.sources.scratch import scratch_scope
 from weekloom.sources.tables import StoredTable
 
+_QUARANTINE = "sales_quarantine"
 
-class _Output(NamedTuple):
-    build: Callable[[DataFrame], DataFrame]
-    checksum_of: str
-
-
-def _forecast(raw: DataFrame) -> DataFrame:
-    sales = valid_sales(raw)
-    return seasonal_forecast(sales, ForecastWeeks.at_latest(sales))
-
-
+# The outputs in the order of writing, each with what its checksum in the manifest adds up.
 OUTPUTS = {
-    "sales_quarantine": _Output(rejected_sales, "0D"),
-    "seasonality": _Output(lambda raw: seasonality_index(fill_gaps(valid_sales(raw), reused=True)), "qty"),
-    "weekly_profile": _Output(lambda raw: weekly_profile(fill_gaps(valid_sales(raw))), "qty_mean"),
-    "seasonal_forecast": _Output(_forecast, "fcst_time_series"),
+    _QUARANTINE: "0D",
+    "seasonality": "qty",
+    "weekly_profile": "qty_mean",
+    "seasonal_forecast": "fcst_time_series",
+}
+
+_FROM_HISTORY = {
+    "seasonality": lambda history: seasonality_index(drop_week53(history)),
+    "weekly_profile": lambda history: weekly_profile(drop_week53(history)),
+    "seasonal_forecast": lambda history: seasonal_forecast(history, ForecastWeeks.at_latest(history)),
 }
 
 
@@ -38,11 +35,13 @@ class WeeklyRun:
     """One week's run, kept below `output`; give each week its own location.
 
     An output's completion mark and the number of the start that wrote it are committed together with
-    its rows, so a stop at any moment leaves each output either complete or to be written again.
+    its rows, so a stop at any moment leaves each output either complete or to be written again. The
+    sales are typed and filled once, and the later outputs are built from that history in whichever start.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.tables = {name: StoredTable(spark, f"{output}/{name}") for name in OUTPUTS}
+        self._history = StoredTable(spark, f"{output}/history")
         self._starts = Folder(spark, output) / "_starts"
 
     def start(self, raw: DataFrame, stop_after: str | None = None) -> list[str]:
@@ -55,9 +54,19 @@ class WeeklyRun:
             attempt = f"attempt-{len(self._starts.names('attempt-*')) + 1}"
             self._starts.mark(attempt)
             for name in pending:
-                self.tables[name].replace(OUTPUTS[name].build(sales_text(raw)), label=attempt)
+                with scratch_scope():
+                    self.tables[name].replace(self._build(name, sales_text(raw)), label=attempt)
         return pending
 
+    def _build(self, name: str, raw: DataFrame) -> DataFrame:
+        if name == _QUARANTINE:
+            return rejected_sales(raw)
+        if not self._history.exists():
+            sales = valid_sales(raw)
+            # Week 53 stays here, because it may be the latest week.
+            self._history.replace(sales.unionByName(missing_weeks(sales).selectExpr("*", "0D AS qty")))
+        return _FROM_HISTORY[name](self._history.read())
+
     def manifest(self) -> DataFrame:
         """One row per complete output, measured on what is stored."""
         entries = [
@@ -65,7 +74,7 @@ class WeeklyRun:
                 f"'{name}' AS output_name",
                 f"{table.versions.current()[0].label.removeprefix('attempt-')} AS attempt",
                 "count(*) AS row_count",
-                f"coalesce(sum({OUTPUTS[name].checksum_of}), 0D) AS value_sum",
+                f"coalesce(sum({OUTPUTS[name]}), 0D) AS value_sum",
             )
             for name, table in self.tables.items()
             if table.exists()

@@ -1,49 +1,72 @@
-"""Assembling the report's result table from history and forecast."""
+"""Assembling the report's result table from history and forecast.
+
+The sales are reduced once, to one row of weekly totals per series. The latest week, the profiles, the group
+means, the forecast and nearly all result rows follow from that, so the joins move series and not sales rows.
+Only the rows of weeks that were reported more than once have to be fetched from the sales again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.numbers import hundredths, ratio_or_zero
-from weekloom.functions.weeks import iso_week, slot_from, year_and_week
+from weekloom.functions.weeks import iso_week, year_and_week
 from weekloom.operators.forecast import ForecastWeeks, future_rows
-from weekloom.operators.gaps import fill_gaps
-from weekloom.operators.histories import trailing_mean, weekly_histories
+from weekloom.operators.histories import filled_totals, packed_histories, trailing_mean
 from weekloom.operators.joins import join_on
 from weekloom.operators.profiles import profile_curves
-from weekloom.schema import ASSORTMENT, GROUP, PLAN_ITEM, SERIES
+from weekloom.schema import ASSORTMENT, GROUP, PLAN_ITEM, SERIES_WEEK
+from weekloom.session import side_by_side
 from weekloom.sources.scratch import materialize
 
 
-def result_rows(sales: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+def _history_rows(sales: DataFrame, series: DataFrame, recent_weeks: int) -> DataFrame:
+    curves = materialize(profile_curves(filled_totals(series)))
+    group_means = curves.groupBy(*GROUP).agg(F.expr("sum(qty_sum) / sum(size) AS qty_mean"))
+    profiles = join_on(curves.select(*ASSORTMENT, "curve"), group_means, GROUP)
+    weeks = filled_totals(join_on(series, profiles, ASSORTMENT)).select(
+        *SERIES_WEEK,
+        "qty",
+        "rows",
+        "qty_mean",
+        trailing_mean(recent_weeks).alias("ma"),
+        (hundredths(F.get("curve", iso_week("yearweek") - 1)) / 100).alias("new_seasonality"),
+    )
+    repeated = materialize(weeks.where("rows > 1").drop("qty"))
+    return weeks.where("rows = 1").unionByName(join_on(sales, repeated, SERIES_WEEK, "inner"))
+
+
+def result_rows(sales: DataFrame, recent_weeks: int = 4, horizon: int = 4) -> DataFrame:
     """Every row of the filled history and every future row, with the report's six figures.
 
     ma is the trailing mean of the series' weekly totals over the forecast's recent window; a future row
     has no sales to average and carries the recent mean. new_seasonality is the rounded weekly profile
     and new_fcst the scaled forecast.
     """
-    filled = fill_gaps(sales, reused=True)
-    curves = materialize(profile_curves(filled))
-    group_means = curves.groupBy(*GROUP).agg(F.expr("sum(qty_sum) / sum(size) AS qty_mean"))
-    # Everything a row needs is gathered per series first, so the rows themselves are joined only once.
-    series = join_on(weekly_histories(sales), join_on(curves, group_means, GROUP), ASSORTMENT)
-    rows = join_on(filled, series, SERIES).withColumn("position", slot_from("yearweek") - F.col("first_slot"))
+    series = materialize(packed_histories(sales, count_rows=True))
+    weeks = ForecastWeeks.at_latest(series.selectExpr("last_yearweek AS yearweek"), recent_weeks, horizon)
+    series = series.where("week_count > 0")
+    history, future = side_by_side(
+        sales.sparkSession,
+        lambda: _history_rows(sales, series, recent_weeks),
+        lambda: future_rows(filled_totals(series).select(*SERIES_WEEK, "qty", "rows"), weeks),
+    )
     identity = [*PLAN_ITEM, "yearweek", *year_and_week()]
-    history = rows.select(
+    return history.select(
         *identity,
         "qty",
-        trailing_mean(weeks.recent_weeks).alias("ma"),
+        "ma",
         ratio_or_zero("qty", "qty_mean").alias("seasonality"),
         F.lit(0.0).alias("fcst"),
-        (hundredths(F.get("curve", iso_week("yearweek") - 1)) / 100).alias("new_seasonality"),
+        "new_seasonality",
         F.lit(0.0).alias("new_fcst"),
+    ).unionByName(
+        future.select(
+            *identity,
+            F.lit(0.0).alias("qty"),
+            F.col("fcst").alias("ma"),
+            F.lit(0.0).alias("seasonality"),
+            "fcst",
+            F.col("profile_qty").alias("new_seasonality"),
+            F.col("fcst_time_series").alias("new_fcst"),
+        )
     )
-    future = future_rows(sales, weeks).select(
-        *identity,
-        F.lit(0.0).alias("qty"),
-        F.col("fcst").alias("ma"),
-        F.lit(0.0).alias("seasonality"),
-        "fcst",
-        F.col("profile_qty").alias("new_seasonality"),
-        F.col("fcst_time_series").alias("new_fcst"),
-    )
-    return history.unionByName(future)
