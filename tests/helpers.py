@@ -116,3 +116,15 @@ def check_query(spark, data_dir, name):
         actual, expected = _with_numbers_parsed(actual), _with_numbers_parsed(expected)
     assert_same_rows(actual, expected)
     return actual
+
+
+def counting(rows):
+    """The same rows, and a counter of how many of them have been read, by however many scans."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

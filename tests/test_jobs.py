@@ -1,6 +1,7 @@
 """Batch jobs can be repeated and resumed, and refuse what they cannot store."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from weekloom.operators.forecast import future_rows
 from weekloom.operators.validation import rejected_sales
 from weekloom.plans import inputs
 from weekloom.schema import CHANGE_LAYOUT, RECORD_LAYOUT, REPORT_LAYOUT, LayoutError
+from weekloom.sources.scratch import scratch_folder
 from weekloom.sources.tables import read_table
 
 
@@ -66,7 +68,7 @@ def test_a_batch_must_have_the_declared_types(spark, table):
 def test_inserts_are_appended_once_and_keys_are_never_reused(spark, table):
     first = [change(2, "insert", item_name="late", minute=1), change(3, "insert", 1, item_name="early")]
     table.append(frame(spark, CHANGE_LAYOUT, first))
-    table.delete(frame(spark, CHANGE_LAYOUT, [change(4, "delete", 7)]))
+    table.delete(frame(spark, CHANGE_LAYOUT, [change(4, "delete", 7, minute=2)]))
     table.append(frame(spark, CHANGE_LAYOUT, [*first, change(5, "insert", item_name="new")]))
     assert sorted(rows_of(table.records(), "idx", "item_name")) == [(1, "kettle"), (5, "fan"), (6, "early"), (8, "new")]
 
@@ -91,6 +93,29 @@ def test_merging_a_log_again_changes_nothing(spark, table):
         assert sorted(rows_of(table.quarantine.read(), "change_id", "reason")) == [(2, "unknown_key"), (5, "bad_op")]
 
 
+def test_a_grown_log_neither_deletes_the_new_record_nor_quarantines_twice(spark, table):
+    log = [change(1, "delete", 6), change(2, "insert", minute=1, item_name="new"), change(3, "drop", 5)]
+    table.merge(frame(spark, CHANGE_LAYOUT, log * 2))
+    table.merge(frame(spark, CHANGE_LAYOUT, [*log, change(4, "update", 1, minute=2, item_name="urn")]))
+    assert sorted(rows_of(table.records(), "idx", "item_name")) == [(1, "urn"), (5, "fan"), (6, "new")]
+    assert sorted(rows_of(table.quarantine.read(), "change_id", "reason")) == [(1, "unknown_key"), (3, "bad_op")]
+
+
+def test_a_delete_counts_only_if_it_was_made_after_the_insert(spark, table):
+    table.merge(frame(spark, CHANGE_LAYOUT, [change(1, "insert", minute=3)]))
+    table.merge(frame(spark, CHANGE_LAYOUT, [change(2, "delete", 6, minute=2), change(3, "update", 6, 9, qty=4.0)]))
+    assert rows_of(table.records().where("idx = 6"), "qty") == [(4,)]
+    table.merge(frame(spark, CHANGE_LAYOUT, [change(4, "delete", 6, minute=5)]))
+    assert table.records().where("idx = 6").isEmpty()
+
+
+def test_a_job_leaves_no_scratch_space_behind(spark, awkward_dir, tmp_path):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    assert publish_results(inputs.raw_sales(spark, awkward_dir), str(tmp_path)).count()
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_forecast_merges_once_and_leaves_other_fields_alone(spark, awkward_dir, empty_table):
     stored = inputs.table(spark, awkward_dir, "plan_records")
     future = future_rows(inputs.sales(spark, awkward_dir))

@@ -1,6 +1,7 @@
 """Every named query returns what its SQL form returns: on sample data, on awkward data and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from operator import itemgetter
 
 import pytest
@@ -9,29 +10,34 @@ from tests.helpers import check_query
 from weekloom.plans import named_queries
 from weekloom.plans.sql import stated_queries
 
+# These list their four outputs even if those are empty.
+MANIFESTS = ("weekly_run_with_restart", "weekly_export_handover")
+
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """Starts this module's selected cases a few at a time, since one small query leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (data, name): pool.submit(check_query, spark, request.getfixturevalue(data), name)
-        for data, name in map(itemgetter("data", "name"), cases)
-    }
+    started = {}
+    for data, name in map(itemgetter("data", "name"), cases):
+        with suppress(pytest.skip.Exception):
+            started[data, name] = pool.submit(check_query, spark, request.getfixturevalue(data), name)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_sql(checks, data, name):
+def test_query_matches_its_sql(request, checks, data, name):
+    request.getfixturevalue(data)
     assert checks[data, name].result()
 
 
 @pytest.mark.parametrize("name", named_queries())
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_query_accepts_empty_tables(checks, data, name):
-    assert len(checks[data, name].result()) == (4 if name == "weekly_run_with_restart" else 0)
+    assert len(checks[data, name].result()) == (4 if name in MANIFESTS else 0)
 
 
 def test_all_sql_belongs_to_a_query():

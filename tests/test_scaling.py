@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, final_plan, rows_of
+from tests.helpers import assert_same_rows, counting, final_plan, rows_of
+from weekloom.jobs.sales import publish_results
+from weekloom.jobs.weekly_run import WeeklyRun
+from weekloom.operators import planning
 from weekloom.operators.forecast import ForecastWeeks, series_at_origins
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.histories import weekly_histories
@@ -14,7 +17,7 @@ from weekloom.operators.joins import narrowed_to
 from weekloom.operators.partitioning import numbered
 from weekloom.operators.profiles import deseasonalize
 from weekloom.operators.statistics import cap_outliers, seasonality_index
-from weekloom.plans import inputs, result_table
+from weekloom.plans import forecasting, inputs, result_table
 from weekloom.schema import ASSORTMENT, SERIES
 
 ROWS = 240_000
@@ -97,3 +100,25 @@ def test_projections_and_filters_reach_the_scan(spark, sample_dir, configure):
     extract = final_plan(result_table.table_scan_columns(spark, sample_dir))
     assert "ReadSchema: struct<idx:bigint,region_seg1:string,product_seg2:string,product_seg3:string>" in extract
     assert re.search(r"PushedFilters: .*EqualTo\(kind,key\)", final_plan(result_table.lookup_by_key(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("query", [forecasting.recent_window, forecasting.top_down_forecast])
+def test_week_filters_reach_the_scan(spark, sample_dir, configure, monkeypatch, query):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(planning, "materialize", lambda rows: rows)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(yearweek, \[20", final_plan(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("job", [publish_results, lambda raw, output: WeeklyRun(raw.sparkSession, output).start(raw)])
+def test_whole_jobs_scan_the_raw_sales_at_most_three_times(spark, awkward_dir, tmp_path, job):
+    raw = inputs.raw_sales(spark, awkward_dir)
+    counted, rows_read = counting(raw)
+    job(counted, str(tmp_path))
+    assert 0 < rows_read.value <= 3 * raw.count()
+
+
+def test_without_broadcasts_a_search_shuffles_each_record_once_and_not_by_field(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = result_table.search_like(spark, sample_dir)
+    assert shuffled_rows(result) < 1.5 * inputs.table(spark, sample_dir, "plan_records").count()
+    assert set(re.findall(r"hashpartitioning\((\w+)", final_plan(result))) == {"block"}

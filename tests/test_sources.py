@@ -2,6 +2,7 @@ import csv
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,11 +76,48 @@ def test_export_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     export.replace(original.repartition(3), single_file=True)
 
     assert sorted(rows_of(export.read(original.schema)), key=lambda row: row[1]) == rows
-    (file,) = Path(export.folder()).glob("*.csv")
+    (file,) = tmp_path.glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         assert sorted(row["text"] for row in csv.DictReader(lines)) == sorted(text or "" for text in texts)
 
 
+def test_any_reader_finds_the_latest_export_only_and_other_files_stay(spark, tmp_path):
+    def found():
+        texts = [file.read_text().splitlines() for file in tmp_path.glob("*.csv")]
+        by_hand = sorted(int(row["id"]) for lines in texts for row in csv.DictReader(lines))
+        assert sorted(int(row[0]) for row in rows_of(spark.read.csv(str(tmp_path), header=True))) == by_hand
+        return by_hand
+
+    (tmp_path / "_notes.txt").write_text("not ours")
+    export = CsvExport(spark, str(tmp_path))
+    export.replace(spark.range(0, 9, numPartitions=3))
+    files = {file.name for file in tmp_path.glob("[!.]*")}
+    export.replace(spark.range(20, 22, numPartitions=1))
+    assert found() == [20, 21]
+    with pytest.raises(Exception, match="disk full"):
+        export.replace(spark.range(9).selectExpr("int(raise_error('disk full')) AS id"))
+    assert found() == [20, 21] and (tmp_path / "_STATUS").read_text() == "complete\n"
+    export.replace(spark.range(0))
+    assert found() == [] and {file.name for file in tmp_path.glob("[!.]*")} == files >= {"_notes.txt"}
+
+
+def test_an_export_does_not_write_over_a_stranger_of_the_same_name(spark, tmp_path):
+    (tmp_path / "weekloom-0000000.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "weekloom-0000000.csv").read_text() == "not ours"
+
+
+@pytest.mark.parametrize("name", ["export.csv", "7.csv"])
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path, name):
+    for folder, step in (("a", 1), ("b", -1)):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        lines = [",".join(line.split(",")[::step]) for line in (HEADER, LINE)]
+        (tmp_path / "in" / folder / name).write_text("\n".join(lines) + "\n")
+    first, second = rows_of(ingest_folder(spark, f"{tmp_path}/in/*", f"{tmp_path}/out"))
+    assert first[1:] == second[1:] == ROW and first[0] != second[0]
+
+
 def test_ingest_records_refused_files_and_malformed_lines(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -141,6 +179,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("b", 2)]
 
 
+def test_other_tools_are_pointed_to_the_latest_version(spark, tmp_path):
+    for value in (1, 2):
+        StoredTable(spark, str(tmp_path)).replace(keyed(spark, ("a", value)))
+    assert pq.read_table(tmp_path / (tmp_path / "_LATEST").read_text().strip())["value"].to_pylist() == [2]
+
+
+@pytest.mark.parametrize("first_rows", [[], [("a", 1), ("b", 2)]])
+def test_a_partitioned_table_can_be_patched_and_read_by_anyone(spark, tmp_path, first_rows):
+    StoredTable(spark, str(tmp_path), partition_by=["value"]).replace(keyed(spark, *first_rows))
+    StoredTable(spark, str(tmp_path), key=["key"]).patch(keyed(spark, ("a", 3)))
+    assert_same_rows(rows_of(read_table(spark, str(tmp_path))), [("a", 3), *first_rows[1:]])
+
+
 def test_rows_of_another_layout_are_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(keyed(spark, ("a", 1)))
@@ -156,11 +207,15 @@ def test_scratch_space_is_released_with_its_scope(spark):
     assert (lasting.exists(), scoped.exists(), scoped.parent) == (True, False, lasting.parent)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session)
+@pytest.mark.parametrize("names_checkpoints", [True, False])
+def test_scratch_space_lies_in_the_checkpoint_folder_or_else_in_the_warehouse(spark, tmp_path, names_checkpoints):
+    settings = {"spark.sql.warehouse.dir": f"{tmp_path}/warehouse"}
+    if names_checkpoints:
+        settings["spark.checkpoint.dir"] = f"{tmp_path}/checkpoints"
+    session = MagicMock(_jvm=spark._jvm, _jsc=spark._jsc, conf=settings)
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_folder(session).startswith(f"{tmp_path}/{'checkpoints' if names_checkpoints else 'warehouse'}/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_database_table_is_read_in_key_ranges():

@@ -10,12 +10,14 @@ from weekloom.operators.forecast import ForecastWeeks, seasonal_forecast
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.profiles import slice_profiles
 from weekloom.operators.publishing import result_rows
+from weekloom.operators.repair import repair_sales
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales, with_calendar
 from weekloom.schema import REPORT_LAYOUT, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.csv_files import export
 from weekloom.sources.sales import sales_text
+from weekloom.sources.scratch import scratch_scope
 from weekloom.sources.tables import StoredTable, store
 
 
@@ -24,6 +26,7 @@ def store_quarantine(raw: DataFrame, output: str) -> DataFrame:
     return store(rejected_sales(sales_text(raw)), f"{output}/quarantine")
 
 
+@scratch_scope()
 def _on_valid_rows(raw: DataFrame, output: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     sales = valid_sales(sales_text(raw))
     result, _ = side_by_side(raw.sparkSession, lambda: job(sales), lambda: store_quarantine(raw, output))
@@ -35,6 +38,19 @@ def store_clean_sales(raw: DataFrame, output: str) -> DataFrame:
     return _on_valid_rows(raw, output, lambda sales: store(with_calendar(sales), f"{output}/sales"))
 
 
+@scratch_scope()
+def store_repaired_sales(raw: DataFrame, output: str) -> DataFrame:
+    """Store the mended history as ``<output>/sales``, fit for the other jobs, and its record as ``repairs``."""
+    repair = repair_sales(sales_text(raw))
+    history, _, _ = side_by_side(
+        raw.sparkSession,
+        lambda: store(repair.history.select("*", *year_and_week()), f"{output}/sales"),
+        lambda: store(repair.changes, f"{output}/repairs"),
+        lambda: store(repair.left_out, f"{output}/quarantine"),
+    )
+    return history
+
+
 def store_filled(sales: DataFrame, output: str) -> DataFrame:
     """Store the continuous series of already validated sales as the table ``<output>/filled``."""
     filled = fill_gaps(sales).select(*SERIES_WEEK, *year_and_week(), "qty", "is_filled")
@@ -57,7 +73,8 @@ def store_forecast(
 
     def job(sales: DataFrame) -> DataFrame:
         weeks = ForecastWeeks((origin or latest_week(sales),), recent_weeks, horizon)
-        return store(seasonal_forecast(sales, weeks), f"{output}/forecast")
+        recent_sales = valid_sales(sales_text(raw), weeks=weeks.recent())
+        return store(seasonal_forecast(sales, weeks, recent_sales), f"{output}/forecast")
 
     return _on_valid_rows(raw, output, job)
 
@@ -77,7 +94,7 @@ def publish_results(raw: DataFrame, output: str) -> DataFrame:
     def job(sales: DataFrame) -> DataFrame:
         table = StoredTable(sales.sparkSession, f"{output}/result")
         table.create(REPORT_LAYOUT, if_absent=True)
-        table.replace(conform(result_rows(sales, ForecastWeeks.at_latest(sales)), REPORT_LAYOUT, "the result"))
+        table.replace(conform(result_rows(sales), REPORT_LAYOUT, "the result"))
         return table.read()
 
     return _on_valid_rows(raw, output, job)

@@ -1,14 +1,20 @@
 """Training the learned models, and forecasting with them in a later run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weekloom.functions.weeks import add_weeks
+from weekloom.functions.weeks import WEEKS_PER_YEAR, add_weeks
 from weekloom.models.demand import demand_examples, predict_demand, train_demand_model
 from weekloom.models.dormancy import score_dormancy, train_dormancy_model
 from weekloom.models.features import HORIZON, snapshots
+from weekloom.models.launches import described, launches, train_launch_model, with_prediction
 from weekloom.models.linear import LinearModel
+from weekloom.models.shapes import cluster_shapes, profile_shapes
 from weekloom.operators.calendars import latest_week
-from weekloom.sources.scratch import materialize
+from weekloom.operators.gaps import fill_gaps
+from weekloom.schema import SERIES, require_columns
+from weekloom.sources.scratch import materialize, scratch_scope
+from weekloom.sources.tables import store
 
 
 def train_demand(sales: DataFrame, model_path: str) -> DataFrame:
@@ -37,3 +43,31 @@ def forecast_dormancy(sales: DataFrame, model_path: str) -> DataFrame:
     """The stored model's risk that each running series sells nothing in the four weeks after the latest one."""
     model = LinearModel.load(sales.sparkSession, model_path)
     return score_dormancy(snapshots(sales, latest_week(sales)), model).drop("went_dormant")
+
+
+def train_launches(sales: DataFrame, model_path: str, held_out_weeks: int = WEEKS_PER_YEAR) -> DataFrame:
+    """Train on the sales before the last `held_out_weeks`, store the model, and test it on the later launches."""
+    latest = latest_week(sales)
+    cutoff = add_weeks(latest, -held_out_weeks)
+    first_week = F.col("first_yearweek")
+    examples = materialize(described(materialize(launches(sales)), sales))
+    model = train_launch_model(examples.where(first_week <= add_weeks(cutoff, 1 - HORIZON)))
+    model.save(sales.sparkSession, model_path)
+    held_out = examples.where((first_week > cutoff) & (first_week <= add_weeks(latest, 1 - HORIZON)))
+    return with_prediction(held_out, model).select(*SERIES, "first_yearweek", "actual_qty", "predicted_qty")
+
+
+def forecast_listings(sales: DataFrame, listings: DataFrame, model_path: str) -> DataFrame:
+    """The stored model's predicted_qty for the first four weeks of planned series (segments, first_yearweek)."""
+    columns = (*SERIES, "first_yearweek")
+    require_columns(listings, columns, "the listings")
+    model = LinearModel.load(sales.sparkSession, model_path)
+    return with_prediction(described(listings.select(*columns), sales), model).select(*columns, "predicted_qty")
+
+
+@scratch_scope()
+def cluster_profiles(sales: DataFrame, output: str, clusters: int = 8) -> DataFrame:
+    """Store the shape families' 52-week curves as ``<output>/centres``, and return ``<output>/members``."""
+    found = cluster_shapes(profile_shapes(fill_gaps(sales)), clusters)
+    store(found.centres, f"{output}/centres")
+    return store(found.members, f"{output}/members")

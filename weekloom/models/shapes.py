@@ -1,5 +1,6 @@
-"""Seasonal shapes of assortments, and families of similar shapes."""
+"""Seasonal shapes: families of similar ones, and how far one runs behind its peers."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -8,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.columns import array_of
-from weekloom.functions.numbers import array_sum, is_finite
+from weekloom.functions.numbers import NOISE, array_sum, is_finite, without_noise
 from weekloom.functions.weeks import WEEKS_PER_YEAR
+from weekloom.operators.joins import join_on
 from weekloom.operators.profiles import full_year_curves
 from weekloom.schema import ASSORTMENT
 from weekloom.sources.scratch import materialize
@@ -22,10 +24,10 @@ class Clusters(NamedTuple):
     """cluster_id, iso_week and the centre's shape_value in that week."""
 
 
-def profile_shapes(filled: DataFrame) -> DataFrame:
+def profile_shapes(filled: DataFrame, keys: Sequence[str] = ASSORTMENT) -> DataFrame:
     """Each full-year, non-constant profile as a `shape` of mean 0 and standard deviation 1."""
     mean, stdev = F.col("profile_mean"), F.col("profile_stdev")
-    varying = full_year_curves(filled).where((stdev > 0) & is_finite(stdev))
+    varying = full_year_curves(filled, keys).where((stdev > 0) & is_finite(stdev))
     return varying.withColumn("shape", F.transform("curve", lambda value: (value - mean) / stdev)).drop("curve")
 
 
@@ -54,3 +56,38 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, max_passes: int = 20, s
             "cluster_id", "place + 1 AS iso_week", "shape_value"
         ),
     )
+
+
+def season_offsets(filled: DataFrame) -> DataFrame:
+    """By how many weeks each country's shape of a product group lags behind the mean of the other countries' shapes.
+
+    offset_weeks is the first delay of the peer curve, 0 to 51, at which it correlates best with the shape.
+    Shapes without peers, or whose peers cancel out, have no row.
+    """
+    keys = ("region_seg1", "product_seg2")
+    shapes = materialize(profile_shapes(filled, keys))
+    groups = shapes.groupBy("product_seg2").agg(F.expr("int(count(*) - 1) AS peer_count"), mean_shape().alias("centre"))
+    peer_curve = "zip_with(centre, shape, (mean, own) -> (mean * (peer_count + 1) - own) / peer_count)"
+    compared = (
+        join_on(shapes, groups.where("peer_count > 0"), ["product_seg2"], "inner")
+        .withColumn("peers", F.expr(peer_curve))
+        .where(F.array_max("peers") - F.array_min("peers") > NOISE)
+    )
+
+    def product(first: Column | str, second: Column | str) -> Column:
+        return array_sum(F.zip_with(first, second, lambda left, right: left * right))
+
+    def correlation(delay: Column) -> Column:
+        """Both curves have mean 0, and the shape has deviation 1."""
+        delayed = F.slice(F.concat("peers", "peers"), WEEKS_PER_YEAR + 1 - delay, WEEKS_PER_YEAR)
+        return without_noise(product("shape", delayed) / F.sqrt(WEEKS_PER_YEAR * product("peers", "peers")))
+
+    best = F.array_max("correlations")
+    offset = F.array_position(F.transform("correlations", lambda value: value >= best - NOISE), True) - 1
+    return compared.withColumn("correlations", F.transform(F.lit(list(range(WEEKS_PER_YEAR))), correlation)).select(
+        *keys,
+        "peer_count",
+        offset.cast("int").alias("offset_weeks"),
+        F.expr("correlations[0] AS plain_correlation"),
+        best.alias("best_correlation"),
+    )

@@ -1,6 +1,6 @@
 """Audits of the faults that silently bend the statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekloom.functions.numbers import ratio_or_zero
@@ -11,15 +11,25 @@ from weekloom.operators.joins import join_on
 from weekloom.schema import GROUP, SERIES, SERIES_WEEK, SITE
 
 
-def repair_week_codes(raw: DataFrame) -> DataFrame:
-    """Check each distinct week code against the sender's year and week, which can stand in for a broken code."""
-    codes = raw.groupBy("yearweek", "iso_year", "iso_week").agg(F.count("*").alias("row_count"))
+def _week_readings() -> tuple[Column, Column]:
+    """The week that a raw row's code names and the one that the sender's year and week name, each null if none."""
     code = F.when(is_week_code("yearweek"), F.col("yearweek").try_cast("int"))
     spelled = F.when(
         is_digits("iso_year", 4) & is_digits("iso_week", 1, 2),
         F.concat("iso_year", F.lpad("iso_week", 2, "0")).try_cast("int"),
     )
-    pair = F.when(is_real_week(spelled), spelled)
+    return code, F.when(is_real_week(spelled), spelled)
+
+
+def usable_yearweek() -> Column:
+    """A raw row's week by its code, or else by the sender's year and week."""
+    return F.coalesce(*_week_readings())
+
+
+def repair_week_codes(raw: DataFrame) -> DataFrame:
+    """Check each distinct week code against the sender's year and week, which can stand in for a broken code."""
+    codes = raw.groupBy("yearweek", "iso_year", "iso_week").agg(F.count("*").alias("row_count"))
+    code, pair = _week_readings()
     status = (
         F.when(code == pair, "consistent")
         .when(code != pair, "conflict")
@@ -27,7 +37,7 @@ def repair_week_codes(raw: DataFrame) -> DataFrame:
         .when(pair.isNotNull(), "repaired")
         .otherwise("lost")
     )
-    return codes.withColumns({"status": status, "usable_yearweek": F.coalesce(code, pair)})
+    return codes.withColumns({"status": status, "usable_yearweek": usable_yearweek()})
 
 
 def repeated_series_weeks(sales: DataFrame) -> DataFrame:

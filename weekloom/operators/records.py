@@ -16,10 +16,14 @@ from weekloom.schema import (
     find_columns,
     require_columns,
 )
+from weekloom.sources.scratch import materialize
 
 # Detail views name each field by its column followed by this suffix.
 FIELD_KEY_SUFFIX = "2"
 
+# Blocks are hashed to shuffle partitions, which only evens out with several for each.
+_BLOCKS_PER_PARTITION = 8
+
 
 def _as_shown(names: Sequence[str]) -> list[str]:
     """Planners see a missing number as 0; text is shown as it is."""
@@ -69,19 +73,42 @@ def search(records: DataFrame, searches: DataFrame) -> DataFrame:
 
     Unless is_literal is true, ``%`` and ``_`` are wildcards. A pattern is only tried on values
     that contain its two longest literal stretches, so most records cost a plain substring test.
+    The records are dealt into even blocks by their keys, and every block gets a copy of the searches.
     """
+    blocks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_PARTITION
     has_wildcards = ~F.coalesce("is_literal", F.lit(False)) & F.col("search_text").rlike("[%_]")
     stretches = literal_stretches("search_text")
-    patterns = searches.select(
+    field = F.array_position(F.lit([name.upper() for name in RECORD_TEXTS]), ascii_upper("field_name"))
+    patterns = searches.where(field > 0).select(
         "search_id",
-        ascii_upper("field_name").alias("field"),
+        field.cast("int").alias("field"),
         F.when(has_wildcards, stretches[0]).otherwise(F.col("search_text")).alias("literal"),
         F.when(has_wildcards, stretches[1]).alias("second_literal"),
         F.when(has_wildcards, wildcard_regex("search_text")).alias("regex"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
-    fields = ", ".join(f"struct('{name.upper()}' AS field, {name} AS text)" for name in RECORD_TEXTS)
-    values = records.selectExpr("*", f"inline(array({fields}))")
-    matches = values.join(patterns, "field").where(
-        "contains(text, literal) AND (regex IS NULL OR (contains(text, second_literal) AND rlike(text, regex)))"
-    )
+    text = F.elt("field", *RECORD_TEXTS)
+    fits_pattern = F.isnull("regex") | (text.contains(F.col("second_literal")) & F.rlike(text, "regex"))
+    pairs = records.withColumn("block", F.pmod(F.hash("idx"), blocks)).join(patterns, "block")
+    matches = pairs.where(text.contains(F.col("literal")) & fits_pattern)
     return matches.selectExpr("search_id", "idx", *_as_shown(RECORD_FIELDS))
+
+
+def answer_requests(audited: DataFrame, lookups: DataFrame, searches: DataFrame) -> DataFrame:
+    """All key lookups, name lookups and searches, with a row per matching record and that record's last_op.
+
+    A request without a match, an unusable one too, gets one row with found = false.
+    """
+    request = ["request_kind", "request_id"]
+    matches = materialize(
+        lookup_by_key(audited, lookups)
+        .where("found")
+        .selectExpr("'key' AS request_kind", "lookup_id AS request_id", "idx")
+        .union(lookup_by_name(audited, lookups).selectExpr("'name'", "lookup_id", "idx"))
+        .union(search(audited, searches).selectExpr("'search'", "search_id", "idx"))
+    )
+    asked = lookups.where("kind IN ('key', 'name')").select("kind", "lookup_id").toDF(*request)
+    asked = asked.union(searches.selectExpr("'search'", "search_id"))
+    unanswered = asked.join(matches.select(request).distinct(), request, "anti").withColumn("found", F.lit(False))
+    found = matches.join(audited, "idx").selectExpr(*request, "true found", "idx", *_as_shown(RECORD_FIELDS), "last_op")
+    return found.unionByName(unanswered, allowMissingColumns=True)

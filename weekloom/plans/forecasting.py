@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.jobs.sales import store_forecast
 from weekloom.jobs.weekly_run import WeeklyRun
-from weekloom.operators import evaluation, forecast, planning
+from weekloom.operators import evaluation, forecast, hierarchy, nowcast, planning
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.feed import latest_figures
 from weekloom.operators.forecast import ForecastWeeks
@@ -30,7 +30,8 @@ def weekly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the last four weeks, on which the forecast rests, beside their profile values."""
     sales = inputs.sales(spark, data_dir)
-    return forecast.recent_rows(sales, ForecastWeeks.at_latest(sales))
+    weeks = ForecastWeeks.at_latest(sales)
+    return forecast.recent_rows(sales, weeks, inputs.sales(spark, data_dir, weeks.recent()))
 
 
 def recent_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,18 @@ def forecast_profile_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_down_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each group from last year and split it by the series' shares of the last quarter."""
-    sales = inputs.sales(spark, data_dir)
-    return planning.top_down_forecast(sales, ForecastWeeks.at_latest(sales, recent_weeks=13))
+    weeks = ForecastWeeks.at_latest(inputs.sales(spark, data_dir), recent_weeks=13)
+    return planning.top_down_forecast(inputs.sales(spark, data_dir, planning.top_down_weeks(weeks)), weeks)
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast series, sites and product groups separately, and adjust them as little as possible to add up."""
+    return hierarchy.reconciled_forecast(inputs.sales(spark, data_dir))
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what the newest weeks will total once their late reports and corrections are in."""
+    return nowcast.late_report_nowcast(inputs.table(spark, data_dir, "sellout_feed"))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

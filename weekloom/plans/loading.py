@@ -24,11 +24,17 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_jobs.store_quarantine(inputs.raw_sales(spark, data_dir), scratch_folder(spark))
 
 
+def repaired_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend broken week codes, split series and copied rows, and store one figure per series and week."""
+    history = sales_jobs.store_repaired_sales(inputs.raw_sales(spark, data_dir), scratch_folder(spark))
+    return history.drop("iso_year", "iso_week")
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the raw sales over as CSV files and read those into typed rows, as a receiving team would."""
     files = CsvExport(spark, scratch_folder(spark))
     files.replace(inputs.raw_sales(spark, data_dir))
-    return with_calendar(valid_sales(read_sales(spark, files.folder(), csv=True, multi_line=True)))
+    return with_calendar(valid_sales(read_sales(spark, files.folder.path, csv=True, multi_line=True)))
 
 
 def csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from weekloom.jobs import training
 from weekloom.models import arima, clipping, level_season, neighbours, regression, shapes, smoothing
 from weekloom.plans import inputs
 from weekloom.sources.scratch import scratch_folder
-from weekloom.sources.tables import store
 
 
 def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,12 @@ def level_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort assortments into eight families of seasonal shape, and store each family's curve."""
-    clusters = shapes.cluster_shapes(shapes.profile_shapes(inputs.filled_sales(spark, data_dir)))
-    store(clusters.centres, scratch_folder(spark))
-    return clusters.members
+    return training.cluster_profiles(inputs.sales(spark, data_dir), scratch_folder(spark))
+
+
+def season_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find by how many weeks each country's season runs behind the rest of its product group."""
+    return shapes.season_offsets(inputs.filled_sales(spark, data_dir))
 
 
 def approx_similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,8 @@ def global_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of which series are about to stop selling, and test it on the last four weeks."""
     return training.train_dormancy(inputs.sales(spark, data_dir), scratch_folder(spark))
+
+
+def new_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a model of a new series' first four weeks, and test it on the last year's launches."""
+    return training.train_launches(inputs.sales(spark, data_dir), scratch_folder(spark))

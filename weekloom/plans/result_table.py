@@ -121,6 +121,14 @@ def record_as_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.as_key_values(_records(spark, data_dir), _lookups(spark, data_dir))
 
 
+def edited_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all lookups and saved searches from the stored table as it stands after the planners' edits."""
+    table = _stored_copy(spark, data_dir)
+    table.merge(_changes(spark, data_dir))
+    searches = inputs.table(spark, data_dir, "saved_searches")
+    return records.answer_requests(table.audited_records(), _lookups(spark, data_dir), searches)
+
+
 def result_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every record's quantity against the sales history."""
     return reconciliation.reconcile(_records(spark, data_dir), inputs.sales(spark, data_dir))

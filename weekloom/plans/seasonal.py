@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.jobs import sales as sales_jobs
+from weekloom.jobs.handover import hand_over_exports
 from weekloom.jobs.history import SeasonalityTable
-from weekloom.operators import profiles, statistics
+from weekloom.operators import profiles, ranking, statistics
+from weekloom.operators.feed import latest_figures, merge_figures
 from weekloom.plans import inputs
 from weekloom.schema import SERIES
-from weekloom.sources.scratch import scratch_folder
+from weekloom.sources.scratch import materialize, scratch_folder
 from weekloom.sources.tables import store
 
 
@@ -46,6 +48,21 @@ def weekly_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_jobs.export_profiles(inputs.raw_sales(spark, data_dir), slices, scratch_folder(spark))
 
 
+def weekly_export_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export before and after merging the feed, to the same two locations, and show what other tools find there."""
+    sales, slices = inputs.sales(spark, data_dir), inputs.table(spark, data_dir, "export_slices")
+    figures = materialize(latest_figures(inputs.table(spark, data_dir, "sellout_feed")))
+    locations = scratch_folder(spark), scratch_folder(spark)
+    first = hand_over_exports(sales, slices, *locations)
+    second = hand_over_exports(merge_figures(sales, figures), slices, *locations)
+    return first.selectExpr("1 AS run_no", "*").union(second.selectExpr("2", "*"))
+
+
+def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank series by their cumulative share of their product group's yearly volume."""
+    return ranking.abc_classes(inputs.sales(spark, data_dir))
+
+
 def seasonal_index_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the row-level index into one curve per group, with its spread between years."""
     return profiles.seasonal_index_by_week(inputs.filled_sales(spark, data_dir))
