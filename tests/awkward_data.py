@@ -96,6 +96,20 @@ def _feed(rng, sales, latest):
     return _redelivered(rng, messages)
 
 
+def _timely_messages(rng, latest):
+    """Figures sent from two weeks before their week to seven weeks after it, over half a year."""
+    for message_id in range(10_000, 10_120):
+        week, (country, product, site) = add_weeks(latest, -rng.randrange(-2, 20)), rng.choice(GROUPS)
+        sent_at = datetime.fromisocalendar(*divmod(add_weeks(week, rng.randrange(-2, 8)), 100), rng.choice([1, 7]))
+        series = country, None, product, "C1", site, rng.choice(ITEMS[:2])
+        yield message_id, sent_at, *series, str(week), None, None, str(rng.randrange(-5, 40))
+
+
+def _stockout(latest):
+    weeks = [add_weeks(latest, -back) for back in range(60) if not 20 <= back < 24]
+    return [("N2", None, "G2", None, "runs out", None, str(week), None, None, str(5 + week % 3)) for week in weeks]
+
+
 def _files(rng, sales):
     def written(cell):
         return '"' + cell.replace('"', '""') + '"' if {",", '"'} & set(cell) or rng.random() < 0.1 else cell
@@ -140,8 +154,8 @@ def awkward_tables(seed, latest):
     ]
     fields = ["item_name"] * 6 + ["ITEM_NAME", "Product_Seg3", "ıtem_name", "qty", None]
     return {
-        "weekly_sellout": sales,
-        "sellout_feed": _feed(rng, sales, latest),
+        "weekly_sellout": sales + _stockout(latest),
+        "sellout_feed": [*_feed(rng, sales, latest), *_timely_messages(random.Random(seed), latest)],
         "sellout_files": _files(rng, sales),
         "plan_records": [(idx, *_record_fields(rng, sales, latest)) for idx in keys],
         "plan_changes": _redelivered(rng, changes),
