@@ -14,7 +14,7 @@ from weekloom.llm.encoding import Encoder, vocabulary_path
 from weekloom.llm.token_counts import count_tokens
 
 VOCABULARIES = [queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY]
-CHARACTERS = " \n\t.,'!<|1é漢😀Σİ\u00a0\u0085\u2003\u3000\u180e\u0301\x1c\x00"
+CHARACTERS = " \n\t.,'!<|1éß×я漢😀Σİ\u00a0\u0085\u2003\u3000\u180e\u0301\x1c\x00"
 FRAGMENTS = [*CHARACTERS, "  ", "the", "Word", "'ll", "l", "s", "<|endoftext|>"]
 
 

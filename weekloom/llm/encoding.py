@@ -4,8 +4,9 @@ import json
 import os
 import re
 from array import array
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 40
 
@@ -35,16 +38,19 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _cut_table() -> np.ndarray:
+def _cut_table(special_strings: list[str]) -> np.ndarray:
     """For each two bytes, as a little-endian number, whether every supported split pattern cuts between them.
 
-    They do before a space that follows anything but white space, and between a letter and a comma or full stop.
+    They do before a space or line break that follows anything but white space, and after an ASCII letter
+    that any other ASCII character follows, unless that happens inside a special string.
     """
     cuts = np.zeros((256, 256), bool)
     spaces = [*(chr(point) for point in range(0x3001) if chr(point).isspace()), "\u180e"]
-    cuts[ord(" ")] = True
-    cuts[ord(" "), [space.encode()[-1] for space in spaces]] = False
-    cuts[np.ix_(list(b",."), [byte for byte in range(128) if chr(byte).isalpha()])] = True
+    cuts[list(b" \n")] = ~np.isin(range(256), [space.encode()[-1] for space in spaces])
+    cuts[:128] |= np.outer(~_IS_LETTER[:128], _IS_LETTER)
+    for special in (*special_strings, *map(str.swapcase, special_strings)):
+        for before, after in pairwise(special.encode()):
+            cuts[after, before] = False
     return cuts.ravel()
 
 
@@ -62,11 +68,26 @@ def _splits_into_words(definition: dict) -> bool:
         and not any(step.get("add_prefix_space") for step in splitters)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
         and not definition["model"].get("dropout")
-        and all(re.fullmatch(r"<[^\s,.<>]+>", token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<[\w|/-]+>", token["content"], re.ASCII) for token in definition["added_tokens"])
         and not any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     )
 
 
+def _plain_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What normalising and splitting make of a word's leading space and of each Latin, Greek or Cyrillic letter.
+
+    These letters never merge with one another or part a word, so a word of them can be prepared letter by letter.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    inside_word = {letter: prepared(f"a{letter}a") for letter in map(chr, range(0x530)) if letter.isalpha()}
+    letters = {letter: words[0][1:-1] for letter, words in inside_word.items() if len(words) == 1}
+    return letters | {" ": prepared(" a")[0][:-1]}
+
+
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode` without added special tokens, truncation or padding.
 
@@ -80,16 +101,27 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(json.dumps(definition | {"post_processor": None}))
         # How far a cut can disturb the splitting around it: one special string, or a contraction such as 'll.
         self.reach = 3 + max((len(token["content"]) for token in definition["added_tokens"]), default=0)
-        self._cuts = _cut_table()
+        self._cuts = _cut_table([token["content"] for token in definition["added_tokens"]])
+        spellings = _plain_spellings(self.tokenizer)
+        self._spellings = str.maketrans(spellings)
+        letters = "".join(filter(str.isalpha, spellings))
+        self._plain_word = re.compile(f" ?[{letters}]+")
+        self._wide_letters = np.frombuffer(letters.lstrip(ascii_letters).encode(), "<u2")
         self._known: dict[bytes, bytes] = {}
 
+    def _encode_word(self, word: str) -> bytes:
+        """A plain word goes straight to the merges, which are a third of the library's work for it."""
+        if self._plain_word.fullmatch(word):
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.translate(self._spellings))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
         ids = list(map(self._known.get, words))
         new = [place for place, known in enumerate(ids) if known is None]
-        for places in batched(new, 512):
-            some = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids[place] = array("I", encoding.ids).tobytes()
+        for place in new:
+            ids[place] = self._encode_word(words[place].decode())
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
             # Frequent words turn up early, so the latest arrivals make room.
             for _ in range(min(len(new), len(self._known))):
@@ -97,13 +129,25 @@ class Encoder:
         self._known.update((words[at], ids[at]) for at in new if len(words[at]) <= _LONGEST_REMEMBERED_WORD)
         return ids
 
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position up to the end, whether the bytes before and after it can be encoded apart."""
+        data = data.copy()
+        pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))
+        wide = np.flatnonzero(data[:-1] >= 0xC0)
+        # The other plain letters take two bytes, and are cut just like two ASCII letters.
+        wide = wide[np.isin(pairs[wide], self._wide_letters, kind="table")]
+        data[wide] = data[wide + 1] = ord("a")
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1 : len(data)] = self._cuts.take(pairs)
+        # A single line break before a letter stands alone too.
+        breaks = np.flatnonzero(is_cut[:-2] & (data[:-1] == ord("\n")))
+        is_cut[breaks + 1] = _IS_LETTER[data[breaks + 1]]
+        return is_cut
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers in one binary value."""
-        # Spark runs a task per core; the library's own threads would only compete with them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, offsets = bytes_and_offsets(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1 : len(data)] = self._cuts[np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))]
+        is_cut = self._safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
