@@ -35,11 +35,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> It
             yield batch[rows]
 
 
-def slice_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that applies `function` to slices of non-null texts."""
+def slice_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
+    """A column function that applies `function` to slices of about `limit` bytes of non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, limit)])
 
     return F.arrow_udf(apply, returns)
 

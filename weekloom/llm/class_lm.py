@@ -25,6 +25,8 @@ END = ""
 # A word's ending is its last three bytes modulo this prime.
 _ENDINGS = 4093
 _PENDING_WORDS = 1_000_000
+# Longer words are always looked up by the join, which bounds the lexicon in bytes.
+_LONGEST_LISTED_WORD = 64
 
 _PARTIAL_SCORE = """struct<n_tokens: long, n_known: long, log_counts: double, log_classes: double,
                            rare: array<struct<word: string, times: long>>>"""
@@ -102,7 +104,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _split_by_frequency(words: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
     """At most `limit` of the commonest words, by falling count, and the table of all the others."""
-    level = F.floor(8 * F.log2("count"))
+    level = F.when(F.octet_length("word") <= _LONGEST_LISTED_WORD, F.floor(8 * F.log2("count"))).otherwise(-1)
     levels = words.groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
     too_many = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
     is_frequent = level > int(too_many.max(initial=-1))

@@ -7,6 +7,7 @@ and a Viterbi pass with a switching penalty turns the word scores into spans of
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekloom.llm.batches import (
+    SLICE_BYTES,
     lists_of,
     offsets_of,
     ranges,
@@ -62,6 +64,8 @@ _ORDERS = 3
 _BUCKET_BITS = 17
 _FEATURES = _ORDERS << _BUCKET_BITS
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+# A task adds up the counts of this many languages, and passes on those of any further ones slice by slice.
+_LANGUAGES_PER_TASK = 32
 
 _RESULT = "struct<lang_pred: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
 
@@ -205,6 +209,10 @@ def _feature_counts(labelled: DataFrame, alphabet: _Alphabet) -> DataFrame:
     """Per language, the counts of its n-gram buckets, followed by those of its letters by script."""
     shared = share(labelled.sparkSession, alphabet)
 
+    def cells(lang: str, total: np.ndarray) -> pa.RecordBatch:
+        seen = np.flatnonzero(total)
+        return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": total[seen]})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for batch in small_batches(batches):
@@ -213,9 +221,9 @@ def _feature_counts(labelled: DataFrame, alphabet: _Alphabet) -> DataFrame:
                 grams = [np.bincount(buckets, minlength=1 << _BUCKET_BITS) for buckets in words.buckets]
                 letters = np.bincount(words.scripts, words.lengths, _SCRIPTS).astype(np.int64)
                 totals[lang.as_py()] += np.concatenate([*grams, letters])
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": total[seen]})
+                if len(totals) > _LANGUAGES_PER_TASK:
+                    yield cells(*totals.popitem())
+        yield from starmap(cells, totals.items())
 
     return (
         labelled.mapInArrow(count, "lang string, feature long, count long")
@@ -257,7 +265,9 @@ def train_language_model(
 
 def _identification(spark: SparkSession, model: LanguageModel, switch_penalty: float) -> Column:
     shared = share(spark, model)
-    return slice_udf(lambda texts: shared.value.identify(texts, switch_penalty), _RESULT)(text_of())
+    # Every word of a slice is scored in every language.
+    limit = min(SLICE_BYTES, 8 * SLICE_BYTES // len(model.languages))
+    return slice_udf(lambda texts: shared.value.identify(texts, switch_penalty), _RESULT, limit)(text_of())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 16.0) -> DataFrame:
