@@ -58,6 +58,10 @@ def test_markup_is_read_forgivingly(html, text):
     assert main_text(html) == text
 
 
+def test_absurdly_long_character_references():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;") == "A\ufffd\ufffd"
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert main_text("<p>Some words." * 30_000) == " ".join(["Some words."] * 30_000)

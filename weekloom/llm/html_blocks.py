@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits lie beyond Unicode already, and thousands of them could not be converted at all.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +74,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if not self.stack[-1].muted:
-            self.pieces.append(unescape(raw))
+            self.pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             if self.stack[-1].in_link:
                 self.link_chars += len(self.pieces[-1].strip())
 
