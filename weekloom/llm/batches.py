@@ -40,8 +40,8 @@ def slice_udf(
 ) -> Callable[[Column], Column]:
     """A column function that applies `function` to slices of about `limit` bytes of non-null texts."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, limit)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[rows]) for texts in batches for rows in text_slices(texts, limit))
 
     return F.arrow_udf(apply, returns)
 
