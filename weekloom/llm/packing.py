@@ -54,7 +54,7 @@ def _slots(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
     return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
 
 
-def pack_pieces(pieces: DataFrame, window: int = WINDOW, grain: int = 8, depth: int = 3) -> DataFrame:
+def pack_pieces(pieces: DataFrame, window: int = WINDOW, grain: int = 4, depth: int = 3) -> DataFrame:
     """Give pieces (doc_id, start, length, ...) a sequence_id, and an offset that is gapless from 0.
 
     Lengths are planned in whole multiples of `grain`, in patterns of up to `depth` pieces. Pieces of one size
