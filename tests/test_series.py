@@ -76,3 +76,5 @@ def test_a_constant_series_is_not_capped_by_floating_point_error(spark):
 def test_deviation_is_accurate_for_large_quantities(spark):
     sales = sales_frame(spark, [sale(202001 + week, 1e12 + week % 2) for week in range(40)])
     assert rows_of(statistics.group_stats(sales), "stdev")[0][0] == pytest.approx(0.5, rel=1e-3)
+    two_items = sales.withColumn("product_seg3", F.expr("string(yearweek > 202015)"))
+    assert rows_of(statistics.fill_and_index(two_items), "stdev")[0][0] == pytest.approx(0.5, rel=1e-3)

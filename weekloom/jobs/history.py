@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
-from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.joins import join_on
 from weekloom.operators.partitioning import spread
-from weekloom.operators.statistics import seasonality_index
+from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
 from weekloom.session import side_by_side
@@ -119,4 +118,4 @@ class SeasonalityTable:
 
     @staticmethod
     def _result(sales: DataFrame, refreshed: bool) -> DataFrame:
-        return seasonality_index(fill_gaps(sales, reused=True)).withColumn("refreshed", F.lit(refreshed))
+        return fill_and_index(sales).withColumn("refreshed", F.lit(refreshed))

@@ -11,7 +11,7 @@ from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.profiles import slice_profiles
 from weekloom.operators.publishing import result_rows
 from weekloom.operators.repair import repair_sales
-from weekloom.operators.statistics import seasonality_index
+from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales, with_calendar
 from weekloom.schema import REPORT_LAYOUT, SERIES_WEEK, conform
 from weekloom.session import side_by_side
@@ -61,7 +61,7 @@ def export_seasonality(raw: DataFrame, output: str, single_file: bool = False) -
     """Export every row of the filled history with its seasonality index to ``<output>/seasonality``."""
 
     def job(sales: DataFrame) -> DataFrame:
-        return export(seasonality_index(fill_gaps(sales, reused=True)), f"{output}/seasonality", single_file)
+        return export(fill_and_index(sales), f"{output}/seasonality", single_file)
 
     return _on_valid_rows(raw, output, job)
 

@@ -22,9 +22,18 @@ def _lowest_set_bit(mask: Column) -> Column:
     return F.bit_count(mask.bitwiseAND(-mask) - 1)
 
 
+def yearly_masks(sales: DataFrame, *measures: Column) -> DataFrame:
+    """One row per series and year_code (yyyy00) with its `week_mask`, and any other aggregates of the same pass."""
+    years = sales.groupBy(*SERIES, (iso_year("yearweek") * 100).alias("year_code"))
+    return years.agg(week_mask().alias("mask"), *measures)
+
+
 def reported_weeks(sales: DataFrame) -> DataFrame:
     """One row per series and reported yearweek, with the series' next_yearweek (null after its last)."""
-    years = sales.groupBy(*SERIES, (iso_year("yearweek") * 100).alias("year_code")).agg(week_mask().alias("mask"))
+    return _weeks_in(yearly_masks(sales))
+
+
+def _weeks_in(years: DataFrame) -> DataFrame:
     first_report = F.col("year_code") + _lowest_set_bit(F.col("mask"))
     weeks = (
         years.withColumn("next_year", F.lead(first_report).over(Window.partitionBy(*SERIES).orderBy("year_code")))
@@ -39,7 +48,12 @@ def reported_weeks(sales: DataFrame) -> DataFrame:
 
 def missing_weeks(sales: DataFrame) -> DataFrame:
     """The weeks 1 to 52 without a report between a series' first and last week."""
-    holes = reported_weeks(sales).select(
+    return weeks_missing_from(yearly_masks(sales))
+
+
+def weeks_missing_from(years: DataFrame) -> DataFrame:
+    """The `missing_weeks` of sales that are given as `yearly_masks`."""
+    holes = _weeks_in(years).select(
         *SERIES, (slot_until("yearweek") + 1).alias("first_slot"), (slot_from("next_yearweek") - 1).alias("last_slot")
     )
     slots = holes.where("first_slot <= last_slot").withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
