@@ -8,7 +8,7 @@ assortment has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.columns import array_of, sum_of
+from weekloom.functions.columns import array_of
 from weekloom.functions.numbers import array_sum, ratio_or_zero
 from weekloom.functions.weeks import WEEKS_PER_YEAR
 from weekloom.operators.histories import weekly_histories
@@ -36,13 +36,13 @@ def _by_week_of_year(sales: DataFrame) -> DataFrame:
     )
 
 
-def _next_indices(indexed: DataFrame) -> DataFrame:
+def _next_indices(indexed: DataFrame, week_totals: DataFrame) -> DataFrame:
     """Per assortment, the `indices` that fit the levels which its series get from the present ones."""
-    level = ratio_or_zero("total", sum_of("rows[{0}] * coalesce(indices[{0}], 0D)", _WEEKS))
-    # As a generator's output the level is computed once per series, not again in each week's sum.
-    levels = indexed.withColumn("level", F.explode(F.array(level)))
-    index = "IF(sum(rows[{0}]) > 0, coalesce(try_divide(sum(sums[{0}]), sum(rows[{0}] * level)), 0D), NULL)"
-    return levels.groupBy(*ASSORTMENT).agg(array_of(index, _WEEKS).alias("indices"))
+    exposure = array_sum(F.expr("zip_with(rows, indices, (count, index) -> count * coalesce(index, 0D))"))
+    levels = indexed.select(*ASSORTMENT, "rows", ratio_or_zero("total", exposure).alias("level"))
+    divisors = levels.groupBy(*ASSORTMENT).agg(array_of("sum(rows[{0}] * level)", _WEEKS).alias("divisors"))
+    indices = "zip_with(totals, divisors, (total, divisor) -> nvl2(total, nvl(try_divide(total, divisor), 0D), NULL))"
+    return join_on(divisors, week_totals, ASSORTMENT).selectExpr(*ASSORTMENT, f"{indices} AS indices")
 
 
 def level_season_fit(sales: DataFrame, passes: int = 10) -> DataFrame:
@@ -50,9 +50,11 @@ def level_season_fit(sales: DataFrame, passes: int = 10) -> DataFrame:
     if passes < 1:
         raise ValueError("the fit needs at least one pass")
     series = materialize(_by_week_of_year(sales.withColumn("qty", F.greatest("qty", F.lit(0.0)))))
+    totals = array_of("sum(IF(rows[{0}] > 0, sums[{0}], NULL))", _WEEKS)
+    week_totals = materialize(series.groupBy(*ASSORTMENT).agg(totals.alias("totals")))
     indexed = series.withColumn("indices", array_of("1D", _WEEKS))
     for _ in range(passes):
-        fitted = materialize(_next_indices(indexed))
+        fitted = materialize(_next_indices(indexed, week_totals))
         indexed = join_on(series, fitted, ASSORTMENT)
     present = F.array_compact("indices")
     season_index = ratio_or_zero("index", "mean_index").alias("season_index")
