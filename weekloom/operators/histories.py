@@ -119,8 +119,6 @@ def neighbouring_reports(sales: DataFrame) -> DataFrame:
     reports = reported_histories(sales).withColumn("reports", F.filter(positioned, lambda week: week.qty.isNotNull()))
     return reports.select("*", F.posexplode_outer("reports").alias("number", "report")).selectExpr(
         *SERIES,
-        "totals",
-        "size(reports) AS report_count",
         "report.*",
         "first_index + report.position AS week_index",
         "get(reports, number + 1).qty AS next_qty",

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.text import is_week_code
 from weekloom.operators.joins import join_on
 from weekloom.operators.quality import spelling_variants, usable_yearweek
 from weekloom.operators.validation import rejected_sales, valid_sales
