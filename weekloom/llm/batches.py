@@ -17,6 +17,14 @@ from pyspark.sql.types import DataType
 # The working arrays of a slice take some dozens of times its bytes.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, have Spark send 4 MB at a time: both sides hold several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
 
 def size_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive ranges of items, each adding up to at most `limit` plus its first item."""

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from weekloom.llm.batches import binary_array, bytes_and_offsets
 
 ID_BYTES = 4
+# The bytes of text to encode at once.
+ENCODING_SLICE = 1 << 20
 
 # The split pattern of the vocabularies that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -26,7 +28,8 @@ _LOCAL_NORMALIZERS = (
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_REMEMBERED_WORDS = 690_000
+# The remembered words take about 80 MB in each worker.
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 40
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekloom.llm.batches import share, slice_udf
 from weekloom.llm.documents import text_of
-from weekloom.llm.encoding import ID_BYTES, Encoder
+from weekloom.llm.encoding import ENCODING_SLICE, ID_BYTES, Encoder
 from weekloom.llm.packing_plan import Pattern, plan_sequences
 from weekloom.operators.partitioning import numbered
 from weekloom.sources.scratch import materialize
@@ -28,7 +28,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int
     longer than `window` are cut, into whole windows and a rest. Repeated rows each give their pieces.
     """
     encoder = share(docs.sparkSession, Encoder(vocabulary))
-    encode = slice_udf(lambda texts: encoder.value.encode(texts).cast(pa.binary()), "binary")
+    encode = slice_udf(lambda texts: encoder.value.encode(texts).cast(pa.binary()), "binary", ENCODING_SLICE)
     ids = F.concat(encode(text_of()), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     encoded = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", F.expr(f"length(ids) div {ID_BYTES}"))
     pieces = F.transform(

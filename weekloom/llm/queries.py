@@ -7,6 +7,7 @@ outputs by their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekloom.llm.batches import prefer_small_batches
 from weekloom.llm.class_lm import score_documents, train_class_model
 from weekloom.llm.decontamination import flag_contaminated
 from weekloom.llm.documents import is_held_out
@@ -27,6 +28,7 @@ TOKEN_LIMIT = 512
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that comes as one file may be one row group, which only one task can read; it is dealt out first."""
+    prefer_small_batches(spark)
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return rows.repartition(spark.sparkContext.defaultParallelism) if len(rows.inputFiles()) == 1 else rows
 

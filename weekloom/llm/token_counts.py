@@ -17,7 +17,7 @@ from tokenizers import Encoding
 
 from weekloom.llm.batches import share, slice_udf, text_udf
 from weekloom.llm.documents import text_of
-from weekloom.llm.encoding import ID_BYTES, Encoder
+from weekloom.llm.encoding import ENCODING_SLICE, ID_BYTES, Encoder
 from weekloom.operators.joins import join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
@@ -99,7 +99,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, chunk_chars: int = 16_384, ov
     texts = docs.select("doc_id", text_of().alias("text")).withColumn("n_bytes", F.octet_length("text").cast("long"))
     has_seams = F.length("text") > chunk_chars + overlap_chars
     seamless = texts.where(~has_seams).withColumns(
-        {"n_tokens": slice_udf(count, "long")("text"), "n_chunks": F.lit(1).cast("long")}
+        {"n_tokens": slice_udf(count, "long", ENCODING_SLICE)("text"), "n_chunks": F.lit(1).cast("long")}
     )
     spliced = materialize_only(
         spark, lambda: _count_in_chunks(texts.where(has_seams), encoder, chunk_chars, overlap_chars)
