@@ -4,8 +4,6 @@ A stage is a function of (spark, docs, sf_dir). All but the last return the colu
 ones included, and every stage accepts null values, repeated rows and an empty table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table. Each result is written to shared storage and read back."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents table.
+
+    Each result is written to shared storage and read back, and released once the next one is complete.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_only(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
