@@ -147,6 +147,11 @@ class Encoder:
         is_cut[breaks + 1] = _IS_LETTER[data[breaks + 1]]
         return is_cut
 
+    def last_safe_cut(self, text: str) -> int:
+        """The last place in `text` from which on it, and whatever follows it, is encoded the same on its own."""
+        data = text.encode()
+        return len(data[: np.flatnonzero(self._safe_cuts(np.frombuffer(data, np.uint8))).max(initial=0)].decode())
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers in one binary value."""
         data, offsets = bytes_and_offsets(texts)

@@ -7,6 +7,7 @@ seam that has no such place is encoded again with wider overlaps, in the end as
 """
 
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,27 +29,28 @@ def _chunks(text: str, stride: int, overlap: int) -> list[str]:
     return [text[start : start + stride + overlap] for start in range(0, max(len(text) - overlap, 1), stride)]
 
 
-def _word_starts(encoding: Encoding, tokens: range, zone: range) -> dict[int, int]:
-    """Walk along `tokens` through a zone of characters: each place where a word starts, with its first token."""
-    starts = {}
-    for token in tokens:
-        place = encoding.token_to_chars(token)[0]
-        if place >= zone.stop if tokens.step > 0 else place < zone.start:
-            break
-        if place in zone and token and encoding.token_to_word(token) != encoding.token_to_word(token - 1):
-            # Normalising can make several words of one character; such a place is no clean cut.
-            if encoding.token_to_chars(token - 1)[1] <= place:
-                starts[place] = token
-    return starts
+def _word_starts(encoding: Encoding, zone: range) -> dict[int, int]:
+    """Each place in a zone of characters where a word starts, counted from the zone's start, with its first token."""
+    tokens = pairwise(zip(encoding.word_ids, encoding.offsets))
+    return {
+        start - zone.start: token
+        for token, ((previous_word, (_, previous_end)), (word, (start, _))) in enumerate(tokens, 1)
+        # Normalising can make several words of one character; such a place is no clean cut.
+        if start in zone and word != previous_word and previous_end <= start
+    }
 
 
 def encode_chunk(encoder: Encoder, chunk: str, stride: int, overlap: int) -> tuple[int, dict, dict]:
-    """A chunk's token count, and the tokens to discard for a splice at each place in its two overlaps."""
-    encoding = encoder.tokenizer.encode(chunk, add_special_tokens=False)
-    size, first, end = len(encoding), encoder.reach, overlap - encoder.reach
-    head = _word_starts(encoding, range(size), range(first, end))
-    tail = _word_starts(encoding, range(size - 1, -1, -1), range(stride + first, stride + end))
-    return size, head, {place - stride: size - token for place, token in tail.items()}
+    """A chunk's token count, and the tokens to discard for a splice at each place in its two overlaps.
+
+    Offsets are costly and needed in the overlaps only, so they are taken from the chunk's two ends.
+    """
+    size = len(encoder.encode(pa.array([chunk]))[0].as_buffer()) // ID_BYTES
+    origin = encoder.last_safe_cut(chunk[:stride])
+    head, tail = (encoder.tokenizer.encode(end, add_special_tokens=False) for end in (chunk[:overlap], chunk[origin:]))
+    before = _word_starts(head, range(encoder.reach, overlap - encoder.reach))
+    starts = _word_starts(tail, range(stride - origin + encoder.reach, stride - origin + overlap - encoder.reach))
+    return size, before, {place: len(tail) - token for place, token in starts.items()}
 
 
 def _spliced_counts(texts: DataFrame, encoder: Broadcast, stride: int, overlap: int) -> DataFrame:
