@@ -93,6 +93,10 @@ def test_one_series_of_absurd_quantities_does_not_stop_any_model(spark, tmp_path
     for site, quantities in {"huge": ["1.7e308", "1.7e308", "-1.7e308"], "tiny": ["1e-320", "0", "4e-320"]}.items():
         weeks = [(str(add_weeks(202051, -back)), quantities[back % 3]) for back in range(140)]
         sales += [("N1", None, "G1", "C1", site, "item", week, None, None, qty) for week, qty in weeks * 2]
+    # Season offsets need countries to compare, and the launch model needs a recent launch.
+    for country, length in (("N7", 60), ("N8", 60), ("N9", 10)):
+        weeks = [(str(add_weeks(202051, -back)), str(back % 9)) for back in range(length)]
+        sales += [(country, None, "G1", "C1", "S1", "item", week, None, None, qty) for week, qty in weeks]
     data_dir = write_tables(tmp_path, {"weekly_sellout": sales})
     models = [query for query in named_queries().values() if query.__module__ == modelling.__name__]
     assert all(side_by_side(spark, *[lambda model=model: rows_of(model(spark, data_dir)) for model in models]))
