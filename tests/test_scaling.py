@@ -13,7 +13,7 @@ from weekloom.operators import planning
 from weekloom.operators.forecast import ForecastWeeks, series_at_origins
 from weekloom.operators.gaps import fill_gaps
 from weekloom.operators.histories import weekly_histories
-from weekloom.operators.joins import narrowed_to
+from weekloom.operators.joins import join_salted, narrowed_to
 from weekloom.operators.partitioning import numbered
 from weekloom.operators.profiles import deseasonalize
 from weekloom.operators.statistics import cap_outliers, seasonality_index
@@ -70,6 +70,24 @@ def test_a_hot_group_is_split_when_its_statistics_are_too_large_to_broadcast(hot
     assert "skew=true" in final_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, configure, how):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    side = spark.range(20_000).selectExpr("int(nullif(id % 15000, 1)) AS key", "id AS value")
+    joined = join_salted(rows, side, "key", ["id"], how)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(side, "key", how)))
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert join_salted(rows.limit(0), side, "key", ["id"], how).collect() == []
+
+
 def test_small_statistics_of_a_large_input_are_broadcast_from_the_start(hot_sales, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     plan = final_plan(seasonality_index(fill_gaps(hot_sales, reused=True)))

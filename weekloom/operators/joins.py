@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekloom.sources.scratch import materialize
 
+_SLOTS_PER_PARTITION = 16
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null equals null; the keys appear once in the result.
@@ -42,6 +44,32 @@ def join_side(rows: DataFrame, weight: Column | None = None, broadcast_limit: in
     return F.broadcast(stored) if size <= broadcast_limit else stored
 
 
+def join_salted(rows: DataFrame, side: DataFrame, key: str, salt: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left equi-join that deals the rows of a hot key out to many tasks, by their `salt` columns.
+
+    Keys are hashed into a few slots per shuffle partition, so counting the rows takes one scan and the counts
+    have a fixed size. A slot with more than a partition's share is cut into lots of that size, and its part of
+    `side` is copied to each. This needs no adaptive execution, and a retried task deals its rows the same way.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is inner or left, not {how}")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(key), _SLOTS_PER_PARTITION * partitions)
+    # One row per slot, so both the window and the broadcast are bounded.
+    lots = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy())).cast("int")
+    sizes = rows.groupBy(slot.alias("_slot")).count()
+    hot = F.broadcast(materialize(sizes.select("_slot", lots.alias("_lots")).where("_lots > 1")))
+
+    def with_lots(table: DataFrame) -> DataFrame:
+        return table.join(hot, slot == F.col("_slot"), "left").fillna(1, ["_lots"]).drop("_slot")
+
+    # Both sides must hash their key as the same type to agree on its slot.
+    side = side.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    dealt = with_lots(rows).withColumn("_lot", F.pmod(F.hash(*salt), "_lots"))
+    copied = with_lots(side).withColumn("_lot", F.explode(F.sequence(F.lit(0), F.col("_lots") - 1)))
+    return dealt.drop("_lots").join(copied.drop("_lots"), [key, "_lot"], how).drop("_lot")
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
     """The rows whose keys occur in `wanted`.
 
