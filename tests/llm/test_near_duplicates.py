@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_ROWS, bag
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from weekloom.llm import queries
 from weekloom.llm.components import connected_components
 from weekloom.llm.hamming import allocate_thresholds, correlated_partitions, hamming_links, plan_probes
@@ -104,5 +104,13 @@ def test_one_row_of_each_group_stays(odd_documents):
     assert bag(kept, "doc_id", "text") == Counter(rows[first] for first in firsts)
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_third_of_exact_and_a_third_of_near_copies(spark):
+    copied, edited = prose(1000, 80), prose(1001, 400)
+    rows = [(number, (copied, f"{edited} {number}", prose(number, 30))[number % 3]) for number in range(450)]
+    expected = Counter((doc_id, group) for doc_id, _, group in expected_groups(rows).elements())
+    assert bag(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id") == expected
+
+
 def test_empty_table(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []

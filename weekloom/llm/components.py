@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.operators.joins import join_side
+from weekloom.operators.joins import join_salted
 from weekloom.sources.scratch import materialize
 
 
@@ -27,18 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass a node takes its smallest neighbour as parent and skips to its grandparent, and its other
     edges are handed to the parents at both ends (Liu and Tarjan, 2019). That needs O(log^2 n) passes at worst.
-    No node's edges are gathered in one task, and every pass is written to shared storage.
+    The edges to a large component's root are dealt out to many tasks, and every pass is written to shared storage.
     """
     edges = materialize(edges)
     while True:
-        parents = join_side(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.selectExpr("node AS root", "parent AS above_root")
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above_root", "root")
         moved = (near != F.col("node")) | (far != F.col("root"))
         edges = materialize(
-            edges.join(parents, "node")
-            .join(above, "root", "left")
+            join_salted(edges, above, "root", ["node"], "left")
+            .join(parents, "node")
             .where(near != far)
             .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
             .agg(F.bool_or(moved).alias("moved"))

@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by SimHash.
 
 Texts are read once, for their fingerprints. Equal fingerprints are merged before the search, so
-any number of exact copies costs it one row.
+any number of exact copies costs it one row, and the joins back to a large group are salted.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from weekloom.llm.batches import text_udf
 from weekloom.llm.components import connected_components
 from weekloom.llm.documents import bytes_of
 from weekloom.llm.hamming import BITS, bit_matrix, hamming_links
-from weekloom.operators.joins import join_side
+from weekloom.operators.joins import join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
 _SEED = 42
@@ -38,8 +38,11 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def _fingerprint(shingle_words: int) -> Column:
-    return text_udf(partial(simhash, shingle_words=shingle_words), "long")(bytes_of()).alias("fingerprint")
+def _fingerprinted(docs: DataFrame, shingle_words: int, *carried: Column) -> DataFrame:
+    """Stores each row's doc_id and fingerprint under a number that tells repeated rows apart."""
+    fingerprint = text_udf(partial(simhash, shingle_words=shingle_words), "long")(bytes_of())
+    rows = docs.select(*carried, "doc_id", fingerprint.alias("fingerprint"))
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _group_minima(rows: DataFrame, value: Column, radius: int) -> DataFrame:
@@ -48,10 +51,12 @@ def _group_minima(rows: DataFrame, value: Column, radius: int) -> DataFrame:
     def build() -> DataFrame:
         distinct = materialize(rows.groupBy("fingerprint").agg(F.min(value).alias("least"), F.count("*").alias("size")))
         roots = connected_components(hamming_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        rooted = materialize(
+            distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        )
         groups = rooted.groupBy("root").agg(F.min("least").alias("least"), F.sum("size").alias("size"))
-        several = join_side(groups.where("size > 1").drop("size"))
-        return rooted.select("fingerprint", "root").join(several, "root").drop("root")
+        several = groups.where("size > 1").drop("size")
+        return join_salted(rooted.select("fingerprint", "root"), several, "root", ["fingerprint"]).drop("root")
 
     return materialize_only(rows.sparkSession, build)
 
@@ -62,18 +67,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Fingerprints are linked if they differ in at most `radius` bits. Null and empty texts have fingerprint 0,
     which links like any other. component_id is null only if no document of the group has an id.
     """
-    rows = materialize(docs.select("doc_id", _fingerprint(shingle_words)))
-    grouped = rows.join(_group_minima(rows, F.col("doc_id"), radius), "fingerprint", "left")
+    rows = _fingerprinted(docs, shingle_words)
+    grouped = join_salted(rows, _group_minima(rows, F.col("doc_id"), radius), "fingerprint", ["row"], "left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest doc_id, null ids coming last."""
-    rows = materialize(
-        docs.select(F.struct("*").alias("document"), "doc_id", _fingerprint(shingle_words)).withColumn(
-            "row", F.monotonically_increasing_id()
-        )
-    )
+    rows = _fingerprinted(docs, shingle_words, F.struct("*").alias("document"))
     keepers = _group_minima(rows, F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row"), radius)
-    surplus = rows.join(keepers, "fingerprint").where("row != least.row").select("row")
+    surplus = join_salted(rows, keepers, "fingerprint", ["row"]).where("row != least.row").select("row")
     return rows.join(join_side(surplus), "row", "anti").select("document.*")
