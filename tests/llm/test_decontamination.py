@@ -7,7 +7,7 @@ import regex
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from weekloom.llm import queries
+from weekloom.llm import decontamination, queries
 from weekloom.llm.decontamination import Matching, benchmark_matches, drop_contaminated, flag_contaminated
 
 
@@ -82,6 +82,16 @@ def test_odd_rows_and_items(spark, odd_documents):
     assert kept.columns == odd_documents.columns and kept.count() == len(ODD_ROWS) - 5
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_an_item_in_a_third_of_the_documents_with_an_overfull_filter(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_FILTER_BLOCKS", 2)
+    items = [(item, prose(1000 + item, 25)) for item in range(4)]
+    docs = [(number, f"{prose(number, number % 40)} {items[0][1] * (number % 3 == 0)}") for number in range(300)]
+    expected = Counter(every_window_against_every_item(docs, items, Matching()))
+    found = benchmark_matches(documents(spark, docs), benchmark(spark, items))
+    assert bag(found, "doc_id", "item_id", "start", "similarity") == expected and len(expected) == 100
+
+
 def test_empty_tables(spark, odd_documents, no_documents):
     assert flag_contaminated(no_documents, benchmark(spark, [(1, prose(1, 30))])).collect() == []
     assert bag(flag_contaminated(odd_documents, benchmark(spark, [])), "contaminated") == {(False,): len(ODD_ROWS)}

@@ -5,7 +5,8 @@ the item if their SimHash fingerprints lie within a Hamming radius and it holds
 shingles by weight. Windows meet items only through a multi-index over blocks of the fingerprint.
 
 Not every window has to be fingerprinted for that: one with too few shingles known to the benchmark
-cannot pass the final check against any item, so leaving it out changes no result.
+cannot pass the final check against any item, so leaving it out changes no result. Equal windows are
+fingerprinted and checked once, however many documents quote them.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekloom.llm.documents import DOCUMENT_KEY, text_hash
-from weekloom.operators.joins import join_on, join_side
+from weekloom.operators.joins import join_on, join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
 _BITS = 64
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_WEIGHT = 1_000_000
+# The Bloom filter has at most this many blocks of 64 bits. With ten million shingles, one stranger in 16 passes it.
+_FILTER_BLOCKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -123,13 +126,26 @@ def _block_index(items: DataFrame, matching: Matching) -> DataFrame:
     return variants.selectExpr("length", "block", "value ^ flip AS value", "item", "fingerprint AS item_fingerprint")
 
 
+def _perhaps_known(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose shingle passes a Bloom filter of the known ones, as all of those do.
+
+    The filter has a fixed greatest size, so a benchmark too large to broadcast does not make the whole corpus move.
+    """
+    block = F.shiftrightunsigned("shingle", 32) % _FILTER_BLOCKS
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {first}) & 63))" for first in (0, 6, 12)))
+    blocks = materialize(known.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
+    passes = (block == F.col("block")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return shingles.join(F.broadcast(blocks), passes, "semi")
+
+
 def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Per document that has any: the ranges of starts at which a window holds enough known shingles."""
     needs = items.groupBy("length").agg(F.min("needed").cast("int").alias("needed"))
     known = items.select("length", F.explode("shingles.shingle").alias("shingle")).distinct().join(needs, "length")
     shingles = _shingles(texts.select("doc_id", _hash_and_words()), matching.shingle_words)
     hits = (
-        shingles.join(join_side(known), "shingle")
+        _perhaps_known(shingles, known)
+        .join(join_side(known), "shingle")
         .groupBy(*DOCUMENT_KEY, "length", "needed")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )
@@ -146,19 +162,25 @@ def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
     return possible.groupBy(*DOCUMENT_KEY).agg(F.collect_list("starts").alias("starts"))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = _weighted_items(benchmark, matching)
+def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The place and the words of each possible window, with a digest that equal windows share."""
     texts = docs.select("doc_id", text_hash(), F.col("text").cast("string"))
     possible = join_side(_possible_windows(texts, items, matching), F.size("starts"))
-    windows = materialize(
+    return materialize(
         join_on(texts, possible, DOCUMENT_KEY, "inner")
         .select("doc_id", _hash_and_words(), "starts")
         .select(*DOCUMENT_KEY, "words", F.inline("starts"))
         .withColumn("start", F.explode(F.sequence("first", "last")))
         .select(*DOCUMENT_KEY, "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
-        .withColumn("fingerprint", simhash(F.col("words")))
+        .withColumn("digest", F.unhex(F.sha2(F.concat_ws(" ", "length", "words"), 256)))
     )
 
+
+def _verified(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """For the digest of each distinct window, the items that it matches and how closely."""
+    distinct = materialize(
+        windows.select("digest", "length", "words").distinct().withColumn("fingerprint", simhash(F.col("words")))
+    )
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     near_blocks = [
         F.bit_count(F.shiftrightunsigned(difference, first).bitwiseAND((1 << width) - 1))
@@ -168,7 +190,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     # A pair may meet in several blocks; it is kept in the first of them.
     is_first_meeting = F.array_position(F.array(*near_blocks), True) - 1 == F.col("block")
     candidates = (
-        _with_blocks(windows, matching)
+        _with_blocks(distinct, matching)
         .join(join_side(_block_index(items, matching)), ["length", "block", "value"])
         .where((F.bit_count(difference) <= matching.radius) & is_first_meeting)
         .join(join_side(items.select("item", "item_id", "shingles"), F.size("shingles")), "item")
@@ -184,9 +206,18 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     )[0]
     return (
         candidates.withColumn("similarity", weight_of(common) / weight_of(F.col("shingles")))
+        .where(F.col("similarity") >= matching.min_similarity)
+        .select("digest", "item", "item_id", "similarity")
+    )
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    items = _weighted_items(benchmark, matching)
+    windows = _windows(docs, items, matching)
+    return (
+        join_salted(windows, materialize(_verified(windows, items, matching)), "digest", DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY, "item", "item_id", "length")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best"))
-        .where(F.col("best.similarity") >= matching.min_similarity)
         .select(*DOCUMENT_KEY, "item_id", (-F.col("best.earliness")).alias("start"), "length", "best.similarity")
     )
 
