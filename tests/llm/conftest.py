@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents
+from weekloom.operators.joins import join_side
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,10 @@ def odd_documents(spark):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(configure, monkeypatch):
+    """Joins run as they do when their sides have outgrown every limit on broadcasts."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(join_side, "__defaults__", (None, -1))

@@ -65,6 +65,14 @@ def test_399_shared_bytes_stay_and_400_go(spark):
     assert kept == dict(rows) | {3: "<>", 4: ""}
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_third_of_repeated_rows_and_a_third_with_one_passage(spark):
+    copied, passage = prose(1000, 90), prose(1001, 80)
+    quoting = [(number, f"{prose(number, 20)} {passage} {prose(number + 300, 9)}") for number in range(1, 101)]
+    rows = [(0, copied)] * 100 + quoting + [(number, prose(number, 70)) for number in range(101, 201)]
+    assert found(documents(spark, rows), RepeatSearch()) == Counter(by_counting_all_windows(rows, 400))
+
+
 def test_sample_documents(spark, sample_dir, sample_documents):
     expected = by_counting_all_windows([(doc["doc_id"], doc["text"]) for doc in sample_documents], 400)
     digests = ((key, size, size - len(kept), spans, sha256(kept).hexdigest()) for key, size, spans, kept in expected)

@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 from weekloom.llm.batches import bytes_and_offsets, ranges, run_starts, small_batches, text_udf, whole_groups
 from weekloom.llm.documents import DOCUMENT_KEY, bytes_of, text_hash
 from weekloom.llm.prefix_free import TRIGGER_BYTES, parse, repeated_starts, rolling_hashes
-from weekloom.operators.joins import join_on, join_side
+from weekloom.operators.joins import join_on, join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
 # Shorter strings recur by chance too often to serve as anchors or as evidence of uniqueness.
@@ -81,7 +81,7 @@ def _stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     text_ends = texts.select(*DOCUMENT_KEY, F.length("text").alias("start"), (F.length("text") + 1).alias("end"))
     previous = F.lag("start", default=-1).over(Window.partitionBy(*DOCUMENT_KEY).orderBy("start"))
     return (
-        unique.unionByName(text_ends)
+        unique.unionByName(text_ends.distinct())
         .select(*DOCUMENT_KEY, (previous + 1).alias("start"), (F.col("end") - 1).alias("end"))
         .where(F.col("end") - F.col("start") >= search.length)
         .groupBy(*DOCUMENT_KEY)
@@ -219,7 +219,8 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         whole = materialize(_pieces(texts, search))
         periodic = whole.where("run_end IS NOT NULL").select(*DOCUMENT_KEY, "start", F.col("run_end").alias("end"))
         pieces = _in_small_buckets(whole, search)
-        placed = pieces.join(materialize(_repeats_in_pieces(pieces, search)), "digest")
+        repeats = materialize(_repeats_in_pieces(pieces, search))
+        placed = join_salted(pieces, repeats, "digest", [*DOCUMENT_KEY, "start"])
         return _merged(placed.selectExpr(*DOCUMENT_KEY, "start + first AS start", "start + end AS end").union(periodic))
 
     return materialize_only(docs.sparkSession, build)
