@@ -33,6 +33,8 @@ def test_each_rule_removes_its_line_and_prose_stays(spark):
         ("This site uses cookies.", "boilerplate"),
         ("$$$ cheap ### pills ***.", "symbols"),
         ("BUY!! NOW!! TODAY!!", "exclamations"),
+        ("Buy Buy Buy Buy this this this now. now. now.", "stutter"),
+        ("It was very very very good.", None),
         ("words without an end", "unpunctuated"),
         ("Really?", None),
         ("Really?", "duplicate"),

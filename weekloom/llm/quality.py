@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,13 @@ class LineRules:
 
     max_symbols_per_word: float = 0.5
     max_exclamations_per_word: float = 0.5
+    max_echoes_per_word: float = 0.5
     max_menu_entry_words: int = 4
     max_notice_words: int = 30
     max_unfinished_words: int = 12
 
-    def broken_by(self, line: str, words: int, symbols: int) -> str | None:
-        """The first rule that a line with at least one word breaks."""
+    def broken_by(self, line: str, words: int, symbols: int, echoes: int) -> str | None:
+        """The first rule that a line with at least one word breaks. An echo is a word equal to the one before it."""
         separators = sum(map(line.count, _SEPARATORS))
         if separators and words - separators <= self.max_menu_entry_words * separators + 1:
             return "navigation"
@@ -85,6 +87,8 @@ class LineRules:
             return "symbols"
         if line.count("!") + line.count("?") > max(1, self.max_exclamations_per_word * words):
             return "exclamations"
+        if echoes > max(2, self.max_echoes_per_word * words):
+            return "stutter"
         # A line may break off, but it must hold a sentence, and a short one must mostly consist of sentences.
         finished = 1 + max(map(line.rfind, _SENTENCE_ENDS))
         if not finished or words <= self.max_unfinished_words and 2 * finished < len(line.rstrip()):
@@ -116,7 +120,8 @@ def _clean(text: str, rules: LineRules) -> tuple:
         symbols = len(encoded) - len(encoded.translate(None, _SYMBOLS))
         rule = None
         if line_words:
-            rule = "duplicate" if line in seen else rules.broken_by(line, len(line_words), symbols)
+            echoes = sum(map(eq, line_words, line_words[1:]))
+            rule = "duplicate" if line in seen else rules.broken_by(line, len(line_words), symbols, echoes)
             seen.add(line)
         words += line_words
         word_chars += chars
