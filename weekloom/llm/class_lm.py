@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weekloom.llm.batches import bytes_and_offsets, lists_of, offsets_of, share, slice_udf, small_batches, struct_of
 from weekloom.llm.documents import text_of
 from weekloom.llm.word_classes import cluster_units, neighbour_table
+from weekloom.operators.joins import join_salted
 from weekloom.sources.scratch import materialize, scratch_scope
 
 END = ""
@@ -212,9 +213,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     parts = _partial_scores(docs, model)
     log_gain = F.log10(F.col("count") / model.pseudo_count + 1)
+    # A word that was rare in training, or is too long for the lexicon, may still stand in most of these texts.
     seen_rare = (
-        parts.select("row", F.inline("rare"))
-        .join(model.rare_words, "word")
+        join_salted(parts.select("row", F.inline("rare")), model.rare_words, "word", ["row"])
         .groupBy("row")
         .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * log_gain).alias("rare_gain"))
     )
