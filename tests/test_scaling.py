@@ -84,7 +84,7 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, confi
     joined = join_salted(rows, side, "key", ["id"], how)
     assert_same_rows(rows_of(joined), rows_of(rows.join(side, "key", how)))
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 4
+    assert max(sizes) < 3 * sum(sizes) / 32
     assert join_salted(rows.limit(0), side, "key", ["id"], how).collect() == []
 
 

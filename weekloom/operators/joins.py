@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from weekloom.sources.scratch import materialize
 
 _SLOTS_PER_PARTITION = 16
+# Lots are hashed to partitions, so they must be small enough for several to meet in one.
+_LOTS_PER_PARTITION = 4
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,7 +50,7 @@ def join_salted(rows: DataFrame, side: DataFrame, key: str, salt: Sequence[str],
     """Inner or left equi-join that deals the rows of a hot key out to many tasks, by their `salt` columns.
 
     Keys are hashed into a few slots per shuffle partition, so counting the rows takes one scan and the counts
-    have a fixed size. A slot with more than a partition's share is cut into lots of that size, and its part of
+    have a fixed size. A crowded slot is cut into lots of a fraction of a partition's share, and its part of
     `side` is copied to each. This needs no adaptive execution, and a retried task deals its rows the same way.
     """
     if how not in ("inner", "left"):
@@ -56,7 +58,8 @@ def join_salted(rows: DataFrame, side: DataFrame, key: str, salt: Sequence[str],
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(key), _SLOTS_PER_PARTITION * partitions)
     # One row per slot, so both the window and the broadcast are bounded.
-    lots = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy())).cast("int")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    lots = F.ceil(share * _LOTS_PER_PARTITION * partitions).cast("int")
     sizes = rows.groupBy(slot.alias("_slot")).count()
     hot = F.broadcast(materialize(sizes.select("_slot", lots.alias("_lots")).where("_lots > 1")))
 
