@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from weekloom.llm import queries
 from weekloom.llm.batches import bytes_and_offsets
-from weekloom.llm.prefix_free import suffix_order
+from weekloom.llm.prefix_free import parse, suffix_order
 from weekloom.llm.repeats import RepeatSearch, remove_repeats
 
 
@@ -65,6 +65,19 @@ def test_399_shared_bytes_stay_and_400_go(spark):
     assert kept == dict(rows) | {3: "<>", 4: ""}
 
 
+@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(32, 6)])
+def test_passages_with_a_trigger_at_the_edge_of_a_text(spark, search):
+    rows = []
+    for seed in range(12):
+        source = prose(seed, 600, "abcdefg")
+        starts, ends, _ = parse(*bytes_and_offsets(pa.array([source])), search.modulus)
+        size = search.length + seed // 6 * 50
+        passage = source[starts[1] :][:size] if seed % 2 else source[: ends[-2]][-size:]
+        rows += [(2 * seed, passage), (2 * seed + 1, f"<{passage}>")]
+    expected = Counter(by_counting_all_windows(rows, search.length))
+    assert found(documents(spark, rows), search) == expected and {kept for *_, kept in expected} == {b"", b"<>"}
+
+
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_a_third_of_repeated_rows_and_a_third_with_one_passage(spark):
     copied, passage = prose(1000, 90), prose(1001, 80)

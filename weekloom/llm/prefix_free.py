@@ -26,9 +26,13 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
     return ~windows(data, TRIGGER_BYTES, "<u") * _MULTIPLIER
 
 
+def _is_trigger(hashes: np.ndarray, modulus: int) -> np.ndarray:
+    return hashes <= np.uint64((2**64 - 1) // modulus)
+
+
 def parse(data: np.ndarray, offsets: np.ndarray, modulus: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, end and text number of all phrases. One window in `modulus` is a trigger; texts' ends cut too."""
-    triggers = np.flatnonzero(rolling_hashes(data) <= np.uint64((2**64 - 1) // modulus))
+    triggers = np.flatnonzero(_is_trigger(rolling_hashes(data), modulus))
     text_ends = offsets[np.searchsorted(offsets, triggers, side="right")]
     starts = np.union1d(triggers[triggers + TRIGGER_BYTES <= text_ends], offsets[offsets < len(data)])
     owners = np.searchsorted(offsets, starts, side="right") - 1
@@ -36,6 +40,15 @@ def parse(data: np.ndarray, offsets: np.ndarray, modulus: int) -> tuple[np.ndarr
     return starts, ends, owners
 
 
+def whole_phrases(data: np.ndarray, offsets: np.ndarray, modulus: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases of `parse` that run from one trigger to another, and so are phrases wherever their bytes stand."""
+    starts, ends, owners = parse(data, offsets, modulus)
+    closed = np.flatnonzero(owners[:-1] == owners[1:])
+    heads = windows(data, TRIGGER_BYTES, "<u")[starts[closed]].view(np.uint8)
+    whole = closed[_is_trigger(rolling_hashes(heads)[::TRIGGER_BYTES], modulus)]
+    return starts[whole], ends[whole], owners[whole]
+
+
 def _first_of_run(values: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.arange(len(values)) * np.r_[True, values[1:] != values[:-1]])
 

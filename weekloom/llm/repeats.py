@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from weekloom.llm.batches import bytes_and_offsets, ranges, run_starts, small_batches, text_udf, whole_groups
 from weekloom.llm.documents import DOCUMENT_KEY, bytes_of, text_hash
-from weekloom.llm.prefix_free import TRIGGER_BYTES, parse, repeated_starts, rolling_hashes
+from weekloom.llm.prefix_free import TRIGGER_BYTES, repeated_starts, rolling_hashes, whole_phrases
 from weekloom.operators.joins import join_on, join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
@@ -55,9 +55,8 @@ def _phrases(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, offsets = bytes_and_offsets(batch["text"])
-            starts, ends, owners = parse(data, offsets, search.modulus)
-            useful = (starts > offsets[owners]) & (ends < offsets[owners + 1])
-            useful &= (ends - starts >= min(_ANCHOR_BYTES, search.length // 4)) & (ends - starts <= search.length)
+            starts, ends, owners = whole_phrases(data, offsets, search.modulus)
+            useful = (ends - starts >= min(_ANCHOR_BYTES, search.length // 4)) & (ends - starts <= search.length)
             starts, ends, owners, raw = starts[useful], ends[useful], owners[useful], data.tobytes()
             hashes = [xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
             places = [(bounds - offsets[owners]).astype(np.int32) for bounds in (starts, ends)]
