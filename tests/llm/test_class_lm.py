@@ -33,6 +33,14 @@ def test_exchange_gains_equal_the_change_in_likelihood():
     assert loops and gains - gains[0] == pytest.approx(likelihoods - likelihoods[0])
 
 
+def test_exchange_gains_of_many_units_equal_those_of_each_alone():
+    rng = np.random.default_rng(3)
+    bigrams, own, loops = rng.integers(20, 90, (6, 6)), rng.integers(0, 6, 50), rng.integers(0, 2, 50)
+    after, before = rng.integers(0, 3, (2, 50, 6))
+    alone = [exchange_gains(bigrams, *unit) for unit in zip(own, after, before, loops)]
+    assert np.array_equal(exchange_gains(bigrams, own, after, before, loops), alone)
+
+
 def test_words_of_the_same_role_end_up_in_one_class(spark):
     rng = np.random.default_rng(2)
     roles = [[f"{role}{number}" for number in range(9)] for role in ("the", "cat", "runs")]
@@ -42,12 +50,29 @@ def test_words_of_the_same_role_end_up_in_one_class(spark):
     assert sorted(map(sorted, learned)) == [[1], [2], [3]]
 
 
+def test_every_word_seen_five_times_is_a_unit_of_its_own(spark):
+    words = [f"{number}ing" for number in range(50_000)]
+    model = train_class_model(documents(spark, [(copy, " ".join(words)) for copy in range(5)]), classes=4, sweeps=1)
+    assert len(set(model.lexicon.look_up(pa.array(words))[1])) == len(words)
+
+
+def test_words_outside_the_lexicon_choose_their_class_like_those_inside(spark):
+    rng = np.random.default_rng(2)
+    roles = [[f"{role}{number}ing" for number in range(9)] for role in ("the", "cat", "runs" * 20)]
+    docs = documents(spark, [(number, " ".join(rng.choice(role) for role in roles * 20)) for number in range(60)])
+    joined, listed = (train_class_model(docs, classes=4, sweeps=4, lexicon_words=size) for size in (0, 100_000))
+    class_of = {row.word: joined.classes[row.unit] for row in joined.rare_words.collect()}
+    assert sorted(sorted({class_of[word] for word in role}) for role in roles) == [[1], [2], [3]]
+    assert np.array_equal(joined.classes, listed.classes)
+
+
 @pytest.mark.parametrize("lexicon_words", [30, 100_000])
 def test_scores_equal_plain_counting_wherever_words_are_looked_up(spark, odd_documents, lexicon_words):
     training = ODD_ROWS[::2]
-    model = train_class_model(documents(spark, training), 5, 1, clustered_words=20, lexicon_words=lexicon_words)
+    model = train_class_model(documents(spark, training), 5, 1, lexicon_words=lexicon_words)
     words = sorted({token for _, text in ODD_ROWS for token in tokens_of(text)})
     class_of = dict(zip(words, model.classes[model.lexicon.look_up(pa.array(words))[1]]))
+    class_of |= {row.word: model.classes[row.unit] for row in model.rare_words.where("unit IS NOT NULL").collect()}
     stream = [token for _, text in training for token in tokens_of(text)]
     counts, bigrams = Counter(stream), bigram_counts(np.array([class_of[token] for token in stream]), 5)
     outcomes = Counter(class_of[word] for word in counts) + Counter(range(1, 5))

@@ -3,7 +3,8 @@
 Tokens are the runs between ASCII white space, with A-Z lower-cased, and one end token per text.
 Every word of the training texts is counted exactly. The frequent ones are looked up in a table of
 bounded size inside the tasks and the others by a join, which keeps hot words out of every shuffle.
-Words too rare to be clustered alone, and unseen ones, share their class with the words of the same ending.
+Every word seen often enough chooses its class alone, wherever it is looked up. Rarer and unseen words
+share their class with the words of the same ending.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,14 +13,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.llm.batches import bytes_and_offsets, lists_of, offsets_of, share, slice_udf, small_batches, struct_of
+from weekloom.llm.batches import (
+    bytes_and_offsets,
+    lists_of,
+    offsets_of,
+    share,
+    slice_udf,
+    small_batches,
+    struct_of,
+    text_slices,
+)
 from weekloom.llm.documents import text_of
-from weekloom.llm.word_classes import cluster_units, neighbour_table
+from weekloom.llm.word_classes import cluster_units, neighbour_table, packed
 from weekloom.operators.joins import join_salted
-from weekloom.sources.scratch import materialize, scratch_scope
+from weekloom.operators.partitioning import running_sums
+from weekloom.sources.scratch import materialize, materialize_only, scratch_scope
 
 END = ""
 
@@ -29,8 +40,9 @@ _PENDING_WORDS = 1_000_000
 # Longer words are always looked up by the join, which bounds the lexicon in bytes.
 _LONGEST_LISTED_WORD = 64
 
-_PARTIAL_SCORE = """struct<n_tokens: long, n_known: long, log_counts: double, log_classes: double,
-                           rare: array<struct<word: string, times: long>>>"""
+# A text's path packs one number per token: its unit in training and its class in scoring.
+_PATH = "path: binary, rare: array<struct<word: string, position: int>>"
+_PARTIAL_SCORE = f"struct<n_tokens: long, n_known: long, log_counts: double, {_PATH}>"
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -54,24 +66,31 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the frequent words by falling count. The first `clustered` are units of their own."""
+    """The end token and the frequent words by falling count.
+
+    The units are its first `clustered` words, then `unlisted` words outside it, then the endings.
+    """
 
     words: pa.Array
     counts: np.ndarray
     clustered: int
+    unlisted: int
 
     @property
     def units(self) -> int:
-        return self.clustered + _ENDINGS
+        return self.clustered + self.unlisted + _ENDINGS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon (-1 if it has none) and its unit."""
+        """Each word's place in the lexicon (-1 if it has none) and its unit, for unlisted words that of the ending."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return places, np.where((places >= 0) & (places < self.clustered), places, self.clustered + _endings(words))
+        by_ending = self.clustered + self.unlisted + _endings(words)
+        return places, np.where((places >= 0) & (places < self.clustered), places, by_ending)
 
 
 @dataclass(frozen=True)
 class ClassModel:
+    """`rare_words` holds the words outside the lexicon: word, count, and unit unless it is that of the ending."""
+
     lexicon: Lexicon
     rare_words: DataFrame
     classes: np.ndarray
@@ -113,12 +132,63 @@ def _split_by_frequency(words: DataFrame, limit: int) -> tuple[pa.Table, DataFra
     return frequent, words.where(~is_frequent)
 
 
-def _words_per_unit(words: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Give the words units from `first` on, continuing the lexicon's order so that its size changes no unit."""
+    order = F.struct(F.octet_length("word") > _LONGEST_LISTED_WORD, -F.col("count"), "word")
+    ranked = running_sums(words.withColumns({"all": F.lit(0), "one": F.lit(1)}), order, ["all"], {"rank": "one"})
+    return ranked.select("word", "count", (F.col("rank") + first - 1).cast("int").alias("unit"))
+
+
+def _rare_tokens(words: pa.Array, tokens: np.ndarray, starts: np.ndarray, is_listed: np.ndarray) -> pa.ListArray:
+    """Per text, the tokens outside the lexicon with their positions."""
+    rare = np.flatnonzero(~is_listed[tokens])
+    owners = np.searchsorted(starts, rare, side="right") - 1
+    positions = (rare - starts[owners]).astype(np.int32)
+    return lists_of(owners, len(starts), struct_of(word=words.take(tokens[rare]), position=positions))
+
+
+def _joined_rare(parts: DataFrame, rare_words: DataFrame, *sums: Column) -> DataFrame:
+    """Per row with tokens in `rare_words`: `sums` over them, and own_units, each a position << 32 | a unit."""
+    own_units = F.collect_list(F.shiftleft(F.col("position").cast("long"), 32) + F.col("unit")).alias("own_units")
+    # A word that was rare in training, or is too long for the lexicon, may still stand in most of these texts.
+    tokens = join_salted(parts.select("row", F.inline("rare")), rare_words, "word", ["row"])
+    return tokens.repartition("row").groupBy("row").agg(own_units, *sums)
+
+
+def _own_units(lists: pa.ListArray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The own_units of texts whose tokens begin at `starts`, as places among all their tokens and as units."""
+    entries = lists.flatten().to_numpy()
+    return np.repeat(starts, lists.value_lengths().fill_null(0).to_numpy()) + (entries >> 32), entries & 0xFFFFFFFF
+
+
+def _neighbours(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame) -> DataFrame:
+    """The `neighbour_table` of the texts. The units of the `unlisted` words come from a join."""
+    shared = share(texts.sparkSession, lexicon)
+
+    def encode(some_texts: pa.Array) -> pa.Array:
+        words, tokens, lengths = _tokens(some_texts)
+        (places, units), starts = shared.value.look_up(words), offsets_of(lengths)[:-1]
+        path = packed(units.astype(np.int32)[tokens], starts)
+        return struct_of(path=path, rare=_rare_tokens(words, tokens, starts, places >= 0))
+
+    def units_of(batch: pa.RecordBatch) -> np.ndarray:
+        data, offsets = bytes_and_offsets(batch["path"])
+        path = data.view(np.int32).copy()
+        places, units = _own_units(batch["own_units"], offsets[:-1] // path.itemsize)
+        path[places] = units
+        return path
+
+    encoded = texts.select(slice_udf(encode, f"struct<{_PATH}>")("text").alias("part"))
+    parts = materialize(encoded.select("part.*", F.monotonically_increasing_id().alias("row")))
+    paths = parts.select("row", "path").join(_joined_rare(parts, unlisted), "row", "left")
+    return neighbour_table(paths, units_of, lexicon.units)
+
+
+def _words_per_unit(grouped_words: DataFrame, lexicon: Lexicon) -> np.ndarray:
     ending = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -3, 3)), 16, 10).cast("long") % _ENDINGS
-    groups = words.groupBy(ending).count().toArrow()
+    groups = grouped_words.groupBy(ending).count().toArrow()
     shared = np.bincount(groups[0].to_numpy(), groups[1].to_numpy(), _ENDINGS)
-    alone = np.bincount(_endings(lexicon.words[1 : lexicon.clustered]), minlength=_ENDINGS)
-    return np.r_[lexicon.counts[: lexicon.clustered] > 0, shared - alone]
+    return np.r_[lexicon.counts[: lexicon.clustered] > 0, np.ones(lexicon.unlisted, bool), shared]
 
 
 def _witten_bell(bigrams: np.ndarray) -> np.ndarray:
@@ -132,45 +202,42 @@ def train_class_model(
     docs: DataFrame,
     classes: int = 64,
     sweeps: int = 3,
-    clustered_words: int = 40_000,
     min_cluster_count: int = 5,
     lexicon_words: int = 300_000,
     pseudo_count: float = 0.1,
 ) -> ClassModel:
     """Learn classes, transitions and emissions from all texts of `docs`.
 
-    Up to `clustered_words` of the commonest words, if seen `min_cluster_count` times, choose their class
-    alone; all others choose it together by ending. Emissions add `pseudo_count` to each word of a class
-    and to one unknown word per class. Without documents all classes are equally likely.
+    All words seen `min_cluster_count` times choose their class alone; the others choose it together by ending.
+    `lexicon_words` bounds the table inside the tasks and changes no result. Emissions add `pseudo_count` to each
+    word of a class and to one unknown word per class. Without documents all classes are equally likely.
     """
-    if classes < 2 or lexicon_words < clustered_words:
-        raise ValueError("there must be two classes or more, and the lexicon must hold the clustered words")
+    if classes < 2:
+        raise ValueError("there must be two classes or more")
+    spark = docs.sparkSession
     texts = docs.select(text_of().alias("text"))
     vocabulary = materialize(count_words(texts))
     words = vocabulary.where(F.col("word") != END)
     frequent, rare_words = _split_by_frequency(words, lexicon_words)
     ends = vocabulary.where(F.col("word") == END).agg(F.sum("count")).first()[0] or 0
     counts = frequent["count"].to_numpy()
+    clustered, is_alone = 1 + int((counts >= min_cluster_count).sum()), F.col("count") >= min_cluster_count
+    unlisted = materialize_only(spark, lambda: _numbered(rare_words.where(is_alone), clustered))
     lexicon = Lexicon(
         words=pa.concat_arrays([pa.array([END]), *frequent["word"].cast(pa.string()).chunks]),
         counts=np.r_[ends, counts],
-        clustered=1 + min(clustered_words, int((counts >= min_cluster_count).sum())),
+        clustered=clustered,
+        unlisted=unlisted.count(),
     )
-    shared = share(docs.sparkSession, lexicon)
-
-    def units_of(some_texts: pa.Array) -> np.ndarray:
-        distinct, tokens, _ = _tokens(some_texts)
-        return shared.value.look_up(distinct)[1][tokens]
-
     with scratch_scope():
-        neighbours = neighbour_table(texts, units_of, lexicon.units)
+        neighbours = materialize_only(spark, lambda: _neighbours(texts, lexicon, unlisted))
         unit_classes, bigrams = cluster_units(neighbours, lexicon.units, classes, sweeps)
 
-    class_words = np.bincount(unit_classes, _words_per_unit(words, lexicon), classes)
+    class_words = np.bincount(unit_classes, _words_per_unit(words.where(~is_alone), lexicon), classes)
     outcomes = np.r_[1, class_words[1:] + 1]
     return ClassModel(
         lexicon=lexicon,
-        rare_words=rare_words,
+        rare_words=unlisted.unionByName(rare_words.where(~is_alone), allowMissingColumns=True),
         classes=unit_classes,
         log_transitions=np.log10(_witten_bell(bigrams)),
         log_class_totals=np.log10(bigrams.sum(axis=0) + pseudo_count * outcomes),
@@ -181,30 +248,44 @@ def train_class_model(
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Everything but the counts of the words outside the lexicon, which are listed for a join."""
-    log_steps = model.log_transitions - model.log_class_totals
-    shared = share(docs.sparkSession, (model.lexicon, model.classes, log_steps, model.pseudo_count))
+    """What the lexicon tells of each text. The tokens outside it are listed for a join."""
+    shared = share(docs.sparkSession, (model.lexicon, model.classes, model.pseudo_count))
 
     def score(texts: pa.Array) -> pa.Array:
-        lexicon, classes, steps, pseudo_count = shared.value
+        lexicon, classes, pseudo_count = shared.value
         words, tokens, lengths = _tokens(texts)
         places, units = lexicon.look_up(words)
-        is_listed, counts = places >= 0, lexicon.counts[places]
-        path, starts = classes[units][tokens], offsets_of(lengths)[:-1]
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        rare, times = np.unique((owners * len(words) + tokens)[~is_listed[tokens]], return_counts=True)
+        is_listed, counts, starts = places >= 0, lexicon.counts[places], offsets_of(lengths)[:-1]
         return struct_of(
             n_tokens=lengths.astype(np.int64),
             n_known=np.add.reduceat((is_listed & (counts > 0))[tokens], starts, dtype=np.int64),
             log_counts=np.add.reduceat((is_listed * np.log10(counts + pseudo_count))[tokens], starts),
-            log_classes=np.add.reduceat(steps[np.roll(path, 1), path], starts),
-            rare=lists_of(rare // len(words), len(texts), struct_of(word=words.take(rare % len(words)), times=times)),
+            path=packed(classes[units][tokens], starts),
+            rare=_rare_tokens(words, tokens, starts, is_listed),
         )
 
     scored = docs.select("doc_id", slice_udf(score, _PARTIAL_SCORE)(text_of()).alias("part"))
     return materialize(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")))
 
 
+def _log_classes(model: ClassModel) -> Column:
+    """The part of a score that depends on the classes, from the columns path and own_units."""
+    shared = share(model.rare_words.sparkSession, (model.classes, model.log_transitions - model.log_class_totals))
+
+    def score(paths: pa.Array, own_units: pa.Array) -> pa.Array:
+        classes, steps = shared.value
+        data, offsets = bytes_and_offsets(paths)
+        path, starts = data.view(classes.dtype).copy(), offsets[:-1] // classes.itemsize
+        places, units = _own_units(own_units, starts)
+        path[places] = classes[units]
+        return pa.array(np.add.reduceat(steps[np.roll(path, 1), path], starts))
+
+    def score_slices(paths: pa.Array, own_units: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(paths[rows], own_units[rows]) for rows in text_slices(paths)])
+
+    return F.arrow_udf(score_slices, "double")("path", "own_units")
+
+
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
@@ -213,14 +294,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     parts = _partial_scores(docs, model)
     log_gain = F.log10(F.col("count") / model.pseudo_count + 1)
-    # A word that was rare in training, or is too long for the lexicon, may still stand in most of these texts.
-    seen_rare = (
-        join_salted(parts.select("row", F.inline("rare")), model.rare_words, "word", ["row"])
-        .groupBy("row")
-        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * log_gain).alias("rare_gain"))
-    )
-    n_rare = F.aggregate("rare.times", F.lit(0).cast("long"), lambda total, times: total + times)
-    joined = parts.withColumn("rare", n_rare).join(seen_rare, "row", "left").fillna(0, ["rare_known", "rare_gain"])
+    sums = F.count("*").alias("rare_known"), F.sum(log_gain).alias("rare_gain")
+    joined = parts.withColumn("rare", F.size("rare")).join(_joined_rare(parts, model.rare_words, *sums), "row", "left")
+    joined = joined.fillna(0, ["rare_known", "rare_gain"]).withColumn("log_classes", _log_classes(model))
     log_counts = F.col("log_counts") + F.col("rare") * float(np.log10(model.pseudo_count)) + F.col("rare_gain")
     log_total = float(np.log10(model.train_tokens + model.pseudo_count * (model.distinct_tokens + 1)))
     score = log_counts + F.col("log_classes")

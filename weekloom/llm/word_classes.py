@@ -3,7 +3,7 @@
 The things clustered are numbered *units*. Unit 0 is the end of a text and keeps class 0 to itself.
 The bigram counts stay in the cluster, one row of neighbours per unit. In each pass some of the units
 choose their best class against the class counts of the pass before, so the outcome does not depend
-on how the rows are partitioned.
+on how the rows are partitioned. Only the assignment goes to every task: a byte per unit, up to 128 classes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,15 +12,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.llm.batches import binary_array, run_starts, small_batches, total_counts
-from weekloom.sources.scratch import materialize
+from weekloom.llm.batches import binary_array, bytes_and_offsets, run_starts, size_slices, small_batches, total_counts
 
-# Bigram counts are shuffled as packed arrays, one per task and block of units, not as a row per bigram.
+# Bigram counts are shuffled as compressed arrays, one per task and block of units, not as a row per bigram.
 _BLOCKS = 1024
 _PENDING_ENTRIES = 2_000_000
+_CELLS_AT_ONCE = 1 << 18
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,33 +32,53 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The runs of numbers that begin at `starts`, each as one binary value."""
     return binary_array(values.view(np.uint8), np.r_[starts, len(values)] * values.itemsize).cast(pa.binary())
 
 
-def neighbour_table(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], units: int) -> DataFrame:
-    """Count all bigrams. `units_of` gives the units of some texts in order, each text ending in unit 0.
+def unpacked(rows: pa.Array, kind: np.dtype) -> np.ndarray:
+    """The numbers of `packed` rows, end to end."""
+    return bytes_and_offsets(rows)[0].view(kind)
 
+
+def _compressed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys and their counts. Steps between keys and counts are small, so their high bytes make runs of zeros."""
+    numbers = np.stack([keys, counts], dtype=np.int64)
+    numbers[0, 1:] -= keys[:-1]
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(entries: pa.Buffer, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `_compressed`, for `size` keys."""
+    planes = np.frombuffer(pa.decompress(entries, 16 * size, "zstd"), np.uint8).reshape(8, -1)
+    steps, counts = planes.T.copy().view(np.int64).reshape(2, size)
+    return np.cumsum(steps), counts
+
+
+def neighbour_table(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray], units: int) -> DataFrame:
+    """Count all bigrams. `units_of` gives the units of some rows in order, each text ending in unit 0.
+
+    The rows are taken in slices by the size of their binary column path.
     A unit's row packs its neighbours and their counts: v for a successor v, `units` + v for a predecessor.
     """
-    key_type = np.min_scalar_type(2 * units * units)
 
     def blocks(pending: list[np.ndarray]) -> pa.RecordBatch:
         pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
         left, right = np.divmod(pairs, units)
         keys = np.r_[2 * left * units + right, (2 * right + 1) * units + left]
         block = (np.r_[left, right].astype(np.uint32) % _BLOCKS).astype(np.int16)
-        order = np.argsort(block, kind="stable")
-        starts = run_starts(block[order])
-        counts = np.tile(counts.astype(np.uint32), 2)[order]
-        return pa.record_batch(
-            {"block": block[order[starts]], "keys": _packed(keys[order], starts), "counts": _packed(counts, starts)}
-        )
+        order = np.argsort(keys)
+        order = order[np.argsort(block[order], kind="stable")]
+        starts, counts = run_starts(block[order]), np.tile(counts, 2)
+        entries = [_compressed(keys[part], counts[part]) for part in np.split(order, starts[1:])]
+        sizes = np.diff(starts, append=len(keys))
+        return pa.record_batch({"block": block[order[starts]], "entries": entries, "size": sizes})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for batch in small_batches(batches):
-            sequence = units_of(batch["text"]).astype(key_type)
+        for batch in small_batches(batches, "path"):
+            sequence = units_of(batch).astype(np.int64)
             pending.append(np.roll(sequence, 1) * units + sequence)
             if sum(map(len, pending)) >= _PENDING_ENTRIES:
                 yield blocks(pending)
@@ -66,12 +87,13 @@ def neighbour_table(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray]
             yield blocks(pending)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in zip(batch["block"].to_pylist(), batch["keys"], batch["counts"]))
+        parts = (part for batch in batches for part in zip(batch["block"].tolist(), batch["entries"], batch["size"]))
         for _, block in groupby(parts, itemgetter(0)):
             keys, counts, added = [], [], 0
-            for _, more_keys, more_counts in block:
-                keys.append(np.frombuffer(more_keys.as_py(), key_type))
-                counts.append(np.frombuffer(more_counts.as_py(), np.uint32))
+            for _, entries, size in block:
+                more_keys, more_counts = _expanded(entries.as_buffer(), size.as_py())
+                keys.append(more_keys)
+                counts.append(more_counts)
                 added += len(keys[-1])
                 if added >= _PENDING_ENTRIES:
                     keys, counts, added = *([part] for part in _merged(keys, counts)), 0
@@ -79,24 +101,27 @@ def neighbour_table(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray]
             unit, neighbours = (part.astype(np.int32) for part in np.divmod(keys, 2 * units))
             starts = run_starts(unit)
             yield pa.record_batch(
-                {"unit": unit[starts], "neighbours": _packed(neighbours, starts), "counts": _packed(counts, starts)}
+                {"unit": unit[starts], "neighbours": packed(neighbours, starts), "counts": packed(counts, starts)}
             )
 
-    parts = texts.mapInArrow(count, "block short, keys binary, counts binary")
+    parts = texts.mapInArrow(count, "block short, entries binary, size long")
     by_block = parts.repartition("block").sortWithinPartitions("block")
-    return materialize(by_block.mapInArrow(merge, "unit int, neighbours binary, counts binary"))
+    return by_block.mapInArrow(merge, "unit int, neighbours binary, counts binary")
 
 
-def _contexts(batch: pa.RecordBatch, classes: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, float]]:
-    """Per unit: how often each class follows and precedes it, and apart from that how often it follows itself."""
-    cells = np.r_[classes, classes + size]
-    for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
-        neighbours = np.frombuffer(neighbours.as_buffer(), np.int32)
-        counts = np.frombuffer(counts.as_buffer(), np.int64)
-        context = np.bincount(cells[neighbours], counts, 2 * size).reshape(2, size)
-        loops = float(counts[neighbours == unit].sum())
-        context[:, classes[unit]] -= loops
-        yield unit, context, loops
+def _contexts(batch: pa.RecordBatch, classes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some units at a time: how often each class follows and precedes them, and apart from that they themselves."""
+    lengths = pc.binary_length(batch["neighbours"]).to_numpy() // 4
+    for rows in size_slices(lengths + 2 * size, _CELLS_AT_ONCE):
+        units, counts = batch["unit"][rows].to_numpy(), unpacked(batch["counts"][rows], np.int64)
+        neighbours, numbers = unpacked(batch["neighbours"][rows], np.int32), np.arange(len(units))
+        owners, precedes = np.repeat(numbers, lengths[rows]), neighbours >= len(classes)
+        cells = (2 * owners + precedes) * size + classes.take(neighbours, mode="wrap")
+        context = np.bincount(cells, counts, len(units) * 2 * size).reshape(-1, 2, size)
+        is_loop = neighbours == np.repeat(units, lengths[rows])
+        loops = np.bincount(owners[is_loop], counts[is_loop], len(units))
+        context[numbers, :, classes[units]] -= loops[:, None]
+        yield units, context[:, 0], context[:, 1], loops
 
 
 def class_bigrams(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
@@ -104,9 +129,10 @@ def class_bigrams(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.n
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         bigrams = np.zeros((size, size))
-        for unit, (after, _), loops in _contexts(batch, classes, size):
-            bigrams[classes[unit]] += after
-            bigrams[classes[unit], classes[unit]] += loops
+        for units, after, _, loops in _contexts(batch, classes, size):
+            rows, following = np.nonzero(after)
+            np.add.at(bigrams, (classes[units[rows]], following), after[rows, following])
+            np.add.at(bigrams, (classes[units], classes[units]), loops)
         return bigrams.astype(np.int64)
 
     return total_counts(neighbours, count, (size, size))
@@ -121,34 +147,57 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return float(_x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum())
 
 
-def exchange_gains(bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """For each class, the rise in `log_likelihood` when a unit, taken out of its `own` class, joins it."""
-    rest = bigrams.astype(np.float64)
-    total = after.sum() + loops
-    sizes = rest.sum(axis=1)
-    sizes[own] -= total
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= loops
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def exchange_gains(
+    bigrams: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each class, the rise in `log_likelihood` when a unit, taken out of its `own` class, joins it.
+
+    The arguments after `bigrams` describe one unit, or many along a first axis.
+    """
+    shape, bigrams = after.shape, bigrams.astype(np.float64)
+    (own, loops), (after, before) = np.atleast_1d(own, loops), np.atleast_2d(after, before)
+    at_own = np.arange(len(own)), own
+    # Taking a unit out changes only the row and the column of its class.
+    row, column = bigrams[own] - after, bigrams.T[own] - before
+    inner = np.tile(bigrams.diagonal(), (len(own), 1))
+    row[at_own] = column[at_own] = inner[at_own] = row[at_own] - before[at_own] - loops
+
+    gains, staying = np.zeros(after.shape), np.zeros(len(own))
+    for added, cells, along, across in ((after, bigrams.T, row, column), (before, bigrams, column, row)):
+        for other in range(len(bigrams)):
+            units = np.flatnonzero(added[:, other])
+            counts, is_own = added[units, other], own[units] == other
+            # Most units are rare and add the same few counts.
+            distinct, which = np.unique(counts, return_inverse=True)
+            rises = _rise(cells[other], distinct[:, None])[which]
+            rises[is_own] = _rise(across[units[is_own]], counts[is_own, None])
+            gains[units] += rises
+            staying[units] += _rise(along[units, other], counts)
+    gains[at_own] = staying
 
-    cells = np.hstack([rest[:, after > 0], rest.T[:, before > 0]])
-    added = np.concatenate([after[after > 0], before[before > 0]])
-    gains = (_x_log_x(cells + added) - _x_log_x(cells)).sum(axis=1)
     # A class's own cell takes both directions at once, but was counted above for each alone.
-    inner = rest.diagonal()
-    gains += _x_log_x(inner + after + before + loops) + _x_log_x(inner)
-    gains -= _x_log_x(inner + after) + _x_log_x(inner + before)
-    return gains - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
+    both = np.nonzero((after > 0) & (before > 0) | (loops[:, None] > 0))
+    together = _rise(inner[both], after[both] + before[both] + loops[both[0]])
+    gains[both] += together - _rise(inner[both], after[both]) - _rise(inner[both], before[both])
+
+    sizes, totals = bigrams.sum(axis=1), after.sum(axis=1) + loops
+    distinct, which = np.unique(totals, return_inverse=True)
+    growth = _rise(sizes, distinct[:, None])[which]
+    growth[at_own] = _rise(sizes[own] - totals, totals)
+    return (gains - 2 * growth).reshape(shape)
 
 
 def _exchanged(movers: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [
-                1 + exchange_gains(bigrams, classes[unit], *context, loops)[1:].argmax()
-                for unit, context, loops in _contexts(batch, classes, len(bigrams))
-            ]
-            yield pa.record_batch({"unit": batch["unit"], "best": pa.array(best, pa.int32())})
+            for units, *context in _contexts(batch, classes, len(bigrams)):
+                best = 1 + exchange_gains(bigrams, classes[units], *context)[:, 1:].argmax(axis=1)
+                moved = best != classes[units]
+                yield pa.record_batch({"unit": units[moved], "best": best[moved].astype(np.int32)})
 
     moves = movers.mapInArrow(choose, "unit int, best int").toArrow()
     result = classes.copy()
@@ -163,7 +212,7 @@ def cluster_units(
 
     In a sweep every unit may move once. The units take `turns`, because if all moved at once they would oscillate.
     """
-    classes = np.r_[0, 1 + np.arange(units - 1) % (size - 1)].astype(np.int32)
+    classes = np.r_[0, 1 + np.arange(units - 1) % (size - 1)].astype(np.min_scalar_type(-size))
     bigrams = class_bigrams(neighbours, classes, size)
     best = classes, bigrams
     for turn in range(sweeps * turns):
