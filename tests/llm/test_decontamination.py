@@ -71,6 +71,20 @@ def test_sample_documents_are_flagged_if_they_quote_an_item(spark, sample_dir, s
     assert {row.doc_id: row.contaminated for row in found} == expected and any(expected.values())
 
 
+def test_items_in_unspaced_scripts_are_found_inside_running_text(spark):
+    # The questions and the texts around them are made up for this test.
+    items = [
+        (1, "哪一条河最长，它流经哪些城市？"),
+        (2, "コーヒーはどこでつくられますか"),
+        (3, "แมวของเราชอบกินอะไร"),
+        (4, "用Python3写サーバーAPI"),
+    ]
+    docs = [(item, f"请看这里{text}然后回答") for item, text in items] + [(5, items[0][1]), (6, "哪一条路最短")]
+    found = benchmark_matches(documents(spark, docs), benchmark(spark, items))
+    expected = [(1, 1, 4, 13, 1.0), (2, 2, 4, 15, 1.0), (3, 3, 4, 18, 1.0), (4, 4, 4, 8, 1.0), (5, 1, 0, 13, 1.0)]
+    assert bag(found, "doc_id", "item_id", "start", "length", "similarity") == Counter(expected)
+
+
 def test_odd_rows_and_items(spark, odd_documents):
     last_words = " ".join(ODD_ROWS[12][1].split()[-20:])
     items = [(None, prose(3, 30)), (1, prose(1, 30)), (2, prose(1, 30)), (3, None), (4, "One"), (5, last_words)]

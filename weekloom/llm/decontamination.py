@@ -25,6 +25,14 @@ _FULL_WEIGHT = 1_000_000
 # The Bloom filter has at most this many blocks of 64 bits. With ten million shingles, one stranger in 16 passes it.
 _FILTER_BLOCKS = 1 << 20
 
+_UNSPACED_SCRIPTS = """Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet
+    Balinese Javanese""".split()
+# The Japanese signs for closing, repeating, lengthening and voicing are letters that Unicode gives to no script.
+_JAPANESE_SIGNS = r"\x{3006}\x{3031}-\x{3035}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS) + _JAPANESE_SIGNS
+# None of these lies below U+0E00; saying so first spares most characters the look-up of their script.
+_WORD = r"[[\p{L}\p{N}]&&[[\x00-\x{DFF}][^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -46,8 +54,11 @@ class Matching:
 
 
 def words_of(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, so that case, punctuation and layout hide no item."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The lower-cased runs of letters and digits, so that case, punctuation and layout hide no item.
+
+    In scripts that put no spaces between words, such as Chinese, Japanese and Thai, each character is a word.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def simhash(words: Column) -> Column:
