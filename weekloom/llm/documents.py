@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Ids may be null or repeated, so what is found in a text is joined back by the id and the text's hash together.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# A word is whatever lies between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_of(column: str = "text") -> Column:
     """The column as valid UTF-8 text, with null as empty."""
