@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of (spark, data_dir).
 
-They read ``documents``, ``pages`` and ``benchmark`` from ``<data_dir>/<name>.parquet`` and report bulky
-outputs by their digests.
+They read ``documents``, ``pages``, ``benchmark`` and ``embeddings`` from ``<data_dir>/<name>.parquet`` and report
+bulky outputs by their digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weekloom.llm.batches import prefer_small_batches
 from weekloom.llm.class_lm import score_documents, train_class_model
+from weekloom.llm.curriculum import document_sizes, plan_draws, rotating_schedules, source_targets, words_taken
 from weekloom.llm.decontamination import flag_contaminated
 from weekloom.llm.documents import is_held_out
 from weekloom.llm.encoding import vocabulary_path
@@ -20,10 +21,14 @@ from weekloom.llm.quality import clean_lines
 from weekloom.llm.repeats import remove_repeats
 from weekloom.llm.secret_scan import PATTERN_KINDS, find_secrets, labelled_samples, train_secret_model
 from weekloom.llm.token_counts import count_tokens
+from weekloom.llm.whitening import Grid, fit_whitening, identity_error, whiten
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
+# Training starts with all sources alike and then tilts, so that their weights average 3, 1 and 2.
+MIXING_SCHEDULES = ((2, 3.25, 3.5), (2, 0.75, 0.5), (2, 2, 2))
+EMBEDDING_GRID = Grid(scale=64, zero_point=1_000_000)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,7 +78,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and the digest of the rest."""
+    """How much of each document lies in repeated passages, and the rest: its digest and, as valid UTF-8, its text."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -81,6 +86,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 
@@ -120,3 +127,33 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(corpus_table(spark, data_dir, "documents"))
+
+
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150% of the corpus, in two epochs at most, takes from every document, and where."""
+    sizes = document_sizes(corpus_table(spark, data_dir, "documents"))
+    targets = source_targets(sizes, rotating_schedules(sizes, MIXING_SCHEDULES), share=1.5, max_epochs=2)
+    return words_taken(sizes, targets, plan_draws(sizes, targets))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's whitened components, up to 32, with their shares of the variance and the error of the fit.
+
+    deviation is n ** 2 times the grid point's squared distance from the mean: exact, or null if no long can hold it.
+    """
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components=32, grid=EMBEDDING_GRID)
+    whitened, n = whiten(embeddings, model), F.lit(model.count).cast("long")
+    means, remainders = (F.lit(list(part)) for part in zip(*[divmod(total, model.count or 1) for total in model.sums]))
+    offsets = F.transform("point", lambda x, at: F.try_subtract(F.try_multiply(n, x - means[at]), remainders[at]))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    values = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )
