@@ -32,7 +32,7 @@ def repaired_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the raw sales over as CSV files and read those into typed rows, as a receiving team would."""
-    files = CsvExport(spark, scratch_folder(spark))
+    files = CsvExport(spark, f"{scratch_folder(spark)}/sales")
     files.replace(inputs.raw_sales(spark, data_dir))
     return with_calendar(valid_sales(read_sales(spark, files.folder.path, csv=True, multi_line=True)))
 

@@ -52,7 +52,8 @@ def weekly_export_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export before and after merging the feed, to the same two locations, and show what other tools find there."""
     sales, slices = inputs.sales(spark, data_dir), inputs.table(spark, data_dir, "export_slices")
     figures = materialize(latest_figures(inputs.table(spark, data_dir, "sellout_feed")))
-    locations = scratch_folder(spark), scratch_folder(spark)
+    share = scratch_folder(spark)
+    locations = f"{share}/seasonality", f"{share}/profiles"
     first = hand_over_exports(sales, slices, *locations)
     second = hand_over_exports(merge_figures(sales, figures), slices, *locations)
     return first.selectExpr("1 AS run_no", "*").union(second.selectExpr("2", "*"))

@@ -1,5 +1,9 @@
 """Well-formed CSV files with a header: reading them as text, and exporting results."""
 
+import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,9 +19,14 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # while a cell with nothing in it still reads as null.
 _UNUSED_NULL_MARKER = "\uffff\uffff"
 
-_EXPORT_FILE = "weekloom-{}.csv"
-_FILE_DIGITS = 7
+_EXPORT_FILE = "weekloom-{:07d}.csv"
+_EXPORT_FILES = f"weekloom-{'[0-9]' * 7}.csv"
 _STATUS = "_STATUS"
+_MOVES_AT_ONCE = 16
+
+
+class IncompleteExport(FileNotFoundError):
+    """A location does not hold the whole of one run's files."""
 
 
 def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False) -> DataFrame:
@@ -32,41 +41,102 @@ def read_text_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_li
     return reader.schema(layout).options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False).csv(path)
 
 
+def read_plain_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Read an export as any other tool would, knowing only the quoting rule and the types. Empty text becomes null."""
+    return spark.read.schema(layout).options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST").csv(path)
+
+
+def _status(folder: Folder) -> tuple[str, dict[str, int]]:
+    """The label of the run whose files a folder holds, and their sizes by name."""
+    first, *files = map(str.split, folder.text(_STATUS).splitlines())
+    return first[-1], {name: int(size) for name, size in files}
+
+
+def _move_files(source: Folder, target: Folder, new_names: Mapping[str, str]) -> None:
+    if new_names:
+        target.make()
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda name: target.take(source / name, new_names[name]), new_names))
+
+
 class CsvExport:
-    """A folder of CSV files with a header that holds the latest rows only, for any tool to read.
+    """A folder of CSV files with a header, in which any tool finds all rows of one run or no folder at all.
 
-    The files have fixed names, and a run gives them new contents once all its rows are written. Files that a
-    smaller run does not need keep just the header, so nothing is ever deleted and no other file is touched.
-    While they are being switched, the file _STATUS says "replacing" instead of "complete".
+    A run first *stages* its files in a hidden folder beside the location, and last of all the file _STATUS, which
+    lists them. Until then the earlier export stays in force. It then *switches*: the location is renamed out of
+    sight, its files are replaced by the staged ones of the same names, and it is renamed back. Every step of that
+    is a rename and can be taken up again, so whoever comes next finishes a switch that was cut short.
+
+    Other files in the location stay in it. Export files that a smaller run has no use for are set aside in the folder
+    `surplus`, at most one of each name. One writer at a time is assumed, and a file system that renames a folder in
+    one step. A reader that may be at work during a switch should check that _STATUS is the same before and after.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._work = self.folder.beside("_{}.export")
+        self._staged, self._out_of_sight = self._work / "staged", self._work / "switching"
+        self.surplus = self._work / "surplus"
+
+    def replace(self, rows: DataFrame, single_file: bool = False, label: str | None = None) -> None:
+        """`stage` the rows and `switch` to them."""
+        self.stage(rows, single_file, label)
+        self.switch()
 
     @scratch_scope()
-    def replace(self, rows: DataFrame, single_file: bool = False) -> None:
-        """Export in parallel; with `single_file` only the final write is left to one task."""
-        earlier = self.folder.names(_EXPORT_FILE.format("[0-9]" * _FILE_DIGITS))
-        if earlier and not self.folder.holds(_STATUS):
-            raise FileExistsError(f"{self.folder.path} holds {earlier[0]}, which no export wrote")
-        staged = Folder(self.spark, scratch_folder(self.spark, hidden_in=self.folder)) / "rows"
-        (rows.repartition(1) if single_file else rows).write.options(**_DIALECT, lineSep="\n").csv(staged.path)
-
-        parts = staged.names("*.csv")
-        names = [_EXPORT_FILE.format(str(number).zfill(_FILE_DIGITS)) for number in range(len(parts))]
-        self.folder.put(_STATUS, "replacing\n")
-        for part, name in zip(parts, names):
-            self.folder.take(staged / part, name)
-        for name in set(earlier) - set(names):
-            self.folder.put(name, ",".join(rows.columns) + "\n")
-        self.folder.put(_STATUS, "complete\n")
+    def stage(self, rows: DataFrame, single_file: bool = False, label: str | None = None) -> None:
+        """Write the rows in parallel, unseen; with `single_file` only the final write is left to one task.
+
+        What an earlier run staged is switched to first. If the export then has this `label`, nothing is written again.
+        """
+        if label is not None and label.split() != [label]:
+            raise ValueError(f"a label is one word, not {label!r}")
+        self.switch()
+        if self.folder.is_file():
+            raise FileExistsError(f"{self.folder.path} is a file, but an export is a folder")
+        if self.folder.holds(_STATUS):
+            if _status(self.folder) == (label, self.folder.file_sizes(_EXPORT_FILES)):
+                return
+        elif strangers := self.folder.names(_EXPORT_FILES):
+            raise FileExistsError(f"{self.folder.path} holds {strangers[0]}, which no export wrote")
+
+        written = Folder(self.spark, scratch_folder(self.spark, hidden_in=self._work)) / "rows"
+        (rows.repartition(1) if single_file else rows).write.options(**_DIALECT, lineSep="\n").csv(written.path)
+        sizes = written.file_sizes("*.csv")
+        names = {part: _EXPORT_FILE.format(number) for number, part in enumerate(sorted(sizes))}
+        _move_files(written, self._staged, names)
+        listing = "".join(f"{name} {sizes[part]}\n" for part, name in names.items())
+        written.put(_STATUS, f"complete {label or uuid.uuid4().hex}\n{listing}")
+        self._staged.take(written / _STATUS, _STATUS)
+
+    def switch(self) -> None:
+        """Put the staged export in force, from whichever step an earlier attempt reached; without one, do nothing."""
+        hidden = self._out_of_sight
+        if hidden.exists() and self.folder.exists():
+            raise FileExistsError(f"{self.folder.path} was made anew during a switch; the export is in {hidden.path}")
+        if self._staged.holds(_STATUS):
+            _, listed = _status(self._staged)
+            if self.folder.exists():
+                self.folder.move_to(hidden)
+            _move_files(hidden, self.surplus, {name: name for name in hidden.names(_EXPORT_FILES) - listed.keys()})
+            _move_files(self._staged, hidden, {name: name for name in self._staged.names() & listed.keys()})
+            hidden.take(self._staged / _STATUS, _STATUS)
+        if hidden.exists():
+            self._require_whole(hidden)
+            hidden.move_to(self.folder)
+
+    def _require_whole(self, folder: Folder) -> None:
+        if not folder.holds(_STATUS) or _status(folder)[1] != folder.file_sizes(_EXPORT_FILES):
+            raise IncompleteExport(f"{folder.path} holds no complete export; a run that was stopped must be repeated")
 
     def read(self, layout: StructType) -> DataFrame:
+        """The exported rows, with empty text apart from null. The files must be exactly those that _STATUS lists."""
+        self._require_whole(self.folder)
         reader = self.spark.read.schema(layout).options(
             **_DIALECT, lineSep="\n", multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST"
         )
-        return reader.csv(self.folder.path, pathGlobFilter=_EXPORT_FILE.format("*"))
+        return reader.csv(self.folder.path, pathGlobFilter=_EXPORT_FILES)
 
 
 def export(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:

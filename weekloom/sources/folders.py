@@ -24,17 +24,44 @@ class Folder:
         file_system, path = self.resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The absolute location as Spark's readers and its catalog take it, without escapes."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def beside(self, template: str) -> "Folder":
+        """A folder with the same parent, named by filling this one's name into `template`."""
+        parent, _, name = self.absolute().rpartition("/")
+        return Folder(self.spark, f"{parent}/{template.format(name)}")
+
+    def exists(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.isFile(path)
+
     def make(self) -> None:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
+    def _entries(self, pattern: str):
         file_system, path = self.resolve()
         if not file_system.isDirectory(path):
             return []
-        entries = file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file among the `names`."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(pattern)}
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -42,8 +69,7 @@ class Folder:
         return file_system.getContentSummary(path).getLength()
 
     def holds(self, name: str) -> bool:
-        file_system, path = (self / name).resolve()
-        return file_system.exists(path)
+        return (self / name).exists()
 
     def mark(self, name: str) -> None:
         """Create an empty marker file, which appears at once or not at all."""
@@ -56,11 +82,21 @@ class Folder:
         with closing(file_system.create(path, True)) as stream:
             stream.write(text.encode())
 
+    def text(self, name: str) -> str:
+        """The content of a small text file."""
+        file_system, path = (self / name).resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def take(self, file: "Folder", name: str) -> None:
         """Move a file of the same file system here, where it becomes the content of `name`."""
+        file.move_to(self / name, replacing=True)
+
+    def move_to(self, target: "Folder", replacing: bool = False) -> None:
+        """Rename within one file system. Unless `replacing` is set, a target that exists is an error."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
-        file_system, target = (self / name).resolve()
+        file_system, path = self.resolve()
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
+        options[0] = hadoop.Options.Rename.OVERWRITE if replacing else hadoop.Options.Rename.NONE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(file.resolve()[1], target, options)
+        context.rename(path, target.resolve()[1], options)
