@@ -91,14 +91,15 @@ def test_any_reader_finds_the_latest_export_only_and_other_files_stay(spark, tmp
     (tmp_path / "_notes.txt").write_text("not ours")
     export = CsvExport(spark, str(tmp_path))
     export.replace(spark.range(0, 9, numPartitions=3))
-    files = {file.name for file in tmp_path.glob("[!.]*")}
     export.replace(spark.range(20, 22, numPartitions=1))
-    assert found() == [20, 21]
+    status = (tmp_path / "_STATUS").read_text()
+    assert found() == [20, 21] and status.startswith("complete ")
     with pytest.raises(Exception, match="disk full"):
         export.replace(spark.range(9).selectExpr("int(raise_error('disk full')) AS id"))
-    assert found() == [20, 21] and (tmp_path / "_STATUS").read_text() == "complete\n"
+    assert found() == [20, 21] and (tmp_path / "_STATUS").read_text() == status
     export.replace(spark.range(0))
-    assert found() == [] and {file.name for file in tmp_path.glob("[!.]*")} == files >= {"_notes.txt"}
+    assert found() == []
+    assert {file.name for file in tmp_path.glob("[!.]*")} == {"_notes.txt", "_STATUS", "weekloom-0000000.csv"}
 
 
 def test_an_export_does_not_write_over_a_stranger_of_the_same_name(spark, tmp_path):
@@ -218,6 +219,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder_or_else_in_the_warehouse(sp
     session.sparkContext.setCheckpointDir.assert_not_called()
 
 
+def test_a_cluster_is_refused_scratch_space_on_local_disks(spark, tmp_path):
+    session = MagicMock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": f"{tmp_path}/warehouse"})
+    session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        scratch_folder(session)
+    session.conf["spark.checkpoint.dir"] = f"{tmp_path}/mounted"
+    assert scratch_folder(session).startswith(f"{tmp_path}/mounted/")
+
+
 def test_a_database_table_is_read_in_key_ranges():
     session = MagicMock()
     options = session.read.format.return_value.options

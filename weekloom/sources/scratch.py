@@ -17,9 +17,17 @@ _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", de
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder, or else a place in the warehouse, which all executors can reach too."""
+    """The checkpoint folder, or else a place in the warehouse, provided that all executors can reach that."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return named or (Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "weekloom-scratch").path
+    if named:
+        return named
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if not spark.sparkContext.master.startswith("local") and warehouse.uri().startswith("file:"):
+        raise ValueError(
+            f"set spark.checkpoint.dir to a folder that all executors share: the warehouse {warehouse.path} is on "
+            "each machine's own disk, where rows would go missing"
+        )
+    return (warehouse / "weekloom-scratch").path
 
 
 def scratch_folder(spark: SparkSession, hidden_in: Folder | None = None) -> str:
