@@ -29,6 +29,17 @@ def test_only_a_steady_seller_going_silent_is_a_stockout(spark):
     assert losses(spark, steady + slow + summer + holidays + stale_year) == [("kettle", 202020, 3, 30)]
 
 
+def test_long_outages_and_close_ones_are_all_found(spark):
+    outages = {"long": range(60, 74), "over a year": range(60, 120), "twice": [*range(60, 68), *range(71, 79)]}
+    rows = [sale(week, 10.0, item) for item in outages for at, week in enumerate(WEEKS) if at not in outages[item]]
+    assert sorted(losses(spark, rows)) == [
+        ("long", WEEKS[60], 14, 140),
+        ("over a year", WEEKS[60], 60, 600),
+        ("twice", WEEKS[60], 8, 80),
+        ("twice", WEEKS[71], 8, 80),
+    ]
+
+
 def test_lost_weeks_are_valued_at_their_season(spark):
     peak = range(20, 24)
     rows = [sale(week, 50.0 if week % 100 in peak else 10.0) for week in WEEKS if week - 201800 not in peak]

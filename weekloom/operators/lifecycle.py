@@ -68,59 +68,50 @@ def _weeks_with_season(sales: DataFrame) -> DataFrame:
 
 
 def _silent_stretches(sales: DataFrame, context_weeks: int) -> DataFrame:
-    """One row per run of silent weeks, with the weeks `before` and `after` it and those that are unusual in it."""
+    """One row per run of silent weeks, with those that are unusual in it and the sums of its `context`."""
     in_order = Window.partitionBy(*reversed(SERIES)).orderBy("slot")
     all_weeks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_week = Window.partitionBy(*reversed(SERIES), "week")
     other_years = F.count("*").over(same_week) - 1
-
-    def context(first: int, last: int) -> Column:
-        frame = in_order.rowsBetween(first, last)
-        terms = {"reports": "reported", "qty": "qty", "season": "season * reported"}
-        return F.struct(*[F.sum(F.expr(term)).over(frame).alias(name) for name, term in terms.items()])
-
+    usually_reports = (other_years == 0) | (2 * F.sum("reported").over(same_week) > other_years)
+    # A stretch is a report and the silent weeks after it. The context lies around that report, among reports only.
+    around = Window.partitionBy(*reversed(SERIES), "reported").orderBy("slot")
+    around = around.rowsBetween(1 - context_weeks, context_weeks)
+    context = F.struct(*[F.sum(name).over(around).alias(name) for name in ("reported", "qty", "season")])
     weeks = _weeks_with_season(sales).withColumns(
-        {
-            "stretch": F.sum("reported").over(in_order),
-            "reports": F.sum("reported").over(all_weeks),
-            "before": context(-context_weeks, -1),
-            "after": context(1, context_weeks),
-        }
+        {"stretch": F.sum("reported").over(in_order), "reports": F.sum("reported").over(all_weeks)}
     )
     return (
-        weeks.withColumn("is_unusual", (other_years == 0) | (2 * F.sum("reported").over(same_week) > other_years))
-        .where("reported = 0")
+        weeks.withColumns({"context": context, "is_unusual": (F.col("reported") == 0) & usually_reports})
         .groupBy(*SERIES, "stretch", "week_count", "reports")
         .agg(
-            F.min("slot").alias("first_slot"),
-            F.count("*").cast("int").alias("weeks_missing"),
+            (F.min("slot") + 1).alias("first_slot"),
+            F.count_if(F.col("reported") == 0).cast("int").alias("weeks_missing"),
             F.count_if("is_unusual").cast("int").alias("weeks_lost"),
             F.expr("avg(IF(is_unusual, season, NULL)) AS season"),
-            F.min_by("before", "slot").alias("before"),
-            F.max_by("after", "slot").alias("after"),
+            F.min_by("context", "slot").alias("context"),
         )
+        .where("weeks_missing > 0")
     )
 
 
-def stockout_losses(
-    sales: DataFrame, max_expected: float = 0.01, context_weeks: int = 4, max_weeks: int = 13
-) -> DataFrame:
-    """Silent stretches that are out of character for their series, with the quantity they probably cost.
+def stockout_losses(sales: DataFrame, max_expected: float = 0.01, context_weeks: int = 4) -> DataFrame:
+    """Silent stretches of any length that are out of character for their series, with the quantity they probably cost.
 
-    The series must have reported in all `context_weeks` on both sides, and a silence of more than `max_weeks`
-    is taken for a delisting or an off-season. weeks_lost leaves out the weeks that are silent in half or more of
-    the series' other years. expected_stretches is how often the series would lose so many weeks in a row if it
-    skipped weeks at random, at the rate seen elsewhere. lost_qty values them at the mean of the context, scaled
-    by how the assortment's season in those weeks compares with that in the context.
+    The context is the nearest `context_weeks` reported weeks on each side, and a stretch needs all of them.
+    weeks_lost leaves out the weeks that are silent in half or more of the series' other years, such as an off-season.
+    expected_stretches is how often the series would lose so many weeks in a row if it skipped weeks at random, at
+    the rate seen elsewhere. lost_qty values them at the mean of the context, scaled by how the assortment's season
+    in those weeks compares with that in the context.
     """
     other_weeks = F.col("week_count") - F.col("weeks_missing")
     # One imagined miss and one imagined report keep the rate above zero for a series without other gaps.
     miss_rate = (other_weeks - F.col("reports") + 1) / (other_weeks + 2)
-    context_qty = F.expr(f"greatest(before.qty + after.qty, 0D) / {2 * context_weeks:d}")
-    season_factor = F.expr(f"coalesce(try_divide(season * {2 * context_weeks:d}, before.season + after.season), 1D)")
+    context_qty = F.expr(f"greatest(context.qty, 0D) / {2 * context_weeks:d}")
+    season_factor = F.expr(f"coalesce(try_divide(season * {2 * context_weeks:d}, context.season), 1D)")
     return (
         _silent_stretches(sales, context_weeks)
-        .where(f"before.reports + after.reports = {2 * context_weeks:d} AND weeks_missing <= {max_weeks:d}")
+        .where(f"context.reported = {2 * context_weeks:d}")
         .select(
             *SERIES,
             yearweek_at_slot("first_slot").alias("from_yearweek"),

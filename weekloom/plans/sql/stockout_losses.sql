@@ -11,16 +11,9 @@ WITH weeks AS (
         sum(reported) OVER in_order AS stretch,
         sum(reported) OVER series AS reports,
         count(*) OVER series AS week_count,
-        count(*) OVER same_week = 1 OR 2 * sum(reported) OVER same_week > count(*) OVER same_week - 1 AS is_unusual,
-        [sum(reported) OVER earlier, sum(qty) OVER earlier, sum(season) OVER earlier] AS lead_in,
-        [sum(reported) OVER later, sum(qty) OVER later, sum(season) OVER later] AS lead_out
+        count(*) OVER same_week = 1 OR 2 * sum(reported) OVER same_week > count(*) OVER same_week - 1 AS is_unusual
     FROM seasoned
-    WINDOW
-        series AS (PARTITION BY s),
-        same_week AS (PARTITION BY s, iso_week),
-        in_order AS (PARTITION BY s ORDER BY slot),
-        earlier AS (PARTITION BY s ORDER BY slot ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
-        later AS (PARTITION BY s ORDER BY slot ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING)
+    WINDOW series AS (PARTITION BY s), same_week AS (PARTITION BY s, iso_week), in_order AS (series ORDER BY slot)
 ), stretches AS (
     SELECT
         s,
@@ -30,20 +23,23 @@ WITH weeks AS (
         min(yearweek) AS from_yearweek,
         count(*)::INT AS weeks_missing,
         (count(*) FILTER (is_unusual))::INT AS weeks_lost,
-        avg(season) FILTER (is_unusual) AS lost_season,
-        arg_min(lead_in, slot) AS before,
-        arg_max(lead_out, slot) AS after
+        avg(season) FILTER (is_unusual) AS lost_season
     FROM framed
     WHERE reported = 0
     GROUP BY s, stretch, reports, week_count
+), contexts AS (
+    SELECT s, stretch + shift AS around, sum(qty) AS context_qty, sum(season) AS context_season
+    FROM framed, range(-4, 4) AS shifts(shift)
+    WHERE reported = 1
+    GROUP BY s, around
+    HAVING count(*) = 8
 )
 SELECT
-    s.*,
+    unnest(stretches.s),
     from_yearweek,
     weeks_missing,
     weeks_lost,
     reports * pow(1 - (reports + 1) / (week_count - weeks_missing + 2), weeks_lost) AS expected_stretches,
-    weeks_lost * greatest(before[2] + after[2], 0) * coalesce(lost_season / nullif(before[3] + after[3], 0), 1 / 8)
-        AS lost_qty
-FROM stretches
-WHERE before[1] = 4 AND after[1] = 4 AND weeks_missing <= 13 AND expected_stretches < 0.01
+    weeks_lost * greatest(context_qty, 0) * coalesce(lost_season / nullif(context_season, 0), 1 / 8) AS lost_qty
+FROM stretches JOIN contexts ON contexts.s IS NOT DISTINCT FROM stretches.s AND around = stretch
+WHERE expected_stretches < 0.01
