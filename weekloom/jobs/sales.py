@@ -16,7 +16,7 @@ from weekloom.operators.validation import rejected_sales, valid_sales, with_cale
 from weekloom.schema import REPORT_LAYOUT, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.csv_files import export
-from weekloom.sources.sales import sales_text
+from weekloom.sources.sales import TypedSales, sales_text
 from weekloom.sources.scratch import scratch_scope
 from weekloom.sources.tables import StoredTable, store
 
@@ -35,7 +35,8 @@ def _on_valid_rows(raw: DataFrame, output: str, job: Callable[[DataFrame], DataF
 
 def store_clean_sales(raw: DataFrame, output: str) -> DataFrame:
     """Store the typed rows as the table ``<output>/sales``."""
-    return _on_valid_rows(raw, output, lambda sales: store(with_calendar(sales), f"{output}/sales"))
+    table = TypedSales(raw.sparkSession, f"{output}/sales")
+    return _on_valid_rows(raw, output, lambda sales: table.replace(with_calendar(sales)))
 
 
 @scratch_scope()
@@ -44,7 +45,7 @@ def store_repaired_sales(raw: DataFrame, output: str) -> DataFrame:
     repair = repair_sales(sales_text(raw))
     history, _, _ = side_by_side(
         raw.sparkSession,
-        lambda: store(repair.history.select("*", *year_and_week()), f"{output}/sales"),
+        lambda: TypedSales(raw.sparkSession, f"{output}/sales").replace(repair.history.select("*", *year_and_week())),
         lambda: store(repair.changes, f"{output}/repairs"),
         lambda: store(repair.left_out, f"{output}/quarantine"),
     )
@@ -79,6 +80,19 @@ def store_forecast(
     return _on_valid_rows(raw, output, job)
 
 
+@scratch_scope()
+def forecast_typed_sales(
+    history: TypedSales, output: str, recent_weeks: int = 4, horizon: int = 4, origin: int | None = None
+) -> DataFrame:
+    """`store_forecast` for a typed table, in one full scan instead of three.
+
+    The latest week comes from the files' footers, and there is nothing to put into quarantine.
+    """
+    weeks = ForecastWeeks((origin or history.latest_week(),), recent_weeks, horizon)
+    store_quarantine(history.table.read().limit(0), output)
+    return store(seasonal_forecast(history.sales(), weeks, history.sales(weeks.recent())), f"{output}/forecast")
+
+
 def export_profiles(raw: DataFrame, slices: DataFrame, output: str) -> DataFrame:
     """Export the slices' weekly profiles to ``<output>/weekly_profile``; 52 rows a slice make one small file."""
 

@@ -10,6 +10,7 @@ from weekloom.operators.profiles import weekly_profile
 from weekloom.operators.statistics import seasonality_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.sources.folders import Folder
+from weekloom.sources.footers import latest_stored_week
 from weekloom.sources.sales import sales_text
 from weekloom.sources.scratch import scratch_scope
 from weekloom.sources.tables import StoredTable
@@ -25,9 +26,9 @@ OUTPUTS = {
 }
 
 _FROM_HISTORY = {
-    "seasonality": lambda history: seasonality_index(drop_week53(history)),
-    "weekly_profile": lambda history: weekly_profile(drop_week53(history)),
-    "seasonal_forecast": lambda history: seasonal_forecast(history, ForecastWeeks.at_latest(history)),
+    "seasonality": lambda table: seasonality_index(drop_week53(table.read())),
+    "weekly_profile": lambda table: weekly_profile(drop_week53(table.read())),
+    "seasonal_forecast": lambda table: seasonal_forecast(table.read(), ForecastWeeks((latest_stored_week(table),))),
 }
 
 
@@ -65,7 +66,7 @@ class WeeklyRun:
             sales = valid_sales(raw)
             # Week 53 stays here, because it may be the latest week.
             self._history.replace(sales.unionByName(missing_weeks(sales).selectExpr("*", "0D AS qty")))
-        return _FROM_HISTORY[name](self._history.read())
+        return _FROM_HISTORY[name](self._history)
 
     def manifest(self) -> DataFrame:
         """One row per complete output, measured on what is stored."""

@@ -1,12 +1,42 @@
-"""Reading raw sales, from a table or from CSV files."""
+"""Reading sales: raw ones from a table or from CSV files, and the typed table that holds only valid ones."""
+
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekloom.schema import SALES_LAYOUT, find_columns
+from weekloom.schema import SALES_LAYOUT, SERIES_WEEK, find_columns
 from weekloom.sources.csv_files import MALFORMED_LINE, read_text_csv
-from weekloom.sources.tables import read_table
+from weekloom.sources.footers import latest_stored_week
+from weekloom.sources.tables import StoredTable, read_table
+
+_VALIDATED = "validated-"
+
+
+class TypedSales:
+    """A stored table of valid, typed sales. Jobs need not check it again, nor scan it for its latest week."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path)
+
+    def exists(self) -> bool:
+        """Whether a table lies there, and everything in it was written through this class."""
+        labels = [version.label or "" for version in self.table.versions.current()]
+        return bool(labels) and all(label.startswith(_VALIDATED) for label in labels)
+
+    def replace(self, sales: DataFrame) -> DataFrame:
+        """Store `valid_sales` with any further columns, in week order, and read them back."""
+        self.table.replace(sales.sortWithinPartitions("yearweek"), _VALIDATED + uuid.uuid4().hex)
+        return self.table.read()
+
+    def sales(self, weeks: Iterable[int] | None = None) -> DataFrame:
+        rows = self.table.read().select(*SERIES_WEEK, "qty")
+        return rows if weeks is None else rows.where(F.col("yearweek").isin(list(weeks)))
+
+    def latest_week(self) -> int:
+        return latest_stored_week(self.table)
 
 
 def sales_text(rows: DataFrame) -> DataFrame:

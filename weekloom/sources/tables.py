@@ -14,6 +14,9 @@ from weekloom.sources.versions import APPEND, FULL, PATCH, Version, Versions
 # Beyond this many appends and patches, listing them costs more than a rewrite saves.
 _MAX_VERSIONS = 512
 
+# Parquet's writer settings for sorted tables: small row groups and pages, which a filter can skip one by one.
+SKIPPABLE_ROWS = {"parquet.block.row.count.limit": 20_000, "parquet.page.row.count.limit": 1_000}
+
 
 class StoredTable:
     """A table whose writes take effect wholly or not at all.
@@ -46,6 +49,16 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self.versions.current())
 
+    def current_versions(self) -> list[Version]:
+        """The base and the writes since; a table that does not exist is an error."""
+        versions = self.versions.current()
+        if not versions:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return versions
+
+    def layout(self) -> StructType:
+        return StructType([field for field in self._layout(self.current_versions()[0]) if field.name != "_version"])
+
     def create(self, layout: StructType, if_absent: bool = False) -> None:
         """Create the table without rows."""
         if not self.exists():
@@ -68,9 +81,7 @@ class StoredTable:
 
     def read(self, key_condition: str = "true") -> DataFrame:
         """The current rows. A SQL condition on key columns is pushed into the scans of the patches too."""
-        versions = self.versions.current()
-        if not versions:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
+        versions = self.current_versions()
 
         def scan(chosen: Sequence[Version]) -> DataFrame:
             reader = self.spark.read.schema(self._layout(versions[0]))
@@ -98,8 +109,7 @@ class StoredTable:
         if not versions:
             self._write(FULL, rows, label)
             return
-        layout = StructType([field for field in self._layout(versions[0]) if field.name != "_version"])
-        rows = conform(rows, layout, f"the batch for {self.path}")
+        rows = conform(rows, self.layout(), f"the batch for {self.path}")
         if self._is_due_for_rewrite(*versions):
             self.replace(self.read())
         self._write(kind, rows, label)
@@ -110,18 +120,22 @@ class StoredTable:
         return len(later) >= _MAX_VERSIONS or 2 * sum(version.folder.size() for version in later) >= base.folder.size()
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
-        def write(version: Version) -> None:
-            # The key is stored with the rows, so that readers need not know it.
-            stamped = rows.select("*", F.lit(version.number).alias("_version", metadata={"key": list(self.key)}))
-            partitions = self.partition_by if kind == FULL else ()
-            gathered = stamped.hint("rebalance", *partitions) if partitions else stamped
-            gathered.write.partitionBy(*partitions).parquet(version.folder.path)
-            if partitions and not version.folder.names("*=*"):
-                # Without rows there are no partitions, and so no file that would tell the layout.
-                stamped.limit(0).write.parquet(version.folder.path, mode="append")
-            self._layouts[version.number] = stamped.schema
-
-        self.versions.add(kind, write, label)
+        self.versions.add(kind, lambda version: self._save(rows, version), label)
+
+    def _stamped(self, rows: DataFrame, version: Version, **facts: int) -> DataFrame:
+        """The rows with their version. The key and other `facts` are stored with it, so readers need not know them."""
+        stamped = rows.select("*", F.lit(version.number).alias("_version", metadata={"key": list(self.key), **facts}))
+        self._layouts[version.number] = stamped.schema
+        return stamped
+
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        stamped = self._stamped(rows, version)
+        partitions = self.partition_by if version.kind == FULL else ()
+        gathered = stamped.hint("rebalance", *partitions) if partitions else stamped
+        gathered.write.partitionBy(*partitions).parquet(version.folder.path)
+        if partitions and not version.folder.names("*=*"):
+            # Without rows there are no partitions, and so no file that would tell the layout.
+            stamped.limit(0).write.parquet(version.folder.path, mode="append")
 
     def _layout(self, version: Version) -> StructType:
         """The columns of a version's files, _version among them."""
@@ -137,9 +151,14 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def is_table_name(spark: SparkSession, location: str) -> bool:
+    """A location without slashes that is no path is a name in the catalog."""
+    return "/" not in location and not Folder(spark, ".").holds(location)
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored table or Parquet files by path; a name without slashes that is no path is a catalog table."""
-    if "/" not in location and not Folder(spark, ".").holds(location):
+    """Read a stored table or Parquet files by path, or a catalog table by name."""
+    if is_table_name(spark, location):
         return spark.table(location)
     stored = StoredTable(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
