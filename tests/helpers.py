@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,10 @@ def sale(yearweek, qty, item="kettle", site="S1", **others):
     return {**segments, "yearweek": yearweek, "qty": qty, **others}
 
 
+def change(change_id, op, idx=None, minute=0, **fields):
+    return {"change_id": change_id, "changed_at": datetime(2021, 1, 4, 9, minute), "op": op, "idx": idx, **fields}
+
+
 def sales_frame(spark, rows):
     """Valid sales from `sale` rows."""
     return frame(spark, ", ".join(f"{name} string" for name in SERIES) + ", yearweek int, qty double", rows)
@@ -43,6 +48,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(result, node, metric):
+    """Runs a DataFrame and adds up a metric over the nodes of its plan whose names begin with `node`."""
+
+    def below(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(below(plan.children().apply(number)) for number in range(plan.children().size()))
+
+    result.toArrow()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir, query):
     """Column names and rows of a named query's SQL form."""
     with duckdb.connect() as connection:
@@ -103,6 +123,13 @@ def _with_numbers_parsed(rows):
     ]
 
 
+def _with_maps_parsed(rows):
+    return [
+        (*row[:3], *sorted(_with_numbers_parsed((0, 0, *entry, 0) for entry in dict(row[3]).items())), *row[4:])
+        for row in rows
+    ]
+
+
 def check_query(spark, data_dir, name):
     """Run a named query, compare it with its SQL form if it has one, and return its rows."""
     result = named_queries()[name](spark, data_dir)
@@ -114,6 +141,8 @@ def check_query(spark, data_dir, name):
     assert result.columns == columns
     if name == "record_as_key_values":
         actual, expected = _with_numbers_parsed(actual), _with_numbers_parsed(expected)
+    if name == "record_as_map":
+        actual, expected = _with_maps_parsed(actual), _with_maps_parsed(expected)
     assert_same_rows(actual, expected)
     return actual
 

@@ -1,12 +1,11 @@
 """Batch jobs can be repeated and resumed, and refuse what they cannot store."""
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import assert_same_rows, change, frame, rows_of, run_sql
 from weekloom.jobs.history import SalesHistory, SeasonalityTable
 from weekloom.jobs.result_table import ResultTable
 from weekloom.jobs.sales import publish_results
@@ -20,10 +19,6 @@ from weekloom.sources.scratch import scratch_folder
 from weekloom.sources.tables import read_table
 
 
-def change(change_id, op, idx=None, minute=0, **fields):
-    return {"change_id": change_id, "changed_at": datetime(2021, 1, 4, 9, minute), "op": op, "idx": idx, **fields}
-
-
 def assert_holds(stored, data_dir, query):
     columns, expected = run_sql(data_dir, query)
     assert_same_rows(rows_of(stored, *columns), expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, counting, final_plan, rows_of
+from tests.helpers import assert_same_rows, counting, final_plan, plan_metric, rows_of
 from weekloom.jobs.sales import publish_results
 from weekloom.jobs.weekly_run import WeeklyRun
 from weekloom.operators import planning
@@ -36,16 +36,7 @@ def hot_sales(spark):
 
 
 def shuffled_rows(result):
-    """Runs a DataFrame and adds up the rows that its exchanges wrote."""
-
-    def below(plan):
-        if plan.nodeName().endswith("QueryStage"):
-            return below(plan.plan())
-        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
-        return own + sum(below(plan.children().apply(number)) for number in range(plan.children().size()))
-
-    result.toArrow()
-    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+    return plan_metric(result, "Exchange", "shuffleRecordsWritten")
 
 
 @pytest.mark.parametrize(
@@ -135,8 +126,8 @@ def test_whole_jobs_scan_the_raw_sales_at_most_three_times(spark, awkward_dir, t
     assert 0 < rows_read.value <= 3 * raw.count()
 
 
-def test_without_broadcasts_a_search_shuffles_each_record_once_and_not_by_field(spark, sample_dir, configure):
+def test_even_without_broadcasts_the_saved_searches_take_one_scan_and_no_shuffle(spark, sample_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = result_table.search_like(spark, sample_dir)
-    assert shuffled_rows(result) < 1.5 * inputs.table(spark, sample_dir, "plan_records").count()
-    assert set(re.findall(r"hashpartitioning\((\w+)", final_plan(result))) == {"block"}
+    assert plan_metric(result, "Scan", "numOutputRows") == inputs.table(spark, sample_dir, "plan_records").count()
+    assert "Exchange" not in final_plan(result)

@@ -73,18 +73,31 @@ def join_salted(rows: DataFrame, side: DataFrame, key: str, salt: Sequence[str],
     return dealt.drop("_lots").join(copied.drop("_lots"), [key, "_lot"], how).drop("_lot")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
-    """The rows whose keys occur in `wanted`.
+def literal_filter(wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> Column | None:
+    """A condition of constants that all rows with `wanted` keys meet, with which a scan can skip files and row groups.
 
-    Up to `max_literals` wanted rows also become plain filters, with which the scan can skip files and row groups.
+    There is none for more than `max_literals` wanted rows.
     """
     few = wanted.select(*keys).take(max_literals + 1)
-    if len(few) <= max_literals:
-        for key in keys:
-            values = {row[key] for row in few}
-            is_wanted = F.col(key).isin(sorted(values - {None}))
-            rows = rows.where(is_wanted | F.isnull(key) if None in values else is_wanted)
-    return join_on(rows, wanted, keys, "semi")
+    if len(few) > max_literals:
+        return None
+    condition = F.lit(True)
+    for key in keys:
+        values = {row[key] for row in few}
+        is_wanted = F.col(key).isin(sorted(values - {None}))
+        condition &= is_wanted | F.isnull(key) if None in values else is_wanted
+    return condition
+
+
+def skipping_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
+    """The rows under the `literal_filter` if there is one: all with `wanted` keys, and perhaps others."""
+    condition = literal_filter(wanted, keys, max_literals)
+    return rows if condition is None else rows.where(condition)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
+    """The rows whose keys occur in `wanted`, read by `skipping_to` them."""
+    return join_on(skipping_to(rows, wanted, keys, max_literals), wanted, keys, "semi")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

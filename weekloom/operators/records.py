@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.functions.text import ascii_upper, literal_stretches, wildcard_regex
+from weekloom.operators.joins import skipping_to
+from weekloom.operators.search import matching_records
 from weekloom.schema import (
     RECORD_FIELDS,
     RECORD_FIGURES,
@@ -21,9 +22,6 @@ from weekloom.sources.scratch import materialize
 # Detail views name each field by its column followed by this suffix.
 FIELD_KEY_SUFFIX = "2"
 
-# Blocks are hashed to shuffle partitions, which only evens out with several for each.
-_BLOCKS_PER_PARTITION = 8
-
 
 def _as_shown(names: Sequence[str]) -> list[str]:
     """Planners see a missing number as 0; text is shown as it is."""
@@ -41,57 +39,75 @@ def extract_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.select(*columns)
 
 
-def _requests(lookups: DataFrame, kind: str, by: str) -> DataFrame:
-    return lookups.where(F.col("kind") == kind).select("lookup_id", by)
+def requests_of(lookups: DataFrame, kind: str) -> DataFrame:
+    """The requests of kind "key" with their idx, or those of kind "name" with their item_name."""
+    return lookups.where(F.col("kind") == kind).select("lookup_id", "idx" if kind == "key" else "item_name")
+
+
+def _by_key(records: DataFrame, lookups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every request of kind "key", whether its record was found, and if so the SQL expressions `columns` of that."""
+    requests = requests_of(lookups, "key")
+    answers = skipping_to(records, requests.dropna(subset="idx"), ["idx"]).selectExpr("idx", "true AS found", *columns)
+    others = answers.columns[2:]
+    return requests.join(answers, "idx", "left").selectExpr("lookup_id", "idx", "found IS NOT NULL AS found", *others)
 
 
 def lookup_by_key(records: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Answer every request of kind "key"; an unknown key gets found = false and null fields."""
-    shown = records.selectExpr("idx", "true AS found", *_as_shown(RECORD_FIELDS))
-    answers = _requests(lookups, "key", "idx").join(shown, "idx", "left")
-    return answers.selectExpr("lookup_id", "idx", "found IS NOT NULL AS found", *RECORD_FIELDS)
+    """Answer every request of kind "key"; an unknown key gets found = false and null fields.
+
+    Here and in the other lookups, a few requests reach the scan as a filter, which a sorted table turns to account.
+    """
+    return _by_key(records, lookups, _as_shown(RECORD_FIELDS))
 
 
 def lookup_by_name(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """Pair every request of kind "name" with all records of exactly that item_name."""
-    matches = records.join(_requests(lookups, "name", "item_name"), "item_name")
+    requests = requests_of(lookups, "name")
+    matches = skipping_to(records, requests.dropna(subset="item_name"), ["item_name"]).join(requests, "item_name")
     return matches.selectExpr("lookup_id", "idx", *_as_shown(RECORD_FIELDS))
 
 
-def as_key_values(records: DataFrame, lookups: DataFrame) -> DataFrame:
-    """One row per column of each record requested by key, with the value as text."""
-    requested = _requests(lookups, "key", "idx").join(records, "idx")
-    texts = requested.selectExpr(
-        "lookup_id", "idx", *[f"string({name}) AS {name}{FIELD_KEY_SUFFIX}" for name in RECORD_LAYOUT.names]
+def as_map(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per request of kind "key", with the record's `details` as a map from field name to text.
+
+    A null value keeps its entry, and null_count tells how many do. An unknown or null key gets an empty map.
+    """
+    entries = ", ".join(f"'{name}{FIELD_KEY_SUFFIX}', string({name})" for name in RECORD_LAYOUT.names)
+    nulls = " + ".join(f"int({name} IS NULL)" for name in RECORD_LAYOUT.names)
+    return _by_key(records, lookups, [f"map({entries}) AS details", f"{nulls} AS null_count"]).selectExpr(
+        "lookup_id",
+        "idx",
+        "found",
+        "IF(found, details, map()) AS details",
+        "IF(found, size(details), 0) AS entry_count",
+        "IF(found, null_count, 0) AS null_count",
     )
-    pairs = texts.unpivot(["lookup_id", "idx"], None, "field_key", "field_value")
+
+
+def as_key_values(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per entry of `as_map`, so that a request for an unknown key has none."""
+    pairs = as_map(records, lookups).select("lookup_id", "idx", F.explode("details").alias("field_key", "field_value"))
     return pairs.withColumn("is_null", F.col("field_value").isNull())
 
 
 def search(records: DataFrame, searches: DataFrame) -> DataFrame:
-    """Run all substring searches in one pass over the records, each on the text column it names.
+    """Run all substring searches, each on the text column it names; `matching_records` has the rules."""
+    matches = matching_records(records.select(RECORD_LAYOUT.names), searches)
+    return matches.selectExpr("search_id", "idx", *_as_shown(RECORD_FIELDS))
 
-    Unless is_literal is true, ``%`` and ``_`` are wildcards. A pattern is only tried on values
-    that contain its two longest literal stretches, so most records cost a plain substring test.
-    The records are dealt into even blocks by their keys, and every block gets a copy of the searches.
+
+def lookup_by_words(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Pair every request of kind "name" with the records whose item_name holds its words in that order.
+
+    This also finds a name that was padded or given in part; is_exact tells whether `lookup_by_name` finds it too.
+    ``%`` and ``_`` are wildcards, as in a search. A null or blank name matches nothing.
     """
-    blocks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_PARTITION
-    has_wildcards = ~F.coalesce("is_literal", F.lit(False)) & F.col("search_text").rlike("[%_]")
-    stretches = literal_stretches("search_text")
-    field = F.array_position(F.lit([name.upper() for name in RECORD_TEXTS]), ascii_upper("field_name"))
-    patterns = searches.where(field > 0).select(
-        "search_id",
-        field.cast("int").alias("field"),
-        F.when(has_wildcards, stretches[0]).otherwise(F.col("search_text")).alias("literal"),
-        F.when(has_wildcards, stretches[1]).alias("second_literal"),
-        F.when(has_wildcards, wildcard_regex("search_text")).alias("regex"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    requests = requests_of(lookups, "name").where("trim(item_name) <> ''").toDF("search_id", "asked")
+    searches = requests.selectExpr(
+        "search_id", "'item_name' AS field_name", "replace(asked, ' ', '%') AS search_text", "false AS is_literal"
     )
-    text = F.elt("field", *RECORD_TEXTS)
-    fits_pattern = F.isnull("regex") | (text.contains(F.col("second_literal")) & F.rlike(text, "regex"))
-    pairs = records.withColumn("block", F.pmod(F.hash("idx"), blocks)).join(patterns, "block")
-    matches = pairs.where(text.contains(F.col("literal")) & fits_pattern)
-    return matches.selectExpr("search_id", "idx", *_as_shown(RECORD_FIELDS))
+    matches = search(records, searches).join(requests, "search_id")
+    return matches.selectExpr("search_id AS lookup_id", "idx", "item_name", "item_name = asked AS is_exact")
 
 
 def answer_requests(audited: DataFrame, lookups: DataFrame, searches: DataFrame) -> DataFrame:
