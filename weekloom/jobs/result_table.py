@@ -1,13 +1,23 @@
 """The stored result table that planners browse and edit."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.operators.changes import edited_records, inserted_records, rejected_changes
-from weekloom.operators.reconciliation import forecast_records
+from weekloom.operators.joins import literal_filter, skipping_to
+from weekloom.operators.reconciliation import closed_records, forecast_records
 from weekloom.schema import AUDITED_RECORD_LAYOUT, CHANGE_LAYOUT, RECORD_LAYOUT, conform
 from weekloom.session import side_by_side
+from weekloom.sources.catalog import BucketedTable, NamedView
+from weekloom.sources.csv_files import CsvExport
+from weekloom.sources.folders import Folder
 from weekloom.sources.scratch import scratch_scope
-from weekloom.sources.tables import StoredTable, read_table
+from weekloom.sources.tables import StoredTable, is_table_name, read_table
+
+# A marker file with this prefix stands for each name of a table.
+_NAME_MARK = "_NAME-"
+_MAX_KEYS_AS_FILTER = 2_000
 
 
 def _checked(changes: DataFrame) -> DataFrame:
@@ -19,11 +29,46 @@ class ResultTable:
 
     A batch writes only the records it changes. Deleted records stay as markers, so that their keys are
     never handed out again and a late update cannot revive them.
+
+    A table may have a name, under which plain SQL finds its current records. Each batch ends by pointing the name
+    to the new state, so until then, and after a failure, the name shows the records as they were.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, f"{path}/records", key=["idx"])
+        self.folder = Folder(spark, path)
+        self.table = BucketedTable(spark, f"{path}/records", key="idx", lookup_columns=["item_name"])
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self._name: str | None = None
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, path: str | None = None) -> "ResultTable":
+        """The table of this name, which may be yet to `create`. One that is stored is put into the catalog again.
+
+        It lies at `path`, or else where the catalog says, or else in the warehouse. Another table's name is refused.
+        """
+        view = NamedView(spark, name)
+        table = cls(spark, path or view.location() or view.default_location())
+        view.require_free_for(table.folder)
+        table._name = view.name
+        if table.exists():
+            table._publish()
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "ResultTable":
+        """The table of a name or at a path."""
+        return cls.named(spark, location) if is_table_name(spark, location) else cls(spark, location)
+
+    def _publish(self) -> None:
+        if self._name:
+            self.folder.mark(_NAME_MARK + self._name)
+        for mark in self.folder.names(f"{_NAME_MARK}*"):
+            query = f"SELECT {', '.join(RECORD_LAYOUT.names)} FROM ({self.table.query()}) WHERE last_op <> 'delete'"
+            NamedView(self.table.spark, mark.removeprefix(_NAME_MARK)).publish(query, self.folder)
+
+    def _patch(self, rows: DataFrame, label: str | None = None) -> None:
+        self.table.patch(rows, label)
+        self._publish()
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -31,6 +76,7 @@ class ResultTable:
     def create(self, if_absent: bool = False) -> None:
         """Create the empty table; an existing one is an error unless `if_absent` is set."""
         self.table.create(AUDITED_RECORD_LAYOUT, if_absent)
+        self._publish()
 
     def is_new(self) -> bool:
         """Whether the table has never held a record."""
@@ -47,6 +93,7 @@ class ResultTable:
         unchanged = [f"NULL AS {name}" for name in ("change_id", "changed_at", "inserted_by", "inserted_at")]
         audited = records.selectExpr("*", "'none' AS last_op", *unchanged)
         self.table.replace(conform(audited, AUDITED_RECORD_LAYOUT, "the records"))
+        self._publish()
 
     def audited_records(self) -> DataFrame:
         """The records with their audit columns; last_op is "none" for one that is as it was loaded."""
@@ -55,18 +102,46 @@ class ResultTable:
     def records(self) -> DataFrame:
         return self.audited_records().select(RECORD_LAYOUT.names)
 
+    def records_for(self, names: DataFrame) -> DataFrame:
+        """Records among which are all with an item_name in `names`; for a few rare names, little else is read.
+
+        Whether a record has been edited is known by its key. So the Bloom filters first give the keys that ever bore
+        such a name, and those keys then skip through the patches as well.
+        """
+        is_named = literal_filter(names.dropna(subset="item_name"), ["item_name"])
+        if is_named is None:
+            return self.records()
+        return skipping_to(self.records(), self.table.every_state().where(is_named), ["idx"], _MAX_KEYS_AS_FILTER)
+
+    def stage_export(self, location: str, single_file: bool = False) -> CsvExport:
+        """Write the records as CSV files that are ready to replace the export at `location`."""
+        records = self.records()
+        # Stored files never change and have unique names, so together they identify the table's state.
+        state = [version.folder.names("*.parquet")[:1] for version in self.table.current_versions()]
+        files = CsvExport(self.table.spark, location)
+        files.stage(records, single_file, label=hashlib.sha256(repr((state, single_file)).encode()).hexdigest())
+        return files
+
+    def export(self, location: str, single_file: bool = False) -> None:
+        """Replace the CSV export at `location`, wholly or not at all.
+
+        If the table is unchanged since, a run that was stopped is finished, and one that was finished is not redone.
+        """
+        self.stage_export(location, single_file).switch()
+
     @scratch_scope()
     def append(self, changes: DataFrame) -> None:
         """Add a record with the next free key for each of the log's inserts."""
         self.table.append(inserted_records(_checked(changes), self.table.read()))
+        self._publish()
 
     def update(self, changes: DataFrame) -> None:
         """Apply only the log's updates."""
-        self.table.patch(edited_records(_checked(changes).where("op = 'update'"), self.table.read()))
+        self._patch(edited_records(_checked(changes).where("op = 'update'"), self.table.read()))
 
     def delete(self, changes: DataFrame) -> None:
         """Apply only the log's deletes."""
-        self.table.patch(edited_records(_checked(changes).where("op = 'delete'"), self.table.read()))
+        self._patch(edited_records(_checked(changes).where("op = 'delete'"), self.table.read()))
 
     @scratch_scope()
     def merge(self, changes: DataFrame, label: str | None = None, loaded_only: bool = False) -> None:
@@ -91,15 +166,26 @@ class ResultTable:
             effective_changes,
             lambda: self.quarantine.append(rejected_changes(changes, addressable), label),
         )
-        self.table.patch(rows, label)
+        self._patch(rows, label)
 
     @scratch_scope()
     def merge_forecast(self, future: DataFrame) -> None:
         """Write future rows into the records of their item and week, adding records where there are none."""
-        self.table.patch(forecast_records(future, self.table.read()))
+        self._patch(forecast_records(future, self.table.read()))
+
+    @scratch_scope()
+    def merge_close(self, future: DataFrame, sold: DataFrame) -> None:
+        """`merge_forecast`, and in the same write give the records the sales_qty that was `sold` in their item-week."""
+        self._patch(closed_records(future, sold, self.table.read()))
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records of a `ResultTable`, or the rows of any other table that `read_table` accepts."""
-    table = ResultTable(spark, location)
-    return table.records() if table.exists() else read_table(spark, location)
+def read_records(spark: SparkSession, location: str, names: DataFrame | None = None) -> DataFrame:
+    """The records of a `ResultTable`, by its name or path, or the rows of any other table that `read_table` accepts.
+
+    Given the item `names` that are to be looked up, other records may be left out.
+    """
+    path = NamedView.folder_of(spark, location) if is_table_name(spark, location) else location
+    table = ResultTable(spark, path) if path else None
+    if not (table and table.exists()):
+        return read_table(spark, location)
+    return table.records() if names is None else table.records_for(names)

@@ -10,19 +10,23 @@ from weekloom.functions.numbers import finite_or_zero
 from weekloom.functions.weeks import is_real_week, year_and_week
 from weekloom.operators.changes import with_free_keys
 from weekloom.operators.joins import join_on
-from weekloom.schema import PLAN_ITEM
+from weekloom.schema import ITEM_WEEK
 from weekloom.sources.scratch import materialize
 
-_ITEM_WEEK = (*PLAN_ITEM, "yearweek")
+
+def sold_in_record_weeks(sales: DataFrame, records: DataFrame, *aggregates: str) -> DataFrame:
+    """sales_qty, the total sold, and further SQL `aggregates` per item-week, for the weeks in which records lie."""
+    # Real weeks number 10,436 at most, so they can be broadcast to discard the other sales before the shuffle.
+    record_weeks = F.broadcast(records.where(is_real_week("yearweek")).select("yearweek").distinct())
+    item_weeks = sales.join(record_weeks, "yearweek", "semi").groupBy(*ITEM_WEEK)
+    return item_weeks.agg(F.sum("qty").alias("sales_qty"), *map(F.expr, aggregates))
 
 
 def with_sales_qty(records: DataFrame, sales: DataFrame) -> DataFrame:
     """Add sales_qty, the total sold in the record's item-week; null if that week is impossible or yet to come."""
-    # Real weeks number 10,436 at most, so they can be broadcast to discard the other sales before the shuffle.
-    record_weeks = F.broadcast(records.where(is_real_week("yearweek")).select("yearweek").distinct())
-    totals = sales.join(record_weeks, "yearweek", "semi").groupBy(*_ITEM_WEEK).agg(F.sum("qty").alias("sales_qty"))
+    totals = sold_in_record_weeks(sales, records)
     is_past = is_real_week("yearweek") & (F.col("yearweek") <= sales.agg(F.max("yearweek")).scalar())
-    return join_on(records, totals.hint("merge"), _ITEM_WEEK).withColumn(
+    return join_on(records, totals.hint("merge"), ITEM_WEEK).withColumn(
         "sales_qty", F.when(is_past, F.coalesce("sales_qty", F.lit(0.0)))
     )
 
@@ -59,16 +63,60 @@ def stored_forecast_accuracy(records: DataFrame, sales: DataFrame) -> DataFrame:
 def forecast_records(future: DataFrame, stored: DataFrame) -> DataFrame:
     """The records that change when a forecast is merged: matches take its three figures, the rest are new."""
     figures = materialize(
-        future.groupBy(*_ITEM_WEEK).agg(
+        future.groupBy(*ITEM_WEEK).agg(
             F.sum("fcst").alias("fcst"),
             F.max("profile_qty").alias("new_seasonality"),
             F.sum("fcst_time_series").alias("new_fcst"),
         )
     )
     records = stored.where("last_op <> 'delete'")
-    updated = join_on(records.drop("fcst", "new_seasonality", "new_fcst"), figures, _ITEM_WEEK, "inner")
-    unmatched = join_on(figures, updated.select(*_ITEM_WEEK).distinct(), _ITEM_WEEK, "anti")
-    inserted = with_free_keys(unmatched, stored, _ITEM_WEEK).select("*", *year_and_week())
+    updated = join_on(records.drop("fcst", "new_seasonality", "new_fcst"), figures, ITEM_WEEK, "inner")
+    unmatched = join_on(figures, updated.select(*ITEM_WEEK).distinct(), ITEM_WEEK, "anti")
+    inserted = with_free_keys(unmatched, stored, ITEM_WEEK).select("*", *year_and_week())
     return updated.withColumn("last_op", F.lit("update")).unionByName(
         inserted.withColumn("last_op", F.lit("insert")), allowMissingColumns=True
     )
+
+
+def closed_records(future: DataFrame, sold: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that change in a weekly close: the `forecast_records`, and those whose qty is not what was `sold`.
+
+    New records start with qty 0. No record is of both kinds, because the forecast begins after the last sale.
+    """
+    forecast = forecast_records(future, stored).withColumn("qty", F.expr("IF(last_op = 'insert', 0D, qty)"))
+    stale = join_on(stored.where("last_op <> 'delete'"), sold, ITEM_WEEK, "inner").where("NOT qty <=> sales_qty")
+    restated = stale.withColumns({"qty": F.col("sales_qty"), "last_op": F.lit("update")})
+    return restated.select(stored.columns).unionByName(forecast)
+
+
+def plan_against_sales(
+    item_weeks: DataFrame, records: DataFrame, history: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
+    """For each of the `item_weeks`, given their records and history rows: planned_qty, actual_qty and a status.
+
+    planned_qty adds the finite new_fcst, and is null without records ("unplanned"). actual_qty is null without sales
+    ("unreported"). Otherwise sales are "over" or "under" the plan, or have "met" it within the `tolerance`.
+    An item-week that has lost its records, and whose sales come from no message, is "withdrawn".
+    """
+    planned = records.select(*ITEM_WEEK, finite_or_zero("new_fcst").alias("planned"))
+    rows = item_weeks.unionByName(planned, allowMissingColumns=True)
+    totals = (
+        rows.unionByName(history.select(*ITEM_WEEK, "qty", "message_id"), allowMissingColumns=True)
+        .groupBy(*ITEM_WEEK)
+        .agg(
+            F.count("planned").alias("record_count"),
+            F.sum("planned").alias("planned_qty"),
+            F.sum("qty").alias("actual_qty"),
+            F.count("message_id").alias("messages"),
+        )
+    )
+    surplus = F.col("actual_qty") - F.col("planned_qty")
+    status = (
+        F.when(F.col("record_count") + F.col("messages") == 0, "withdrawn")
+        .when(F.col("record_count") == 0, "unplanned")
+        .when(F.col("actual_qty").isNull(), "unreported")
+        .when(surplus > tolerance, "over")
+        .when(surplus < -tolerance, "under")
+        .otherwise("met")
+    )
+    return totals.withColumn("status", status).drop("messages")

@@ -23,6 +23,7 @@ ASSORTMENT = ("region_seg1", "product_seg2", "region_seg2", "region_seg3")
 GROUP = ("region_seg1", "product_seg2", "region_seg3")
 SITE = ("region_seg1", "region_seg3")
 PLAN_ITEM = (*ASSORTMENT, "product_seg3")
+ITEM_WEEK = (*PLAN_ITEM, "yearweek")
 
 SALES_COLUMNS = (*SERIES, "yearweek", "iso_year", "iso_week", "qty")
 
