@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from operator import ne
 
 import pytest
 import regex
@@ -15,27 +16,34 @@ def words_of(text):
     return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
 
 
-def shingles_of(words):
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def shingles_of(words, item):
+    size = min(len(item), 2 if len(item) < 20 else 3)
+    return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
 
 
-def fingerprint(words):
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
-    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(64))
+def fingerprint(words, matching):
+    bits = []
+    for block in range(matching.blocks):
+        seeds = {word: xxh64_intdigest(word.encode(), 42) for word in words}
+        hashes = {word: xxh64_intdigest(block.to_bytes(4, "little"), seed) for word, seed in seeds.items()}
+        for bit in range(matching.block_bits):
+            votes = [min(len(word.encode()), 4) * (1 if value >> bit & 1 else -1) for word, value in hashes.items()]
+            bits.append(sum(votes) > 0)
+    return bits
 
 
 def every_window_against_every_item(docs, items, matching):
-    holders = Counter(shingle for _, text in items for shingle in shingles_of(words_of(text)))
+    holders = Counter(shingle for _, text in items for shingle in shingles_of(words_of(text), words_of(text)))
     for item_id, item_text in items:
         item = words_of(item_text)
-        weights = {shingle: int(1e6 / (1 + math.log(holders[shingle]))) for shingle in shingles_of(item)}
+        weights = {shingle: int(1e6 / (1 + math.log(holders[shingle]))) for shingle in shingles_of(item, item)}
         for doc_id, text in docs:
             words, found = words_of(text), []
             for start in range(len(words)):
                 window = words[start : start + len(item)]
-                similarity = sum(weights.get(shingle, 0) for shingle in shingles_of(window)) / sum(weights.values())
+                similarity = sum(weights.get(held, 0) for held in shingles_of(window, item)) / sum(weights.values())
                 if similarity >= matching.min_similarity:
-                    if (fingerprint(window) ^ fingerprint(item)).bit_count() <= matching.radius:
+                    if sum(map(ne, fingerprint(window, matching), fingerprint(item, matching))) <= matching.radius:
                         found.append((similarity, -start))
             if found:
                 yield doc_id, item_id, -max(found)[1], max(found)[0]
@@ -71,6 +79,34 @@ def test_sample_documents_are_flagged_if_they_quote_an_item(spark, sample_dir, s
     assert {row.doc_id: row.contaminated for row in found} == expected and any(expected.values())
 
 
+def test_items_of_one_to_four_words_are_found_verbatim_only(spark):
+    items = [(1, "Quokka?"), (2, "define entropy"), (3, "who wrote Hamlet"), (4, "What is the time?"), (5, "?!")]
+    docs = [(item, f"{prose(item, item % 2 * 30)} {text.upper()} {prose(0, item // 3 * 9)}") for item, text in items]
+    docs.append((6, "quokkas define no entropy, Hamlet wrote who what is the date"))
+    found = benchmark_matches(documents(spark, docs), benchmark(spark, items))
+    assert bag(found, "doc_id", "item_id", "length") == {(item, item, item): 1 for item in range(1, 5)}
+
+
+def test_the_sample_items_are_found_with_one_word_changed_added_or_missing(spark, sample_dir):
+    rng, items = random.Random(5), spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    texts, docs = [row.text for row in items.collect()] * 5, []
+    for edit, (removed, added) in enumerate([(1, ["different"]), (0, ["different"]), (1, [])]):
+        for words in map(words_of, texts):
+            place = rng.randrange(2, len(words) - 2)
+            words[place : place + removed] = added
+            docs.append((edit, " ".join([prose(len(docs), 20), *words, prose(-len(docs), 20)])))
+    caught = bag(flag_contaminated(documents(spark, docs), items).where("contaminated"), "doc_id")
+    assert all(caught[edit,] >= 0.95 * len(texts) for edit in range(3))
+
+
+def test_the_index_offers_a_window_few_of_the_unrelated_items(spark, sample_documents):
+    passages = {" ".join(words_of(doc["text"])[100:130]) for doc in sample_documents if len(doc["text"]) > 2000}
+    items = decontamination._weighted_items(benchmark(spark, list(enumerate(passages))), Matching())
+    windows = items.selectExpr("item AS digest", "length", "fingerprint")
+    others = decontamination._candidates(windows, items, Matching()).where("digest <> item")
+    assert len(passages) > 200 and others.count() < 0.05 * len(passages) ** 2
+
+
 def test_items_in_unspaced_scripts_are_found_inside_running_text(spark):
     # The questions and the texts around them are made up for this test.
     items = [
@@ -91,14 +127,15 @@ def test_odd_rows_and_items(spark, odd_documents):
     flagged = flag_contaminated(odd_documents, benchmark(spark, items)).collect()
     assert len(flagged) == len(ODD_ROWS)
     found = Counter((row.doc_id, match.item_id) for row in flagged for match in row.matches)
-    assert found == {(7, 1): 2, (-8, 1): 1, (None, None): 1, (2**62, 5): 1}
+    assert found == {(7, 1): 2, (-8, 1): 1, (None, None): 1, (4, 4): 1, (2**62, 5): 1}
     kept = drop_contaminated(odd_documents, benchmark(spark, items))
-    assert kept.columns == odd_documents.columns and kept.count() == len(ODD_ROWS) - 5
+    assert kept.columns == odd_documents.columns and kept.count() == len(ODD_ROWS) - 6
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_an_item_in_a_third_of_the_documents_with_an_overfull_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_FILTER_BLOCKS", 2)
+    monkeypatch.setattr(decontamination, "_BROADCAST_ROWS", -1)
     items = [(item, prose(1000 + item, 25)) for item in range(4)]
     docs = [(number, f"{prose(number, number % 40)} {items[0][1] * (number % 3 == 0)}") for number in range(300)]
     expected = Counter(every_window_against_every_item(docs, items, Matching()))

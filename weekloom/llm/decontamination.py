@@ -9,6 +9,7 @@ cannot pass the final check against any item, so leaving it out changes no resul
 fingerprinted and checked once, however many documents quote them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,11 +20,14 @@ from weekloom.llm.documents import DOCUMENT_KEY, text_hash
 from weekloom.operators.joins import join_on, join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
-_BITS = 64
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_WEIGHT = 1_000_000
 # The Bloom filter has at most this many blocks of 64 bits. With ten million shingles, one stranger in 16 passes it.
 _FILTER_BLOCKS = 1 << 20
+_BROADCAST_ROWS = 500_000
+# In a fingerprint a word weighs as many bytes as it has, up to this. The commonest words are the shortest,
+# and would otherwise draw the fingerprints of unrelated texts together.
+_HEAVIEST_WORD = 4
 
 _UNSPACED_SCRIPTS = """Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet
     Balinese Javanese""".split()
@@ -36,21 +40,28 @@ _WORD = r"[[\p{L}\p{N}]&&[[\x00-\x{DFF}][^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]"
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item, and into how many blocks the index cuts a fingerprint."""
+    """When a window matches an item, and the blocks of which a fingerprint consists.
 
-    shingle_words: int = 5
+    A changed word spoils as many shingles as they have words. Items of fewer than `short_item_words` therefore get
+    shingles of one word less, and one shorter still is its own shingle. By default one changed, added or missing word
+    is thus within the similarity for items from about 11 words on, and two are from about 32 on.
+    """
+
+    shingle_words: int = 3
+    short_item_words: int = 20
     min_similarity: float = 0.8
-    radius: int = 17
-    blocks: int = 6
+    radius: int = 23
+    blocks: int = 8
+    block_bits: int = 16
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 2 <= self.blocks <= _BITS:
-            raise ValueError("shingles need a word, the similarity must lie in (0, 1] and blocks number 2 to 64")
+        if self.shingle_words < 2 or not 0 < self.min_similarity <= 1:
+            raise ValueError("shingles need two words, and the similarity must lie in (0, 1]")
+        if self.radius < 0 or not 1 <= self.blocks <= 64 or not 1 <= self.block_bits <= 24:
+            raise ValueError("the radius must be 0 or more, and a fingerprint has 1 to 64 blocks of 1 to 24 bits")
 
-    def block_bounds(self) -> list[tuple[int, int]]:
-        """The first bit and the width of each block."""
-        cuts = [_BITS * block // self.blocks for block in range(self.blocks + 1)]
-        return [(first, end - first) for first, end in zip(cuts, cuts[1:])]
+    def shingle_size(self, item_words: Column) -> Column:
+        return F.least(item_words, self.shingle_words - (item_words < self.short_item_words).cast("int"))
 
 
 def words_of(text: Column) -> Column:
@@ -61,18 +72,26 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def simhash(words: Column) -> Column:
-    """The 64-bit fingerprint in which a bit is set if it is set in the hashes of more than half of the words."""
+def simhash(words: Column, matching: Matching) -> Column:
+    """The fingerprint as an array of blocks. A bit is set if the distinct words whose hash has it outweigh the rest."""
+
+    def weighted_hashes(block: Column) -> Column:
+        def of(word: Column) -> Column:
+            weight = F.least(F.octet_length(word), F.lit(_HEAVIEST_WORD))
+            return F.struct(F.xxhash64(word, block).alias("hash"), weight.alias("weight"))
+
+        return F.transform(F.array_distinct(words), of)
 
-    def fingerprint(hashes: Column) -> Column:
+    def block_of(hashes: Column) -> Column:
         def with_bit(bits: Column, bit: Column) -> Column:
-            ones = F.size(F.filter(hashes, lambda value: F.bit_get(value, bit) == 1))
-            return F.shiftleft(bits, 1).bitwiseOR((2 * ones > F.size(hashes)).cast("long"))
+            def vote(lead: Column, word: Column) -> Column:
+                return lead + word["weight"] * (2 * F.bit_get(word["hash"], bit) - 1)
 
-        return F.aggregate(F.sequence(F.lit(_BITS - 1), F.lit(0)), F.lit(0).cast("long"), with_bit)
+            return 2 * bits + (F.aggregate(hashes, F.lit(0), vote) > 0).cast("int")
 
-    # Binding the hashes to a lambda variable has them computed once instead of once per bit.
-    return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), fingerprint)[0]
+        return F.aggregate(F.sequence(F.lit(matching.block_bits - 1), F.lit(0)), F.lit(0), with_bit)
+
+    return F.transform(F.transform(F.sequence(F.lit(0), F.lit(matching.blocks - 1)), weighted_hashes), block_of)
 
 
 def _hash_and_words() -> Column:
@@ -80,23 +99,31 @@ def _hash_and_words() -> Column:
     return F.inline(F.array(F.struct("text_hash", words_of(F.col("text")).alias("words"))))
 
 
-def _shingle_at(words: Column, position: Column, size: int) -> Column:
-    return F.xxhash64(*[words[position + offset] for offset in range(size)])
+def _shingle_at(position: Column, size: Column, matching: Matching) -> Column:
+    """The hash of `size` of the column words from a position on, or of as many as there are."""
+    return F.xxhash64(*[F.when(size > at, F.get("words", position + at)) for at in range(matching.shingle_words)])
 
 
-def _shingles(rows: DataFrame, size: int) -> DataFrame:
-    """One row per position of the column words, with the hash of the shingle that starts there."""
-    last = F.size("words") - size
-    positions = rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return positions.withColumn("shingle", _shingle_at(F.col("words"), F.col("position"), size)).drop("words")
+def _own_shingles(matching: Matching) -> Column:
+    """The distinct shingles of the column words, in the size that goes with the column length."""
+    size = matching.shingle_size(F.col("length"))
+    positions = F.sequence(F.lit(0), F.size("words") - size)
+    return F.array_distinct(F.transform(positions, lambda position: _shingle_at(position, size, matching)))
 
 
 def _with_blocks(rows: DataFrame, matching: Matching) -> DataFrame:
-    values = [
-        F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1)
-        for first, width in matching.block_bounds()
-    ]
-    return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
+    """One row per block of the fingerprint, with a key of the length, the block's number and, lowest, its bits."""
+    slot = F.col("length").cast("long") * matching.blocks + F.col("block")
+    blocks = rows.select("*", F.posexplode("fingerprint").alias("block", "bits"))
+    return blocks.withColumn("key", F.shiftleft(slot, matching.block_bits) + F.col("bits"))
+
+
+def _joined(rows: DataFrame, side: DataFrame, key: str, salt: Sequence[str]) -> DataFrame:
+    """Join a table of the benchmark: by broadcast if it is counted to be small, or else with hot keys salted."""
+    side = materialize(side)
+    if side.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), key)
+    return join_salted(materialize(rows), side, key, salt)
 
 
 def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -107,10 +134,11 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = materialize(
         benchmark.groupBy(words_of(F.col("text")).alias("words"))
         .agg(F.min("item_id").alias("item_id"))
-        .withColumns({"length": F.size("words"), "fingerprint": simhash(F.col("words"))})
+        .withColumns({"length": F.size("words"), "fingerprint": simhash(F.col("words"), matching)})
+        .where("length > 0")
         .withColumn("item", F.monotonically_increasing_id())
     )
-    shingles = _shingles(items.select("item", "words"), matching.shingle_words).select("item", "shingle").distinct()
+    shingles = items.select("item", F.explode(_own_shingles(matching)).alias("shingle"))
     weights = shingles.groupBy("shingle").agg((_FULL_WEIGHT / (1 + F.log(F.count("*")))).cast("long").alias("weight"))
     item = Window.partitionBy("item")
     heavier = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle")) - F.col("weight")
@@ -128,13 +156,10 @@ def _block_index(items: DataFrame, matching: Matching) -> DataFrame:
 
     Fingerprints that differ by more in every block differ by more than the radius, so none within it is missed.
     """
-    flips = [
-        F.lit([sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(width), count)])
-        for _, width in matching.block_bounds()
-        for counts in [range(matching.radius // matching.blocks + 1)]
-    ]
-    variants = _with_blocks(items, matching).withColumn("flip", F.explode(F.array(*flips)[F.col("block")]))
-    return variants.selectExpr("length", "block", "value ^ flip AS value", "item", "fingerprint AS item_fingerprint")
+    counts, bits = range(matching.radius // matching.blocks + 1), [1 << bit for bit in range(matching.block_bits)]
+    flips = [sum(flipped) for count in counts for flipped in combinations(bits, count)]
+    variants = _with_blocks(items, matching).withColumn("flip", F.explode(F.lit(flips)))
+    return variants.selectExpr("key ^ flip AS key", "item")
 
 
 def _perhaps_known(shingles: DataFrame, known: DataFrame) -> DataFrame:
@@ -153,10 +178,16 @@ def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
     """Per document that has any: the ranges of starts at which a window holds enough known shingles."""
     needs = items.groupBy("length").agg(F.min("needed").cast("int").alias("needed"))
     known = items.select("length", F.explode("shingles.shingle").alias("shingle")).distinct().join(needs, "length")
-    shingles = _shingles(texts.select("doc_id", _hash_and_words()), matching.shingle_words)
+    size = matching.shingle_size(F.col("length"))
+    sizes_in_use = items.agg(F.collect_set(size)).first()[0] or [1]
+    starting_here = F.array(*[_shingle_at(F.col("position"), F.lit(words), matching) for words in sizes_in_use])
+    shingles = (
+        texts.select("doc_id", _hash_and_words())
+        .withColumn("position", F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))))
+        .select(*DOCUMENT_KEY, "position", F.explode(starting_here).alias("shingle"))
+    )
     hits = (
-        _perhaps_known(shingles, known)
-        .join(join_side(known), "shingle")
+        _joined(_perhaps_known(shingles, known), known, "shingle", DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY, "length", "needed")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )
@@ -164,7 +195,7 @@ def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
     def starts_before(hit: Column, index: Column) -> Column:
         """The windows whose first known shingle is this one."""
         last_needed = F.get("hits", index + F.col("needed") - 1)
-        reaching = last_needed + matching.shingle_words - F.col("length")
+        reaching = last_needed + size - F.col("length")
         first = F.when(last_needed.isNotNull(), F.greatest(reaching, F.get("hits", index - 1) + 1, F.lit(0)))
         return F.struct("length", first.alias("first"), hit.alias("last"))
 
@@ -187,36 +218,38 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     )
 
 
+def _candidates(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each fingerprinted window with each item of its length that the index offers, and their Hamming distance."""
+    distances = F.zip_with("fingerprint", "item_fingerprint", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
+    is_near = F.transform(distances, lambda distance: distance <= matching.radius // matching.blocks)
+    meetings = _joined(_with_blocks(windows, matching), _block_index(items, matching), "key", ["digest"])
+    return (
+        _joined(meetings, items.selectExpr("item", "fingerprint AS item_fingerprint"), "item", ["digest"])
+        # A pair may meet in several blocks; it is kept in the first of them.
+        .where(F.array_position(is_near, True) - 1 == F.col("block"))
+        .withColumn("distance", F.aggregate(distances, F.lit(0), lambda total, distance: total + distance))
+    )
+
+
 def _verified(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """For the digest of each distinct window, the items that it matches and how closely."""
-    distinct = materialize(
-        windows.select("digest", "length", "words").distinct().withColumn("fingerprint", simhash(F.col("words")))
-    )
-    difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    near_blocks = [
-        F.bit_count(F.shiftrightunsigned(difference, first).bitwiseAND((1 << width) - 1))
-        <= matching.radius // matching.blocks
-        for first, width in matching.block_bounds()
-    ]
-    # A pair may meet in several blocks; it is kept in the first of them.
-    is_first_meeting = F.array_position(F.array(*near_blocks), True) - 1 == F.col("block")
-    candidates = (
-        _with_blocks(distinct, matching)
-        .join(join_side(_block_index(items, matching)), ["length", "block", "value"])
-        .where((F.bit_count(difference) <= matching.radius) & is_first_meeting)
-        .join(join_side(items.select("item", "item_id", "shingles"), F.size("shingles")), "item")
-    )
+    # Fingerprinting costs far more than the windows' size suggests, so their partitions must not be merged.
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = windows.select("digest", "length", "words").distinct().repartition(tasks, "digest")
+    fingerprinted = materialize(distinct.withColumn("fingerprint", simhash(F.col("words"), matching)))
+    near = _candidates(fingerprinted, items, matching).where(F.col("distance") <= matching.radius)
 
     def weight_of(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, shingle: total + shingle["weight"])
 
-    positions = F.sequence(F.lit(0), F.size("words") - matching.shingle_words)
-    held = F.transform(positions, lambda position: _shingle_at(F.col("words"), position, matching.shingle_words))
-    common = F.transform(
-        F.array(held), lambda own: F.filter("shingles", lambda shingle: F.array_contains(own, shingle["shingle"]))
-    )[0]
+    def held_in(window: Column) -> Column:
+        return F.filter("shingles", lambda shingle: F.array_contains(window, shingle["shingle"]))
+
+    # Binding the window's shingles to a lambda variable has them computed once.
+    common = F.transform(F.array(_own_shingles(matching)), held_in)[0]
     return (
-        candidates.withColumn("similarity", weight_of(common) / weight_of(F.col("shingles")))
+        near.join(join_side(items.select("item", "item_id", "shingles"), F.size("shingles")), "item")
+        .withColumn("similarity", weight_of(common) / weight_of(F.col("shingles")))
         .where(F.col("similarity") >= matching.min_similarity)
         .select("digest", "item", "item_id", "similarity")
     )
@@ -238,7 +271,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     similarity is the share of the item's shingle weight that the window holds; of equal windows the first is
     given. A window may run past the end of its text. Items with the same words count as one, under their
-    smallest id. An item that is null or shorter than one shingle identifies no leak and matches nothing.
+    smallest id. An item is found however short it is; one that is null or has no word matches nothing.
     """
     return materialize_only(docs.sparkSession, lambda: _matches(docs, benchmark, matching))
 
@@ -252,7 +285,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: doc_id, contaminated, n_items, the best similarity (0 if none) and its `benchmark_matches`.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty.
+    Null and empty texts are clean, and so is everything if the benchmark is empty. Repeated rows each get their row,
+    other columns are ignored, and an empty table gives an empty result.
     """
     flagged = join_on(docs.select("doc_id", text_hash()), _findings(docs, benchmark, matching), DOCUMENT_KEY)
     return flagged.withColumn("matches", F.coalesce("matches", F.array())).select(
