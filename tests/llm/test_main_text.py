@@ -1,3 +1,5 @@
+import math
+import random
 import re
 from html import unescape
 
@@ -29,6 +31,17 @@ LAYOUTS = {
         <p>{PARAGRAPHS[1]}</div><div>{LINKS}</div><div class="part"><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>""",
     "nameless comments": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS[:2000]}</div>",
     "all in a form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
+    "in a form, under a lesser title": f"<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form><p>{BLURB}",
+    "open for comments": f'<div>{BLURB}</div><article class="post comments-open"><h2>Title</h2>{BODY}</article>',
+    "misnamed wrapper": f'<h1></h1><nav>{LINKS}</nav><div class="sidebar-layout"><p>Title{BODY}</div>',
+    "two nameless parts": f"""<div>{LINKS}</div><div><h2>Title</h2><p>{PARAGRAPHS[0]}</div>
+        <div>{"".join(f"<p>{paragraph}" for paragraph in PARAGRAPHS[1:])}</div><div>{BLURB}</div>""",
+    "two unlike parts and no menu": f"""<div class="lead"><h2>Title</h2><p>{"<p>".join(PARAGRAPHS[:3])}</div>
+        <div class="rest"><div><p>{PARAGRAPHS[3]}</div></div>""",
+    "sections of any length": f"""<nav>{LINKS}</nav><article><header><h1>Title</h1></header><p>{PARAGRAPHS[0]}
+        <section><p>{PARAGRAPHS[1]}</section><section><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</section></article>""",
+    "wrapped comments that dwarf it": f"""<div>{LINKS * 30}</div><div><h1>Title</h1>{BODY}</div>
+        <div><div id="comments"><h2>Comments</h2>{COMMENTS * 8}</div></div>""",
 }
 
 
@@ -37,6 +50,96 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "name", "side-effects market-share related-work discussion social-history copyright-law informed-consent".split()
+)
+@pytest.mark.parametrize("attribute", ["id", "class"])
+def test_a_section_named_for_its_topic_stays(attribute, name):
+    section = f'<section {attribute}="{name}"><h2>Part</h2><p>{BLURB}</p></section>'
+    assert main_text(f"<nav>{LINKS}</nav><article><h1>Title</h1>{BODY}{section}</article>") == f"{ARTICLE} Part {BLURB}"
+
+
+def random_tree(rng, depth):
+    """A paragraph as (text, is_link), or a division as the list of its children."""
+    if not depth or rng.random() < 0.2:
+        return prose(rng.random(), rng.choice([2, 5, 20, 80])), rng.random() < 0.35
+    children = [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 2))]
+    return [*children, random_tree(rng, 0)]
+
+
+def paragraphs_in(tree):
+    return [tree] if isinstance(tree, tuple) else [found for child in tree for found in paragraphs_in(child)]
+
+
+def paths_in(tree):
+    below = [path for child in tree for path in paths_in(child)] if isinstance(tree, list) else []
+    return [[tree], *[[tree, *path] for path in below]]
+
+
+def main_text_by_definition(body):
+    """Counts every subtree afresh for each figure that it needs."""
+
+    def counts(tree):
+        links = [text for text, is_link in paragraphs_in(tree) if is_link]
+        chars = sum(len(text) for text, _ in paragraphs_in(tree))
+        return chars, len(paths_in(tree)) + len(links), len("".join(links)), len(links)
+
+    def formula(chars, tags, link_chars, links):
+        share = counts(body)[2] / counts(body)[0]
+        base = math.log(chars / (chars - link_chars or 1) * (link_chars or 1) + share * chars + math.e)
+        return chars / tags * math.log(chars / (link_chars or 1) * tags / (links or 1)) / math.log(base)
+
+    def density_sum(tree):
+        children = tree if isinstance(tree, list) else [tree]
+        return sum(formula(*counts(child)) for child in children if tree is not body or isinstance(child, tuple))
+
+    def reaches_threshold(tree):
+        return any(max(density_sum(node), formula(*counts(node))) >= threshold for *_, node in paths_in(tree))
+
+    def texts(tree):
+        chars, _, link_chars, links = counts(tree)
+        if links > 1 and link_chars > 2 * (chars - link_chars) and not reaches_threshold(tree):
+            return []
+        return [tree[0]] if isinstance(tree, tuple) else [text for child in tree for text in texts(child)]
+
+    def along(tree, *below):
+        if not below or isinstance(below[0], tuple):
+            return texts(tree)
+        places = [place for place, child in enumerate(tree) if child is below[0] or reaches_threshold(child)]
+        if tree is not body and not any(isinstance(node, list) for node in below[1:]):
+            places += [place for place, child in enumerate(tree) if isinstance(child, tuple)]
+        stretch = tree[min(places) : max(places) + 1]
+        return [text for child in stretch for text in (along(*below) if child is below[0] else texts(child))]
+
+    path = max(paths_in(body), key=lambda path: density_sum(path[-1]))
+    snippet = min(formula(150, 1, 0, 0), density_sum(path[-1]) / 2)
+    threshold = max(min(formula(*counts(node)) for node in path) / 4, snippet)
+    return " ".join(along(*path))
+
+
+def test_random_nameless_pages_give_what_the_definition_gives():
+    def markup(tree):
+        if isinstance(tree, list):
+            return f"<div>{''.join(map(markup, tree))}</div>"
+        return f'<p><a href="/">{tree[0]}</a></p>' if tree[1] else f"<p>{tree[0]}</p>"
+
+    rng, shortened = random.Random(4), 0
+    for _ in range(200):
+        body = [random_tree(rng, 3) for _ in range(3)]
+        text = main_text("".join(map(markup, body)))
+        assert text == main_text_by_definition(body)
+        shortened += text != " ".join(text for text, _ in paragraphs_in(body))
+    assert shortened > 100
+
+
+def test_density_alone_finds_the_sample_articles(sample_dir):
+    for html in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        nameless = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", html)
+        article, found = main_text(html), main_text(nameless)
+        # Only an article that is hardly longer than the page's advert or footer cannot be told from those.
+        assert article and (found == article or len(article) < 300 and article in found)
+
+
 def test_links_lower_the_density():
     assert composite_density(200, 4, 0, 0, 0.1) > composite_density(200, 4, 100, 2, 0.1) > 0
     assert composite_density(200, 4, 200, 4, 0.1) == composite_density(0, 1, 0, 0, 0) == 0

@@ -150,3 +150,10 @@ def block_tree(html: str) -> list[Node]:
     builder.text(html[position:])
     builder.end_run()
     return builder.nodes
+
+
+def subtree_sums(nodes: list[Node], values: list[float]) -> list[float]:
+    """Add each node's value to those of all its ancestors, in place."""
+    for index in range(len(nodes) - 1, 0, -1):
+        values[nodes[index].parent] += values[index]
+    return values

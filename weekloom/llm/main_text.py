@@ -1,13 +1,12 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, SIGIR 2011).
 
-Every node gets a link-adjusted number of characters per tag. The node whose children's densities add up
-highest is the heart of the article. The lowest density on its path to the body is the threshold by which
-further parts of the article are admitted and lists of links inside it are dropped. What the markup itself
-declares to be page furniture counts as link text, since prose such as reader comments is as dense as the article.
+Every node gets a link-adjusted number of characters per tag, lowered where the markup suggests page furniture. The
+node whose children's densities add up highest is the heart of the article. The densities on its path to the body
+set a threshold. Every other subtree that reaches it is admitted too, and the link lists and furniture inside the
+article are dropped unless they do.
 """
 
 import math
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -15,24 +14,15 @@ from pyspark.sql import functions as F
 
 from weekloom.llm.batches import text_udf
 from weekloom.llm.documents import text_of
-from weekloom.llm.html_blocks import Node, block_tree
-
-# Elements, and words in a class, id or role, that announce page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
-)
-# Elements that are a part of running text rather than a region of the page.
-_FLOW_TAGS = frozenset("blockquote dd dl figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody ul".split())
-# The sum of an element with a headline counts this much more, so that a short article outweighs nameless comments.
-_HEADLINE_WEIGHT = 3
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as has-sidebar or tag-social describe the content; they do not name the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\w+-)?(?:has|with|no|tag|category)[-_]\S+")
+from weekloom.llm.furniture import HEADINGS, own_factors
+from weekloom.llm.html_blocks import block_tree, subtree_sums
+
+# Runs of text, and the elements that are a part of running text rather than a region of the page.
+_FLOW_TAGS = frozenset(["", *HEADINGS, *"blockquote dd dl figure li ol p pre table tbody ul".split()])
+# On a page without menus even the body is as dense as the article, so the threshold lies below the path's densities.
+_THRESHOLD_SHARE = 0.25
+# Text up to this length that stands apart from the article is taken for a slogan, a caption or a notice.
+_SNIPPET_CHARS = 150
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -44,91 +34,87 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(chars / some_link_chars * tags / max(links, 1), base)
 
 
-def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
-    for index in range(len(nodes) - 1, 0, -1):
-        values[nodes[index].parent] += values[index]
-    return values
-
-
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Whether each node lies in declared furniture. A misnamed wrapper around the headline and most text does not."""
-    prose = _subtree_sums(nodes, [len(node.text) - node.link_chars for node in nodes])
-    headlines = _subtree_sums(nodes, [node.tag in ("h1", "main") for node in nodes])
-    furniture, in_article = [False], [False]
-    for index, node in enumerate(nodes[1:], 1):
-        words = {node.tag}
-        if any(node.names):
-            words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(node.names)))))
-        is_named = not _FURNITURE_WORDS.isdisjoint(words) or "form" in words
-        is_header = "header" in words and not (in_article[node.parent] and headlines[index])
-        is_wrapper = headlines[index] and 2 * prose[index] > prose[0] and node.tag != "header"
-        is_declared = node.tag in _FURNITURE_TAGS or (is_named or is_header) and not is_wrapper
-        furniture.append(furniture[node.parent] or is_declared)
-        in_article.append(in_article[node.parent] or not words.isdisjoint(("article", "main", "post", "entry")))
-    return furniture
-
-
 class _Page:
     def __init__(self, html: str):
         self.nodes = nodes = block_tree(html)
-        self.furniture = _furniture(nodes)
         # A run of text stands for the tag that holds it; inline formatting is not counted.
-        own_tags = [node.links + (not any(nodes[child].text for child in node.children)) for node in nodes]
-        own = list(zip(nodes, own_tags, self.furniture))
-        self.chars = _subtree_sums(nodes, [len(node.text) for node in nodes])
-        self.link_chars = _subtree_sums(nodes, [len(node.text) if out else node.link_chars for node, _, out in own])
-        self.links = _subtree_sums(nodes, [tags if out else node.links for node, tags, out in own])
-        self.furniture_chars = _subtree_sums(nodes, [len(node.text) * out for node, _, out in own])
+        tags = subtree_sums(nodes, [node.links + (not any(nodes[at].text for at in node.children)) for node in nodes])
+        self.chars = subtree_sums(nodes, [len(node.text) for node in nodes])
+        self.link_chars = subtree_sums(nodes, [node.link_chars for node in nodes])
+        self.links = subtree_sums(nodes, [node.links for node in nodes])
         link_share = self.link_chars[0] / max(self.chars[0], 1)
-        counts = zip(self.chars, _subtree_sums(nodes, own_tags), self.link_chars, self.links)
-        self.density = [0.0 if out else composite_density(*of, link_share) for of, out in zip(counts, self.furniture)]
-        self.density_sum = [sum(self.density[child] for child in node.children) for node in nodes]
-
-    def densest_path(self) -> list[int]:
-        """From the node with the greatest density sum, the first in a tie, up to the body."""
-        headed = {node.parent for node in self.nodes if node.tag == "h1"} - {0}
-        sums = [total * (_HEADLINE_WEIGHT if index in headed else 1) for index, total in enumerate(self.density_sum)]
-        path = [sums.index(max(sums))]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        return path
-
-    def parts(self, path: list[int], threshold: float) -> Iterator[int]:
-        """The subtrees of the article: the region around the densest node, and its dense continuations."""
-        article = next((index for index in path if self.nodes[index].tag == "article"), None)
-        if article is not None:
-            yield article
-            return
-        region = next(index for index in path if self.nodes[index].tag not in _FLOW_TAGS)
+        plain = [composite_density(*of, link_share) for of in zip(self.chars, tags, self.link_chars, self.links)]
+
+        # Lowered text gets its chance against the rest only if it is more than a snippet.
+        factors = zip(own_factors(nodes), self.chars)
+        self.factors = [factor * (factor == 1 or chars > _SNIPPET_CHARS) for factor, chars in factors]
+        _, sums = self._weighed(plain)
+        self.path = [sums.index(max(sums))]
+        while self.path[-1]:
+            # What holds the heart of the article is no furniture, whatever it is called.
+            self.factors[self.path[-1]] = 1.0
+            self.path.append(nodes[self.path[-1]].parent)
+        self.density, sums = self._weighed(plain)
+        snippet = min(composite_density(_SNIPPET_CHARS, 1, 0, 0, link_share), sums[self.path[0]] / 2)
+        self.threshold = max(_THRESHOLD_SHARE * min(self.density[index] for index in self.path), snippet)
+
+        self.best_sum = list(map(max, sums, self.density))
+        for index in range(len(nodes) - 1, 0, -1):
+            self.best_sum[nodes[index].parent] = max(self.best_sum[nodes[index].parent], self.best_sum[index])
+
+    def _weighed(self, plain: list[float]) -> tuple[list[float], list[float]]:
+        """Each node's density under its own and its ancestors' factors, and the sum of its children's."""
+        weights = [1.0]
+        for node, factor in zip(self.nodes[1:], self.factors[1:]):
+            weights.append(weights[node.parent] * factor)
+        # An element is also lowered by the furniture inside it, by that text's share.
+        counted = subtree_sums(self.nodes, [len(node.text) * weight for node, weight in zip(self.nodes, weights)])
+        density = [value * part / max(chars, 1) for value, part, chars in zip(plain, counted, self.chars)]
+        sums = [sum(density[child] for child in node.children) for node in self.nodes]
+        # The body's regions compete with each other, so it counts only its own running text.
+        sums[0] = sum(density[child] for child in self.nodes[0].children if self.nodes[child].tag in _FLOW_TAGS)
+        return density, sums
+
+    def parts(self) -> Iterator[int]:
+        """The region around the heart and, on each level above it, the stretch of siblings that belong with it."""
+        region = next(index for index in self.path if self.nodes[index].tag not in _FLOW_TAGS)
         yield region
-        for member in path[path.index(region) : -1]:
-            for sibling in self.nodes[self.nodes[member].parent].children:
-                if sibling != member and self._continues(sibling, member, member == region, threshold):
-                    yield sibling
-
-    def _continues(self, sibling: int, member: int, is_adjacent: bool, threshold: float) -> bool:
+        for member in self.path[self.path.index(region) : -1]:
+            siblings = self.nodes[self.nodes[member].parent].children
+            admitted = [
+                place
+                for place, sibling in enumerate(siblings)
+                if sibling == member
+                or self.best_sum[sibling] >= self.threshold
+                or self._accompanies(sibling, member, member == region)
+            ]
+            yield from (sibling for sibling in siblings[admitted[0] : admitted[-1] + 1] if sibling != member)
+
+    def _accompanies(self, sibling: int, member: int, is_adjacent: bool) -> bool:
+        """Whether a block too short for any threshold is the title, a like section or loose text of the article."""
         node, other = self.nodes[sibling], self.nodes[member]
-        if node.tag == "h1":
-            return sibling < member
+        if self.factors[sibling] < 1:
+            return False
+        titles = HEADINGS if is_adjacent else ("h1",)
+        is_title = node.tag in (*titles, "header") or any(self.nodes[child].tag == "h1" for child in node.children)
         is_twin = (node.tag, node.names[0]) == (other.tag, other.names[0]) and (node.names[0] or node.tag == "section")
-        is_prose = is_adjacent and node.parent > 0 and node.tag in _FLOW_TAGS
-        return bool(is_twin or is_prose) and self.density[sibling] >= threshold
+        is_loose_text = is_adjacent and node.parent > 0 and (node.tag in _FLOW_TAGS or node.tag == "section")
+        return bool(is_title and sibling < member or is_twin or is_loose_text)
 
-    def is_link_list(self, index: int, threshold: float) -> bool:
-        linked = self.link_chars[index] - self.furniture_chars[index]
-        prose = self.chars[index] - self.link_chars[index]
-        return self.density[index] < threshold and self.links[index] > 1 and linked > 2 * prose
+    def is_noise(self, index: int) -> bool:
+        if self.factors[index] < 1:
+            return self.best_sum[index] < self.threshold
+        is_link_list = self.links[index] > 1 and 3 * self.link_chars[index] > 2 * self.chars[index]
+        return is_link_list and self.best_sum[index] < self.threshold
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, joined by single spaces."""
+    """The article's blocks in page order, joined by single spaces. Of equal density sums the first one counts."""
     page = _Page(html)
-    path = page.densest_path()
-    threshold = min(page.density[index] for index in path)
-    blocks, pending = [], sorted(page.parts(path, threshold), reverse=True)
+    blocks, pending = [], sorted(page.parts(), reverse=True) if page.threshold > 0 else []
     while pending:
         index = pending.pop()
-        if not page.furniture[index] and not page.is_link_list(index, threshold):
+        if not page.is_noise(index):
             blocks.append(page.nodes[index].text)
             pending.extend(reversed(page.nodes[index].children))
     return " ".join(filter(None, blocks))
@@ -137,7 +123,8 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of (page_id, url, html): page_id, url, text and its n_chars.
 
-    The text is empty if the html is null or empty or holds only furniture. Other columns are ignored.
+    The text is empty if the html is null or empty or holds only links and furniture. Repeated rows each get their row,
+    other columns are ignored, and an empty table gives an empty result.
     """
     text = text_udf(main_text, "string")(text_of("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
