@@ -65,3 +65,15 @@ def test_odd_rows_and_empty_table(odd_documents, no_documents):
     assert bag(clean_lines(odd_documents), *BASE) == Counter(plain_measures(*row) for row in ODD_ROWS)
     assert clean_lines(odd_documents).where("base_failed AND kept").isEmpty()
     assert clean_lines(no_documents).collect() == []
+
+
+def test_prose_in_unspaced_scripts_stays_and_menus_in_them_go(spark):
+    # The lines are made up for this test.
+    lines = [
+        "วันนี้อากาศดีมาก เราจึงออกไปเดินเล่นที่สวน",
+        "条件概率P(A|B)表示在事件乙已经发生的情况下事件甲发生的可能性。",
+        "首页|新闻|体育|联系我们",
+        "หน้าแรก",
+    ]
+    (row,) = clean_lines(documents(spark, [(1, "\n".join(lines))])).collect()
+    assert [tuple(removed) for removed in row.removed_lines] == [(2, "navigation"), (3, "unpunctuated")]

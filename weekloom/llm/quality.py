@@ -16,6 +16,9 @@ _SPACES = b" \t\n\v\f\r"
 
 # Marks that end a sentence in Latin, Armenian, Arabic, Indic, Ethiopic and East Asian writing.
 _SENTENCE_ENDS = ".!?:;…։؟۔।።。！？"
+# Scripts without spaces between words: Thai and Lao, which have no full stop either, and kana and Han characters.
+_THAI_OR_LAO = re.compile("[\u0e00-\u0eff]")
+_KANA_OR_HAN = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 # What stands between the entries of a menu or a breadcrumb trail.
 _SEPARATORS = ("|", " > ", " › ", " » ", " • ", " · ", " / ")
 # Whole lines that are navigation.
@@ -73,7 +76,14 @@ class LineRules:
     max_unfinished_words: int = 12
 
     def broken_by(self, line: str, words: int, symbols: int, echoes: int) -> str | None:
-        """The first rule that a line with at least one word breaks. An echo is a word equal to the one before it."""
+        """The first rule that a line with at least one word breaks. An echo is a word equal to the one before it.
+
+        Unspaced scripts are measured in characters: four Thai or Lao ones, or two kana or Han, count as a word more.
+        """
+        stopless_words = 0
+        if not line.isascii():
+            stopless_words = len(_THAI_OR_LAO.findall(line)) // 4
+            words += stopless_words + len(_KANA_OR_HAN.findall(line)) // 2
         separators = sum(map(line.count, _SEPARATORS))
         if separators and words - separators <= self.max_menu_entry_words * separators + 1:
             return "navigation"
@@ -89,6 +99,8 @@ class LineRules:
             return "exclamations"
         if echoes > max(2, self.max_echoes_per_word * words):
             return "stutter"
+        if stopless_words > max(self.max_menu_entry_words, words / 3):
+            return None
         # A line may break off, but it must hold a sentence, and a short one must mostly consist of sentences.
         finished = 1 + max(map(line.rfind, _SENTENCE_ENDS))
         if not finished or words <= self.max_unfinished_words and 2 * finished < len(line.rstrip()):
@@ -148,7 +160,8 @@ def clean_lines(
     Words are the runs between ASCII white space, and characters are counted inside words only. base_failed
     marks texts with fewer than `min_words` words, null and empty ones among them, or with more than
     `max_repeat_percent` of them in `repeated_words`. Any other text is kept unless its removed lines hold
-    more than `max_loss_percent` of its characters; a value exactly on a limit passes.
+    more than `max_loss_percent` of its characters; a value exactly on a limit passes. Repeated rows each get their
+    row, other columns are ignored, and an empty table gives an empty result. A text takes about 250 bytes a word.
     """
     measures = text_udf(lambda text: _clean(text, rules), _MEASURES)(text_of())
     measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
