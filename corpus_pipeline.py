@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from weekloom.llm.batches import prefer_small_batches
 from weekloom.llm.decontamination import drop_contaminated
+from weekloom.llm.encoding import vocabulary_path
 from weekloom.llm.language import keep_identified, train_language_model
 from weekloom.llm.near_duplicates import drop_near_duplicates
-from weekloom.llm.queries import corpus_table, packing_manifest
+from weekloom.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from weekloom.llm.queries import PACKING_VOCABULARY, corpus_table, packing_manifest
 from weekloom.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
-from weekloom.sources.scratch import materialize_only
+from weekloom.sources.scratch import materialize, materialize_only, scratch_scope
+from weekloom.sources.tables import store
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,16 +55,27 @@ STAGES = [
 ]
 
 
+def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is written to shared storage and read back, and released once the next one is complete."""
+    if not stages:
+        return corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    return materialize_only(spark, lambda: stage(spark, _after(stages - 1, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table.
+    """Apply the stages to the documents table and return the places of the pieces. `publish` keeps the data too."""
+    return _after(len(STAGES), spark, sf_dir)
 
-    Each result is written to shared storage and read back, and released once the next one is complete.
-    """
 
-    def after(stages: int) -> DataFrame:
-        if not stages:
-            return corpus_table(spark, sf_dir, "documents")
-        _, stage = STAGES[stages - 1]
-        return materialize_only(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+@scratch_scope()
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages and store what training needs as three tables below `output`, which `read_table` opens.
 
-    return after(len(STAGES))
+    They are the cleaned ``documents``, the padded ``sequences`` of token ids, which are returned, and the ``pieces``,
+    which tell where in those each document lies.
+    """
+    docs = store(_after(len(STAGES) - 1, spark, sf_dir), f"{output}/documents")
+    pieces = materialize(pack_pieces(cut_documents(docs, vocabulary_path(PACKING_VOCABULARY))))
+    store(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), f"{output}/pieces")
+    return store(assemble_sequences(pieces), f"{output}/sequences")
