@@ -1,8 +1,15 @@
+from collections import Counter
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from weekloom.llm.encoding import vocabulary_path
+from weekloom.llm.queries import PACKING_VOCABULARY
 from weekloom.sources.scratch import materialize
+from weekloom.sources.tables import read_table
 
 ITEM = prose(40, 30)
 
@@ -40,3 +47,30 @@ def test_the_whole_run(spark, data_dir, rows):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
     packed = {piece.doc_id for piece in pieces}
     assert packed == {doc_id for doc_id, _ in rows} - {1, 2, 3, 11}
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_the_later_stages_take_null_and_empty_texts_by_themselves(spark, data_dir, odd_documents, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, data_dir)
+    if name == "packing":
+        assert bag(result.where("doc_tokens = 1"), "doc_id") == {(1,): 1, (2,): 1, (None,): 1}
+    elif name == "near_dedup":
+        kept = bag(result, "doc_id", "text")
+        assert set(kept) <= set(ODD_ROWS) and set(kept.values()) == {1}
+        assert sum(not (text or "").strip() for _, text in kept) == 1
+    else:
+        assert bag(result, "doc_id", "text") == Counter(ODD_ROWS)
+
+
+def test_the_published_sequences_decode_to_the_cleaned_texts(spark, data_dir, tmp_path):
+    # The password is made up for this test.
+    rows = [(1, prose(1, 900)), (2, f"{prose(6, 50)} password=hunter2!"), (3, ITEM)]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    sequences = corpus_pipeline.publish(spark, data_dir, f"{tmp_path}/corpus").collect()
+    ids, texts = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences}, {}
+    for piece in read_table(spark, f"{tmp_path}/corpus/pieces").orderBy("start").collect():
+        texts.setdefault(piece.doc_id, []).extend(ids[piece.sequence_id][piece.offset : piece.offset + piece.length])
+    tokenizer = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY))
+    decoded = {(doc_id, tokenizer.decode(tokens[:-1])) for doc_id, tokens in texts.items()}
+    stored = bag(read_table(spark, f"{tmp_path}/corpus/documents"), "doc_id", "text")
+    assert decoded == set(stored) == {rows[0], (2, f"{prose(6, 50)} [SECRET]!")}
