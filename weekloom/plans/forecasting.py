@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekloom.jobs.sales import store_forecast
+from weekloom.jobs.sales import forecast_typed_sales, store_clean_sales, store_forecast
 from weekloom.jobs.weekly_run import WeeklyRun
-from weekloom.operators import evaluation, forecast, hierarchy, nowcast, planning
+from weekloom.operators import evaluation, forecast, hierarchy, nowcast, planning, replenishment
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.feed import latest_figures
 from weekloom.operators.forecast import ForecastWeeks
 from weekloom.plans import inputs
+from weekloom.sources.sales import TypedSales
 from weekloom.sources.scratch import scratch_folder
 
 
@@ -17,6 +18,13 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_forecast(inputs.raw_sales(spark, data_dir), scratch_folder(spark))
 
 
+def typed_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean sales table and forecast from that, taking the latest week from its files' footers."""
+    clean = scratch_folder(spark)
+    store_clean_sales(inputs.raw_sales(spark, data_dir), clean)
+    return forecast_typed_sales(TypedSales(spark, f"{clean}/sales"), scratch_folder(spark))
+
+
 def weekly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the weekly run in two starts, the second resuming after the seasonality output, and return its manifest."""
     output = scratch_folder(spark)
@@ -108,3 +116,8 @@ def forecast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = inputs.sales(spark, data_dir)
     figures = latest_figures(inputs.table(spark, data_dir, "sellout_feed"))
     return evaluation.forecast_revision(sales, figures, latest_week(sales))
+
+
+def replenishment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay weekly restocking to two, three and four weeks of cover, and show what each serves and holds."""
+    return replenishment.replay_replenishment(inputs.sales(spark, data_dir))

@@ -1,15 +1,31 @@
 """Publishing, editing and reading the planners' result table."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekloom.jobs.result_table import ResultTable
 from weekloom.jobs.sales import publish_results
+from weekloom.jobs.weekly_close import close_week
 from weekloom.operators import changes, reconciliation, records
 from weekloom.operators.forecast import future_rows
 from weekloom.plans import inputs
 from weekloom.schema import PLAN_ITEM, RECORD_LAYOUT
 from weekloom.session import side_by_side
-from weekloom.sources.scratch import scratch_folder
+from weekloom.sources.csv_files import read_plain_csv
+from weekloom.sources.drop_folder import land_files
+from weekloom.sources.scratch import materialize, scratch_folder
+
+# What a planner might ask of the result table, knowing nothing but its name.
+_TOTALS_BY_NAME = """
+    SELECT :stage AS stage, region_seg1, product_seg2,
+        count(*) AS record_count, max(idx) AS max_idx, count(DISTINCT item_name) AS name_count,
+        sum(IF(abs(qty) < double('inf'), qty, 0D)) AS qty_sum,
+        sum(IF(abs(new_fcst) < double('inf'), new_fcst, 0D)) AS new_fcst_sum
+    FROM IDENTIFIER(:name)
+    GROUP BY region_seg1, product_seg2"""
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +90,55 @@ def result_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.audited_records().select(*RECORD_LAYOUT.names, "last_op")
 
 
+def named_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the result table under a name, and total it by plain SQL after its load and after each kind of edit."""
+    name = f"plan_records_{uuid.uuid4().hex}"
+
+    def totals(stage: str) -> DataFrame:
+        return materialize(spark.sql(_TOTALS_BY_NAME, {"stage": stage, "name": name}))
+
+    table = ResultTable.named(spark, name, scratch_folder(spark))
+    table.create()
+    table.load(_records(spark, data_dir))
+    stages = [totals("loaded")]
+    for op, stage in (("insert", "inserted"), ("update", "updated"), ("delete", "deleted")):
+        table.merge(_changes(spark, data_dir).where(F.col("op") == op), loaded_only=True)
+        stages.append(totals(stage))
+    spark.sql(f"DROP VIEW {name}")
+    return reduce(DataFrame.union, stages)
+
+
+def result_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table before and after its edits, stop and restart the second run, and show what other tools read."""
+    table, location = _stored_copy(spark, data_dir), f"{scratch_folder(spark)}/plans"
+
+    def as_read(stage: str) -> DataFrame:
+        return materialize(read_plain_csv(spark, location, RECORD_LAYOUT).select(F.lit(stage).alias("stage"), "*"))
+
+    table.export(location)
+    table.merge(_changes(spark, data_dir))
+    table.stage_export(location)
+    stopped = as_read("stopped")
+    ResultTable(spark, table.folder.path).export(location)
+    return stopped.union(as_read("finished"))
+
+
+def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the drop folder into the history, forecast from it, and update the records' quantities and forecasts."""
+    output, files = scratch_folder(spark), inputs.table(spark, data_dir, "sellout_files")
+    table, _ = side_by_side(spark, lambda: _stored_copy(spark, data_dir), lambda: land_files(files, f"{output}/inbox"))
+    return close_week(f"{output}/inbox", inputs.raw_sales(spark, data_dir), table, output).selectExpr(
+        "IF(last_op = 'insert', NULL, idx) AS stored_idx",
+        *PLAN_ITEM,
+        "yearweek",
+        "qty",
+        "fcst",
+        "new_seasonality",
+        "new_fcst",
+        "source_file_id",
+    )
+
+
 def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the new forecast into the planners' records, adding records where there are none."""
     table, future = side_by_side(
@@ -111,6 +176,11 @@ def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.lookup_by_name(_records(spark, data_dir), _lookups(spark, data_dir))
 
 
+def lookup_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all name requests as searches for their words, which also finds names that were padded or given in part."""
+    return records.lookup_by_words(_records(spark, data_dir), _lookups(spark, data_dir))
+
+
 def search_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved substring searches over the records."""
     return records.search(_records(spark, data_dir), inputs.table(spark, data_dir, "saved_searches"))
@@ -121,6 +191,11 @@ def record_as_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.as_key_values(_records(spark, data_dir), _lookups(spark, data_dir))
 
 
+def record_as_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each requested record's details as one map from field name to text."""
+    return records.as_map(_records(spark, data_dir), _lookups(spark, data_dir))
+
+
 def edited_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all lookups and saved searches from the stored table as it stands after the planners' edits."""
     table = _stored_copy(spark, data_dir)

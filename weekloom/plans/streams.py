@@ -7,10 +7,11 @@ from weekloom.schema import RECORD_FIELDS
 from weekloom.sources.drop_folder import land_files
 from weekloom.sources.scratch import scratch_folder
 from weekloom.streaming import feed
-from weekloom.streaming.backfill import backfill
+from weekloom.streaming.backfill import backfill, backfill_together
 from weekloom.streaming.changes import ResultChanges
 from weekloom.streaming.files import FileIngest
 from weekloom.streaming.forecast import ForecastRefresh
+from weekloom.streaming.plan_vs_actual import PlanVsActual
 
 
 def _from_feed(job: feed.FeedJob, data_dir: str) -> DataFrame:
@@ -64,3 +65,11 @@ def stream_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     job.load(inputs.table(spark, data_dir, "plan_records"))
     records = backfill(job, inputs.table(spark, data_dir, "plan_changes"), scratch_folder(spark))
     return records.selectExpr("IF(inserted_by IS NULL, idx, NULL) AS stored_idx", "change_id", *RECORD_FIELDS)
+
+
+def stream_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep planned and sold quantities side by side while the planners' edits and the sales both stream in."""
+    job = PlanVsActual(spark, scratch_folder(spark))
+    job.load(inputs.table(spark, data_dir, "plan_records"), inputs.sales(spark, data_dir))
+    changes, messages = (inputs.table(spark, data_dir, name) for name in ("plan_changes", "sellout_feed"))
+    return backfill_together(job, {"changes": changes, "feed": messages}, scratch_folder(spark))

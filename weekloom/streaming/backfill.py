@@ -1,6 +1,6 @@
 """Backfilling a streaming job from a recorded table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,13 @@ def deliver_parquet(rows: DataFrame, inbox: str) -> None:
     rows.write.mode("append").parquet(inbox)
 
 
+def _in_order_of_arrival(recorded: DataFrame, deliveries: int) -> list[DataFrame]:
+    arrival = F.col("_metadata.row_index")
+    longest_file = (recorded.select(arrival.alias("arrival")).agg(F.max("arrival")).first()[0] or 0) + 1
+    cuts = [longest_file * part // deliveries for part in range(deliveries + 1)]
+    return [recorded.where((arrival >= first) & (arrival < end)) for first, end in zip(cuts, cuts[1:])]
+
+
 def backfill(
     job: StreamJob,
     recorded: DataFrame,
@@ -24,10 +31,16 @@ def backfill(
     The rows reach `inbox` in several deliveries. The job resumes from its checkpoint for each and
     stops when it has caught up, just as it does when it is run on a schedule.
     """
-    arrival = F.col("_metadata.row_index")
-    longest_file = (recorded.select(arrival.alias("arrival")).agg(F.max("arrival")).first()[0] or 0) + 1
-    for delivery in range(deliveries):
-        first, end = (longest_file * part // deliveries for part in (delivery, delivery + 1))
-        deliver(recorded.where((arrival >= first) & (arrival < end)), inbox)
+    for rows in _in_order_of_arrival(recorded, deliveries):
+        deliver(rows, inbox)
+        job.watch(inbox).awaitTermination()
+    return job.result()
+
+
+def backfill_together(job: StreamJob, recorded: Mapping[str, DataFrame], inbox: str, deliveries: int = 3) -> DataFrame:
+    """`backfill` a job that has several streams, each from a table, in the folder of that name below `inbox`."""
+    for parts in zip(*[_in_order_of_arrival(table, deliveries) for table in recorded.values()]):
+        for name, rows in zip(recorded, parts):
+            deliver_parquet(rows, f"{inbox}/{name}")
         job.watch(inbox).awaitTermination()
     return job.result()

@@ -21,7 +21,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, *tables: DataFrame) -> None:
         """Store what the job starts from, unless an earlier start did."""
         raise ValueError(f"{type(self).__name__} starts from nothing but its stream")
 
