@@ -50,12 +50,27 @@ def test_close_multiple_and_tiny_roots_are_told_apart(spark):
 
 
 @pytest.mark.parametrize(("cells", "values"), [(np.diag([5, 9, 5]), [9, 5, 5]), (np.eye(4) + 1, [5, 1, 1, 1])])
-def test_a_multiple_eigenvalue_gets_an_orthonormal_basis(cells, values):
-    vectors = eigenvectors(cells.astype(int).astype(object), list(map(Fraction, values)))
+def test_a_multiple_eigenvalue_gets_an_orthonormal_basis(spark, cells, values):
+    vectors = eigenvectors(spark, cells.astype(int).astype(object), list(map(Fraction, values)))
     assert vectors.T @ vectors == pytest.approx(np.eye(len(values)), abs=1e-14)
     assert cells @ vectors == pytest.approx(vectors * values, abs=1e-13)
 
 
+def test_vectors_are_exact_where_doubles_cannot_even_hold_the_matrix(spark):
+    basis = np.array([[1, 1, 1, 1], [1, -1, 1, -1], [1, 1, -1, -1], [1, -1, -1, 1]], object)
+    matrix = basis * np.array([10**40, 10**18 + 1, 10**18, 3], object) @ basis
+    values = leading_eigenvalues(spark, characteristic_polynomial(spark, matrix), 4)
+    overlaps = eigenvectors(spark, matrix, values).T @ basis.astype(float) / 2
+    assert np.abs(np.abs(overlaps) - np.eye(4)).max() < 1e-15
+
+
+def test_one_huge_vector_does_not_spoil_the_other_components(spark):
+    rng = np.random.default_rng(2)
+    table = embeddings(spark, [*rng.normal(size=(300, 8)), 1e10 * rng.normal(size=8)])
+    model = fit_whitening(table)
+    assert len(model.variances) == 8 and identity_error(whiten(table, model), model) < 1e-5
+
+
 def test_the_sample_agrees_with_a_floating_point_solver(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     points = np.floor(64 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 1_000_000

@@ -1,12 +1,16 @@
 """The leading eigenvalues and eigenvectors of an integer scatter matrix, from its exact characteristic polynomial.
 
 Tasks find the polynomial modulo one prime each, by reduction to Hessenberg form, and Chinese remaindering gives its
-integer coefficients. Tasks then isolate one root each in exact arithmetic. Unlike a floating-point solver, this gives
-the true rank, and small eigenvalues as precisely as large ones. Polynomials list their constant term first.
+integer coefficients. Tasks then isolate one root each in exact arithmetic, and find its vector in as many digits as
+it takes. Unlike a floating-point solver, this gives the true rank, and small or close eigenvalues and their vectors
+as precisely as any others. The work grows with the fourth power of the dimension, and hardly with the number of rows.
+
+Polynomials list their constant term first.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal, localcontext
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -17,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from weekloom.llm.batches import share
 
 _ROOT_BITS = 96
-# About how many arithmetic steps make a task worth starting.
+# About how many steps on machine integers make a task worth starting, and how many one on long numbers is worth.
 _STEPS_PER_TASK = 20_000_000
+_LONG_STEP = 10
 # Inverse iteration shifts by this much, relatively, beside the eigenvalue, where the matrix is not quite singular.
-_SHIFT_OFFSET = Fraction(1, 2**44)
-_ITERATIONS = 4
+_SHIFT_OFFSET = Fraction(1, 2**80)
+_ITERATIONS = 3
+# The digits that it carries below the eigenvalue's first one.
+_DIGITS = 50
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
@@ -144,31 +151,58 @@ def leading_eigenvalues(spark: SparkSession, polynomial: Sequence[int], count: i
         for batch in batches:
             yield pa.record_batch({"root": [str(positive_root(positive, 1 + at)) for at in batch["id"].to_pylist()]})
 
-    roots = _numbers(spark, count, len(positive) ** 3).mapInArrow(isolate, "root string").toArrow()["root"]
-    return sorted(map(Fraction, roots.to_pylist()), reverse=True)
-
-
-def _shifted_inverse(matrix: np.ndarray, value: Fraction, offset: Fraction = _SHIFT_OFFSET) -> np.ndarray:
-    shifted = matrix.astype(np.float64)
-    np.fill_diagonal(shifted, [float(int(cell) - value * (1 + offset)) for cell in matrix.diagonal()])
-    try:
-        return np.linalg.inv(shifted / float(value))
-    except np.linalg.LinAlgError:
-        return _shifted_inverse(matrix, value, 16 * offset)
+    roots = _numbers(spark, count, _LONG_STEP * len(positive) ** 3).mapInArrow(isolate, "root string").toArrow()
+    return sorted(map(Fraction, roots["root"].to_pylist()), reverse=True)
+
+
+def _factored(cells: np.ndarray) -> np.ndarray:
+    """Replace a matrix by its triangular factors L and U, and return the order into which pivoting put its rows."""
+    order = np.arange(len(cells))
+    for row in range(len(cells)):
+        pair = [row, row + np.abs(cells[row:, row]).argmax()]
+        cells[pair], order[pair] = cells[pair[::-1]], order[pair[::-1]]
+        cells[row + 1 :, row] /= cells[row, row]
+        cells[row + 1 :, row + 1 :] -= np.outer(cells[row + 1 :, row], cells[row, row + 1 :])
+    return order
+
+
+def null_vector(matrix: np.ndarray, value: Fraction, seed: int) -> np.ndarray:
+    """By inverse iteration, the part of a random vector in the null space of matrix - value I, at unit length."""
+    as_decimals = np.vectorize(Decimal, otypes=[object])
+    with localcontext(prec=_DIGITS + len(str(matrix.trace() // value))):
+        cells, shift = as_decimals(matrix), value * (1 + _SHIFT_OFFSET)
+        cells[np.diag_indices(len(cells))] -= Decimal(shift.numerator) / shift.denominator
+        order = _factored(cells)
+        vector = as_decimals(np.random.default_rng(seed).normal(size=len(cells)))
+        for _ in range(_ITERATIONS):
+            vector = vector[order]
+            for row in range(len(cells)):
+                vector[row + 1 :] -= cells[row + 1 :, row] * vector[row]
+            for row in reversed(range(len(cells))):
+                vector[row] /= cells[row, row]
+                vector[:row] -= cells[:row, row] * vector[row]
+        return (vector / (vector @ vector).sqrt()).astype(np.float64)
 
 
-def eigenvectors(matrix: np.ndarray, values: Sequence[Fraction]) -> np.ndarray:
-    """A unit column from the null space of matrix - value I for each of the falling `values`, by inverse iteration.
+def eigenvectors(spark: SparkSession, matrix: np.ndarray, values: Sequence[Fraction]) -> np.ndarray:
+    """A unit column for each of the falling, positive eigenvalues; its entry of the greatest size is positive.
 
-    Each column is kept orthogonal to those before it, which gives a multiple eigenvalue a basis of its space.
-    Its entry of the greatest size is positive.
+    Each column is made orthogonal to those before it, which gives a multiple eigenvalue a basis of its space.
     """
-    vectors = np.random.default_rng(0).normal(size=(len(values), len(matrix)))
-    for number, value in enumerate(values):
-        inverse, vector, earlier = _shifted_inverse(matrix, value), vectors[number], vectors[:number]
-        for _ in range(_ITERATIONS):
-            vector = inverse @ (vector - earlier @ vector @ earlier)
-            vector -= earlier @ vector @ earlier
-            vector /= np.linalg.norm(vector)
-        vectors[number] = vector * np.sign(vector[np.abs(vector).argmax()])
+    if not values:
+        return np.zeros((len(matrix), 0))
+    shared = share(spark, matrix)
+
+    def iterate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [null_vector(shared.value, values[number], number) for number in batch["id"].to_pylist()]
+            yield batch.append_column("vector", pa.array(found))
+
+    tasks = _numbers(spark, len(values), _LONG_STEP * len(matrix) ** 3)
+    rows = tasks.mapInArrow(iterate, "id long, vector array<double>").toArrow().sort_by("id")
+    vectors = np.array(rows["vector"].to_pylist())
+    for number, vector in enumerate(vectors):
+        for _ in range(2):
+            vector -= vectors[:number] @ vector @ vectors[:number]
+        vector *= np.sign(vector[np.abs(vector).argmax()]) / np.linalg.norm(vector)
     return vectors.T

@@ -133,7 +133,7 @@ def fit_whitening(
         grid=grid,
         count=count,
         sums=tuple(sums),
-        components=eigenvectors(scatter, values),
+        components=eigenvectors(spark, scatter, values),
         variances=np.array([float(value / count**2) for value in values]),
         explained=np.array([float(value / scatter.trace()) for value in values]),
     )
