@@ -5,7 +5,6 @@ lowers an element's density. It removes nothing: the element still wins if the p
 """
 
 import re
-from functools import lru_cache
 
 from weekloom.llm.html_blocks import Node, subtree_sums
 
@@ -39,8 +38,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"(?:\w+-)?(?:has|with|no|tag|category)[-_].+|.+[-_](?:open|closed|enabled)")
 
 
-@lru_cache(maxsize=1024)
-def _read_names(names: tuple[str, str, str]) -> tuple[bool, frozenset[str]]:
+def _read_names(names: tuple[str, str, str]) -> tuple[bool, set[str]]:
     """Whether an element's class, id and role name it as furniture, and all their words.
 
     An id is often a heading's words, so like a doubtful word it counts only if it says nothing else.
@@ -54,7 +52,7 @@ def _read_names(names: tuple[str, str, str]) -> tuple[bool, frozenset[str]]:
                 is_furniture |= bool(telling) and not telling - _FURNITURE_WORDS - _DOUBTFUL_WORDS
                 is_furniture |= not is_id and not telling.isdisjoint(_FURNITURE_WORDS)
                 all_words |= words
-    return is_furniture, frozenset(all_words)
+    return is_furniture, all_words
 
 
 def _is_listing(node: Node, nodes: list[Node]) -> bool:
