@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.test_passages import by_listing_all_windows
 from weekloom.llm import queries
 from weekloom.llm.batches import bytes_and_offsets
 from weekloom.llm.prefix_free import parse, suffix_order
@@ -87,9 +88,14 @@ def test_a_third_of_repeated_rows_and_a_third_with_one_passage(spark):
 
 
 def test_sample_documents(spark, sample_dir, sample_documents):
-    expected = by_counting_all_windows([(doc["doc_id"], doc["text"]) for doc in sample_documents], 400)
+    rows = [(doc["doc_id"], doc["text"]) for doc in sample_documents]
+    expected = by_counting_all_windows(rows, 400)
     digests = ((key, size, size - len(kept), spans, sha256(kept).hexdigest()) for key, size, spans, kept in expected)
-    assert bag(queries.repeat_removal(spark, sample_dir), "*") == Counter(digests)
+    result = queries.repeat_removal(spark, sample_dir).collect()
+    assert Counter(row[:5] for row in result) == Counter(digests)
+    assert {(row.doc_id, row.kept_text) for row in result if not row.is_cut} < set(rows)
+    sharing = {doc_id for doc_id, *_ in by_listing_all_windows(rows, 51)}
+    assert {row.doc_id for row in result if row.has_repeated_passage} == sharing
 
 
 def test_odd_rows_and_empty_table(odd_documents, no_documents):

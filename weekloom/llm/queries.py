@@ -17,6 +17,7 @@ from weekloom.llm.language import identify_languages, train_language_model
 from weekloom.llm.main_text import extract_main_text
 from weekloom.llm.near_duplicates import near_duplicate_groups
 from weekloom.llm.packing import cut_documents, pack_pieces
+from weekloom.llm.passages import shared_passages, with_passage_words
 from weekloom.llm.quality import clean_lines
 from weekloom.llm.repeats import remove_repeats
 from weekloom.llm.secret_scan import PATTERN_KINDS, find_secrets, labelled_samples, train_secret_model
@@ -78,15 +79,22 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and the rest: its digest and, as valid UTF-8, its text."""
+    """How much of each document lies in repeated strings, and the rest: its digest and, as valid UTF-8, its text.
+
+    has_repeated_passage tells whether it shares over 50 words in a row with another, even too few bytes to be cut.
+    """
+    docs = corpus_table(spark, data_dir, "documents")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+    passages = shared_passages(docs, min_words=51)
+    return with_passage_words(remove_repeats(docs), passages).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        (F.col("n_passage_words") > 0).alias("has_repeated_passage"),
+        "n_passage_words",
+        (F.size("spans") > 0).alias("is_cut"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 

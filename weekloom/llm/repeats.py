@@ -196,7 +196,7 @@ def _repeats_in_pieces(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     return by_bucket.mapInArrow(compare, "digest binary, first int, end int")
 
 
-def _merged(spans: DataFrame) -> DataFrame:
+def merged_spans(spans: DataFrame) -> DataFrame:
     """Join each document's overlapping and touching spans."""
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -220,16 +220,17 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         pieces = _in_small_buckets(whole, search)
         repeats = materialize(_repeats_in_pieces(pieces, search))
         placed = join_salted(pieces, repeats, "digest", [*DOCUMENT_KEY, "start"])
-        return _merged(placed.selectExpr(*DOCUMENT_KEY, "start + first AS start", "start + end AS end").union(periodic))
+        return merged_spans(placed.selectExpr(*DOCUMENT_KEY, "start + first AS start", "start + end AS end").union(periodic))
 
     return materialize_only(docs.sparkSession, build)
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Per row: doc_id, n_bytes, the removed spans (start, end) of its UTF-8 bytes, and the bytes that are kept.
+    """Per row: doc_id, text_hash, n_bytes, the removed spans (start, end) of its UTF-8 bytes, and the bytes kept.
 
     All occurrences go, those that overlap or lie in one document too, and so do both of two repeated rows.
     Windows never cross documents. Null, empty and short texts lose nothing. A span may cut a character in two.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     found = repeated_spans(docs, search).groupBy(*DOCUMENT_KEY)
     spans = join_side(found.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), F.size("spans"))
@@ -242,4 +243,4 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     # Casts between binary and string keep the bytes as they are, and joining copies each of them once.
     kept = F.array_join(gaps, "").cast("binary")
     cleaned = join_on(texts, spans, DOCUMENT_KEY).withColumn("spans", F.coalesce("spans", F.array()))
-    return cleaned.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    return cleaned.select(*DOCUMENT_KEY, F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
