@@ -1,6 +1,10 @@
+import math
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
@@ -32,6 +36,30 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert tuple(path) == max(values, key=values.get)
 
 
+def test_word_scores_are_those_of_counted_letter_grams(model):
+    def grams(text, order):
+        padded = [" " * (order - 1) + word + " " * (order > 1) for word in re.findall(r"\w+", text.lower())]
+        return Counter(word[at : at + order] for word in padded for at in range(len(word) - order + 1))
+
+    texts = {lang: "" for lang in SYLLABLES}
+    for number, lang in enumerate(lang for lang in SYLLABLES for _ in range(5)):
+        texts[lang] += prose(number, 200, SYLLABLES[lang])
+
+    def score(word, lang):
+        total = 0
+        for order in (1, 2, 3):
+            counts = {name: grams(text, order) for name, text in texts.items()}
+            for gram in grams(word, order).elements():
+                shares = {name: seen[gram] / seen.total() for name, seen in counts.items()}
+                total += math.log(0.98 * shares[lang] + 0.02 * sum(shares.values()) / 3 + 1e-9) / 3
+        return total
+
+    words = ["Kalo", "schpf", "renei", "miung", "xyz"]
+    scores = model._word_scores(model.alphabet.words(pa.array([", ".join(words)])))
+    expected = [score(word, "aa") - score(word, "bb") for word in words]
+    assert scores[:, 0] - scores[:, 1] == pytest.approx(expected, abs=1e-3) and np.isneginf(scores[:, 2]).all()
+
+
 def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     parts = [prose(50, words, SYLLABLES[lang]) for lang, words in (("aa", 20), ("bb", 60), ("cc", 2))]
     text = "😀 " + " ".join(parts)

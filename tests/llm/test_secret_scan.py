@@ -1,9 +1,11 @@
 """Every credential in this file is made up for the tests."""
 
+import math
 import random
 from collections import Counter
 from hashlib import sha256
-from string import ascii_letters, ascii_lowercase, digits
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -39,7 +41,7 @@ def untrained(no_documents):
     ],
 )
 def test_patterns(untrained, model, text, spans):
-    assert untrained.spans(text) == spans
+    assert untrained.spans(text) == spans_by_stepping(text) == spans
     assert [span for span in model.spans(text) if span[0] != "random"] == spans
 
 
@@ -64,10 +66,67 @@ def test_overlapping_spans_are_redacted_once(spark, model):
     assert set(bag(redacted, "doc_id", "text")) == {(1, "a [SECRET] b [SECRET] c"), (2, None), (3, "plain")}
 
 
-def test_sample_documents(spark, sample_dir, sample_documents, untrained):
+def spans_by_stepping(text):
+    """The spans of the three patterns, found character by character."""
+    lowered = text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+
+    def skip(at, characters, most=math.inf):
+        while most and at < len(text) and text[at] in characters:
+            at, most = at + 1, most - 1
+        return at
+
+    def assign(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if lowered.startswith(name, at):
+                sign = skip(skip(at + len(name), "\"'", 1), " ")
+                value = skip(skip(sign + 1, " "), "\"'", 1)
+                end = skip(value, ascii_letters + digits + "+/_.=-")
+                if text.startswith((":", "="), sign) and end > value:
+                    return end, end - value >= 6
+        return at, False
+
+    def access(at):
+        end = skip(at, ascii_uppercase + digits) if text.startswith("AKIA", at) else at
+        return end, end - at >= 20
+
+    def hexadecimal(at):
+        end = skip(at, digits + "abcdef")
+        return end, end - at >= 24
+
+    found = []
+    for kind, match in (("assign", assign), ("access", access), ("hex", hexadecimal)):
+        at = 0
+        while at < len(text):
+            end, counts = match(at)
+            found += [(kind, at, end)] * counts
+            at = max(end, at + 1)
+    return sorted(found, key=lambda span: span[1])
+
+
+def test_the_likelihood_ratio_is_that_of_counted_transitions(spark):
+    rng, kinds = random.Random(9), {True: [1, 1, 1, 1], False: [6, 5, 1, 1]}
+    samples = {label: ["".join(rng.choices("abC1", odds, k=12)) for _ in range(3000)] for label, odds in kinds.items()}
+    rows = [(text, label) for label, texts in samples.items() for text in texts]
+    trained = train_secret_model(spark.createDataFrame(rows, "text string, is_random boolean"), backoff=0)
+
+    def log_probability(candidate, label):
+        steps = Counter(step for text in samples[label] for step in pairwise(f" {text} "))
+        leaving = Counter(first for first, _ in steps.elements())
+        return sum(math.log2(steps[step] / leaving[step[0]]) for step in pairwise(f" {candidate} "))
+
+    for candidate in ("abba", "C1C1bC", "1"):
+        expected = log_probability(candidate, True) - log_probability(candidate, False)
+        assert trained.log_ratio(candidate) == pytest.approx(expected, abs=0.01)
+
+
+def test_one_id_on_many_rows_gives_the_samples_of_one_document(spark):
+    assert labelled_samples(documents(spark, [(1, f"two words {copy}") for copy in range(50)]), 3).count() == 2
+
+
+def test_sample_documents(spark, sample_dir, sample_documents):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc in sample_documents:
-        spans, row = untrained.spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = spans_by_stepping(doc["text"]), found[doc["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row.spans, row.base_sha256) == (listed, sha256(listed.encode()).hexdigest())
         assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind in ("assign", "access", "hex")]

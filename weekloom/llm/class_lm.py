@@ -211,6 +211,7 @@ def train_class_model(
     All words seen `min_cluster_count` times choose their class alone; the others choose it together by ending.
     `lexicon_words` bounds the table inside the tasks and changes no result. Emissions add `pseudo_count` to each
     word of a class and to one unknown word per class. Without documents all classes are equally likely.
+    Of classes that suit a word equally well it takes the first.
     """
     if classes < 2:
         raise ValueError("there must be two classes or more")
@@ -290,7 +291,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
     score is the text's log10 probability under the class model, and base_score that under word frequencies
-    alone, with the same pseudo count. A null or empty text consists of its end token.
+    alone, with the same pseudo count. A null or empty text consists of its end token. Repeated rows each get their
+    row, other columns are ignored, and an empty table gives an empty result.
     """
     parts = _partial_scores(docs, model)
     log_gain = F.log10(F.col("count") / model.pseudo_count + 1)

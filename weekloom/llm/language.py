@@ -276,6 +276,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     lang_pred is the language whose spans hold the most letters, the first by name in a tie. score is that
     share of all letters times the language's probability on those spans, so it is 0 for a text in an unknown
     script. A null text or one without letters is "und" with score 0. `switch_penalty` is in nats.
+    Repeated rows each get their row, other columns are ignored, and an empty table gives an empty result.
+    A text of any length is read whole, at one NumPy step of some microseconds for each of its words.
     """
     found = _identification(docs.sparkSession, model, switch_penalty)
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

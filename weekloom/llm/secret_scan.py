@@ -90,14 +90,17 @@ class SecretModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Samples (text, is_random) for those who have none, made from at most `max_documents` documents.
 
-    The documents with the lowest hashes of their ids are used. Their words are joined in the usual naming
+    The ids with the lowest hashes are used, each with its least text. Their words are joined in the usual naming
     styles to give identifiers; hashes of them, in the usual encodings of keys, give random strings.
     """
     lot = F.xxhash64("doc_id")
     last_lot = docs.select(lot.alias("lot")).orderBy("lot").limit(max_documents).agg(F.max("lot")).first()[0]
     word = r"\b([A-Za-z]{2,14})\b"
     pairs = F.regexp_extract_all(text_of(), F.lit(f"{word} {word}"), 0)
-    seeds = docs.where(lot <= F.lit(last_lot)).select("doc_id", F.posexplode(pairs).alias("place", "pair"))
+    chosen = docs.where(lot <= F.lit(last_lot)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    # The few texts give many samples, so they are dealt out again.
+    tasks = min(max_documents, docs.sparkSession.sparkContext.defaultParallelism) or 1
+    seeds = chosen.repartition(tasks).select("doc_id", F.posexplode(pairs).alias("place", "pair"))
     seeds = seeds.withColumn("seed", F.xxhash64("doc_id", "place", "pair"))
 
     def draw(purpose: str, *options: Column) -> Column:
@@ -154,7 +157,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Per row: doc_id and its spans (kind, start, end) in code points, end exclusive, by start and then by `KINDS`.
 
     Each pattern's matches are leftmost and do not overlap one another. The model adds spans of kind "random"
-    unless the patterns already cover them. Null and empty texts have no spans.
+    unless the patterns already cover them. Null and empty texts have no spans. Repeated rows each get their row,
+    other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", text_udf(model.spans, _SPANS)(text_of()).alias("spans"))
 

@@ -89,6 +89,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, chunk_chars: int = 16_384, ov
 
     Chunks begin every `chunk_chars` code points. A text that fits into one has no seam and is not moved.
     Special strings inside a text count as their special token. Null and empty texts have no tokens.
+    Repeated rows each get their row, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
