@@ -112,6 +112,7 @@ def test_superseded_exports_do_not_pile_up(spark, tmp_path):
         export.replace(numbers(spark, NEW, 4), single_file=True)
         entries.append(set(tmp_path.rglob("*")))
     assert entries[0] == entries[2] and found(spark, tmp_path / "an export") == NEW
+    assert export.leftovers() == [f"file:{tmp_path}/_an export.export/surplus"]
 
 
 def test_an_export_that_was_tampered_with_is_refused_and_then_written_again(spark, tmp_path):

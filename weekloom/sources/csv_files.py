@@ -67,8 +67,8 @@ class CsvExport:
     sight, its files are replaced by the staged ones of the same names, and it is renamed back. Every step of that
     is a rename and can be taken up again, so whoever comes next finishes a switch that was cut short.
 
-    Other files in the location stay in it. Export files that a smaller run has no use for are set aside in the folder
-    `surplus`, at most one of each name. One writer at a time is assumed, and a file system that renames a folder in
+    Other files in the location stay in it. Export files that a smaller run has no use for are set aside among the
+    `leftovers`, at most one of each name. One writer at a time is assumed, and a file system that renames a folder in
     one step. A reader that may be at work during a switch should check that _STATUS is the same before and after.
     """
 
@@ -76,8 +76,9 @@ class CsvExport:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._work = self.folder.beside("_{}.export")
-        self._staged, self._out_of_sight = self._work / "staged", self._work / "switching"
-        self.surplus = self._work / "surplus"
+        self._staged = self._work / "staged"
+        self._out_of_sight = self._work / "switching"
+        self._surplus = self._work / "surplus"
 
     def replace(self, rows: DataFrame, single_file: bool = False, label: str | None = None) -> None:
         """`stage` the rows and `switch` to them."""
@@ -119,13 +120,17 @@ class CsvExport:
             _, listed = _status(self._staged)
             if self.folder.exists():
                 self.folder.move_to(hidden)
-            _move_files(hidden, self.surplus, {name: name for name in hidden.names(_EXPORT_FILES) - listed.keys()})
+            _move_files(hidden, self._surplus, {name: name for name in hidden.names(_EXPORT_FILES) - listed.keys()})
             _move_files(self._staged, hidden, {name: name for name in self._staged.names() & listed.keys()})
             hidden.take(self._staged / _STATUS, _STATUS)
         if hidden.exists():
             self._require_whole(hidden)
             hidden.move_to(self.folder)
 
+    def leftovers(self) -> list[str]:
+        """The folders that a retention policy may clear between runs: surplus files, and what killed runs wrote."""
+        return [(self._work / name).path for name in self._work.names("{surplus,_weekloom-*}")]
+
     def _require_whole(self, folder: Folder) -> None:
         if not folder.holds(_STATUS) or _status(folder)[1] != folder.file_sizes(_EXPORT_FILES):
             raise IncompleteExport(f"{folder.path} holds no complete export; a run that was stopped must be repeated")
