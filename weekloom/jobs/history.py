@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
-from weekloom.operators.joins import join_on
+from weekloom.operators.joins import join_on, literal_filter
 from weekloom.operators.partitioning import spread
 from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales
@@ -48,14 +48,15 @@ class SalesHistory:
     def __init__(self, spark: SparkSession, output: str, by_week_of_year: bool = False):
         """With `by_week_of_year` the table is partitioned so that one week of all years can be read on its own."""
         partitions = ["iso_week"] if by_week_of_year else []
-        self.table = StoredTable(spark, f"{output}/sales", key=SERIES_WEEK, partition_by=partitions)
+        # In this order, a merge can skip the weeks and the sites that it does not touch.
+        order = "yearweek", "region_seg3"
+        self.table = StoredTable(spark, f"{output}/sales", key=SERIES_WEEK, partition_by=partitions, sort_by=order)
         self.quarantine = StoredTable(spark, f"{output}/feed_quarantine")
 
     def load(self, sales: DataFrame) -> None:
         """Store valid sales as the starting point, unless the history exists already."""
         if not self.table.exists():
-            # In week order, a merge can skip the row groups of the weeks it does not touch.
-            self.table.replace(_with_iso_week(as_history(spread(sales))).sortWithinPartitions("yearweek"))
+            self.table.replace(_with_iso_week(as_history(spread(sales))))
 
     def sales(self, week_condition: str = "true") -> DataFrame:
         """The current sales rows that meet a SQL condition on yearweek and iso_week."""
@@ -63,7 +64,7 @@ class SalesHistory:
 
     def touched_by(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share their `keys`, a part of the series-week, with a row of `batch`."""
-        stored = self._in_weeks_of(batch) if "yearweek" in keys else self.table.read()
+        stored = self.rows_near(batch) if {"yearweek", "region_seg3"} <= set(keys) else self.table.read()
         return join_on(stored, batch.select(*keys).distinct(), keys, "semi")
 
     @scratch_scope()
@@ -87,12 +88,19 @@ class SalesHistory:
         figures = materialize(latest_figures(feed))
         # Hashes are a fraction of the keys' size, so far larger batches narrow the table down without a shuffle.
         key_hash = F.xxhash64(*SERIES_WEEK).alias("key_hash")
-        stored = self._in_weeks_of(figures).select("*", key_hash).join(figures.select(key_hash), "key_hash", "semi")
+        stored = self.rows_near(figures).select("*", key_hash).join(figures.select(key_hash), "key_hash", "semi")
         return superseding_figures(figures, stored)
 
-    def _in_weeks_of(self, batch: DataFrame) -> DataFrame:
-        # The calendar bounds this list. As a plain filter it lets the scan skip all other weeks.
-        return self.table.read(in_weeks(batch.agg(F.collect_set("yearweek")).first()[0]))
+    def rows_near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the batch's weeks and, if it has few sites, of those sites; the scan skips the rest."""
+        # The calendar bounds the list of weeks.
+        weeks, of_sites = side_by_side(
+            self.table.spark,
+            lambda: batch.agg(F.collect_set("yearweek")).first()[0],
+            lambda: literal_filter(batch.select("region_seg3").distinct(), ["region_seg3"]),
+        )
+        rows = self.table.read(in_weeks(weeks))
+        return rows if of_sites is None else rows.where(of_sites)
 
 
 class SeasonalityTable:

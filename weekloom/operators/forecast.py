@@ -240,10 +240,10 @@ def seasonal_forecast(sales: DataFrame, weeks: ForecastWeeks, recent_sales: Data
     )
 
 
-def forecast_from_profile(recent: DataFrame, profile: DataFrame, weeks: ForecastWeeks) -> DataFrame:
-    """The `scaled_forecast` without actual_qty, from the filled rows of the recent weeks and a `weekly_profile`."""
+def forecast_from_profile(series: DataFrame, profile: DataFrame, weeks: ForecastWeeks) -> DataFrame:
+    """The `scaled_forecast` without actual_qty, from the `series_at_origins` of the recent weeks and a `weekly_profile`."""
     (origin,) = weeks.origins
     numbers = [week % 100 for week in weeks.around(origin)]
     means = array_of("max(IF(iso_week = {0}, qty_mean, NULL))", numbers)
     places = profile.where(F.col("iso_week").isin(numbers)).groupBy(*ASSORTMENT).agg(_rounded(means))
-    return _scaled_by_profile(join_on(series_at_origins(recent, weeks), places, ASSORTMENT), weeks).drop("actual_qty")
+    return _scaled_by_profile(join_on(series, places, ASSORTMENT), weeks).drop("actual_qty")

@@ -22,26 +22,16 @@ def widened_spans(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def _slots(spans: DataFrame, first: str, step: int = 1) -> DataFrame:
-    return spans.selectExpr("*", f"explode(IF({first} <= last_slot, sequence({first}, last_slot, {step}), NULL)) slot")
-
-
 def _series_weeks(slots: DataFrame) -> DataFrame:
     return slots.select(*SERIES, yearweek_at_slot("slot").alias("yearweek"))
 
 
 def new_weeks(widened: DataFrame) -> DataFrame:
     """The series-weeks that `widened_spans` have gained."""
-    slots = _slots(widened, "first_slot")
+    slots = widened.selectExpr("*", "explode(IF(first_slot <= last_slot, sequence(first_slot, last_slot), NULL)) slot")
     return _series_weeks(slots.where("old_first IS NULL OR slot NOT BETWEEN old_first AND old_last"))
 
 
-def weeks_numbered(spans: DataFrame) -> DataFrame:
-    """For spans that carry an iso_week: that week of every year in which it lies inside the span."""
-    first = f"first_slot + pmod(iso_week - 1 - first_slot, {WEEKS_PER_YEAR})"
-    return _series_weeks(_slots(spans, first, WEEKS_PER_YEAR))
-
-
 def weeks_among(spans: DataFrame, yearweeks: list[int]) -> DataFrame:
     """The series-weeks for those of `yearweeks` that lie inside each span."""
     weeks = spans.withColumn("yearweek", F.explode(F.lit(yearweeks))).where(f"yearweek % 100 <= {WEEKS_PER_YEAR}")

@@ -28,6 +28,7 @@ class StoredTable:
     After every `compact_every` appends and patches the table is rewritten in one piece if they have
     grown to half its size, so the cost of rewriting stays in proportion to what was added. Whenever it is
     written in one piece, it is laid out in a folder for each value of the last columns, `partition_by`.
+    With `sort_by` every file is sorted and has small pages, so that filters on those columns skip most of it.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class StoredTable:
         key: Sequence[str] = (),
         compact_every: int = 16,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
         self.compact_every = compact_every
         self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
         self.versions = Versions(spark, path)
         self._layouts: dict[int, StructType] = {}
 
@@ -125,14 +128,17 @@ class StoredTable:
     def _stamped(self, rows: DataFrame, version: Version, **facts: int) -> DataFrame:
         """The rows with their version. The key and other `facts` are stored with it, so readers need not know them."""
         stamped = rows.select("*", F.lit(version.number).alias("_version", metadata={"key": list(self.key), **facts}))
-        self._layouts[version.number] = stamped.schema
+        self._layouts[version.number] = stamped.schema.toNullable()
         return stamped
 
     def _save(self, rows: DataFrame, version: Version) -> None:
         stamped = self._stamped(rows, version)
         partitions = self.partition_by if version.kind == FULL else ()
         gathered = stamped.hint("rebalance", *partitions) if partitions else stamped
-        gathered.write.partitionBy(*partitions).parquet(version.folder.path)
+        writer = gathered.write
+        if self.sort_by:
+            writer = gathered.sortWithinPartitions(*partitions, *self.sort_by).write.options(**SKIPPABLE_ROWS)
+        writer.partitionBy(*partitions).parquet(version.folder.path)
         if partitions and not version.folder.names("*=*"):
             # Without rows there are no partitions, and so no file that would tell the layout.
             stamped.limit(0).write.parquet(version.folder.path, mode="append")

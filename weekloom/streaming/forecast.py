@@ -1,37 +1,53 @@
 """Keeping the weekly profile and the forecast current from the live feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekloom.functions.weeks import iso_week
+from weekloom.functions.numbers import is_finite
+from weekloom.functions.weeks import iso_week, iso_year
 from weekloom.jobs.history import SalesHistory, in_weeks, one_of
 from weekloom.operators.calendars import latest_week
-from weekloom.operators.forecast import ForecastWeeks, forecast_from_profile
+from weekloom.operators.forecast import ForecastWeeks, forecast_from_profile, series_at_origins
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.joins import join_on
-from weekloom.operators.profiles import weekly_profile
-from weekloom.operators.spans import new_weeks, weeks_among, weeks_numbered, widened_spans
+from weekloom.operators.spans import new_weeks, weeks_among, widened_spans
 from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
 from weekloom.session import side_by_side
+from weekloom.sources.footers import latest_stored_week
 from weekloom.sources.scratch import materialize
 from weekloom.sources.tables import StoredTable
 from weekloom.streaming.feed import FeedJob
 
 _CELL = (*ASSORTMENT, "iso_week")
+# Taking out a figure this many times larger than the sum that remains would leave its rounding error behind.
+_CANCELLATION = 1e5
+
+
+def _cell_totals(rows: DataFrame) -> DataFrame:
+    """Per cell, what the series-weeks add to it: `rows`, `qty`, their years, and the size of what they `took_out`."""
+    return rows.groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).agg(
+        F.sum("rows").alias("size"),
+        F.sum("qty").alias("qty_sum"),
+        F.collect_set(iso_year("yearweek")).alias("years"),
+        F.sum("took_out").alias("took_out"),
+    )
 
 
-def _filled(sales: DataFrame, series_weeks: DataFrame) -> DataFrame:
-    """The sales, and a zero for each of the series-weeks that they lack."""
-    return sales.unionByName(join_on(series_weeks, sales, SERIES_WEEK, "anti").selectExpr("*", "0D AS qty"))
+def _as_profile(cells: DataFrame) -> DataFrame:
+    """The columns of a weekly profile, followed by those from which it is carried forward."""
+    shown = "size", "size(years) AS year_count", "qty_sum / size AS qty_mean"
+    return cells.selectExpr(*_CELL, *shown, "qty_sum", "years")
 
 
 class ForecastRefresh(FeedJob):
-    """Keeps the stored weekly profile and the scaled forecast current without reading the whole history.
+    """Keeps the stored weekly profile and the scaled forecast current, at a cost that follows the batch.
 
-    The history is partitioned by week of the year. A batch recomputes only the profile *cells* (an assortment's
-    week of the year) in which it changes a figure or adds a zero, from their partitions and the series' spans;
-    no figure is ever subtracted, so rounding errors do not build up. The forecast needs just the recent weeks
-    and the profile. It is patched for the touched assortments, or reissued when a batch opens a new week.
+    Each profile *cell* (an assortment's week of the year) keeps its count and its sum. A batch adjusts them by the
+    figures it brings, the rows that those replace and the zeros that its wider spans add. The history is sorted so
+    that finding the replaced rows skips the other weeks and sites. The forecast needs just the recent weeks and the
+    profile. It is patched for the touched assortments, or reissued when a batch opens a new week.
     """
 
     def __init__(self, spark: SparkSession, output: str, recent_weeks: int = 4, horizon: int = 4):
@@ -45,46 +61,73 @@ class ForecastRefresh(FeedJob):
 
     def load(self, sales: DataFrame) -> None:
         """Store the history to start from, unless an earlier start did. The first batch issues its forecast."""
+        filled = fill_gaps(sales).selectExpr("*", "1 AS rows", "0D AS took_out")
         side_by_side(
             self.spark,
             lambda: self.history.load(sales),
             lambda: self.spans.replace(widened_spans(sales, None), label="history"),
-            lambda: self.profile.replace(weekly_profile(fill_gaps(sales)), label="history"),
+            lambda: self.profile.replace(_as_profile(_cell_totals(filled)), label="history"),
         )
 
     def is_ready(self) -> bool:
         return all(table.exists() for table in (self.history.table, self.spans, self.profile))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        changed = self.history.merge(batch, label)
-        self.spans.patch(widened_spans(changed, self._spans()), label)
-        touched = drop_week53(changed).select(*SERIES_WEEK).union(new_weeks(self.spans.written_by(label)))
-        cells = materialize(touched.select(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).distinct())
-        self.profile.patch(self._profile_of(cells), label)
+        changed, issued = side_by_side(self.spark, lambda: self.history.merge(batch, label), self._issued_at)
+        _, latest = side_by_side(
+            self.spark,
+            lambda: self.spans.patch(widened_spans(changed, self._spans()), label),
+            lambda: max(issued, latest_week(changed)) if issued else latest_stored_week(self.history.table),
+        )
+        weeks = ForecastWeeks((latest,), self.recent_weeks, self.horizon)
 
+        def due(rows: DataFrame) -> DataFrame:
+            touched = changed.select(*ASSORTMENT).distinct()
+            return join_on(rows, touched, ASSORTMENT, "semi") if latest == issued else rows
+
+        _, series = side_by_side(
+            self.spark,
+            lambda: self.profile.patch(_as_profile(self._adjusted_cells(changed, label)), label),
+            lambda: materialize(series_at_origins(self._recent_rows(weeks, due), weeks)),
+        )
+        write = self.forecast.patch if latest == issued else self.forecast.replace
+        write(forecast_from_profile(series, due(self.profile.read()), weeks), label)
+
+    def _issued_at(self) -> int | None:
         issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
-        latest = latest_week(changed if issued else self.history.sales())
-        if issued and latest <= issued.origin:
-            self.forecast.patch(self._forecast(issued.origin, cells), label)
-        else:
-            self.forecast.replace(self._forecast(latest), label)
+        return issued and issued.origin
 
     def _spans(self) -> DataFrame:
         return self.spans.read().drop("old_first", "old_last")
 
-    def _profile_of(self, cells: DataFrame) -> DataFrame:
-        numbers = cells.agg(F.collect_set("iso_week")).first()[0]
-        sales = self.history.sales(one_of("iso_week", numbers)).withColumn("iso_week", iso_week("yearweek"))
-        reported = join_on(sales, cells, _CELL, "semi").drop("iso_week")
-        return weekly_profile(_filled(reported, weeks_numbered(join_on(self._spans(), cells, ASSORTMENT, "inner"))))
-
-    def _forecast(self, origin: int, cells: DataFrame | None = None) -> DataFrame:
-        weeks = ForecastWeeks((origin,), self.recent_weeks, self.horizon)
-        tables = self.history.sales(in_weeks(weeks.recent())), self._spans(), self.profile.read()
-        if cells is not None:
-            tables = [join_on(table, cells.select(*ASSORTMENT).distinct(), ASSORTMENT, "semi") for table in tables]
-        sales, spans, profile = tables
-        return forecast_from_profile(_filled(sales, weeks_among(spans, weeks.recent())), profile, weeks)
+    def _adjusted_cells(self, changed: DataFrame, label: str) -> DataFrame:
+        # Each week of a span counts as one row at least, so a figure changes the count only where it replaces several.
+        figures = drop_week53(changed).selectExpr(
+            *SERIES_WEEK, "1 - greatest(replaced_rows, 1) rows", "qty - replaced_qty qty", "abs(replaced_qty) took_out"
+        )
+        zeros = new_weeks(self.spans.written_by(label)).selectExpr("*", "1 AS rows", "0D AS qty", "0D AS took_out")
+        added = materialize(_cell_totals(figures.unionByName(zeros)))
+        earlier = join_on(self.profile.read(), added, _CELL, "semi").select(*_CELL, "size", "qty_sum", "years")
+        sums = [F.sum(name).alias(name) for name in ("size", "qty_sum", "took_out")]
+        years = F.array_distinct(F.flatten(F.collect_list("years"))).alias("years")
+        cells = materialize(added.unionByName(earlier, allowMissingColumns=True).groupBy(*_CELL).agg(*sums, years))
+
+        is_sound = is_finite("qty_sum") & (F.col("took_out") <= _CANCELLATION * (F.abs("qty_sum") + 1))
+        if cells.where(~is_sound).isEmpty():
+            return cells
+        return cells.where(is_sound).unionByName(self._added_up_afresh(cells.where(~is_sound)))
+
+    def _added_up_afresh(self, cells: DataFrame) -> DataFrame:
+        """The cells with the sum of their history rows, from just the partitions of their weeks of the year."""
+        history = self.history.table.read(one_of("iso_week", cells.agg(F.collect_set("iso_week")).first()[0]))
+        sums = join_on(history, cells, _CELL, "semi").groupBy(*_CELL).agg(F.sum("qty").alias("qty_sum"))
+        return join_on(cells.drop("qty_sum"), sums, _CELL)
+
+    def _recent_rows(self, weeks: ForecastWeeks, due: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The filled rows of the recent weeks, for the series that are `due` for a new forecast."""
+        sales = due(self.history.sales(in_weeks(weeks.recent())))
+        silent = join_on(weeks_among(due(self._spans()), weeks.recent()), sales, SERIES_WEEK, "anti")
+        return sales.unionByName(silent.selectExpr("*", "0D AS qty"))
 
     def result(self) -> DataFrame:
         return self.forecast.read().drop("origin", "horizon")
