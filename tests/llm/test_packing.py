@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -50,6 +51,20 @@ def test_the_solution_meets_the_optimality_conditions():
     assert repeats.min() >= 0 and slopes.min() > -1e-3 and np.abs(slopes[repeats > 0]).max() < 1e-3
 
 
+def test_plans_come_close_to_the_best_of_all_packings():
+    @cache
+    def fewest_more(counts, room):
+        """Tries every piece as the next, opening a new sequence if it does not fit the room that is left."""
+        rests = [(size, (*counts[:size], count - 1, *counts[size + 1 :])) for size, count in enumerate(counts) if count]
+        tries = ((size > room) + fewest_more(rest, (room if size <= room else 8) - size) for size, rest in rests)
+        return min(tries, default=0)
+
+    histograms = np.random.default_rng(3).integers(0, 4, (60, 9)) * [0, 1, 1, 1, 1, 1, 1, 0, 0]
+    planned = [sum(repeats for _, repeats in plan_sequences(histogram)) for histogram in histograms]
+    excess = np.array(planned) - [fewest_more(tuple(histogram), 0) for histogram in histograms.tolist()]
+    assert set(excess) <= {0, 1} and excess.mean() <= 0.1
+
+
 def test_least_squares_finds_the_packing_that_greed_misses():
     histogram = np.bincount([5, 4, 3] * 1000, minlength=13)
     assert sum(repeats for _, repeats in plan_sequences(histogram)) == 1000

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -30,6 +31,8 @@ def test_each_rule_removes_its_line_and_prose_stays(spark):
         (prose(1, 80), None),
         ("", None),
         ("Read more", "navigation"),
+        ("Weiterlesen »", "navigation"),
+        ("Tous droits réservés.", "boilerplate"),
         ("This site uses cookies.", "boilerplate"),
         ("$$$ cheap ### pills ***.", "symbols"),
         ("BUY!! NOW!! TODAY!!", "exclamations"),
@@ -51,6 +54,21 @@ def test_a_document_goes_only_beyond_the_loss_limit(spark):
     assert bag(clean_lines(docs), "doc_id", "base_failed", "kept") == {(40, False, True): 1, (41, False, False): 1}
 
 
+def test_the_verdict_on_mixtures_of_known_good_and_bad_lines(spark):
+    def chars(lines):
+        return len("".join("".join(lines).split()))
+
+    rng, rows, expected = random.Random(1), [], Counter()
+    junk = ["Home | News | Shop", "All rights reserved.", "### $$$ ***", "WOW!! YES!!", "no end in sight"]
+    for doc_id in range(200):
+        good = [prose(rng.random(), rng.randint(5, 25)) for _ in range(rng.randint(1, 3))]
+        lines = good + rng.choices(junk, k=rng.randint(0, 20))
+        rows.append((doc_id, "\n".join(rng.sample(lines, len(lines)))))
+        expected[doc_id, not plain_measures(*rows[-1])[-1] and 10 * chars(good) >= 6 * chars(lines)] += 1
+    assert bag(clean_lines(documents(spark, rows)), "doc_id", "kept") == expected
+    assert 40 < sum(kept for _, kept in expected) < 160
+
+
 def test_sample_measures_and_verdicts(spark, sample_dir, sample_documents):
     result = queries.line_quality(spark, sample_dir)
     assert bag(result, *BASE) == Counter(plain_measures(doc["doc_id"], doc["text"]) for doc in sample_documents)

@@ -21,42 +21,24 @@ _THAI_OR_LAO = re.compile("[\u0e00-\u0eff]")
 _KANA_OR_HAN = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 # What stands between the entries of a menu or a breadcrumb trail.
 _SEPARATORS = ("|", " > ", " › ", " » ", " • ", " · ", " / ")
-# Whole lines that are navigation.
+# Whole lines that are navigation, in English, French, German and Spanish.
 _MENU_LINES = frozenset(
     (
-        "about us",
-        "back to top",
-        "click here",
-        "contact us",
-        "home",
-        "log in",
-        "menu",
-        "next page",
-        "previous page",
-        "read more",
-        "share this",
-        "sign in",
-        "sign up",
-        "skip to content",
+        "about us", "back to top", "click here", "contact us", "home", "log in", "menu", "next page",
+        "previous page", "read more", "share this", "sign in", "sign up", "skip to content",
+        "accueil", "cliquez ici", "contactez-nous", "lire la suite", "page suivante", "se connecter",
+        "anmelden", "hier klicken", "nächste seite", "startseite", "über uns", "weiterlesen",
+        "haga clic aquí", "iniciar sesión", "inicio", "leer más", "página siguiente", "quiénes somos",
     )
 )
-# Phrases that mark a short line as a legal or technical notice.
+# Phrases that mark a short line as a legal or technical notice, in the same languages.
 _NOTICE_PHRASES = (
-    "©",
-    "accept cookies",
-    "all rights reserved",
-    "cookie policy",
-    "copyright (c)",
-    "enable javascript",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "spdx-license-identifier",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
+    "©", "accept cookies", "all rights reserved", "cookie policy", "copyright (c)", "enable javascript",
+    "licensed under", "lorem ipsum", "privacy policy", "spdx-license-identifier", "subscribe to our newsletter",
+    "terms of service", "terms of use", "use cookies", "uses cookies",
+    "mentions légales", "politique de confidentialité", "tous droits réservés", "utilise des cookies",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "aviso legal", "política de privacidad", "todos los derechos reservados", "utiliza cookies",
 )
 _NOTICE = re.compile("|".join(map(re.escape, _NOTICE_PHRASES)))
 
