@@ -75,7 +75,7 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, m
     total, supply = sources.selectExpr("sum(source_size)", "sum(IF(weight > 0, source_size, 0))").fillna(0).first()
     # Suppose that a source and all that last longer stay below their limits, and the others reach them. That fixes
     # the words per unit of weight. A wrong supposition gives too few, so the greatest outcome is the true one.
-    endurance = (F.col("source_size") / F.col("weight")).desc()
+    endurance = F.struct(F.col("source_size") / F.col("weight"), "source").desc()
     lasting = running_sums(sources.where("weight > 0"), endurance, [], {"sizes": "source_size", "weights": "weight"})
     outcome = (share * total - float(max_epochs) * (supply - F.col("sizes"))) / F.col("weights")
     per_weight = lasting.agg(F.max(outcome)).first()[0] or 0.0
