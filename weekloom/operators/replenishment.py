@@ -15,17 +15,9 @@ def _positive(value: Column) -> Column:
     return F.when(value > NOISE, value).otherwise(0.0)
 
 
-def _state(stock: Column, orders: Column, served: Column, stock_weeks: Column) -> Column:
+def _state(stock: Column, orders: Sequence[Column], served: Column, held: Column) -> Column:
     """The closing stock, the undelivered orders from the oldest on, and the sums of sales and stock so far."""
-    return F.struct(stock.alias("stock"), orders.alias("orders"), served.alias("served"), stock_weeks.alias("held"))
-
-
-def _one_week(state: Column, week: Column) -> Column:
-    available = state["stock"] + state["orders"][0]
-    stock = _positive(available - week["demand"])
-    undelivered = F.slice(state["orders"], 2, F.size(state["orders"]))
-    orders = F.array_append(undelivered, _positive(week["target"] - stock - array_sum(undelivered)))
-    return _state(stock, orders, state["served"] + F.least(available, week["demand"]), state["held"] + stock)
+    return F.struct(stock.alias("stock"), F.array(*orders).alias("orders"), served.alias("served"), held.alias("held"))
 
 
 def replay_replenishment(
@@ -43,29 +35,32 @@ def replay_replenishment(
     if not covers or min(covers) < 0 or delivery_weeks < 1 or recent_weeks < 1:
         raise ValueError("a replay needs levels of cover from 0 up, and delivery and recent weeks from 1 up")
 
-    def target_after(weeks: Column) -> Column:
-        recent = F.slice("demand", weeks - recent_weeks + 1, recent_weeks)
-        return F.col("cover_weeks") * array_sum(recent) / recent_weeks
+    def one_week(state: Column, place: Column) -> Column:
+        arriving, *undelivered = (state["orders"][order] for order in range(delivery_weeks))
+        available, demand = state["stock"] + arriving, F.col("demand")[place]
+        stock = _positive(available - demand)
+        order = _positive(target_at(place) - sum(undelivered, stock))
+        return _state(stock, [*undelivered, order], state["served"] + F.least(available, demand), state["held"] + stock)
 
-    def with_target(demand: Column, place: Column) -> Column:
-        return F.struct(demand.alias("demand"), target_after(recent_weeks + place + 1).alias("target"))
+    def target_at(place: Column) -> Column:
+        recent = sum(F.col("demand")[place - back] for back in reversed(range(recent_weeks)))
+        return F.col("cover_weeks") * recent / recent_weeks
 
-    replayed = F.slice("demand", recent_weeks + 1, F.col("week_count"))
-    weeks = F.transform(replayed, with_target)
-    nothing = F.lit(0.0)
-    start = _state(target_after(F.lit(recent_weeks)), F.array_repeat(nothing, delivery_weeks), nothing, nothing)
+    nothing, replayed = F.lit(0.0), F.sequence(F.lit(recent_weeks), F.size("demand") - 1)
+    start = _state(target_at(F.lit(recent_weeks - 1)), [nothing] * delivery_weeks, nothing, nothing)
     return (
         weekly_histories(sales)
         .where(F.col("week_count") > recent_weeks)
         .withColumns({"demand": F.transform("totals", _positive), "week_count": F.col("week_count") - recent_weeks})
+        .withColumn("demand_qty", array_sum(F.slice("demand", recent_weeks + 1, F.col("week_count"))))
         .withColumn("cover_weeks", F.explode(F.lit(sorted(set(covers)))))
         # As a generator's output the replay runs once, not again for each figure taken from it.
-        .select("*", F.inline_outer(F.array(F.aggregate(weeks, start, _one_week))))
+        .select("*", F.inline_outer(F.array(F.aggregate(replayed, start, one_week))))
         .select(
             *SERIES,
             "cover_weeks",
             "week_count",
-            array_sum(replayed).alias("demand_qty"),
+            "demand_qty",
             without_noise("served").alias("served_qty"),
             without_noise(F.col("held") / F.col("week_count")).alias("mean_stock"),
         )

@@ -23,7 +23,12 @@ DEFAULT_SETTINGS = {
 }
 
 # These can only be set before the session starts.
-_START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+_START_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    # One micro-batch compiles more than the 100 classes that Spark keeps, and the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -124,10 +124,9 @@ class ForecastRefresh(FeedJob):
         return join_on(cells.drop("qty_sum"), sums, _CELL)
 
     def _recent_rows(self, weeks: ForecastWeeks, due: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The filled rows of the recent weeks, for the series that are `due` for a new forecast."""
-        sales = due(self.history.sales(in_weeks(weeks.recent())))
-        silent = join_on(weeks_among(due(self._spans()), weeks.recent()), sales, SERIES_WEEK, "anti")
-        return sales.unionByName(silent.selectExpr("*", "0D AS qty"))
+        """The recent sales of the series that are `due`, and an entry of no rows for each recent week in their span."""
+        sales = due(self.history.sales(in_weeks(weeks.recent()))).selectExpr("*", "1 AS rows")
+        return sales.union(weeks_among(due(self._spans()), weeks.recent()).selectExpr("*", "0D AS qty", "0 AS rows"))
 
     def result(self) -> DataFrame:
         return self.forecast.read().drop("origin", "horizon")
