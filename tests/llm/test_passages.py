@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from weekloom.llm.passages import shared_passages
+from weekloom.llm.passages import shared_passages, word_codes
 
 
 def by_listing_all_windows(rows, size):
@@ -29,6 +30,15 @@ def assert_agrees(spark, rows, size):
     return expected
 
 
+def test_a_code_depends_on_every_byte_of_its_word_and_on_nothing_around_it():
+    words = [f"{'a' * at}{odd}{'a' * (size - at)}" for size in range(26) for at in range(size + 1) for odd in "\0b"]
+    words += ["12345678abcdefgh", "abcdefgh12345678"]
+    codes, origins = word_codes(pa.array(["", " ".join(words), " \n", "\t\r".join(reversed(words)), *words]))
+    first, second, alone = codes.reshape(3, -1).tolist()
+    assert first == second[::-1] == alone and len(set(first)) == len(words)
+    assert np.diff(origins)[:5].tolist() == [0, len(words), 0, len(words), 1]
+
+
 def test_51_short_words_are_a_passage_in_any_layout_but_not_50_nor_one_that_only_its_own_text_repeats(spark):
     long, short, own = ([f"{letter}{at}" for at in range(size)] for letter, size in (("a", 51), ("b", 50), ("c", 60)))
     texts = [" ".join(["x", *long, "y", *short]), "\n ".join([*short, "z", *long])]

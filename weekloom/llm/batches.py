@@ -129,6 +129,14 @@ def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs between ASCII white space start and end, in texts given by their `bytes_and_offsets`."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_joined = np.r_[False, in_word] & np.r_[in_word, False]
+    is_joined[offsets] = False
+    return np.flatnonzero(in_word & ~is_joined[:-1]), np.flatnonzero(in_word & ~is_joined[1:]) + 1
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `bytes_and_offsets`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

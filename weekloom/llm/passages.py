@@ -5,74 +5,103 @@ Here every word becomes a code of fixed width, and a window of words a window of
 be shared are sorted: those whose least *anchor*, a hashed run of a few words, is also another document's.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from weekloom.llm.batches import ranges, small_batches, text_udf
+from weekloom.llm.batches import binary_array, bytes_and_offsets, offsets_of, ranges, small_batches, word_bounds
 from weekloom.llm.documents import DOCUMENT_KEY, text_hash, text_of
 from weekloom.llm.prefix_free import windows
 from weekloom.llm.repeats import RepeatSearch, merged_spans, repeated_spans
-from weekloom.operators.joins import join_on, join_side
+from weekloom.operators.joins import join_on, join_salted, join_side
 from weekloom.sources.scratch import materialize, materialize_only
 
 _ANCHOR_WORDS = 16
 _CODE_BYTES = 3
+_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def _stirred(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> 29) * _MULTIPLIER
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of `_CODE_BYTES` for each word of some texts, and the `offsets_of` the texts among those words."""
+    data, offsets = bytes_and_offsets(texts)
+    starts, ends = word_bounds(data, offsets)
+    # A word is read eight bytes at a time, and each such chunk is hashed with the number of bytes left from it on.
+    chunks = (ends - starts + 7) // 8
+    firsts = offsets_of(chunks)
+    left = np.repeat(ends - starts + 8 * firsts[:-1], chunks) - 8 * np.arange(firsts[-1])
+    values = windows(np.r_[data, np.zeros(8, np.uint8)], 8, "<u")[np.repeat(ends, chunks) - left]
+    values <<= (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    totals = np.cumsum(_stirred(_stirred(_stirred(values) + left.view(np.uint64))))[firsts[1:] - 1]
+    return np.diff(totals, prepend=np.uint64(0)) >> 64 - 8 * _CODE_BYTES, np.searchsorted(starts, offsets)
+
+
+def _run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of the `words` codes in a row from each place on."""
+    hashes, covered = codes, 1
+    while covered < words:
+        step = min(covered, words - covered)
+        hashes, covered = _stirred(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
 
 
 def _anchor_runs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with the same least anchor: its text, that anchor, and its first and last start + 1."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    words, owners = pieces.flatten().dictionary_encode(), pc.list_parent_indices(pieces).to_numpy()
-    least, covered = _hashes(words.dictionary.cast(pa.large_binary()).to_pylist())[words.indices.to_numpy()], 1
-    while covered < _ANCHOR_WORDS:
-        least = (least[:-covered] ^ least[:-covered] >> 29) * np.uint64(0xBF58476D1CE4E5B9) + least[covered:]
-        covered *= 2
+    codes, origins = word_codes(texts)
+    least, covered = _stirred(_run_hashes(codes, _ANCHOR_WORDS)), _ANCHOR_WORDS
     while covered < min_words:
         step = min(covered - _ANCHOR_WORDS + 1, min_words - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
 
+    owners = np.repeat(np.arange(len(texts)), np.diff(origins))
     is_inside = owners[: len(least)] == owners[min_words - 1 :]
     goes_on = np.r_[False, is_inside[:-1] & is_inside[1:] & (least[:-1] == least[1:]), False][: len(least) + 1]
     firsts, ends = np.flatnonzero(is_inside & ~goes_on[:-1]), np.flatnonzero(is_inside & ~goes_on[1:]) + 1
-    origins = np.searchsorted(owners, owners[firsts])
-    return owners[firsts], least[firsts].view(np.int64), *((at - origins).astype(np.int32) for at in (firsts, ends))
+    places = ((at - origins[owners[firsts]]).astype(np.int32) for at in (firsts, ends))
+    return owners[firsts], least[firsts].view(np.int64), *places
 
 
-def _shareable_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per document that has any: the ranges of starts at which a window has the least anchor of another's window."""
+def _found_in(texts: DataFrame, find: Callable[[pa.RecordBatch], tuple], columns: dict[str, str]) -> DataFrame:
+    """What `find` gives for each slice of `texts`: row numbers, which become document keys, and then the `columns`."""
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            owners, *runs = _anchor_runs(batch["text"], min_words)
-            keys = batch.select(DOCUMENT_KEY).take(owners).columns
-            yield pa.record_batch([*keys, *runs], [*DOCUMENT_KEY, "anchor", "start", "end"])
+            owners, *found = find(batch)
+            yield pa.record_batch([*batch.select(DOCUMENT_KEY).take(owners).columns, *found], [*DOCUMENT_KEY, *columns])
 
-    layout = f"{texts.select(*DOCUMENT_KEY).schema.toDDL()}, anchor long, start int, end int"
-    runs, holder = materialize(texts.mapInArrow(cut, layout)), F.xxhash64(*DOCUMENT_KEY)
+    layout = [*texts.select(*DOCUMENT_KEY).dtypes, *columns.items()]
+    return texts.mapInArrow(apply, ", ".join(map(" ".join, layout)))
+
+
+def _shareable_windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """Per document that has any: the ranges of starts at which a window has the least anchor of another's window."""
+    columns, holder = {"anchor": "long", "start": "int", "end": "int"}, F.xxhash64(*DOCUMENT_KEY)
+    runs = materialize(_found_in(texts, lambda batch: _anchor_runs(batch["text"], min_words), columns))
     shared = runs.groupBy("anchor").agg((F.min(holder) < F.max(holder)).alias("is_shared")).where("is_shared")
-    starts = merged_spans(runs.join(join_side(shared.select("anchor")), "anchor", "semi"))
+    starts = merged_spans(join_salted(runs, materialize(shared.select("anchor")), "anchor", DOCUMENT_KEY))
     return starts.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("starts"))
 
 
-def _coded_stretches(text: str, starts: list[list[int]], min_words: int) -> list[tuple[int, bytes]]:
-    """The first word and the codes of stretches that hold those windows, each only where the text first has it."""
-    codes = _hashes(text.encode().split()).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].copy()
-    firsts, ends = np.array(starts).T
-    places, is_kept = ranges(firsts, ends - firsts), np.zeros(len(codes), bool)
-    contents = windows(codes.ravel(), min_words * _CODE_BYTES, "S")[places * _CODE_BYTES]
+def _coded_stretches(batch: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text, first word and codes of the stretches that hold those windows, each only where its text first has it."""
+    codes, origins = word_codes(batch["text"])
+    firsts, ends = batch["starts"].flatten().flatten().to_numpy().reshape(-1, 2).T
+    owners = np.repeat(np.arange(len(batch), dtype=np.uint64), batch["starts"].value_lengths().to_numpy())
+    places, is_kept = ranges(origins[owners] + firsts, ends - firsts), np.zeros(len(codes), bool)
+    contents = _stirred(_run_hashes(codes, min_words)[places]) + np.repeat(owners, ends - firsts)
     is_kept[places[np.unique(contents, return_index=True)[1]]] = True
-    stretches = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).tolist()
-    return [(first, codes[first : end - 1 + min_words].tobytes()) for first, end in stretches]
+
+    firsts, ends = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).T
+    owners, sizes = np.searchsorted(origins, firsts, side="right") - 1, ends - firsts - 1 + min_words
+    coded = codes[ranges(firsts, sizes)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].ravel()
+    stretches = binary_array(coded, offsets_of(sizes * _CODE_BYTES)).cast(pa.binary())
+    return owners, (firsts - origins[owners]).astype(np.int32), stretches
 
 
 def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
@@ -85,15 +114,13 @@ def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     if min_words < _ANCHOR_WORDS:
         raise ValueError(f"a passage has at least {_ANCHOR_WORDS} words")
     spark, texts = docs.sparkSession, docs.select("doc_id", text_hash(), text_of().alias("text"))
-    encode = text_udf(lambda *row: _coded_stretches(*row, min_words), "array<struct<origin: int, codes: binary>>")
+    columns = {"origin": "int", "codes": "binary"}
 
     def build() -> DataFrame:
         shareable = join_side(materialize_only(spark, lambda: _shareable_windows(texts, min_words)), F.size("starts"))
-        stretches = materialize(
-            join_on(texts, shareable, DOCUMENT_KEY, "inner")
-            .select(*DOCUMENT_KEY, F.inline(encode("text", "starts")))
-            .withColumn("stretch", F.monotonically_increasing_id())
-        )
+        sharing = join_on(texts, shareable, DOCUMENT_KEY, "inner")
+        stretches = _found_in(sharing, lambda batch: _coded_stretches(batch, min_words), columns)
+        stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
         coded = stretches.selectExpr("stretch AS doc_id", "codes AS text")
         found = repeated_spans(coded, RepeatSearch(min_words * _CODE_BYTES, modulus=32)).selectExpr(
             "doc_id AS stretch", f"int(ceil(start / {_CODE_BYTES})) AS first", f"int(end / {_CODE_BYTES}) AS last"

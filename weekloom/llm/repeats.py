@@ -176,13 +176,26 @@ def _in_small_buckets(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
+def _repeated_in_buckets(shard: pa.RecordBatch, offsets: np.ndarray, search: RepeatSearch) -> np.ndarray:
+    """The `repeated_starts` of some buckets' pieces.
+
+    No two windows of one piece are equal, as they have their anchor in different places. A piece that is alone in
+    its bucket therefore has nothing to be sorted against.
+    """
+    sizes = np.diff(run_starts(shard["bucket"].to_numpy()), append=len(shard))
+    in_company, is_repeated = np.repeat(sizes > 1, sizes), np.zeros(offsets[-1], bool)
+    found = repeated_starts(*bytes_and_offsets(shard["piece"].filter(in_company)), search.length, search.modulus)
+    is_repeated[np.repeat(in_company, np.diff(offsets))] = found
+    return is_repeated
+
+
 def _repeats_in_pieces(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per distinct piece, the ranges (first, end) of its bytes that repeated windows cover."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "bucket", _PIECES_AT_ONCE):
             data, offsets = bytes_and_offsets(shard["piece"])
-            is_repeated = repeated_starts(data, offsets, search.length, search.modulus)
+            is_repeated = _repeated_in_buckets(shard, offsets, search)
             copied = shard["is_copied"].to_numpy(zero_copy_only=False)
             is_repeated[ranges(offsets[:-1][copied], np.diff(offsets)[copied] - search.length + 1)] = True
             firsts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
