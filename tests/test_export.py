@@ -107,12 +107,24 @@ def test_files_of_a_run_that_never_finished_staging_do_not_reach_a_later_export(
 
 def test_superseded_exports_do_not_pile_up(spark, tmp_path):
     export, entries = CsvExport(spark, f"{tmp_path}/an export"), []
-    for _ in range(3):
+    for files in (3, 1, 2):
         export.replace(numbers(spark, OLD, 4))
-        export.replace(numbers(spark, NEW, 4), single_file=True)
+        export.replace(numbers(spark, NEW, files))
         entries.append(set(tmp_path.rglob("*")))
-    assert entries[0] == entries[2] and found(spark, tmp_path / "an export") == NEW
+    assert entries[0] == entries[1] == entries[2] and found(spark, tmp_path / "an export") == NEW
+    assert len(list(tmp_path.rglob("*.csv"))) == 4 and export.leftovers() == []
+
+
+def test_the_files_that_a_single_one_displaces_are_set_aside_and_never_written_over(spark, tmp_path):
+    export = CsvExport(spark, f"{tmp_path}/an export")
+    for values in (OLD, NEW):
+        export.replace(numbers(spark, values, 4))
+        for _ in range(2):
+            export.replace(spark.range(1), single_file=True)
+    assert found(spark, tmp_path / "an export") == [0] and len(list(tmp_path.glob("an export/*.csv"))) == 1
     assert export.leftovers() == [f"file:{tmp_path}/_an export.export/surplus"]
+    aside = [file.read_text().split()[1:] for file in tmp_path.glob("_an export.export/surplus/*/*.csv")]
+    assert sorted(int(line) for lines in aside for line in lines) == OLD[3:] + NEW[3:]
 
 
 def test_an_export_that_was_tampered_with_is_refused_and_then_written_again(spark, tmp_path):

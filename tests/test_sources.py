@@ -99,7 +99,9 @@ def test_any_reader_finds_the_latest_export_only_and_other_files_stay(spark, tmp
     assert found() == [20, 21] and (tmp_path / "_STATUS").read_text() == status
     export.replace(spark.range(0))
     assert found() == []
-    assert {file.name for file in tmp_path.glob("[!.]*")} == {"_notes.txt", "_STATUS", "weekloom-0000000.csv"}
+    files = [f"weekloom-000000{number}.csv" for number in range(3)]
+    assert {file.name for file in tmp_path.glob("[!.]*")} == {"_notes.txt", "_STATUS", *files}
+    assert [(tmp_path / name).read_text() for name in files] == ["id\n"] * 3
 
 
 def test_an_export_does_not_write_over_a_stranger_of_the_same_name(spark, tmp_path):

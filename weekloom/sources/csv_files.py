@@ -59,6 +59,19 @@ def _move_files(source: Folder, target: Folder, new_names: Mapping[str, str]) ->
             list(pool.map(lambda name: target.take(source / name, new_names[name]), new_names))
 
 
+def _write_files(rows: DataFrame, scratch: Folder, at_least: int) -> Folder:
+    """A new folder with the rows, and with as many files of just the header as it takes to have `at_least` files."""
+    written, blank = scratch / "rows", scratch / "header"
+    rows.write.options(**_DIALECT, lineSep="\n").csv(written.path)
+    missing = at_least - len(written.names("*.csv"))
+    if missing > 0:
+        rows.limit(0).write.options(**_DIALECT, lineSep="\n").csv(blank.path)
+        header = blank.text(blank.names("*.csv")[0])
+        for number in range(missing):
+            written.put(f"spare-{number}.csv", header)
+    return written
+
+
 class CsvExport:
     """A folder of CSV files with a header, in which any tool finds all rows of one run or no folder at all.
 
@@ -67,9 +80,10 @@ class CsvExport:
     sight, its files are replaced by the staged ones of the same names, and it is renamed back. Every step of that
     is a rename and can be taken up again, so whoever comes next finishes a switch that was cut short.
 
-    Other files in the location stay in it. Export files that a smaller run has no use for are set aside among the
-    `leftovers`, at most one of each name. One writer at a time is assumed, and a file system that renames a folder in
-    one step. A reader that may be at work during a switch should check that _STATUS is the same before and after.
+    Other files in the location stay in it. A run has at least as many files as the one before, some perhaps with just
+    the header, so nothing of that one is left over. Only a single file after several sets the others aside, untouched,
+    among the `leftovers`. One writer at a time is assumed, and a file system that renames a folder in one step.
+    A reader that may be at work during a switch should check that _STATUS is the same before and after.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -102,8 +116,8 @@ class CsvExport:
         elif strangers := self.folder.names(_EXPORT_FILES):
             raise FileExistsError(f"{self.folder.path} holds {strangers[0]}, which no export wrote")
 
-        written = Folder(self.spark, scratch_folder(self.spark, hidden_in=self._work)) / "rows"
-        (rows.repartition(1) if single_file else rows).write.options(**_DIALECT, lineSep="\n").csv(written.path)
+        rows, at_least = (rows.repartition(1), 1) if single_file else (rows, len(self.folder.names(_EXPORT_FILES)))
+        written = _write_files(rows, Folder(self.spark, scratch_folder(self.spark, hidden_in=self._work)), at_least)
         sizes = written.file_sizes("*.csv")
         names = {part: _EXPORT_FILE.format(number) for number, part in enumerate(sorted(sizes))}
         _move_files(written, self._staged, names)
@@ -120,7 +134,8 @@ class CsvExport:
             _, listed = _status(self._staged)
             if self.folder.exists():
                 self.folder.move_to(hidden)
-            _move_files(hidden, self._surplus, {name: name for name in hidden.names(_EXPORT_FILES) - listed.keys()})
+            aside = self._surplus / uuid.uuid4().hex
+            _move_files(hidden, aside, {name: name for name in hidden.names(_EXPORT_FILES) - listed.keys()})
             _move_files(self._staged, hidden, {name: name for name in self._staged.names() & listed.keys()})
             hidden.take(self._staged / _STATUS, _STATUS)
         if hidden.exists():
