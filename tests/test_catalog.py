@@ -147,6 +147,30 @@ def test_a_few_keys_read_a_few_pages(spark, large):
         assert sorted(rows_of(result, "idx")) == [(3,), (500_010,), (1_999_999,)]
 
 
+def test_more_than_ten_keys_still_skip_pages_where_one_long_list_reads_whole_row_groups(spark, large):
+    keys = range(1, LARGE, LARGE // 20)
+    answers = large.look_up(frame(spark, LOOKUP_LAYOUT, [(key, "key", key, None) for key in keys]))
+    one_list = large.records().where(F.col("idx").isin(*keys))
+    read, read_by_one_list = (plan_metric(result, "Scan", "numOutputRows") for result in (answers, one_list))
+    assert read < LARGE / 30 and read < read_by_one_list / 5
+    assert sorted(rows_of(answers, "lookup_id", "idx")) == [(key, key) for key in keys]
+
+
+@pytest.mark.parametrize("size", [0, 10, 11, 200, 201, 2000, 2001])
+def test_any_number_of_keys_is_answered_in_full(spark, large, size):
+    lookups = spark.range(size).selectExpr("id AS lookup_id", "'key' AS kind", "id * 777 AS idx")
+    answers = records.lookup_by_key(large.records(), lookups)
+    assert sorted(rows_of(answers, "idx", "found")) == [(number * 777, number != 1) for number in range(size)]
+
+
+def test_a_small_batch_of_edits_reads_the_pages_of_its_keys(spark, large):
+    keys = [*range(3, LARGE, LARGE // 16), 777, LARGE, None]
+    batch = log(spark, *[change(number, "update", key, minute=1) for number, key in enumerate(keys)])
+    edited = edited_records(batch, large.addressed_by(batch))
+    assert plan_metric(edited, "Scan", "numOutputRows") < LARGE / 30
+    assert sorted(rows_of(edited, "idx")) == [(key,) for key in keys[:-3]]
+
+
 def test_a_few_names_read_a_few_row_groups(spark, large):
     names = [*spark.sql("SELECT hex(hash(388L)), hex(hash(400000L)), hex(hash(-30L))").first(), "8 is no hash"]
     lookups = frame(spark, LOOKUP_LAYOUT, [(0, "name", None, name) for name in [*names, None]])

@@ -65,6 +65,18 @@ def test_a_name_is_found_by_its_words_in_order(spark):
     assert sorted(found) == [(0, 0, False), (0, 1, True), (1, 0, False)]
 
 
+def test_the_most_requested_are_counted_per_kind_and_ties_go_to_the_first_request(spark):
+    keys, names = [9, 8, 7, 7, None, None, None], ["urn", "Urn", "", "", None, None, None]
+    requests = [("key", key, "urn") for key in keys] + [("name", 8, name) for name in names] + [("KEY", 8, "Urn")]
+    lookups = frame(spark, LOOKUP_LAYOUT, [(number, *request) for number, request in enumerate(requests)])
+    assert sorted(rows_of(records.most_requested(lookups, top=2), *lookups.columns, "request_count")) == [
+        (0, "key", 9, None, 1),
+        (2, "key", 7, None, 2),
+        (7, "name", None, "urn", 1),
+        (9, "name", None, "", 2),
+    ]
+
+
 def test_a_record_as_one_map_keeps_its_nulls_and_an_unknown_key_gets_an_empty_one(spark):
     record = {"idx": 7, "item_name": " Urn", "region_seg1": "", "yearweek": 202053, "qty": 2.5, "ma": float("nan")}
     requests = [(1, "key", 7), (2, "key", 7, "fan"), (3, "key", 8), (4, "key", None), (5, "KEY", 7)]

@@ -1,14 +1,14 @@
 """The stored sales history, and the stored seasonality result that follows it."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
-from weekloom.operators.joins import join_on, literal_filter
+from weekloom.operators.joins import join_on, literal_filter, one_of
 from weekloom.operators.partitioning import spread
 from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales
@@ -29,10 +29,6 @@ def unseen_messages(messages: DataFrame, table: StoredTable) -> DataFrame:
     return messages.distinct().join(seen, "message_id", "anti")
 
 
-def one_of(column: str, numbers: Iterable[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"
-
-
 def in_weeks(weeks: Sequence[int]) -> str:
     """The condition with which a scan of the history opens only the partitions and row groups of these weeks."""
     return f"{one_of('yearweek', weeks)} AND {one_of('iso_week', {week % 100 for week in weeks})}"

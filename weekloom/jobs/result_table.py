@@ -5,8 +5,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from weekloom.operators.changes import edited_records, inserted_records, rejected_changes
-from weekloom.operators.joins import literal_filter, skipping_to
+from weekloom.operators.joins import literal_filter, skipping_to_numbers
 from weekloom.operators.reconciliation import closed_records, forecast_records
+from weekloom.operators.records import lookup_by_key, lookup_by_name, requests_of
 from weekloom.schema import AUDITED_RECORD_LAYOUT, CHANGE_LAYOUT, RECORD_LAYOUT, conform
 from weekloom.session import side_by_side
 from weekloom.sources.catalog import BucketedTable, NamedView
@@ -17,7 +18,6 @@ from weekloom.sources.tables import StoredTable, is_table_name, read_table
 
 # A marker file with this prefix stands for each name of a table.
 _NAME_MARK = "_NAME-"
-_MAX_KEYS_AS_FILTER = 2_000
 
 
 def _checked(changes: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def _checked(changes: DataFrame) -> DataFrame:
 class ResultTable:
     """Plan records keyed by idx. Every batch applies wholly or not at all, and again without effect.
 
-    A batch writes only the records it changes. Deleted records stay as markers, so that their keys are
-    never handed out again and a late update cannot revive them.
+    A batch writes only the records it changes, and a small one of updates and deletes reads little else. Deleted
+    records stay as markers, so that their keys are never handed out again and a late update cannot revive them.
 
     A table may have a name, under which plain SQL finds its current records. Each batch ends by pointing the name
     to the new state, so until then, and after a failure, the name shows the records as they were.
@@ -111,7 +111,16 @@ class ResultTable:
         is_named = literal_filter(names.dropna(subset="item_name"), ["item_name"])
         if is_named is None:
             return self.records()
-        return skipping_to(self.records(), self.table.every_state().where(is_named), ["idx"], _MAX_KEYS_AS_FILTER)
+        return skipping_to_numbers(self.records(), self.table.every_state().where(is_named), "idx")
+
+    def look_up(self, lookups: DataFrame) -> DataFrame:
+        """Every request of kind "key" or "name" with each of its current records. A few requests read little else."""
+        by_key = lookup_by_key(self.records(), lookups).where("found").drop("found")
+        return by_key.unionByName(lookup_by_name(self.records_for(requests_of(lookups, "name")), lookups))
+
+    def addressed_by(self, changes: DataFrame) -> DataFrame:
+        """Stored rows, markers included, among which are all with an idx in the log. A small log reads little else."""
+        return skipping_to_numbers(self.table.read(), changes, "idx")
 
     def stage_export(self, location: str, single_file: bool = False) -> CsvExport:
         """Write the records as CSV files that are ready to replace the export at `location`."""
@@ -135,13 +144,16 @@ class ResultTable:
         self.table.append(inserted_records(_checked(changes), self.table.read()))
         self._publish()
 
+    def _edit(self, edits: DataFrame) -> None:
+        self._patch(edited_records(edits, self.addressed_by(edits)))
+
     def update(self, changes: DataFrame) -> None:
         """Apply only the log's updates."""
-        self._patch(edited_records(_checked(changes).where("op = 'update'"), self.table.read()))
+        self._edit(_checked(changes).where("op = 'update'"))
 
     def delete(self, changes: DataFrame) -> None:
         """Apply only the log's deletes."""
-        self._patch(edited_records(_checked(changes).where("op = 'delete'"), self.table.read()))
+        self._edit(_checked(changes).where("op = 'delete'"))
 
     @scratch_scope()
     def merge(self, changes: DataFrame, label: str | None = None, loaded_only: bool = False) -> None:
@@ -152,13 +164,15 @@ class ResultTable:
         a change that is in quarantine stays there, even if its key has been handed out since.
         """
         changes = _checked(changes)
+        addressable = self.addressed_by(changes).where("inserted_by IS NULL" if loaded_only else "true")
+        # Only inserts need all of the table, for its greatest key.
+        has_inserts = not changes.where("op = 'insert'").isEmpty()
         if self.quarantine.exists():
             changes = changes.join(self.quarantine.read(), "change_id", "anti")
-        stored = self.table.read()
-        addressable = stored.where("inserted_by IS NULL") if loaded_only else stored
 
         def effective_changes() -> DataFrame:
-            return edited_records(changes, addressable).unionByName(inserted_records(changes, stored))
+            edited = edited_records(changes, addressable)
+            return edited.unionByName(inserted_records(changes, self.table.read())) if has_inserts else edited
 
         # The records are committed last: until then a resumed merge still sees the table as it was.
         rows, _ = side_by_side(

@@ -1,6 +1,6 @@
 """Joins on keys that may be null, and picking one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from weekloom.sources.scratch import materialize
 _SLOTS_PER_PARTITION = 16
 # Lots are hashed to partitions, so they must be small enough for several to meet in one.
 _LOTS_PER_PARTITION = 4
+# Spark hands Parquet a list of up to this many values one by one. A longer one skips pages only by its whole range.
+_VALUES_PER_LIST = 10
+_MAX_LISTS = 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -95,6 +98,24 @@ def skipping_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_lit
     return rows if condition is None else rows.where(condition)
 
 
+def one_of(column: str, numbers: Iterable[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"
+
+
+def skipping_to_numbers(rows: DataFrame, wanted: DataFrame, key: str, max_literals: int = 2_000) -> DataFrame:
+    """`skipping_to` for a whole-number key that is never null and by which the files are sorted.
+
+    Bloom filters leave one row group for each key. For up to 200 keys, only the pages that span one are read of those.
+    """
+    few = wanted.select(F.col(key).try_cast("bigint").alias(key)).dropna().take(max_literals + 1)
+    if len(few) > max_literals:
+        return rows
+    values = sorted({row[key] for row in few})
+    lists = [one_of(key, values[first : first + _VALUES_PER_LIST]) for first in range(0, len(values), _VALUES_PER_LIST)]
+    rows = rows.where(one_of(key, values))
+    return rows.where(" OR ".join(lists)) if 1 < len(lists) <= _MAX_LISTS else rows
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_literals: int = 200) -> DataFrame:
     """The rows whose keys occur in `wanted`, read by `skipping_to` them."""
     return join_on(skipping_to(rows, wanted, keys, max_literals), wanted, keys, "semi")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekloom.operators.joins import skipping_to
+from weekloom.operators.joins import skipping_to, skipping_to_numbers
 from weekloom.operators.search import matching_records
 from weekloom.schema import (
     RECORD_FIELDS,
@@ -44,10 +44,24 @@ def requests_of(lookups: DataFrame, kind: str) -> DataFrame:
     return lookups.where(F.col("kind") == kind).select("lookup_id", "idx" if kind == "key" else "item_name")
 
 
+def most_requested(lookups: DataFrame, top: int = 50) -> DataFrame:
+    """The `top` keys and the `top` names that are asked for most often, each as its first request with a request_count.
+
+    Of two that are asked for equally often, the one asked for first goes first. Null is no key or name.
+    """
+
+    def of_kind(kind: str, asked: str) -> DataFrame:
+        requests = requests_of(lookups, kind).dropna(subset=asked).groupBy(F.lit(kind).alias("kind"), asked)
+        counted = requests.agg(F.min("lookup_id").alias("lookup_id"), F.count("*").alias("request_count"))
+        return counted.orderBy(F.desc("request_count"), "lookup_id").limit(top)
+
+    return of_kind("key", "idx").unionByName(of_kind("name", "item_name"), allowMissingColumns=True)
+
+
 def _by_key(records: DataFrame, lookups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every request of kind "key", whether its record was found, and if so the SQL expressions `columns` of that."""
     requests = requests_of(lookups, "key")
-    answers = skipping_to(records, requests.dropna(subset="idx"), ["idx"]).selectExpr("idx", "true AS found", *columns)
+    answers = skipping_to_numbers(records, requests, "idx").selectExpr("idx", "true AS found", *columns)
     others = answers.columns[2:]
     return requests.join(answers, "idx", "left").selectExpr("lookup_id", "idx", "found IS NOT NULL AS found", *others)
 

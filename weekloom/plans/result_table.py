@@ -204,6 +204,14 @@ def edited_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.answer_requests(table.audited_records(), _lookups(spark, data_dir), searches)
 
 
+def most_requested_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the 50 keys and the 50 names that planners ask for most lead to after the edits, if anything."""
+    table = _stored_copy(spark, data_dir)
+    table.merge(_changes(spark, data_dir))
+    asked = materialize(records.most_requested(_lookups(spark, data_dir), top=50))
+    return asked.select("lookup_id", "kind", "request_count").join(table.look_up(asked), "lookup_id", "left")
+
+
 def result_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every record's quantity against the sales history."""
     return reconciliation.reconcile(_records(spark, data_dir), inputs.sales(spark, data_dir))
