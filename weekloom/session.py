@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A drop folder brings thousands of small files per batch; by default each would be listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A folder for each week of the year is not worth a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -14,9 +14,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _hadoop(self, name: str):
+        """A class by its full name. Walking down the packages would search the class path in vain at every step."""
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def resolve(self):
         """The Hadoop file system and path of the folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -53,7 +57,7 @@ class Folder:
         file_system, path = self.resolve()
         if not file_system.isDirectory(path):
             return []
-        return file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return file_system.listStatus(path, self._hadoop("GlobFilter")(pattern))
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
@@ -94,9 +98,8 @@ class Folder:
 
     def move_to(self, target: "Folder", replacing: bool = False) -> None:
         """Rename within one file system. Unless `replacing` is set, a target that exists is an error."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        file_system, path = self.resolve()
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE if replacing else hadoop.Options.Rename.NONE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        (file_system, path), rename = self.resolve(), self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE if replacing else rename.NONE
+        context = self._hadoop("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(path, target.resolve()[1], options)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.numbers import is_finite
 from weekloom.functions.weeks import iso_week, iso_year
-from weekloom.jobs.history import SalesHistory, in_weeks, one_of
+from weekloom.jobs.history import SalesHistory, in_weeks
 from weekloom.operators.calendars import latest_week
 from weekloom.operators.forecast import ForecastWeeks, forecast_from_profile, series_at_origins
 from weekloom.operators.gaps import drop_week53, fill_gaps
-from weekloom.operators.joins import join_on
+from weekloom.operators.joins import join_on, one_of
 from weekloom.operators.spans import new_weeks, weeks_among, widened_spans
-from weekloom.schema import ASSORTMENT, SERIES, SERIES_WEEK
+from weekloom.operators.validation import valid_sales
+from weekloom.schema import ASSORTMENT, FEED_LAYOUT, SERIES, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.footers import latest_stored_week
 from weekloom.sources.scratch import materialize
@@ -73,12 +74,16 @@ class ForecastRefresh(FeedJob):
         return all(table.exists() for table in (self.history.table, self.spans, self.profile))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        changed, issued = side_by_side(self.spark, lambda: self.history.merge(batch, label), self._issued_at)
-        _, latest = side_by_side(
+        # A message that changes no figure lies in a week that is stored, so spans and latest week need not wait.
+        sales = valid_sales(conform(batch, FEED_LAYOUT, "the feed"))
+        changed, _, issued, newest = side_by_side(
             self.spark,
-            lambda: self.spans.patch(widened_spans(changed, self._spans()), label),
-            lambda: max(issued, latest_week(changed)) if issued else latest_stored_week(self.history.table),
+            lambda: self.history.merge(batch, label),
+            lambda: self.spans.patch(widened_spans(sales, self._spans()), label),
+            self._issued_at,
+            lambda: latest_week(sales),
         )
+        latest = max(issued or latest_stored_week(self.history.table), newest)
         weeks = ForecastWeeks((latest,), self.recent_weeks, self.horizon)
 
         def due(rows: DataFrame) -> DataFrame:
