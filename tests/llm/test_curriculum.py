@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import final_plan, frame
 from tests.llm.corpus import ODD_ROWS, bag
 from weekloom.llm import queries
 from weekloom.llm.curriculum import (
@@ -102,6 +102,14 @@ def test_every_stretch_of_the_stream_follows_the_schedules_however_it_is_partiti
     assert len(set(fading)) == len(fading) and orders[0][:20] != orders[1][:20]
 
 
+def test_without_broadcasts_the_draws_are_shuffled_once_and_the_texts_twice(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = corpus(spark, [("a", 3), ("b", 5)])
+    draws = document_sizes(docs).selectExpr("*", "0 AS epoch", "2L AS length", "0.5D AS time", "2 * doc_id AS position")
+    stream = mixed_documents(docs, draws)
+    assert [row.text for row in stream.collect()] == ["word\nword"] * 2 and final_plan(stream).count("Exchange") == 3
+
+
 def test_the_sample_is_mixed_to_its_targets(spark, sample_dir, sample_documents):
     docs = {doc["doc_id"]: (doc["source"], len(doc["text"].encode().split())) for doc in sample_documents}
     sizes = Counter()

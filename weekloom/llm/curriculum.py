@@ -154,10 +154,13 @@ def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """The training stream: position, time, source, epoch, doc_id, length and text, range-sorted by position.
 
     Written out, its files are in training order. The text of a draw that stops early ends with its last word.
+    Texts are shuffled twice: once to merge repeated rows and meet their draws, and once into their place.
     """
-    texts = docs.select("doc_id", text_hash(), text_of().alias("text")).distinct()
+    # Unless both keys have the very same type, the join converts one and shuffles its side again.
+    key = F.struct(*DOCUMENT_KEY).cast(draws.select(*DOCUMENT_KEY).schema.toNullable()).alias("document")
+    texts = docs.select("doc_id", text_hash(), text_of().alias("text")).select(key, "text").dropDuplicates(["document"])
     up_to_each_word = F.split("text", r"(?<=\S)(?=\s)")
     shortened = F.array_join(F.slice(up_to_each_word, 1, F.col("length").cast("int")), "")
     text = F.when(F.col("length") < F.col("size"), shortened).otherwise(F.col("text")).alias("text")
-    drawn = join_on(draws, texts, DOCUMENT_KEY, "inner")
+    drawn = draws.select("*", key).join(texts, "document")
     return drawn.select("position", "time", "source", "epoch", "doc_id", "length", text).orderBy("position")
