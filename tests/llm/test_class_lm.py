@@ -8,7 +8,16 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents
 from weekloom.llm import queries
 from weekloom.llm.class_lm import END, score_documents, train_class_model
-from weekloom.llm.word_classes import exchange_gains, log_likelihood
+from weekloom.llm.joined_classes import cluster_by_joins
+from weekloom.llm.word_classes import (
+    block_count,
+    cluster_units,
+    exchange_gains,
+    log_likelihood,
+    neighbour_table,
+    unpacked,
+)
+from weekloom.sources.scratch import materialize
 
 
 def tokens_of(text):
@@ -96,6 +105,41 @@ def test_scores_equal_plain_counting_wherever_words_are_looked_up(spark, odd_doc
         assert np.array(sorted(found[doc_id])) == pytest.approx(np.array(sorted(rows)))
 
 
+def test_a_common_unit_is_split_over_rows_and_joins_make_the_same_moves(spark):
+    paths = np.random.default_rng(4).integers(1, 300, (40, 90), np.int32)
+    paths[:, ::3], paths[:, 40:44], paths[:, -1] = 7, 11, 0
+    texts = spark.createDataFrame([(path.tobytes(),) for path in paths], "path binary").coalesce(3)
+    whole, split = (
+        materialize(neighbour_table(texts, lambda batch: unpacked(batch["path"], np.int32), 310, units_per_row))
+        for units_per_row in (310, 20)
+    )
+    longest = [table.selectExpr("max(length(neighbours)) div 4").first()[0] for table in (whole, split)]
+    assert longest[0] > 500 and longest[1] <= 2 * 20
+
+    classes, bigrams = cluster_units(whole, 310, size=6, sweeps=1)
+    assigned, joined_bigrams = cluster_by_joins(split, 310, size=6, sweeps=1)
+    assert sorted(map(tuple, assigned.collect())) == list(enumerate(classes))
+    assert np.array_equal(joined_bigrams, bigrams) and np.array_equal(bigrams, bigram_counts(classes[paths.ravel()], 6))
+
+
+def test_a_vocabulary_beyond_all_limits_gives_the_same_scores_from_a_bounded_model(spark, nothing_fits_a_broadcast):
+    rng = np.random.default_rng(5)
+    rows = [(1000 + number, " ".join(f"the w{word}" for word in rng.integers(0, 500, 90))) for number in range(60)]
+    docs = documents(spark, rows + list(ODD_ROWS))
+    shared = train_class_model(docs, classes=5, sweeps=1)
+    joined = train_class_model(docs, classes=5, sweeps=1, lexicon_words=30, shared_units=100)
+    assert joined.lexicon.clustered + joined.lexicon.unlisted <= 1 + 30 + 5 < shared.lexicon.clustered / 10
+    assert np.array_equal(joined.log_transitions, shared.log_transitions)
+    expected, found = (sorted(score_documents(docs, model).drop("doc_id").collect()) for model in (shared, joined))
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+def test_blocks_follow_the_vocabulary_and_the_cluster(spark, configure):
+    assert block_count(spark, 1_000_000_000) > 100 * block_count(spark, 1_000)
+    configure({"spark.sql.shuffle.partitions": "50000"})
+    assert block_count(spark, 1_000) >= 50_000
+
+
 def test_classes_beat_word_frequencies_on_held_out_text(spark, sample_dir):
     scores = queries.class_lm_scores(spark, sample_dir).where("held_out").collect()
     assert np.mean([row.score > row.base_score for row in scores]) > 0.9

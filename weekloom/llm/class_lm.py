@@ -7,8 +7,9 @@ Every word seen often enough chooses its class alone, wherever it is looked up.
 share their class with the words of the same ending.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from weekloom.llm.batches import (
     text_slices,
 )
 from weekloom.llm.documents import text_of
+from weekloom.llm.joined_classes import cluster_by_joins
 from weekloom.llm.word_classes import cluster_units, neighbour_table, packed
 from weekloom.operators.joins import join_salted
 from weekloom.operators.partitioning import running_sums
@@ -68,7 +70,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 class Lexicon:
     """The end token and the frequent words by falling count.
 
-    The units are its first `clustered` words, then `unlisted` words outside it, then the endings.
+    The units are its first `clustered` words, then `unlisted` ones for words outside it, then the endings.
     """
 
     words: pa.Array
@@ -161,7 +163,7 @@ def _own_units(lists: pa.ListArray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return np.repeat(starts, lists.value_lengths().fill_null(0).to_numpy()) + (entries >> 32), entries & 0xFFFFFFFF
 
 
-def _neighbours(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame) -> DataFrame:
+def _neighbours(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame, units_per_row: int) -> DataFrame:
     """The `neighbour_table` of the texts. The units of the `unlisted` words come from a join."""
     shared = share(texts.sparkSession, lexicon)
 
@@ -181,14 +183,55 @@ def _neighbours(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame) -> Data
     encoded = texts.select(slice_udf(encode, f"struct<{_PATH}>")("text").alias("part"))
     parts = materialize(encoded.select("part.*", F.monotonically_increasing_id().alias("row")))
     paths = parts.select("row", "path").join(_joined_rare(parts, unlisted), "row", "left")
-    return neighbour_table(paths, units_of, lexicon.units)
+    return neighbour_table(paths, units_of, lexicon.units, units_per_row)
 
 
-def _words_per_unit(grouped_words: DataFrame, lexicon: Lexicon) -> np.ndarray:
+class _Clustering(NamedTuple):
+    """The `classes` of a lexicon's units, the `unlisted` words with their units, and the words per such unit."""
+
+    lexicon: Lexicon
+    unlisted: DataFrame
+    unlisted_words: np.ndarray
+    classes: np.ndarray
+    bigrams: np.ndarray
+
+
+def _cluster_few(
+    neighbours: Callable[[], DataFrame], lexicon: Lexicon, unlisted: DataFrame, size: int, sweeps: int
+) -> _Clustering:
+    with scratch_scope():
+        classes, bigrams = cluster_units(neighbours(), lexicon.units, size, sweeps)
+    return _Clustering(lexicon, unlisted, np.ones(lexicon.unlisted, bool), classes, bigrams)
+
+
+def _cluster_many(
+    neighbours: Callable[[], DataFrame], lexicon: Lexicon, unlisted: DataFrame, size: int, sweeps: int
+) -> _Clustering:
+    """Cluster by joins. The unlisted words of a class then share a unit, so that the model has a bounded size."""
+    bigrams = np.zeros((size, size), np.int64)
+
+    def assignment() -> DataFrame:
+        assigned, bigrams[:] = cluster_by_joins(neighbours(), lexicon.units, size, sweeps)
+        return assigned
+
+    assigned, first = materialize_only(unlisted.sparkSession, assignment), lexicon.clustered
+    is_unlisted = F.col("unit").between(first, first + lexicon.unlisted - 1)
+    others = assigned.where(~is_unlisted).toArrow().sort_by("unit")["own"].to_numpy()
+    sizes = assigned.where(is_unlisted).groupBy("own").count().toArrow()
+    return _Clustering(
+        lexicon=replace(lexicon, unlisted=size),
+        unlisted=materialize(unlisted.join(assigned, "unit").selectExpr("word", "count", f"{first} + own AS unit")),
+        unlisted_words=np.bincount(sizes["own"].to_numpy(), sizes["count"].to_numpy(), size),
+        classes=np.insert(others, first, np.arange(size)).astype(np.min_scalar_type(-size)),
+        bigrams=bigrams,
+    )
+
+
+def _words_per_unit(grouped_words: DataFrame, lexicon: Lexicon, unlisted_words: np.ndarray) -> np.ndarray:
     ending = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -3, 3)), 16, 10).cast("long") % _ENDINGS
     groups = grouped_words.groupBy(ending).count().toArrow()
     shared = np.bincount(groups[0].to_numpy(), groups[1].to_numpy(), _ENDINGS)
-    return np.r_[lexicon.counts[: lexicon.clustered] > 0, np.ones(lexicon.unlisted, bool), shared]
+    return np.r_[lexicon.counts[: lexicon.clustered] > 0, unlisted_words, shared]
 
 
 def _witten_bell(bigrams: np.ndarray) -> np.ndarray:
@@ -205,6 +248,7 @@ def train_class_model(
     min_cluster_count: int = 5,
     lexicon_words: int = 300_000,
     pseudo_count: float = 0.1,
+    shared_units: int = 4_000_000,
 ) -> ClassModel:
     """Learn classes, transitions and emissions from all texts of `docs`.
 
@@ -212,9 +256,12 @@ def train_class_model(
     `lexicon_words` bounds the table inside the tasks and changes no result. Emissions add `pseudo_count` to each
     word of a class and to one unknown word per class. Without documents all classes are equally likely.
     Of classes that suit a word equally well it takes the first.
+
+    Up to `shared_units` units, their classes are sent to every task. Beyond that they are a table that is joined, and
+    a common word's neighbours are split over several rows and tasks. This changes no result either.
     """
-    if classes < 2:
-        raise ValueError("there must be two classes or more")
+    if classes < 2 or shared_units < 1:
+        raise ValueError("there must be two classes or more, and room for one shared unit")
     spark = docs.sparkSession
     texts = docs.select(text_of().alias("text"))
     vocabulary = materialize(count_words(texts))
@@ -230,11 +277,13 @@ def train_class_model(
         clustered=clustered,
         unlisted=unlisted.count(),
     )
-    with scratch_scope():
-        neighbours = materialize_only(spark, lambda: _neighbours(texts, lexicon, unlisted))
-        unit_classes, bigrams = cluster_units(neighbours, lexicon.units, classes, sweeps)
 
-    class_words = np.bincount(unit_classes, _words_per_unit(words.where(~is_alone), lexicon), classes)
+    def neighbours() -> DataFrame:
+        return materialize_only(spark, lambda: _neighbours(texts, lexicon, unlisted, shared_units))
+
+    cluster = _cluster_few if lexicon.units <= shared_units else _cluster_many
+    lexicon, unlisted, unlisted_words, unit_classes, bigrams = cluster(neighbours, lexicon, unlisted, classes, sweeps)
+    class_words = np.bincount(unit_classes, _words_per_unit(words.where(~is_alone), lexicon, unlisted_words), classes)
     outcomes = np.r_[1, class_words[1:] + 1]
     return ClassModel(
         lexicon=lexicon,

@@ -4,27 +4,37 @@ The things clustered are numbered *units*. Unit 0 is the end of a text and keeps
 The bigram counts stay in the cluster, one row of neighbours per unit. In each pass some of the units
 choose their best class against the class counts of the pass before, so the outcome does not depend
 on how the rows are partitioned. Only the assignment goes to every task: a byte per unit, up to 128 classes.
+`joined_classes` makes the same moves where even that is too much.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekloom.llm.batches import binary_array, bytes_and_offsets, run_starts, size_slices, small_batches, total_counts
 
 # Bigram counts are shuffled as compressed arrays, one per task and block of units, not as a row per bigram.
-_BLOCKS = 1024
-_PENDING_ENTRIES = 2_000_000
+_MIN_BLOCKS = 1024
+_UNITS_PER_BLOCK = 4096
+PENDING_ENTRIES = 2_000_000
 _CELLS_AT_ONCE = 1 << 18
+# Successors and predecessors are numbered together in 31 bits.
+_MAX_UNITS = 1 << 30
 
+# Some units of a batch at a time: their numbers and classes, how often each class follows and precedes them,
+# and apart from that how often they follow themselves.
+Contexts = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, ...]]]
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+
+def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
     keys, counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -56,35 +66,26 @@ def _expanded(entries: pa.Buffer, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), counts
 
 
-def neighbour_table(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray], units: int) -> DataFrame:
-    """Count all bigrams. `units_of` gives the units of some rows in order, each text ending in unit 0.
+def block_count(spark: SparkSession, units: int) -> int:
+    """Enough blocks to occupy all shuffle partitions, and to keep the units that a task merges at once few."""
+    return max(_MIN_BLOCKS, int(spark.conf.get("spark.sql.shuffle.partitions")), units // _UNITS_PER_BLOCK)
 
-    The rows are taken in slices by the size of their binary column path.
-    A unit's row packs its neighbours and their counts: v for a successor v, `units` + v for a predecessor.
-    """
 
-    def blocks(pending: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
-        left, right = np.divmod(pairs, units)
-        keys = np.r_[2 * left * units + right, (2 * right + 1) * units + left]
-        block = (np.r_[left, right].astype(np.uint32) % _BLOCKS).astype(np.int16)
-        order = np.argsort(keys)
-        order = order[np.argsort(block[order], kind="stable")]
-        starts, counts = run_starts(block[order]), np.tile(counts, 2)
-        entries = [_compressed(keys[part], counts[part]) for part in np.split(order, starts[1:])]
-        sizes = np.diff(starts, append=len(keys))
-        return pa.record_batch({"block": block[order[starts]], "entries": entries, "size": sizes})
+def in_blocks(keys: np.ndarray, counts: np.ndarray, places: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Deal distinct keys and their counts out to `blocks` blocks by their `places`, and compress each block."""
+    block = (places.astype(np.uint32) % blocks).astype(np.min_scalar_type(blocks))
+    order = np.argsort(keys)
+    order = order[np.argsort(block[order], kind="stable")]
+    starts = run_starts(block[order])
+    entries = [_compressed(keys[part], counts[part]) for part in np.split(order, starts[1:])]
+    sizes = np.diff(starts, append=len(keys))
+    return pa.record_batch({"block": block[order[starts]].astype(np.int32), "entries": entries, "size": sizes})
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in small_batches(batches, "path"):
-            sequence = units_of(batch).astype(np.int64)
-            pending.append(np.roll(sequence, 1) * units + sequence)
-            if sum(map(len, pending)) >= _PENDING_ENTRIES:
-                yield blocks(pending)
-                pending = []
-        if pending:
-            yield blocks(pending)
+
+def added_up(
+    rows: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], width: int
+) -> DataFrame:
+    """Sum what `count` gives `in_blocks`, under the keys unit * `width` + neighbour, into a row per unit and block."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in zip(batch["block"].tolist(), batch["entries"], batch["size"]))
@@ -95,44 +96,85 @@ def neighbour_table(texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.nd
                 keys.append(more_keys)
                 counts.append(more_counts)
                 added += len(keys[-1])
-                if added >= _PENDING_ENTRIES:
-                    keys, counts, added = *([part] for part in _merged(keys, counts)), 0
-            keys, counts = _merged(keys, counts)
-            unit, neighbours = (part.astype(np.int32) for part in np.divmod(keys, 2 * units))
+                if added >= PENDING_ENTRIES:
+                    keys, counts, added = *([part] for part in merged(keys, counts)), 0
+            keys, counts = merged(keys, counts)
+            unit, neighbours = (part.astype(np.int32) for part in np.divmod(keys, width))
             starts = run_starts(unit)
             yield pa.record_batch(
                 {"unit": unit[starts], "neighbours": packed(neighbours, starts), "counts": packed(counts, starts)}
             )
 
-    parts = texts.mapInArrow(count, "block short, entries binary, size long")
+    parts = rows.mapInArrow(count, "block int, entries binary, size long")
     by_block = parts.repartition("block").sortWithinPartitions("block")
     return by_block.mapInArrow(merge, "unit int, neighbours binary, counts binary")
 
 
-def _contexts(batch: pa.RecordBatch, classes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some units at a time: how often each class follows and precedes them, and apart from that they themselves."""
+def neighbour_table(
+    texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray], units: int, units_per_row: int
+) -> DataFrame:
+    """Count all bigrams. `units_of` gives the units of some rows in order, each text ending in unit 0.
+
+    The rows are taken in slices by the size of their binary column path.
+    A unit's row packs its neighbours and their counts: v for a successor v, `units` + v for a predecessor.
+    The neighbours among each further `units_per_row` units go to the next block, and so into a row of their own.
+    """
+    if units > _MAX_UNITS:
+        raise ValueError(f"at most {_MAX_UNITS} units can be clustered, not {units}")
+    blocks = block_count(texts.sparkSession, units)
+
+    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
+        left, right = np.divmod(pairs, units)
+        keys = np.r_[2 * left * units + right, (2 * right + 1) * units + left]
+        places = np.r_[left + right // units_per_row, right + left // units_per_row].astype(np.uint32)
+        return in_blocks(keys, np.tile(counts, 2), places, blocks)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in small_batches(batches, "path"):
+            sequence = units_of(batch).astype(np.int64)
+            pending.append(np.roll(sequence, 1) * units + sequence)
+            if sum(map(len, pending)) >= PENDING_ENTRIES:
+                yield counted(pending)
+                pending = []
+        if pending:
+            yield counted(pending)
+
+    return added_up(texts, count, 2 * units)
+
+
+def unpacked_slices(
+    batch: pa.RecordBatch, cells_per_row: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some `added_up` rows at a time, and for each of their entries the row among them, the neighbour and the count."""
     lengths = pc.binary_length(batch["neighbours"]).to_numpy() // 4
-    for rows in size_slices(lengths + 2 * size, _CELLS_AT_ONCE):
-        units, counts = batch["unit"][rows].to_numpy(), unpacked(batch["counts"][rows], np.int64)
-        neighbours, numbers = unpacked(batch["neighbours"][rows], np.int32), np.arange(len(units))
-        owners, precedes = np.repeat(numbers, lengths[rows]), neighbours >= len(classes)
-        cells = (2 * owners + precedes) * size + classes.take(neighbours, mode="wrap")
+    for rows in size_slices(lengths + cells_per_row, _CELLS_AT_ONCE):
+        owners = np.repeat(np.arange(rows.stop - rows.start), lengths[rows])
+        yield rows, owners, unpacked(batch["neighbours"][rows], np.int32), unpacked(batch["counts"][rows], np.int64)
+
+
+def _contexts(classes: np.ndarray, size: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The `Contexts` of rows of the `neighbour_table`."""
+    for rows, owners, neighbours, counts in unpacked_slices(batch, 2 * size):
+        units = batch["unit"][rows].to_numpy()
+        cells = (2 * owners + (neighbours >= len(classes))) * size + classes.take(neighbours, mode="wrap")
         context = np.bincount(cells, counts, len(units) * 2 * size).reshape(-1, 2, size)
-        is_loop = neighbours == np.repeat(units, lengths[rows])
+        is_loop = neighbours == units[owners]
         loops = np.bincount(owners[is_loop], counts[is_loop], len(units))
-        context[numbers, :, classes[units]] -= loops[:, None]
-        yield units, context[:, 0], context[:, 1], loops
+        context[np.arange(len(units)), :, classes[units]] -= loops[:, None]
+        yield units, classes[units], context[:, 0], context[:, 1], loops
 
 
-def class_bigrams(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def class_bigrams(neighbours: DataFrame, contexts_of: Contexts, size: int) -> np.ndarray:
     """How often each class is followed by each class."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         bigrams = np.zeros((size, size))
-        for units, after, _, loops in _contexts(batch, classes, size):
+        for _, own, after, _, loops in contexts_of(batch):
             rows, following = np.nonzero(after)
-            np.add.at(bigrams, (classes[units[rows]], following), after[rows, following])
-            np.add.at(bigrams, (classes[units], classes[units]), loops)
+            np.add.at(bigrams, (own[rows], following), after[rows, following])
+            np.add.at(bigrams, (own, own), loops)
         return bigrams.astype(np.int64)
 
     return total_counts(neighbours, count, (size, size))
@@ -191,18 +233,17 @@ def exchange_gains(
     return (gains - 2 * growth).reshape(shape)
 
 
-def _exchanged(movers: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+def exchanges(neighbours: DataFrame, contexts_of: Contexts, bigrams: np.ndarray, turn: int, turns: int) -> DataFrame:
+    """The units whose `turn` it is and that do better in another class: unit, and that class as best."""
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for units, *context in _contexts(batch, classes, len(bigrams)):
-                best = 1 + exchange_gains(bigrams, classes[units], *context)[:, 1:].argmax(axis=1)
-                moved = best != classes[units]
-                yield pa.record_batch({"unit": units[moved], "best": best[moved].astype(np.int32)})
+            for units, own, *context in contexts_of(batch):
+                best = 1 + exchange_gains(bigrams, own, *context)[:, 1:].argmax(axis=1)
+                yield pa.record_batch({"unit": units[best != own], "best": best[best != own].astype(np.int32)})
 
-    moves = movers.mapInArrow(choose, "unit int, best int").toArrow()
-    result = classes.copy()
-    result[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-    return result
+    movers = neighbours.where((F.col("unit") > 0) & (F.col("unit") % turns == turn % turns))
+    return movers.mapInArrow(choose, "unit int, best int")
 
 
 def cluster_units(
@@ -211,14 +252,16 @@ def cluster_units(
     """The likeliest assignment of units to `size` classes met in the search, and its `class_bigrams`.
 
     In a sweep every unit may move once. The units take `turns`, because if all moved at once they would oscillate.
+    Each unit must have a single row of `neighbours`, and the units must be few enough to send their classes around.
     """
     classes = np.r_[0, 1 + np.arange(units - 1) % (size - 1)].astype(np.min_scalar_type(-size))
-    bigrams = class_bigrams(neighbours, classes, size)
+    bigrams = class_bigrams(neighbours, partial(_contexts, classes, size), size)
     best = classes, bigrams
     for turn in range(sweeps * turns):
-        movers = neighbours.where((F.col("unit") > 0) & (F.col("unit") % turns == turn % turns))
-        classes = _exchanged(movers, classes, bigrams)
-        bigrams = class_bigrams(neighbours, classes, size)
+        moves = exchanges(neighbours, partial(_contexts, classes, size), bigrams, turn, turns).toArrow()
+        classes = classes.copy()
+        classes[moves["unit"].to_numpy()] = moves["best"].to_numpy()
+        bigrams = class_bigrams(neighbours, partial(_contexts, classes, size), size)
         if log_likelihood(bigrams) > log_likelihood(best[1]):
             best = classes, bigrams
     return best
