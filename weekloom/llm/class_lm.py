@@ -22,7 +22,6 @@ from weekloom.llm.batches import (
     lists_of,
     offsets_of,
     share,
-    slice_udf,
     small_batches,
     struct_of,
     text_slices,
@@ -39,6 +38,7 @@ END = ""
 # A word's ending is its last three bytes modulo this prime.
 _ENDINGS = 4093
 _PENDING_WORDS = 1_000_000
+_WORDS_PER_BATCH = 1 << 15
 # Longer words are always looked up by the join, which bounds the lexicon in bytes.
 _LONGEST_LISTED_WORD = 64
 
@@ -103,12 +103,29 @@ class ClassModel:
     pseudo_count: float
 
 
+def _release_arrow_memory() -> None:
+    """Arrow keeps what it has freed, while the worker lies idle or NumPy needs as much again for the next step."""
+    pa.default_memory_pool().release_unused()
+
+
+def _per_slice(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """A column function that applies `function` to slices of non-null texts, and leaves its worker small."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (function(texts[rows]) for texts in batches for rows in text_slices(texts))
+        _release_arrow_memory()
+
+    return F.arrow_udf(apply, returns)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Every token of the column text with its count, added up inside the tasks before the shuffle."""
 
     def merged(pending: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(pending).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
+        words, counts = (column.combine_chunks() for column in pa.concat_tables(pending).columns)
+        words = words.dictionary_encode()
+        totals = np.bincount(words.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+        return pa.table({"word": words.dictionary, "count": totals}).to_batches(_WORDS_PER_BATCH)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -120,6 +137,8 @@ def count_words(texts: DataFrame) -> DataFrame:
                 pending = []
         if pending:
             yield from merged(pending)
+        pending.clear()
+        _release_arrow_memory()
 
     return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -180,7 +199,7 @@ def _neighbours(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame, units_p
         path[places] = units
         return path
 
-    encoded = texts.select(slice_udf(encode, f"struct<{_PATH}>")("text").alias("part"))
+    encoded = texts.select(_per_slice(encode, f"struct<{_PATH}>")("text").alias("part"))
     parts = materialize(encoded.select("part.*", F.monotonically_increasing_id().alias("row")))
     paths = parts.select("row", "path").join(_joined_rare(parts, unlisted), "row", "left")
     return neighbour_table(paths, units_of, lexicon.units, units_per_row)
@@ -314,7 +333,7 @@ def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
             rare=_rare_tokens(words, tokens, starts, is_listed),
         )
 
-    scored = docs.select("doc_id", slice_udf(score, _PARTIAL_SCORE)(text_of()).alias("part"))
+    scored = docs.select("doc_id", _per_slice(score, _PARTIAL_SCORE)(text_of()).alias("part"))
     return materialize(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")))
 
 

@@ -37,7 +37,7 @@ def _told(neighbours: DataFrame, assigned: DataFrame, units: int, size: int) ->
 
     def sent(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = merged(keys, counts)
-        return in_blocks(keys, counts, keys // width, blocks)
+        return in_blocks(keys, counts, keys // width % blocks)
 
     def tell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []

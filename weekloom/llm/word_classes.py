@@ -23,6 +23,8 @@ from weekloom.llm.batches import binary_array, bytes_and_offsets, run_starts, si
 # Bigram counts are shuffled as compressed arrays, one per task and block of units, not as a row per bigram.
 _MIN_BLOCKS = 1024
 _UNITS_PER_BLOCK = 4096
+# A task sorts and compresses its blocks in this many lots, which divides its working memory.
+_LOTS_OF_BLOCKS = 4
 PENDING_ENTRIES = 2_000_000
 _CELLS_AT_ONCE = 1 << 18
 # Successors and predecessors are numbered together in 31 bits.
@@ -71,9 +73,9 @@ def block_count(spark: SparkSession, units: int) -> int:
     return max(_MIN_BLOCKS, int(spark.conf.get("spark.sql.shuffle.partitions")), units // _UNITS_PER_BLOCK)
 
 
-def in_blocks(keys: np.ndarray, counts: np.ndarray, places: np.ndarray, blocks: int) -> pa.RecordBatch:
-    """Deal distinct keys and their counts out to `blocks` blocks by their `places`, and compress each block."""
-    block = (places.astype(np.uint32) % blocks).astype(np.min_scalar_type(blocks))
+def in_blocks(keys: np.ndarray, counts: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
+    """One or more distinct keys and their counts, as a compressed row for each `block`."""
+    block = block.astype(np.min_scalar_type(block.max()))
     order = np.argsort(keys)
     order = order[np.argsort(block[order], kind="stable")]
     starts = run_starts(block[order])
@@ -110,6 +112,16 @@ def added_up(
     return by_block.mapInArrow(merge, "unit int, neighbours binary, counts binary")
 
 
+def _take_bigrams(pending: list[np.ndarray], units: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Empty a list of bigrams, each left * `units` + right, into the distinct ones' left, right and count."""
+    pairs = np.concatenate(pending)
+    pending.clear()
+    pairs.sort()
+    starts = run_starts(pairs)
+    counts, pairs = np.diff(starts, append=len(pairs)).astype(np.int32), pairs[starts]
+    return (pairs // units).astype(np.int32), (pairs % units).astype(np.int32), counts
+
+
 def neighbour_table(
     texts: DataFrame, units_of: Callable[[pa.RecordBatch], np.ndarray], units: int, units_per_row: int
 ) -> DataFrame:
@@ -123,12 +135,17 @@ def neighbour_table(
         raise ValueError(f"at most {_MAX_UNITS} units can be clustered, not {units}")
     blocks = block_count(texts.sparkSession, units)
 
-    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
-        left, right = np.divmod(pairs, units)
-        keys = np.r_[2 * left * units + right, (2 * right + 1) * units + left]
-        places = np.r_[left + right // units_per_row, right + left // units_per_row].astype(np.uint32)
-        return in_blocks(keys, np.tile(counts, 2), places, blocks)
+    def block_of(unit: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        return ((unit + neighbour // min(units_per_row, units)) % blocks).astype(np.min_scalar_type(blocks))
+
+    def flushed(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        left, right, counts = _take_bigrams(pending, units)
+        forward, backward = block_of(left, right), block_of(right, left)
+        for lot in range(_LOTS_OF_BLOCKS):
+            out, back = (np.flatnonzero(block % _LOTS_OF_BLOCKS == lot) for block in (forward, backward))
+            if len(out) or len(back):
+                keys = np.r_[left[out], right[back]] * np.int64(2 * units) + np.r_[right[out], left[back] + units]
+                yield in_blocks(keys, counts[np.r_[out, back]], np.r_[forward[out], backward[back]])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -136,10 +153,9 @@ def neighbour_table(
             sequence = units_of(batch).astype(np.int64)
             pending.append(np.roll(sequence, 1) * units + sequence)
             if sum(map(len, pending)) >= PENDING_ENTRIES:
-                yield counted(pending)
-                pending = []
+                yield from flushed(pending)
         if pending:
-            yield counted(pending)
+            yield from flushed(pending)
 
     return added_up(texts, count, 2 * units)
 
