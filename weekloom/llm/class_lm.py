@@ -83,8 +83,11 @@ class Lexicon:
         return self.clustered + self.unlisted + _ENDINGS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon (-1 if it has none) and its unit, for unlisted words that of the ending."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        """Each distinct word's place in the lexicon (-1 for none) and its unit, which if unlisted is its ending's."""
+        # Arrow builds its hash table anew in each call, so it gets the smaller side.
+        found = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places, listed = np.full(len(words), -1, np.int32), np.flatnonzero(found >= 0)
+        places[found[listed]] = listed
         by_ending = self.clustered + self.unlisted + _endings(words)
         return places, np.where((places >= 0) & (places < self.clustered), places, by_ending)
 

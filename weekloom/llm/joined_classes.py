@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.llm.batches import total_counts
 from weekloom.llm.word_classes import (
     PENDING_ENTRIES,
     added_up,
     block_count,
-    class_bigrams,
     exchanges,
     in_blocks,
     log_likelihood,
@@ -68,6 +68,20 @@ def _contexts(size: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ..
         yield units, classes[parts == _LOOPS], context[:, _AFTER], context[:, _BEFORE], context[:, _LOOPS].sum(axis=1)
 
 
+def _class_bigrams(told: DataFrame, size: int) -> np.ndarray:
+    """How often each class is followed by each class."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        bigrams = np.zeros((size, size))
+        for _, own, after, _, loops in _contexts(size, batch):
+            rows, following = np.nonzero(after)
+            np.add.at(bigrams, (own[rows], following), after[rows, following])
+            np.add.at(bigrams, (own, own), loops)
+        return bigrams.astype(np.int64)
+
+    return total_counts(told, count, (size, size))
+
+
 def cluster_by_joins(
     neighbours: DataFrame, units: int, size: int, sweeps: int, turns: int = 2
 ) -> tuple[DataFrame, np.ndarray]:
@@ -76,7 +90,7 @@ def cluster_by_joins(
 
     def after_turn(assigned: DataFrame, turn: int) -> DataFrame:
         told = materialize(_told(neighbours, assigned, units, size))
-        bigrams = class_bigrams(told, contexts_of, size)
+        bigrams = _class_bigrams(told, size)
         met.append((assigned, bigrams))
         moves = exchanges(told, contexts_of, bigrams, turn, turns)
         return assigned.join(moves, "unit", "left").select("unit", F.coalesce("best", "own").alias("own"))
@@ -84,5 +98,5 @@ def cluster_by_joins(
     assigned = spark.range(units).selectExpr("int(id) AS unit", f"int(IF(id = 0, 0, 1 + (id - 1) % {size - 1})) AS own")
     for turn in range(sweeps * turns):
         assigned = materialize_only(spark, partial(after_turn, assigned, turn))
-    met.append((assigned, class_bigrams(_told(neighbours, assigned, units, size), contexts_of, size)))
+    met.append((assigned, _class_bigrams(_told(neighbours, assigned, units, size), size)))
     return max(met, key=lambda state: log_likelihood(state[1]))

@@ -27,6 +27,7 @@ _UNITS_PER_BLOCK = 4096
 _LOTS_OF_BLOCKS = 4
 PENDING_ENTRIES = 2_000_000
 _CELLS_AT_ONCE = 1 << 18
+_ENTRIES_IN_CACHE = 1 << 16
 # Successors and predecessors are numbered together in 31 bits.
 _MAX_UNITS = 1 << 30
 
@@ -58,7 +59,7 @@ def _compressed(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys and their counts. Steps between keys and counts are small, so their high bytes make runs of zeros."""
     numbers = np.stack([keys, counts], dtype=np.int64)
     numbers[0, 1:] -= keys[:-1]
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.copy().ravel(), "zstd", asbytes=True)
 
 
 def _expanded(entries: pa.Buffer, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +119,11 @@ def _take_bigrams(pending: list[np.ndarray], units: int) -> tuple[np.ndarray, np
     pending.clear()
     pairs.sort()
     starts = run_starts(pairs)
-    counts, pairs = np.diff(starts, append=len(pairs)).astype(np.int32), pairs[starts]
-    return (pairs // units).astype(np.int32), (pairs % units).astype(np.int32), counts
+    left, right, counts = np.empty((3, len(starts)), np.int32)
+    np.subtract(starts[1:], starts[:-1], out=counts[:-1])
+    counts[-1] = len(pairs) - starts[-1]
+    np.divmod(pairs[starts], units, out=(left, right))
+    return left, right, counts
 
 
 def neighbour_table(
@@ -170,28 +174,36 @@ def unpacked_slices(
         yield rows, owners, unpacked(batch["neighbours"][rows], np.int32), unpacked(batch["counts"][rows], np.int64)
 
 
+def _cells(classes: np.ndarray, size: int) -> np.ndarray:
+    """For each successor its class, and for each predecessor `size` more."""
+    return np.concatenate([classes.astype(np.min_scalar_type(2 * size)) + shift for shift in (0, size)])
+
+
 def _contexts(classes: np.ndarray, size: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """The `Contexts` of rows of the `neighbour_table`."""
+    cell_of = _cells(classes, size)
     for rows, owners, neighbours, counts in unpacked_slices(batch, 2 * size):
         units = batch["unit"][rows].to_numpy()
-        cells = (2 * owners + (neighbours >= len(classes))) * size + classes.take(neighbours, mode="wrap")
+        cells = owners * (2 * size)
+        cells += cell_of.take(neighbours)
         context = np.bincount(cells, counts, len(units) * 2 * size).reshape(-1, 2, size)
-        is_loop = neighbours == units[owners]
-        loops = np.bincount(owners[is_loop], counts[is_loop], len(units))
+        at_loops = np.flatnonzero(neighbours == units.take(owners))
+        loops = np.bincount(owners[at_loops], counts[at_loops], len(units))
         context[np.arange(len(units)), :, classes[units]] -= loops[:, None]
         yield units, classes[units], context[:, 0], context[:, 1], loops
 
 
-def class_bigrams(neighbours: DataFrame, contexts_of: Contexts, size: int) -> np.ndarray:
+def _bigrams_under(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
     """How often each class is followed by each class."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        bigrams = np.zeros((size, size))
-        for _, own, after, _, loops in contexts_of(batch):
-            rows, following = np.nonzero(after)
-            np.add.at(bigrams, (own[rows], following), after[rows, following])
-            np.add.at(bigrams, (own, own), loops)
-        return bigrams.astype(np.int64)
+        cell_of, totals = _cells(classes, size), np.zeros(size * 2 * size)
+        lengths = pc.binary_length(batch["neighbours"]).to_numpy() // 4
+        for rows in size_slices(lengths, _ENTRIES_IN_CACHE):
+            cells = np.repeat(classes[batch["unit"][rows].to_numpy()] * np.int64(2 * size), lengths[rows])
+            cells += cell_of.take(unpacked(batch["neighbours"][rows], np.int32))
+            totals += np.bincount(cells, unpacked(batch["counts"][rows], np.int64), len(totals))
+        return totals.reshape(size, 2, size)[:, 0].astype(np.int64)
 
     return total_counts(neighbours, count, (size, size))
 
@@ -226,12 +238,12 @@ def exchange_gains(
 
     gains, staying = np.zeros(after.shape), np.zeros(len(own))
     for added, cells, along, across in ((after, bigrams.T, row, column), (before, bigrams, column, row)):
-        for other in range(len(bigrams)):
-            units = np.flatnonzero(added[:, other])
+        for other, is_beside in enumerate((added > 0).T.copy()):
+            units = np.flatnonzero(is_beside)
             counts, is_own = added[units, other], own[units] == other
             # Most units are rare and add the same few counts.
             distinct, which = np.unique(counts, return_inverse=True)
-            rises = _rise(cells[other], distinct[:, None])[which]
+            rises = _rise(cells[other], distinct[:, None]).take(which, axis=0)
             rises[is_own] = _rise(across[units[is_own]], counts[is_own, None])
             gains[units] += rises
             staying[units] += _rise(along[units, other], counts)
@@ -265,19 +277,19 @@ def exchanges(neighbours: DataFrame, contexts_of: Contexts, bigrams: np.ndarray,
 def cluster_units(
     neighbours: DataFrame, units: int, size: int, sweeps: int, turns: int = 2
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest assignment of units to `size` classes met in the search, and its `class_bigrams`.
+    """The likeliest assignment of units to `size` classes met in the search, and its counts of class bigrams.
 
     In a sweep every unit may move once. The units take `turns`, because if all moved at once they would oscillate.
     Each unit must have a single row of `neighbours`, and the units must be few enough to send their classes around.
     """
     classes = np.r_[0, 1 + np.arange(units - 1) % (size - 1)].astype(np.min_scalar_type(-size))
-    bigrams = class_bigrams(neighbours, partial(_contexts, classes, size), size)
+    bigrams = _bigrams_under(neighbours, classes, size)
     best = classes, bigrams
     for turn in range(sweeps * turns):
         moves = exchanges(neighbours, partial(_contexts, classes, size), bigrams, turn, turns).toArrow()
         classes = classes.copy()
         classes[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-        bigrams = class_bigrams(neighbours, partial(_contexts, classes, size), size)
+        bigrams = _bigrams_under(neighbours, classes, size)
         if log_likelihood(bigrams) > log_likelihood(best[1]):
             best = classes, bigrams
     return best
