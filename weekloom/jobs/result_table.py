@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekloom.operators.changes import edited_records, inserted_records, rejected_changes
+from weekloom.operators.changes import edited_records, inserted_records, net_changes, rejected_changes
 from weekloom.operators.joins import literal_filter, skipping_to_numbers
 from weekloom.operators.reconciliation import closed_records, forecast_records
 from weekloom.operators.records import lookup_by_key, lookup_by_name, requests_of
@@ -24,6 +24,11 @@ def _checked(changes: DataFrame) -> DataFrame:
     return conform(changes, CHANGE_LAYOUT, "the change log")
 
 
+def _records_of(query: str) -> str:
+    """SQL that leaves the markers and the audit columns out of the stored rows."""
+    return f"SELECT {', '.join(RECORD_LAYOUT.names)} FROM ({query}) WHERE last_op <> 'delete'"
+
+
 class ResultTable:
     """Plan records keyed by idx. Every batch applies wholly or not at all, and again without effect.
 
@@ -63,9 +68,18 @@ class ResultTable:
         if self._name:
             self.folder.mark(_NAME_MARK + self._name)
         for mark in self.folder.names(f"{_NAME_MARK}*"):
-            query = f"SELECT {', '.join(RECORD_LAYOUT.names)} FROM ({self.table.query()}) WHERE last_op <> 'delete'"
+            query = _records_of(self.table.query())
             NamedView(self.table.spark, mark.removeprefix(_NAME_MARK)).publish(query, self.folder)
 
+    def view_statements(self, view: str) -> list[str]:
+        """SQL with which a session that has neither this library nor this catalog gets the records as a temporary view.
+
+        The view shows the records as they are now, with the same skipping and buckets, and later edits leave it as it
+        is. The statements of a later state can be run over those of an earlier one.
+        """
+        statements, query = self.table.definition()
+        return [*statements, f"CREATE OR REPLACE TEMPORARY VIEW `{view.replace('`', '``')}` AS {_records_of(query)}"]
+
     def _patch(self, rows: DataFrame, label: str | None = None) -> None:
         self.table.patch(rows, label)
         self._publish()
@@ -138,6 +152,13 @@ class ResultTable:
         """
         self.stage_export(location, single_file).switch()
 
+    def changes_since_export(self, location: str) -> DataFrame:
+        """The `net_changes` that a tool which loaded the export at `location` must apply to hold the current records.
+
+        There are none exactly if the export is up to date. Only the exported rows are shuffled, not the table.
+        """
+        return net_changes(CsvExport(self.table.spark, location).snapshot(RECORD_LAYOUT), self.records())
+
     @scratch_scope()
     def append(self, changes: DataFrame) -> None:
         """Add a record with the next free key for each of the log's inserts."""

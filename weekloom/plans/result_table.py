@@ -123,6 +123,14 @@ def result_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopped.union(as_read("finished"))
 
 
+def result_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table, edit it, and list the fewest changes that bring a tool which loaded the export up to date."""
+    table, location = _stored_copy(spark, data_dir), f"{scratch_folder(spark)}/plans"
+    table.export(location)
+    table.merge(_changes(spark, data_dir))
+    return table.changes_since_export(location)
+
+
 def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the drop folder into the history, forecast from it, and update the records' quantities and forecasts."""
     output, files = scratch_folder(spark), inputs.table(spark, data_dir, "sellout_files")

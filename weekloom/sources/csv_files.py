@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekloom.sources.folders import Folder
-from weekloom.sources.scratch import scratch_folder, scratch_scope
+from weekloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
 MALFORMED_LINE = "_malformed_line"
 
@@ -83,7 +85,7 @@ class CsvExport:
     Other files in the location stay in it. A run has at least as many files as the one before, some perhaps with just
     the header, so nothing of that one is left over. Only a single file after several sets the others aside, untouched,
     among the `leftovers`. One writer at a time is assumed, and a file system that renames a folder in one step.
-    A reader that may be at work during a switch should check that _STATUS is the same before and after.
+    A reader that may be at work during a switch takes a `snapshot`, or like it compares _STATUS before and after.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -122,7 +124,9 @@ class CsvExport:
         names = {part: _EXPORT_FILE.format(number) for number, part in enumerate(sorted(sizes))}
         _move_files(written, self._staged, names)
         listing = "".join(f"{name} {sizes[part]}\n" for part, name in names.items())
-        written.put(_STATUS, f"complete {label or uuid.uuid4().hex}\n{listing}")
+        # A label may be used again, but no two runs have the same status.
+        run = uuid.uuid4().hex
+        written.put(_STATUS, f"complete {run} {label or run}\n{listing}")
         self._staged.take(written / _STATUS, _STATUS)
 
     def switch(self) -> None:
@@ -158,6 +162,28 @@ class CsvExport:
         )
         return reader.csv(self.folder.path, pathGlobFilter=_EXPORT_FILES)
 
+    def snapshot(self, layout: StructType, attempts: int = 3) -> DataFrame:
+        """The rows of exactly one run, whatever is exported during this call or after it.
+
+        `read` opens each file only when a task gets to it, which may be on either side of a switch. Here the rows are
+        copied to scratch space, and copied again if another run took effect meanwhile. It is an `IncompleteExport`
+        if that happens in all `attempts`, or if the location is in the middle of a switch when one begins.
+        """
+        for _ in range(attempts):
+            run = self._run_in_force()
+            try:
+                rows = materialize(self.read(layout))
+            except (PySparkException, Py4JJavaError):
+                if self._run_in_force() == run:
+                    raise
+            else:
+                if run is not None and self._run_in_force() == run:
+                    return rows
+        raise IncompleteExport(f"{self.folder.path} was replaced during each of {attempts} attempts to read it")
+
+    def _run_in_force(self) -> str | None:
+        return self.folder.text(_STATUS) if self.folder.holds(_STATUS) else None
+
 
 def export(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Replace the export at `path` and read it back."""
