@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from weekloom.llm import queries, whitening
+from weekloom.llm.running_whitening import RunningWhitening
 from weekloom.llm.spectrum import characteristic_polynomial, eigenvectors, leading_eigenvalues, positive_root
 from weekloom.llm.whitening import Grid, fit_whitening, identity_error, whiten
 
@@ -101,7 +102,7 @@ def test_moments_are_exact_at_the_edge_of_the_grid_and_over_many_slices(spark):
     rows, edge = whitening._SLICE_ROWS * whitening._SLICES_PER_TOTAL + 5, 2**62 - 512
     table = spark.range(rows, numPartitions=1).select(F.lit([float(edge), -3.0]).alias("embedding"))
     point = np.array([1, edge + 2**62 - 1, 2**62 - 4], object)
-    assert (whitening._exact_moments(table, Grid(1, 2**62 - 1), 2) == rows * np.outer(point, point)).all()
+    assert (whitening.exact_moments(table, Grid(1, 2**62 - 1), 2) == rows * np.outer(point, point)).all()
 
 
 def test_unusable_vectors_go_and_flat_directions_give_no_component(spark):
@@ -119,3 +120,37 @@ def test_unusable_vectors_go_and_flat_directions_give_no_component(spark):
 def test_nothing_to_whiten_gives_no_rows(spark, tmp_path, vectors):
     embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_adding_and_removing_batches_gives_the_very_model_of_a_fresh_fit(spark, tmp_path, fail_commit):
+    rng = np.random.default_rng(4)
+    # In doubles, the squares of the huge vectors would wipe out those of the others for good.
+    first, huge, last = (embeddings(spark, [*size * rng.normal(size=(40, 4)), None]) for size in (1, 1e12, 3))
+    running = RunningWhitening(spark, f"{tmp_path}/moments", dimensions=4)
+    running.add(first.union(huge), "first")
+    fail_commit("moments")
+    with pytest.raises(OSError):
+        running.add(last, "last")
+
+    restarted = RunningWhitening(spark, f"{tmp_path}/moments", dimensions=4)
+    for _ in range(2):
+        restarted.add(last, "last")
+        restarted.remove(huge, "takedown")
+    restarted.add(last.limit(0))
+    found, expected = restarted.model(), fit_whitening(first.union(last))
+    assert (found.count, found.sums) == (80, expected.sums)
+    assert (found.components == expected.components).all() and (found.variances == expected.variances).all()
+
+
+def test_running_moments_refuse_another_grid_and_impossible_removals(spark, tmp_path):
+    path, points = f"{tmp_path}/moments", embeddings(spark, [[1.0, 2.0], [3.0, 1.0]])
+    running = RunningWhitening(spark, path, dimensions=2)
+    running.add(points)
+    with pytest.raises(ValueError, match="scale"):
+        RunningWhitening(spark, path, dimensions=2, grid=Grid(scale=2)).add(points)
+    for strangers in (points.union(points), embeddings(spark, [[50.0, 0.0]])):
+        with pytest.raises(ValueError, match="never added"):
+            running.remove(strangers)
+    running.remove(points)
+    emptied = running.model()
+    assert (emptied.count, len(emptied.variances)) == (0, 0)

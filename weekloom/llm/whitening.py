@@ -11,7 +11,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekloom.llm.batches import share
@@ -83,7 +83,7 @@ def _with_ones(rows: np.ndarray) -> np.ndarray:
     return np.insert(rows, 0, 1, axis=1)
 
 
-def _exact_moments(embeddings: DataFrame, grid: Grid, dimensions: int) -> np.ndarray:
+def exact_moments(embeddings: DataFrame, grid: Grid, dimensions: int) -> np.ndarray:
     """The sum of the outer products of all grid points `_with_ones`, as integers of any size."""
     shape = 2 * _LIMBS - 1, dimensions + 1, dimensions + 1
 
@@ -121,10 +121,14 @@ def fit_whitening(
     divisor n. A direction in which the points do not vary at all cannot be whitened and gives no component, so a model
     of fewer than two different points has none. Components of equal variance are some orthogonal basis of their space.
     """
+    moments = exact_moments(embeddings, grid, dimensions or _commonest_length(embeddings))
+    return model_of_moments(embeddings.sparkSession, moments, grid, components)
+
+
+def model_of_moments(spark: SparkSession, moments: np.ndarray, grid: Grid, components: int) -> WhiteningModel:
+    """The model of the points that have these `exact_moments`."""
     if components < 1:
         raise ValueError("whitening needs at least one component")
-    spark = embeddings.sparkSession
-    moments = _exact_moments(embeddings, grid, dimensions or _commonest_length(embeddings))
     count, sums = moments[0, 0], moments[0, 1:]
     # This is count ** 2 times the covariance. In integers, centring after multiplying is the same as before.
     scatter = count * moments[1:, 1:] - np.outer(sums, sums)
