@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_ROWS, bag
 from weekloom.llm import queries
 from weekloom.llm.curriculum import (
     document_sizes,
+    mix_by_phase,
     mixed_documents,
     plan_draws,
     rotating_schedules,
@@ -149,3 +150,19 @@ def test_two_whole_epochs_take_every_row_twice(odd_documents, rows):
     assert bag(words_taken(sizes, targets, draws), "doc_id", "size", "taken") == expected
     with_words = [row for row, (_, size) in zip(ODD_ROWS, counts) if size]
     assert bag(mixed_documents(docs, draws), "doc_id", "text") == Counter(with_words * 2)
+
+
+def test_each_phase_supplies_what_its_schedules_demand_to_within_a_document(spark):
+    rng = random.Random(5)
+    schedules = {"fading": [6, 0], "late": [0, 0, 9], None: [1], "barred": [0]}
+    sizes = document_sizes(corpus(spark, [(rng.choice(list(schedules)), rng.randint(0, 20)) for _ in range(1200)]))
+    targets = source_targets(sizes, schedules_of(spark, schedules.items()), share=1, max_epochs=2)
+    report = mix_by_phase(targets, plan_draws(sizes, targets), phases=7).orderBy("phase").collect()
+    for source, target in targets.select("source", "target").collect():
+        rows = [row for row in report if row.source == source]
+        shares = np.diff(share_due_by(schedules[source], np.linspace(0, 1, 8))) if target else np.zeros(7)
+        assert [row.demanded for row in rows] == pytest.approx(round(target) * shares, abs=1e-3)
+        assert sum(row.supplied for row in rows) == round(target)
+        assert max(abs(row.supplied - row.demanded) for row in rows) <= 20
+    late = [row.last_epoch for row in report if row.source == "late"]
+    assert late[:4] == [None, None, None, 0] and late[-1] == 1

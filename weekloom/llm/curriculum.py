@@ -82,6 +82,17 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, m
     return sources.withColumn("target", F.least(per_weight * F.col("weight"), float(max_epochs) * F.col("source_size")))
 
 
+def share_due(schedule: Column, time: Column) -> Column:
+    """The share of a schedule's integral that is reached at a time from 0 to 1; null if all its weights are 0."""
+
+    def area_so_far(last: Column, piece: Column) -> Column:
+        passed = F.least(F.greatest(time * (F.size(schedule) - 1) - piece, F.lit(0.0)), F.lit(1.0))
+        return passed * (schedule[piece] + (last - schedule[piece]) * passed / 2)
+
+    so_far = F.transform(F.slice(schedule, 2, F.size(schedule)), area_so_far)
+    return F.try_divide(array_sum(so_far), array_sum(_areas(schedule)))
+
+
 def time_due(schedule: Column, met: Column) -> Column:
     """The time from 0 to 1 at which the share `met`, above 0 and at most 1, of a schedule's integral is reached."""
 
@@ -150,6 +161,24 @@ def words_taken(sizes: DataFrame, targets: DataFrame, draws: DataFrame) -> DataF
     )
 
 
+def mix_by_phase(targets: DataFrame, draws: DataFrame, phases: int = 10) -> DataFrame:
+    """Per source and equal stretch of time, numbered from 0: the words `demanded` and `supplied`, and the last epoch.
+
+    This shows before training where documents are too long for their schedule, and when a source starts to repeat.
+    A draw counts wholly in the phase of its middle, so supply and demand differ by at most the source's longest
+    document. last_epoch is null in a phase without draws. A source that supplies nothing has its rows too.
+    """
+    if phases < 1:
+        raise ValueError("training has one phase at least")
+    start, end = (share_due(F.col("schedule"), (F.col("phase") + edge) / phases) for edge in (0, 1))
+    demand = targets.withColumn("phase", F.explode(F.sequence(F.lit(0), F.lit(phases - 1)))).select(
+        "source", "phase", F.coalesce(F.round("target") * (end - start), F.lit(0.0)).alias("demanded")
+    )
+    phase = F.least(F.floor(F.col("time") * phases), F.lit(phases - 1)).cast("int").alias("phase")
+    supply = draws.groupBy("source", phase).agg(F.sum("length").alias("supplied"), F.max("epoch").alias("last_epoch"))
+    return join_on(demand, supply, ["source", "phase"]).fillna(0, ["supplied"])
+
+
 def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """The training stream: position, time, source, epoch, doc_id, length and text, range-sorted by position.
 
