@@ -53,7 +53,8 @@ def test_the_whole_run(spark, data_dir, rows):
 def test_the_later_stages_take_null_and_empty_texts_by_themselves(spark, data_dir, odd_documents, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, data_dir)
     if name == "packing":
-        assert bag(result.where("doc_tokens = 1"), "doc_id") == {(1,): 1, (2,): 1, (None,): 1}
+        # The vocabulary drops white space, so a blank text too has just the end id.
+        assert bag(result.where("doc_tokens = 1"), "doc_id") == {(1,): 1, (2,): 1, (3,): 1, (None,): 1}
     elif name == "near_dedup":
         kept = bag(result, "doc_id", "text")
         assert set(kept) <= set(ODD_ROWS) and set(kept.values()) == {1}
@@ -62,7 +63,7 @@ def test_the_later_stages_take_null_and_empty_texts_by_themselves(spark, data_di
         assert bag(result, "doc_id", "text") == Counter(ODD_ROWS)
 
 
-def test_the_published_sequences_decode_to_the_cleaned_texts(spark, data_dir, tmp_path):
+def test_the_published_sequences_hold_exactly_the_ids_of_the_cleaned_texts(spark, data_dir, tmp_path):
     # The password is made up for this test.
     rows = [(1, prose(1, 900)), (2, f"{prose(6, 50)} password=hunter2!"), (3, ITEM)]
     documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
@@ -71,6 +72,8 @@ def test_the_published_sequences_decode_to_the_cleaned_texts(spark, data_dir, tm
     for piece in read_table(spark, f"{tmp_path}/corpus/pieces").orderBy("start").collect():
         texts.setdefault(piece.doc_id, []).extend(ids[piece.sequence_id][piece.offset : piece.offset + piece.length])
     tokenizer = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY))
-    decoded = {(doc_id, tokenizer.decode(tokens[:-1])) for doc_id, tokens in texts.items()}
     stored = bag(read_table(spark, f"{tmp_path}/corpus/documents"), "doc_id", "text")
-    assert decoded == set(stored) == {rows[0], (2, f"{prose(6, 50)} [SECRET]!")}
+    assert stored == Counter([rows[0], (2, f"{prose(6, 50)} [SECRET]!")])
+    assert texts == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in stored}
+    # The vocabulary keeps neither case nor spacing, and marks the ends of words.
+    assert tokenizer.decode(texts[2][:-1]).replace("</w>", "").replace(" ", "").endswith("[secret]!")
