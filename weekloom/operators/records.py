@@ -88,13 +88,14 @@ def as_map(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     entries = ", ".join(f"'{name}{FIELD_KEY_SUFFIX}', string({name})" for name in RECORD_LAYOUT.names)
     nulls = " + ".join(f"int({name} IS NULL)" for name in RECORD_LAYOUT.names)
-    return _by_key(records, lookups, [f"map({entries}) AS details", f"{nulls} AS null_count"]).selectExpr(
+    # The maps are built after the join: Spark takes a map for one entry, and would broadcast far too many of them.
+    return _by_key(records, lookups, RECORD_FIELDS).selectExpr(
         "lookup_id",
         "idx",
         "found",
-        "IF(found, details, map()) AS details",
-        "IF(found, size(details), 0) AS entry_count",
-        "IF(found, null_count, 0) AS null_count",
+        f"IF(found, map({entries}), map()) AS details",
+        f"IF(found, {len(RECORD_LAYOUT)}, 0) AS entry_count",
+        f"IF(found, {nulls}, 0) AS null_count",
     )
 
 
