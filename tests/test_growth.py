@@ -1,8 +1,14 @@
 """What a job broadcasts, shuffles or leaves to one task stays small as its tables grow. All rows are made up."""
 
-from tests.helpers import final_plan, rows_of
+import pytest
+
+from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
+from weekloom.jobs.history import SalesHistory
+from weekloom.operators.partitioning import sorted_in_runs
+from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
-from weekloom.schema import RECORD_LAYOUT
+from weekloom.operators.sieve import KeySieve
+from weekloom.schema import ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.scratch import materialize
 
 
@@ -19,3 +25,68 @@ def test_records_too_large_to_broadcast_are_not_broadcast_as_maps(spark, tmp_pat
     result = as_map(spark.read.parquet(str(tmp_path / "records")), lookups)
     assert "BroadcastExchange" not in final_plan(result)
     assert sorted(rows_of(result, "idx", "entry_count")) == [(idx, 16 * (idx < 5000)) for idx in range(0, 6000, 2)]
+
+
+SALES = 15_000
+# One row in 49, in every week and of more sites than a scan can be told to skip to.
+IS_CORRECTED = "qty % 49 = 0"
+
+
+@pytest.fixture
+def sales(spark, configure):
+    """Fifty weeks of 300 sites, each row with a quantity of its own, in a session that broadcasts nothing unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    segments = "'N1'", "string(NULL)", "'G1'", "'C1'", "string(nullif(id div 50, 0))", "'kettle'"
+    rows = spark.range(SALES, numPartitions=2).selectExpr(*segments, "int(202001 + id % 50)", "double(id)")
+    return rows.toDF(*SERIES, "yearweek", "qty")
+
+
+def corrections(sales):
+    figure = "string(yearweek) AS yearweek", "'' AS iso_year", "'' AS iso_week", "'-1' AS qty"
+    sent = "bigint(qty) AS message_id", "TIMESTAMP_NTZ '2021-01-04 09:00:00' AS sent_at"
+    return sales.where(IS_CORRECTED).selectExpr(*sent, *SERIES, *figure)
+
+
+def corrected(sales):
+    return sales.selectExpr(*SERIES, "yearweek", f"IF({IS_CORRECTED}, -1D, qty) AS qty")
+
+
+@pytest.fixture
+def history(spark, sales, tmp_path):
+    history = SalesHistory(spark, str(tmp_path))
+    history.load(sales)
+    history.merge(corrections(sales))
+    return history
+
+
+def shuffled_rows(result):
+    return plan_metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_a_sieve_loses_no_wanted_row_and_passes_few_others(spark, count):
+    rows = spark.range(20_000).selectExpr("nullif(id, 3) AS number", "string(nullif(id % 5, 3)) AS text", "id")
+    wanted = rows.where(f"id < {count}").selectExpr("int(number) AS number", "text")
+    sieve = KeySieve(wanted, ["number", "text"], rows.schema)
+    candidates, others = rows_of(sieve.candidates(rows)), rows_of(sieve.others(rows))
+    assert_same_rows(candidates + others, rows_of(rows))
+    assert min(row[2] for row in others) >= count and len(candidates) <= 2 * count
+
+
+def test_a_batch_across_all_weeks_and_sites_shuffles_little_of_the_history(sales, history):
+    touched = history.touched_by(sales.where(IS_CORRECTED), ITEM_WEEK).select(sales.columns)
+    assert shuffled_rows(touched) < SALES / 4
+    assert_same_rows(rows_of(touched), rows_of(corrected(sales).where("qty = -1")))
+
+
+def test_the_comparison_ignores_rows_of_item_weeks_that_were_not_asked_for(sales):
+    rows = sales.selectExpr("*", "qty AS new_fcst", "1L AS message_id")
+    compared = plan_against_sales(sales.where("qty = 7").select(*ITEM_WEEK), rows, rows)
+    assert rows_of(compared, "planned_qty", "actual_qty", "status") == [(7.0, 7.0, "met")]
+
+
+def test_a_large_partition_is_sorted_in_bounded_runs(spark):
+    rows = spark.range(45_000, numPartitions=1).selectExpr("-id AS number")
+    runs = [range(1 - min(first + 20_000, 45_000), 1 - first) for first in (0, 20_000, 40_000)]
+    assert rows_of(sorted_in_runs(rows, ["number"], run_bytes=150_000)) == [(number,) for run in runs for number in run]
+    assert rows_of(sorted_in_runs(rows.where("number > 0"), ["number"])) == []

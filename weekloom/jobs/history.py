@@ -10,6 +10,7 @@ from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
 from weekloom.operators.joins import join_on, literal_filter, one_of
 from weekloom.operators.partitioning import spread
+from weekloom.operators.sieve import KeySieve
 from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
@@ -60,7 +61,7 @@ class SalesHistory:
 
     def touched_by(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share their `keys`, a part of the series-week, with a row of `batch`."""
-        stored = self.rows_near(batch) if {"yearweek", "region_seg3"} <= set(keys) else self.table.read()
+        stored = self.rows_near(batch, keys) if {"yearweek", "region_seg3"} <= set(keys) else self.table.read()
         return join_on(stored, batch.select(*keys).distinct(), keys, "semi")
 
     @scratch_scope()
@@ -82,20 +83,22 @@ class SalesHistory:
         if not self.table.exists():
             return superseding_figures(latest_figures(feed), None)
         figures = materialize(latest_figures(feed))
-        # Hashes are a fraction of the keys' size, so far larger batches narrow the table down without a shuffle.
-        key_hash = F.xxhash64(*SERIES_WEEK).alias("key_hash")
-        stored = self.rows_near(figures).select("*", key_hash).join(figures.select(key_hash), "key_hash", "semi")
-        return superseding_figures(figures, stored)
+        return superseding_figures(figures, self.rows_near(figures))
 
-    def rows_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the batch's weeks and, if it has few sites, of those sites; the scan skips the rest."""
+    def rows_near(self, batch: DataFrame, keys: Sequence[str] = SERIES_WEEK) -> DataFrame:
+        """The stored rows that share their `keys`, week and site among them, with a row of `batch`, and a few more.
+
+        The scan skips the other weeks and, if the batch has few sites, the other sites. A large batch has late figures
+        for almost every week, so what is read is also sieved by key before anything is shuffled.
+        """
         # The calendar bounds the list of weeks.
-        weeks, of_sites = side_by_side(
+        weeks, of_sites, sieve = side_by_side(
             self.table.spark,
             lambda: batch.agg(F.collect_set("yearweek")).first()[0],
             lambda: literal_filter(batch.select("region_seg3").distinct(), ["region_seg3"]),
+            lambda: KeySieve(batch, keys, self.table.layout()),
         )
-        rows = self.table.read(in_weeks(weeks))
+        rows = self.table.read_candidates(sieve, in_weeks(weeks))
         return rows if of_sites is None else rows.where(of_sites)
 
 

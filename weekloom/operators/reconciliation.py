@@ -97,9 +97,10 @@ def plan_against_sales(
     planned_qty adds the finite new_fcst, and is null without records ("unplanned"). actual_qty is null without sales
     ("unreported"). Otherwise sales are "over" or "under" the plan, or have "met" it within the `tolerance`.
     An item-week that has lost its records, and whose sales come from no message, is "withdrawn".
+    Records and history rows of other item-weeks are ignored.
     """
     planned = records.select(*ITEM_WEEK, finite_or_zero("new_fcst").alias("planned"))
-    rows = item_weeks.unionByName(planned, allowMissingColumns=True)
+    rows = item_weeks.withColumn("is_wanted", F.lit(True)).unionByName(planned, allowMissingColumns=True)
     totals = (
         rows.unionByName(history.select(*ITEM_WEEK, "qty", "message_id"), allowMissingColumns=True)
         .groupBy(*ITEM_WEEK)
@@ -108,7 +109,9 @@ def plan_against_sales(
             F.sum("planned").alias("planned_qty"),
             F.sum("qty").alias("actual_qty"),
             F.count("message_id").alias("messages"),
+            F.bool_or("is_wanted").alias("is_wanted"),
         )
+        .where("is_wanted")
     )
     surplus = F.col("actual_qty") - F.col("planned_qty")
     status = (
@@ -119,4 +122,4 @@ def plan_against_sales(
         .when(surplus < -tolerance, "under")
         .otherwise("met")
     )
-    return totals.withColumn("status", status).drop("messages")
+    return totals.withColumn("status", status).drop("messages", "is_wanted")

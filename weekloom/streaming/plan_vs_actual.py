@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from weekloom.functions.weeks import is_real_week
 from weekloom.jobs.history import SalesHistory
-from weekloom.operators.joins import join_on
 from weekloom.operators.reconciliation import plan_against_sales
+from weekloom.operators.sieve import KeySieve
 from weekloom.schema import CHANGE_LAYOUT, FEED_LAYOUT, ITEM_WEEK
 from weekloom.session import side_by_side
 from weekloom.sources.folders import Folder
@@ -66,9 +66,10 @@ class PlanVsActual(StreamJob):
         self.comparison.patch(self._compared(edited.select(*ITEM_WEEK).union(sold.select(*ITEM_WEEK))), label)
 
     def _compared(self, touched: DataFrame) -> DataFrame:
-        item_weeks = materialize(touched.where(is_real_week("yearweek")).select(*ITEM_WEEK).distinct())
-        records = join_on(self.edits.result(), item_weeks, ITEM_WEEK, "semi")
-        return plan_against_sales(item_weeks, records, self.history.touched_by(item_weeks, ITEM_WEEK))
+        item_weeks = materialize(touched.where(is_real_week("yearweek")).select(*ITEM_WEEK))
+        records = self.edits.result()
+        candidates = KeySieve(item_weeks, ITEM_WEEK, records.schema).candidates(records)
+        return plan_against_sales(item_weeks, candidates, self.history.rows_near(item_weeks, ITEM_WEEK))
 
     def result(self) -> DataFrame:
         return self.comparison.read().where("status <> 'withdrawn'")
