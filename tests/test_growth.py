@@ -9,6 +9,7 @@ from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
 from weekloom.operators.sieve import KeySieve
 from weekloom.schema import ITEM_WEEK, RECORD_LAYOUT, SERIES
+from weekloom.sources.csv_files import export
 from weekloom.sources.scratch import materialize
 
 
@@ -90,3 +91,14 @@ def test_a_large_partition_is_sorted_in_bounded_runs(spark):
     runs = [range(1 - min(first + 20_000, 45_000), 1 - first) for first in (0, 20_000, 40_000)]
     assert rows_of(sorted_in_runs(rows, ["number"], run_bytes=150_000)) == [(number,) for run in runs for number in run]
     assert rows_of(sorted_in_runs(rows.where("number > 0"), ["number"])) == []
+
+
+def rows_by_file(folder):
+    return sorted(file.read_bytes().count(b"\n") - 1 for file in folder.glob("*.csv"))
+
+
+@pytest.mark.parametrize(("single_file", "expected"), [(False, [10_000, 250_000]), (True, [260_000])])
+def test_a_large_partition_is_exported_as_several_files_unless_one_is_asked_for(spark, tmp_path, single_file, expected):
+    exported = export(spark.range(260_000, numPartitions=1), str(tmp_path / "export"), single_file)
+    assert rows_by_file(tmp_path / "export") == expected
+    assert exported.distinct().count() == 260_000
