@@ -8,9 +8,10 @@ from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
 from weekloom.operators.sieve import KeySieve
-from weekloom.schema import ITEM_WEEK, RECORD_LAYOUT, SERIES
+from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.csv_files import export
 from weekloom.sources.scratch import materialize
+from weekloom.sources.tables import StoredTable
 
 
 def many_records(spark, count):
@@ -102,3 +103,16 @@ def test_a_large_partition_is_exported_as_several_files_unless_one_is_asked_for(
     exported = export(spark.range(260_000, numPartitions=1), str(tmp_path / "export"), single_file)
     assert rows_by_file(tmp_path / "export") == expected
     assert exported.distinct().count() == 260_000
+
+
+def test_groups_are_picked_and_replaced_without_shuffling_their_rows(spark, sales, tmp_path):
+    history, table = SalesHistory(spark, str(tmp_path)), StoredTable(spark, str(tmp_path / "groups"), key=GROUP)
+    history.load(sales)
+    table.replace(sales)
+    touched = history.touched_by(sales.where(f"{IS_CORRECTED} AND qty < 10000"), GROUP)
+    assert shuffled_rows(touched) == 0
+    table.patch(corrected(touched).coalesce(1))
+    table.append(sales.where("qty = 1"))
+    assert shuffled_rows(table.read()) < SALES / 10
+    expected = corrected(sales.where("qty < 10000")).union(sales.where("qty >= 10000 OR qty = 1"))
+    assert_same_rows(rows_of(table.read()), rows_of(expected))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from weekloom.functions.weeks import iso_week
 from weekloom.operators.feed import as_history, latest_figures, superseding_figures
-from weekloom.operators.joins import join_on, literal_filter, one_of
-from weekloom.operators.partitioning import spread
+from weekloom.operators.joins import join_on, join_side, literal_filter, one_of
+from weekloom.operators.partitioning import sorted_in_runs, spread
 from weekloom.operators.sieve import KeySieve
 from weekloom.operators.statistics import fill_and_index
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import FEED_LAYOUT, GROUP, SERIES_WEEK, conform
 from weekloom.session import side_by_side
 from weekloom.sources.scratch import materialize, scratch_scope
-from weekloom.sources.tables import StoredTable
+from weekloom.sources.tables import MAX_BROADCAST_KEYS, StoredTable
 
 
 def unseen_messages(messages: DataFrame, table: StoredTable) -> DataFrame:
@@ -61,8 +61,10 @@ class SalesHistory:
 
     def touched_by(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share their `keys`, a part of the series-week, with a row of `batch`."""
-        stored = self.rows_near(batch, keys) if {"yearweek", "region_seg3"} <= set(keys) else self.table.read()
-        return join_on(stored, batch.select(*keys).distinct(), keys, "semi")
+        wanted = batch.select(*keys).distinct()
+        if {"yearweek", "region_seg3"} <= set(keys):
+            return join_on(self.rows_near(batch, keys), wanted, keys, "semi")
+        return join_on(self.table.read(), join_side(wanted, broadcast_limit=MAX_BROADCAST_KEYS), keys, "semi")
 
     @scratch_scope()
     def merge(self, feed: DataFrame, label: str | None = None) -> DataFrame:
@@ -125,4 +127,6 @@ class SeasonalityTable:
 
     @staticmethod
     def _result(sales: DataFrame, refreshed: bool) -> DataFrame:
-        return fill_and_index(sales).withColumn("refreshed", F.lit(refreshed))
+        # Side by side, the rows of a group repeat its statistics at almost no cost in the files.
+        rows = sorted_in_runs(fill_and_index(sales), [*reversed(GROUP), "product_seg3"])
+        return rows.withColumn("refreshed", F.lit(refreshed))
