@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
 from weekloom.jobs.history import SalesHistory
+from weekloom.jobs.sales import export_seasonality
 from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
@@ -116,3 +117,18 @@ def test_groups_are_picked_and_replaced_without_shuffling_their_rows(spark, sale
     assert shuffled_rows(table.read()) < SALES / 10
     expected = corrected(sales.where("qty < 10000")).union(sales.where("qty >= 10000 OR qty = 1"))
     assert_same_rows(rows_of(table.read()), rows_of(expected))
+
+
+def raw_partition(spark):
+    """260,000 raw sales rows that one task reads."""
+    week = "string(202001 + id % 50) AS yearweek", "'' AS iso_year", "'' AS iso_week"
+    return spark.range(260_000, numPartitions=1).selectExpr(*[f"'x' AS {name}" for name in SERIES], *week, "'2' AS qty")
+
+
+def rows_by_task(rows):
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return sorted(row["count"] for row in tasks.collect())
+
+
+def test_the_seasonality_export_of_one_task_is_read_back_by_several(spark, tmp_path):
+    assert rows_by_task(export_seasonality(raw_partition(spark), str(tmp_path))) == [10_000, 250_000]
