@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
 from weekloom.jobs.history import SalesHistory
 from weekloom.jobs.sales import export_seasonality
+from weekloom.operators.feed import merge_exports, merge_figures
 from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
@@ -132,3 +133,14 @@ def rows_by_task(rows):
 
 def test_the_seasonality_export_of_one_task_is_read_back_by_several(spark, tmp_path):
     assert rows_by_task(export_seasonality(raw_partition(spark), str(tmp_path))) == [10_000, 250_000]
+
+
+@pytest.mark.parametrize("merge", [merge_exports, merge_figures])
+def test_merging_many_new_figures_does_not_shuffle_the_rows_that_stay(sales, merge):
+    years = sales.selectExpr(*SERIES, "explode(sequence(yearweek - 1900, yearweek, 100)) AS yearweek", "qty")
+    is_resent = "yearweek > 201925"
+    merged = merge(years, years.where(is_resent).selectExpr(*SERIES, "yearweek", "-1D AS qty", "1L AS file_id"))
+    totals = "count(*)", "sum(qty)", "count_if(qty = -1)"
+    assert shuffled_rows(merged.selectExpr(*totals)) < years.count() / 2
+    expected = years.selectExpr(f"IF({is_resent}, -1D, qty) AS qty")
+    assert rows_of(merged.selectExpr(*totals)) == rows_of(expected.selectExpr(*totals))
