@@ -13,7 +13,7 @@ from weekloom.operators.sieve import KeySieve
 from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.csv_files import export
 from weekloom.sources.scratch import materialize
-from weekloom.sources.tables import StoredTable
+from weekloom.sources.tables import StoredTable, read_table
 
 
 def many_records(spark, count):
@@ -144,3 +144,9 @@ def test_merging_many_new_figures_does_not_shuffle_the_rows_that_stay(sales, mer
     assert shuffled_rows(merged.selectExpr(*totals)) < years.count() / 2
     expected = years.selectExpr(f"IF({is_resent}, -1D, qty) AS qty")
     assert rows_of(merged.selectExpr(*totals)) == rows_of(expected.selectExpr(*totals))
+
+
+def test_a_corrected_history_is_read_without_shuffling_the_uncorrected_rows(spark, sales, history):
+    for rows in (history.sales(), read_table(spark, history.table.path).select(sales.columns)):
+        assert shuffled_rows(rows) < SALES / 4
+        assert_same_rows(rows_of(rows), rows_of(corrected(sales)))
