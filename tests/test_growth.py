@@ -9,6 +9,7 @@ from weekloom.operators.feed import merge_exports, merge_figures
 from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
+from weekloom.operators.repair import repair_sales
 from weekloom.operators.sieve import KeySieve
 from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.csv_files import export
@@ -150,3 +151,14 @@ def test_a_corrected_history_is_read_without_shuffling_the_uncorrected_rows(spar
     for rows in (history.sales(), read_table(spark, history.table.path).select(sales.columns)):
         assert shuffled_rows(rows) < SALES / 4
         assert_same_rows(rows_of(rows), rows_of(corrected(sales)))
+
+
+def test_a_repair_shuffles_only_the_weeks_with_several_rows(sales):
+    sent = {1: "1, 1", 52: "5, 6", 103: "5, 5, 6", 104: "2, 2", 155: "1, 2, 3, 4"}
+    copies = " ".join(f"WHEN {qty} THEN array({figures})" for qty, figures in sent.items())
+    week = "string(yearweek) AS yearweek", "'' AS iso_year", "'' AS iso_week"
+    raw = sales.selectExpr(*SERIES, *week, f"explode(CAST(CASE qty {copies} ELSE array(qty) END AS array<string>)) qty")
+    history = repair_sales(raw).history.select("qty", "source_rows", "has_conflict")
+    assert shuffled_rows(history) < SALES / 4
+    combined = [(1.0, 2, False), (11.0, 2, True), (11.0, 3, True), (2.0, 2, False), (10.0, 4, True)]
+    assert_same_rows(rows_of(history), combined + [(float(qty), 1, False) for qty in range(SALES) if qty not in sent])

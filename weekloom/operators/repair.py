@@ -2,11 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.operators.gaps import yearly_masks
 from weekloom.operators.joins import join_on
 from weekloom.operators.quality import spelling_variants, usable_yearweek
+from weekloom.operators.sieve import KeySieve
 from weekloom.operators.validation import rejected_sales, valid_sales
 from weekloom.schema import PLAN_ITEM, SERIES, SERIES_WEEK
 from weekloom.session import side_by_side
@@ -37,25 +39,54 @@ def _mended_segments(series: DataFrame, variants: DataFrame) -> DataFrame:
     return united.select("sent.*", F.struct(*SERIES).alias("mended"))
 
 
-def _history(rows: DataFrame) -> DataFrame:
-    is_repaired = F.expr("NOT sent_yearweek <=> string(yearweek)") | (F.struct(*SERIES) != F.col("mended"))
+def _with_mended(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Give each row its series' `mended` segments. Only the rows of series that may change are joined."""
+    as_sent = F.struct(*SERIES)
+    changed = materialize(segments.where(as_sent != F.col("mended")))
+    sieve = KeySieve(changed, SERIES, rows.schema)
+    joined = join_on(sieve.candidates(rows), changed, SERIES).withColumn("mended", F.coalesce("mended", as_sent))
+    return sieve.others(rows).withColumn("mended", as_sent).unionByName(materialize(joined))
+
+
+def _is_repaired() -> Column:
+    return F.expr("NOT sent_yearweek <=> string(yearweek)") | (F.struct(*SERIES) != F.col("mended"))
+
+
+def _crowded_weeks(sales: DataFrame) -> DataFrame:
+    """Series-weeks among which are all that have several rows, found from one row per series and year."""
+    years = yearly_masks(sales, F.expr("count(*) AS rows"), F.expr("bit_xor(shiftleft(1L, yearweek % 100)) AS odd"))
+    # If one row for each week with an odd count and two for each other make up the year, no week has more.
+    crowded = F.expr("IF(rows = bit_count(mask) + bit_count(mask ^ odd), mask ^ odd, mask)")
     return (
-        rows.select("mended.*", "yearweek", "qty", is_repaired.alias("is_repaired"))
-        .groupBy(*SERIES_WEEK)
-        .agg(
-            F.sum_distinct("qty").alias("qty"),
-            F.count("*").alias("source_rows"),
-            F.count_if("is_repaired").alias("repaired_rows"),
-            (F.min("qty") < F.max("qty")).alias("has_conflict"),
-        )
+        years.where("rows > bit_count(mask)")
+        .select("*", crowded.alias("crowded"), F.explode(F.expr("sequence(1, 53)")).alias("week"))
+        .where("bit_get(crowded, week) = 1")
+        .selectExpr(*SERIES, "year_code + week AS yearweek")
+    )
+
+
+def _history(rows: DataFrame) -> DataFrame:
+    """One row per mended series-week. A row that is alone in its week needs no shuffle for that."""
+    sales = rows.select("mended.*", "yearweek", "qty", _is_repaired().alias("is_repaired"))
+    sieve = KeySieve(materialize(_crowded_weeks(sales)), SERIES_WEEK, sales.schema)
+    weeks = sieve.candidates(sales).groupBy(*SERIES_WEEK)
+    combined = weeks.agg(
+        F.sum_distinct("qty").alias("qty"),
+        F.count("*").alias("source_rows"),
+        F.count_if("is_repaired").alias("repaired_rows"),
+        (F.min("qty") < F.max("qty")).alias("has_conflict"),
     )
+    # Adding zero turns -0.0 into 0.0, as a sum does.
+    alone = sieve.others(sales).selectExpr(*SERIES_WEEK, "qty + 0D", "1L", "bigint(is_repaired)", "false")
+    return combined.union(alone)
 
 
 def _changes(rows: DataFrame) -> DataFrame:
     week = "'yearweek', sent_yearweek, string(yearweek)"
     fields = ", ".join([week, *(f"'{name}', {name}, mended.{name}" for name in SERIES)])
     return (
-        rows.selectExpr(*SERIES, f"stack({len(SERIES_WEEK)}, {fields}) AS (field, old_value, new_value)")
+        rows.where(_is_repaired())
+        .selectExpr(*SERIES, f"stack({len(SERIES_WEEK)}, {fields}) AS (field, old_value, new_value)")
         .where("NOT old_value <=> new_value")
         .groupBy(*SERIES, "field", "old_value", "new_value")
         .agg(F.count("*").alias("row_count"))
@@ -77,6 +108,6 @@ def repair_sales(raw: DataFrame) -> Repair:
         raw.sparkSession, lambda: materialize(typed), lambda: materialize(spelling_variants(raw))
     )
     segments = _mended_segments(rows.groupBy(*SERIES).agg(F.count("*").alias("rows")), variants)
-    mended = join_on(rows, materialize(segments), SERIES)
+    mended = _with_mended(rows, segments)
     left_out = rejected_sales(dated).withColumn("yearweek", F.col("sent_yearweek")).drop("sent_yearweek")
     return Repair(_history(mended), _changes(mended), left_out)
