@@ -6,6 +6,7 @@ from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
 from weekloom.jobs.history import SalesHistory
 from weekloom.jobs.sales import export_seasonality
 from weekloom.operators.feed import merge_exports, merge_figures
+from weekloom.operators.lifecycle import stockout_losses
 from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import as_map
@@ -162,3 +163,12 @@ def test_a_repair_shuffles_only_the_weeks_with_several_rows(sales):
     assert shuffled_rows(history) < SALES / 4
     combined = [(1.0, 2, False), (11.0, 2, True), (11.0, 3, True), (2.0, 2, False), (10.0, 4, True)]
     assert_same_rows(rows_of(history), combined + [(float(qty), 1, False) for qty in range(SALES) if qty not in sent])
+
+
+def test_stockouts_are_found_without_shuffling_the_weeks(sales):
+    one_site = *SERIES[:4], "'S1' AS region_seg3", "region_seg3 AS product_seg3"
+    items = sales.selectExpr(*one_site, "yearweek", "3D AS qty", "qty AS id")
+    losses = stockout_losses(items.where("id NOT BETWEEN 20 AND 25 AND id NOT BETWEEN 53 AND 60").drop("id"))
+    assert shuffled_rows(losses) < SALES / 10
+    found = rows_of(losses, "product_seg3", "from_yearweek", "weeks_missing", "weeks_lost", "lost_qty")
+    assert found == [(None, 202021, 6, 6, 18.0)]

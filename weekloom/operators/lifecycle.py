@@ -1,12 +1,13 @@
 """Events in a series' life that a recent mean mistakes for demand: launches and stock-outs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of
 from weekloom.functions.numbers import array_sum
 from weekloom.functions.weeks import WEEKS_PER_YEAR, yearweek_at_slot
 from weekloom.operators.histories import unpacked, weekly_histories
-from weekloom.operators.joins import join_back
+from weekloom.operators.joins import join_on
 from weekloom.schema import ASSORTMENT, SERIES
 from weekloom.sources.scratch import materialize
 
@@ -53,45 +54,45 @@ def launch_curves(sales: DataFrame, launch_weeks: int = 26, lead_in_weeks: int =
     )
 
 
-def _weeks_with_season(sales: DataFrame) -> DataFrame:
-    """Every week of each series, with its assortment's mean in that week of the year when it did report."""
-    weeks = unpacked(materialize(weekly_histories(sales, count_rows=True))).selectExpr(
-        *SERIES,
-        "week_count",
-        "first_slot + position AS slot",
-        f"(first_slot + position) % {WEEKS_PER_YEAR} AS week",
-        "qty",
-        "int(row_counts[position] > 0) AS reported",
-    )
-    seasons = weeks.where("reported = 1").groupBy(*ASSORTMENT, "week").agg(F.expr("avg(greatest(qty, 0D)) AS season"))
-    return join_back(weeks, seasons, (*ASSORTMENT, "week"))
-
-
-def _silent_stretches(sales: DataFrame, context_weeks: int) -> DataFrame:
-    """One row per run of silent weeks, with those that are unusual in it and the sums of its `context`."""
-    in_order = Window.partitionBy(*reversed(SERIES)).orderBy("slot")
-    all_weeks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_week = Window.partitionBy(*reversed(SERIES), "week")
-    other_years = F.count("*").over(same_week) - 1
-    usually_reports = (other_years == 0) | (2 * F.sum("reported").over(same_week) > other_years)
-    # A stretch is a report and the silent weeks after it. The context lies around that report, among reports only.
-    around = Window.partitionBy(*reversed(SERIES), "reported").orderBy("slot")
-    around = around.rowsBetween(1 - context_weeks, context_weeks)
-    context = F.struct(*[F.sum(name).over(around).alias(name) for name in ("reported", "qty", "season")])
-    weeks = _weeks_with_season(sales).withColumns(
-        {"stretch": F.sum("reported").over(in_order), "reports": F.sum("reported").over(all_weeks)}
+def _seasons(histories: DataFrame) -> DataFrame:
+    """Per assortment, the array `season`: its series' mean in each week of the year when they did report, or null."""
+    reports = unpacked(histories).where("row_counts[position] > 0")
+    week = F.expr(f"(first_slot + position) % {WEEKS_PER_YEAR} AS week")
+    means = reports.groupBy(*ASSORTMENT, week).agg(F.expr("avg(greatest(qty, 0D)) AS mean"))
+    season = array_of("max(IF(week = {0}, mean, NULL))", range(WEEKS_PER_YEAR))
+    return means.repartition(*ASSORTMENT).groupBy(*ASSORTMENT).agg(season.alias("season"))
+
+
+def _expected_stretches(weeks_missing: str, weeks_lost: str) -> str:
+    """SQL for how often a series with `week_count` weeks and the positions `reports` loses so many weeks by chance."""
+    # One imagined miss and one imagined report keep the rate above zero for a series without other gaps.
+    miss_rate = f"(week_count - {weeks_missing} - size(reports) + 1) / (week_count - {weeks_missing} + 2)"
+    return f"size(reports) * pow({miss_rate}, {weeks_lost})"
+
+
+def _silent_stretches(histories: DataFrame, context_weeks: int, max_expected: float) -> DataFrame:
+    """One row per run of silent weeks that has a whole context and would be rare if all its weeks were lost.
+
+    `lost` and `context` are the positions of its unusual weeks and of the reports around it. They are read off the
+    series' own arrays, so no week is shuffled or sorted.
+    """
+    # A stretch follows the report of its number. The context lies around that report, among reports only.
+    stretch = "struct(number, report + 1 AS start, get(reports, number + 1) - report - 1 AS weeks_missing)"
+    counts = (
+        f"run.weeks_missing > 0 AND run.number + 1 BETWEEN {context_weeks:d} AND size(reports) - {context_weeks:d} "
+        f"AND {_expected_stretches('run.weeks_missing', 'run.weeks_missing')} < double('{float(max_expected)}')"
     )
+    years = f"sequence(week % {WEEKS_PER_YEAR}, week_count - 1, {WEEKS_PER_YEAR})"
+    usually_reports = f"size({years}) = 1 OR 2 * size(filter({years}, same -> row_counts[same] > 0)) >= size({years})"
+    # As a generator's output an array is built once, not again wherever it is used.
     return (
-        weeks.withColumns({"context": context, "is_unusual": (F.col("reported") == 0) & usually_reports})
-        .groupBy(*SERIES, "stretch", "week_count", "reports")
-        .agg(
-            (F.min("slot") + 1).alias("first_slot"),
-            F.count_if(F.col("reported") == 0).cast("int").alias("weeks_missing"),
-            F.count_if("is_unusual").cast("int").alias("weeks_lost"),
-            F.expr("avg(IF(is_unusual, season, NULL)) AS season"),
-            F.min_by("context", "slot").alias("context"),
+        histories.selectExpr("*", "explode(array(filter(sequence(0, week_count - 1), i -> row_counts[i] > 0))) reports")
+        .selectExpr("*", f"inline(filter(transform(reports, (report, number) -> {stretch}), run -> {counts}))")
+        .selectExpr(
+            "*",
+            f"slice(reports, number + 2 - {context_weeks:d}, {2 * context_weeks:d}) AS context",
+            f"explode(array(filter(sequence(start, start + weeks_missing - 1), week -> {usually_reports}))) AS lost",
         )
-        .where("weeks_missing > 0")
     )
 
 
@@ -104,21 +105,27 @@ def stockout_losses(sales: DataFrame, max_expected: float = 0.01, context_weeks:
     the rate seen elsewhere. lost_qty values them at the mean of the context, scaled by how the assortment's season
     in those weeks compares with that in the context.
     """
-    other_weeks = F.col("week_count") - F.col("weeks_missing")
-    # One imagined miss and one imagined report keep the rate above zero for a series without other gaps.
-    miss_rate = (other_weeks - F.col("reports") + 1) / (other_weeks + 2)
-    context_qty = F.expr(f"greatest(context.qty, 0D) / {2 * context_weeks:d}")
-    season_factor = F.expr(f"coalesce(try_divide(season * {2 * context_weeks:d}, context.season), 1D)")
+    if context_weeks < 1:
+        raise ValueError(f"the context must be at least one week, not {context_weeks}")
+    histories = materialize(weekly_histories(sales, count_rows=True))
+    stretches = _silent_stretches(histories, context_weeks, max_expected).select(
+        *SERIES,
+        yearweek_at_slot(F.expr("first_slot + start")).alias("from_yearweek"),
+        "weeks_missing",
+        F.size("lost").alias("weeks_lost"),
+        F.expr(_expected_stretches("weeks_missing", "size(lost)")).alias("expected_stretches"),
+        array_sum(F.expr("transform(context, i -> totals[i])")).alias("context_qty"),
+        F.expr(f"transform(lost, i -> (first_slot + i) % {WEEKS_PER_YEAR}) AS lost"),
+        F.expr(f"transform(context, i -> (first_slot + i) % {WEEKS_PER_YEAR}) AS context"),
+    )
+    rare = stretches.where(F.col("expected_stretches") < max_expected)
+    lost_seasons = F.expr("array_compact(transform(lost, week -> season[week]))")
+    lost_season = F.try_divide(array_sum(lost_seasons), F.size(lost_seasons))
+    context_season = array_sum(F.expr("transform(context, week -> season[week])"))
+    season_factor = F.coalesce(F.try_divide(lost_season * (2 * context_weeks), context_season), F.lit(1.0))
+    context_mean = F.expr(f"greatest(context_qty, 0D) / {2 * context_weeks:d}")
     return (
-        _silent_stretches(sales, context_weeks)
-        .where(f"context.reported = {2 * context_weeks:d}")
-        .select(
-            *SERIES,
-            yearweek_at_slot("first_slot").alias("from_yearweek"),
-            "weeks_missing",
-            "weeks_lost",
-            (F.col("reports") * miss_rate ** F.col("weeks_lost")).alias("expected_stretches"),
-            (context_qty * season_factor * F.col("weeks_lost")).alias("lost_qty"),
-        )
-        .where(F.col("expected_stretches") < max_expected)
+        join_on(rare, _seasons(histories), ASSORTMENT)
+        .withColumn("lost_qty", context_mean * season_factor * F.col("weeks_lost"))
+        .drop("context_qty", "lost", "context", "season")
     )
