@@ -16,6 +16,7 @@ from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.csv_files import export
 from weekloom.sources.scratch import materialize
 from weekloom.sources.tables import StoredTable, read_table
+from weekloom.streaming.forecast import _cell_totals
 
 
 def many_records(spark, count):
@@ -172,3 +173,10 @@ def test_stockouts_are_found_without_shuffling_the_weeks(sales):
     assert shuffled_rows(losses) < SALES / 10
     found = rows_of(losses, "product_seg3", "from_yearweek", "weeks_missing", "weeks_lost", "lost_qty")
     assert found == [(None, 202021, 6, 6, 18.0)]
+
+
+def test_profile_cells_learn_their_years_without_sorting_the_rows(sales):
+    weeks = "explode(array(190007, 201907, 201907, 202007, 202307, 209907)) AS yearweek"
+    cells = _cell_totals(sales.where("qty = 2").selectExpr(*SERIES, weeks, "qty", "1 AS rows", "0D AS took_out"))
+    assert "ObjectHashAggregate" not in final_plan(cells) and "Sort" not in final_plan(cells)
+    assert rows_of(cells, "iso_week", "size", "qty_sum", "years") == [(7, 6, 12.0, [1900, 2019, 2020, 2023, 2099])]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekloom.functions.columns import array_of
 from weekloom.functions.numbers import is_finite
 from weekloom.functions.weeks import iso_week, iso_year
 from weekloom.jobs.history import SalesHistory, in_weeks
@@ -12,6 +13,7 @@ from weekloom.operators.calendars import latest_week
 from weekloom.operators.forecast import ForecastWeeks, forecast_from_profile, series_at_origins
 from weekloom.operators.gaps import drop_week53, fill_gaps
 from weekloom.operators.joins import join_on, one_of
+from weekloom.operators.sieve import KeySieve
 from weekloom.operators.spans import new_weeks, weeks_among, widened_spans
 from weekloom.operators.validation import valid_sales
 from weekloom.schema import ASSORTMENT, FEED_LAYOUT, SERIES, SERIES_WEEK, conform
@@ -28,12 +30,18 @@ _CANCELLATION = 1e5
 
 def _cell_totals(rows: DataFrame) -> DataFrame:
     """Per cell, what the series-weeks add to it: `rows`, `qty`, their years, and the size of what they `took_out`."""
-    return rows.groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week")).agg(
+    # The 200 accepted years fit into four 64-bit masks. To collect them as a set, Spark would sort all the rows.
+    masks = array_of("bit_or(IF(year % 4 = {0}, shiftleft(1L, int(year div 4) % 64), 0L))", range(4))
+    cells = rows.withColumn("year", iso_year("yearweek")).groupBy(*ASSORTMENT, iso_week("yearweek").alias("iso_week"))
+    totals = cells.agg(
         F.sum("rows").alias("size"),
         F.sum("qty").alias("qty_sum"),
-        F.collect_set(iso_year("yearweek")).alias("years"),
         F.sum("took_out").alias("took_out"),
+        F.expr("sequence(min(year), max(year)) AS span"),
+        masks.alias("masks"),
     )
+    years = "filter(span, year -> bit_get(masks[year % 4], int(year div 4) % 64) = 1) AS years"
+    return totals.selectExpr(*_CELL, "size", "qty_sum", years, "took_out")
 
 
 def _as_profile(cells: DataFrame) -> DataFrame:
@@ -96,7 +104,8 @@ class ForecastRefresh(FeedJob):
             lambda: materialize(series_at_origins(self._recent_rows(weeks, due), weeks)),
         )
         write = self.forecast.patch if latest == issued else self.forecast.replace
-        write(forecast_from_profile(series, due(self.profile.read()), weeks), label)
+        profile = self.profile.read(one_of("iso_week", {week % 100 for week in weeks.around(latest)}))
+        write(forecast_from_profile(series, due(profile), weeks), label)
 
     def _issued_at(self) -> int | None:
         issued = self.forecast.read().select("origin").first() if self.forecast.exists() else None
@@ -112,10 +121,11 @@ class ForecastRefresh(FeedJob):
         )
         zeros = new_weeks(self.spans.written_by(label)).selectExpr("*", "1 AS rows", "0D AS qty", "0D AS took_out")
         added = materialize(_cell_totals(figures.unionByName(zeros)))
-        earlier = join_on(self.profile.read(), added, _CELL, "semi").select(*_CELL, "size", "qty_sum", "years")
-        sums = [F.sum(name).alias(name) for name in ("size", "qty_sum", "took_out")]
-        years = F.array_distinct(F.flatten(F.collect_list("years"))).alias("years")
-        cells = materialize(added.unionByName(earlier, allowMissingColumns=True).groupBy(*_CELL).agg(*sums, years))
+        stored = self.profile.read_candidates(KeySieve(added, _CELL, self.profile.layout()))
+        earlier = stored.select(*_CELL, F.struct("size", "qty_sum", "years").alias("earlier"))
+        sums = [f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in ("size", "qty_sum")]
+        years = "coalesce(array_union(years, earlier.years), years) AS years"
+        cells = materialize(join_on(added, earlier, _CELL).selectExpr(*_CELL, *sums, "took_out", years))
 
         is_sound = is_finite("qty_sum") & (F.col("took_out") <= _CANCELLATION * (F.abs("qty_sum") + 1))
         if cells.where(~is_sound).isEmpty():
