@@ -4,7 +4,9 @@ import pytest
 
 from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
 from weekloom.jobs.history import SalesHistory
+from weekloom.jobs.result_table import ResultTable
 from weekloom.jobs.sales import export_seasonality
+from weekloom.operators.changes import net_changes
 from weekloom.operators.feed import merge_exports, merge_figures
 from weekloom.operators.lifecycle import stockout_losses
 from weekloom.operators.partitioning import sorted_in_runs
@@ -180,3 +182,19 @@ def test_profile_cells_learn_their_years_without_sorting_the_rows(sales):
     cells = _cell_totals(sales.where("qty = 2").selectExpr(*SERIES, weeks, "qty", "1 AS rows", "0D AS took_out"))
     assert "ObjectHashAggregate" not in final_plan(cells) and "Sort" not in final_plan(cells)
     assert rows_of(cells, "iso_week", "size", "qty_sum", "years") == [(7, 6, 12.0, [1900, 2019, 2020, 2023, 2099])]
+
+
+RECORDS = 2_250_000
+
+
+@pytest.fixture(scope="module")
+def large_table(spark, tmp_path_factory):
+    table = ResultTable(spark, str(tmp_path_factory.mktemp("large")))
+    table.create()
+    table.load(spark.range(RECORDS).selectExpr("id AS idx", *[f"NULL AS {name}" for name in RECORD_LAYOUT.names[1:]]))
+    return table
+
+
+def test_a_large_table_is_compared_in_tasks_of_bounded_size(spark, large_table):
+    sizes = rows_by_task(net_changes(many_records(spark, 10), large_table.records()))
+    assert sum(sizes) == RECORDS and max(sizes) < 260_000
