@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, final_plan, plan_metric, rows_of
+from tests.helpers import assert_same_rows, final_plan, frame, plan_metric, rows_of
 from weekloom.jobs.history import SalesHistory
 from weekloom.jobs.result_table import ResultTable
 from weekloom.jobs.sales import export_seasonality
@@ -11,7 +11,7 @@ from weekloom.operators.feed import merge_exports, merge_figures
 from weekloom.operators.lifecycle import stockout_losses
 from weekloom.operators.partitioning import sorted_in_runs
 from weekloom.operators.reconciliation import plan_against_sales
-from weekloom.operators.records import as_map
+from weekloom.operators.records import answer_requests, as_map
 from weekloom.operators.repair import repair_sales
 from weekloom.operators.sieve import KeySieve
 from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
@@ -198,3 +198,11 @@ def large_table(spark, tmp_path_factory):
 def test_a_large_table_is_compared_in_tasks_of_bounded_size(spark, large_table):
     sizes = rows_by_task(net_changes(many_records(spark, 10), large_table.records()))
     assert sum(sizes) == RECORDS and max(sizes) < 260_000
+
+
+def test_requests_to_a_large_table_are_answered_by_more_tasks(spark, large_table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lookups = spark.range(3000).selectExpr("id AS lookup_id", "'key' AS kind", "id * 700 AS idx", "'' AS item_name")
+    searches = frame(spark, "search_id bigint, field_name string, search_text string, is_literal boolean", [])
+    sizes = rows_by_task(answer_requests(large_table.audited_records(), lookups, searches))
+    assert sum(sizes) == 3000 and len(sizes) >= RECORDS / 250_000
