@@ -10,6 +10,7 @@ from weekloom.operators.changes import net_changes
 from weekloom.operators.feed import merge_exports, merge_figures
 from weekloom.operators.lifecycle import stockout_losses
 from weekloom.operators.partitioning import sorted_in_runs
+from weekloom.operators.profiles import deseasonalize
 from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import answer_requests, as_map
 from weekloom.operators.repair import repair_sales
@@ -206,3 +207,10 @@ def test_requests_to_a_large_table_are_answered_by_more_tasks(spark, large_table
     searches = frame(spark, "search_id bigint, field_name string, search_text string, is_literal boolean", [])
     sizes = rows_by_task(answer_requests(large_table.audited_records(), lookups, searches))
     assert sum(sizes) == 3000 and len(sizes) >= RECORDS / 250_000
+
+
+def test_rows_are_not_sorted_to_meet_curves_that_are_too_large_to_broadcast(sales, configure):
+    configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"})
+    result = deseasonalize(sales).select("qty", "adjusted_qty")
+    assert all(adjusted == pytest.approx(qty // 50 * 50 + 24.5) for qty, adjusted in rows_of(result) if qty)
+    assert "ShuffledHashJoin" in final_plan(result) and "Sort" not in final_plan(result)

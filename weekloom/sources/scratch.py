@@ -71,6 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and tell how many bytes their files take."""
+    folder = scratch_folder(rows.sparkSession)
+    return _written(rows, folder), Folder(rows.sparkSession, folder).size()
+
+
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and release the scratch space that it took on the way."""
     folder = scratch_folder(spark)
