@@ -15,6 +15,7 @@ from weekloom.operators.reconciliation import plan_against_sales
 from weekloom.operators.records import answer_requests, as_map
 from weekloom.operators.repair import repair_sales
 from weekloom.operators.sieve import KeySieve
+from weekloom.plans import loading
 from weekloom.schema import GROUP, ITEM_WEEK, RECORD_LAYOUT, SERIES
 from weekloom.sources.csv_files import export
 from weekloom.sources.scratch import materialize
@@ -214,3 +215,8 @@ def test_rows_are_not_sorted_to_meet_curves_that_are_too_large_to_broadcast(sale
     result = deseasonalize(sales).select("qty", "adjusted_qty")
     assert all(adjusted == pytest.approx(qty // 50 * 50 + 24.5) for qty, adjusted in rows_of(result) if qty)
     assert "ShuffledHashJoin" in final_plan(result) and "Sort" not in final_plan(result)
+
+
+def test_sales_that_one_task_hands_over_are_scanned_by_several(spark, tmp_path):
+    raw_partition(spark).write.parquet(str(tmp_path / "weekly_sellout.parquet"))
+    assert rows_by_task(loading.csv_scan(spark, str(tmp_path))) == [10_000, 250_000]
